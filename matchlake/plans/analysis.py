@@ -1,12 +1,12 @@
 """Analysis: segment teams and players with k-means on their gold statistics, and score the result."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.defaults import CLUSTER_COUNT, SEED
@@ -16,6 +16,7 @@ from matchlake.plans import tables
 from matchlake.plans.gold import keyword_frequencies
 from matchlake.plans.steps import Steps, log_previews
 from matchlake.session import run_together
+from matchlake.sources.inline import inline_table
 from matchlake.storage.lake import Lake, Table
 
 log = logging.getLogger(__name__)
@@ -118,3 +119,9 @@ def build_analysis(lake: Lake, k: int = CLUSTER_COUNT, seed: int = SEED) -> list
 
     fits = [partial(store_segments, lake, segments, k, seed) for segments in (TEAMS, PLAYERS)]
     return run_together(lake.spark, [*fits, refresh_keywords])
+
+
+def analysis_report(spark: SparkSession, analysed: Iterable[Analysed]) -> DataFrame:
+    """``(table_name, n_rows, silhouette)`` for each table."""
+    rows = [(done.table.name, done.n_rows, done.silhouette) for done in analysed]
+    return inline_table(spark, rows, "table_name string, n_rows bigint, silhouette double")

@@ -14,7 +14,7 @@ JSON_FILE_AUDIT = " UNION ALL ".join(
 EVENT_FIELD_CENSUS = f"""WITH RECURSIVE members AS (
     SELECT file_name, nth, NULL::VARCHAR AS path, record AS value FROM ({json_records("event_files")})
     UNION ALL
-    SELECT file_name, nth, concat_ws('.', path, member.key), member.value
+    SELECT file_name, nth, concat_ws('.', members.path, member.key), member.value
     FROM members, json_each(members.value) member WHERE json_type(members.value) = 'OBJECT'
 )
 SELECT path,

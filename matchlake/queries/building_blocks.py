@@ -293,7 +293,7 @@ def explode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _players(spark: SparkSession, data_dir: str) -> DataFrame:
-    return relational.require_not_null(gold.player_stats(inputs.events(spark, data_dir)), *_PLAYER_FEATURES)
+    return relational.require_not_null(inputs.player_stats(spark, data_dir), *_PLAYER_FEATURES)
 
 
 def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, clustering.Segmentation]:

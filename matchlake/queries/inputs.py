@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.plans import silver
+from matchlake.plans import gold, silver
 from matchlake.plans.bronze import ExportedSources
 from matchlake.sources.export import read_table
 from matchlake.storage.lake import Lake, Table
@@ -23,6 +23,16 @@ def articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.on_topic(read_table(spark, data_dir, "news_articles"))
 
 
+def team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home matches and goals per team."""
+    return gold.team_home_stats(results(spark, data_dir), read_table(spark, data_dir, "teams"))
+
+
+def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions and their mean duration per player."""
+    return gold.player_stats(events(spark, data_dir))
+
+
 def new_lake(spark: SparkSession, data_dir: str) -> Lake:
     """An empty lake in which the export's tables stand as bronze."""
     return Lake.in_shared_folder(spark, ExportedSources(data_dir).locations())

@@ -47,13 +47,9 @@ def league_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.stored(tables.LEAGUE_STATS, gold.league_season_stats(inputs.results(spark, data_dir), *lookups))
 
 
-def team_stats_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.team_home_stats(inputs.results(spark, data_dir), read_table(spark, data_dir, "teams"))
-
-
 def team_home_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home matches and goals per team, most goals first."""
-    return inputs.stored(tables.TEAM_STATS, team_stats_of(spark, data_dir))
+    return inputs.stored(tables.TEAM_STATS, inputs.team_stats(spark, data_dir))
 
 
 def event_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +59,7 @@ def event_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and mean duration of each player's actions."""
-    return inputs.stored(tables.PLAYER_STATS, gold.player_stats(inputs.events(spark, data_dir)))
+    return inputs.stored(tables.PLAYER_STATS, inputs.player_stats(spark, data_dir))
 
 
 def player_event_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +69,7 @@ def player_event_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_press_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched player's activity beside the articles that mention the name."""
-    players, names = gold.player_stats(inputs.events(spark, data_dir)), read_table(spark, data_dir, "watch_names")
+    players, names = inputs.player_stats(spark, data_dir), read_table(spark, data_dir, "watch_names")
     return inputs.stored(tables.PLAYER_PRESS, gold.player_press_mentions(players, inputs.articles(spark, data_dir), names))
 
 
@@ -103,9 +99,8 @@ def analysis_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gold tables that the analysis needs, run it, and report row counts and silhouettes."""
     lake = inputs.new_lake(spark, data_dir)
     run_steps(lake, replacing(lake, {
-        tables.TEAM_STATS: lambda: team_stats_of(spark, data_dir),
-        tables.PLAYER_STATS: lambda: gold.player_stats(inputs.events(spark, data_dir)),
+        tables.TEAM_STATS: lambda: inputs.team_stats(spark, data_dir),
+        tables.PLAYER_STATS: lambda: inputs.player_stats(spark, data_dir),
         tables.GOLD_NEWS: lambda: gold.gold_news(silver.clean_news(read_table(spark, data_dir, "news_articles"))),
     }))
-    rows = [(done.table.name, done.n_rows, done.silhouette) for done in analysis.build_analysis(lake)]
-    return inline_table(spark, rows, "table_name string, n_rows bigint, silhouette double")
+    return analysis.analysis_report(spark, analysis.build_analysis(lake))

@@ -3,19 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.analytics import segments
-from matchlake.plans import gold
 from matchlake.plans.analysis import PLAYERS, TEAMS, Segments, store_segments
 from matchlake.queries import inputs
-from matchlake.queries.layers import team_stats_of
 from matchlake.session import run_together
 from matchlake.storage.lake import Lake
 from matchlake.storage.scratch import materialize
 
 
-def _player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.player_stats(inputs.events(spark, data_dir))
-
-
 def _stored_clusters(kind: Segments, stats: DataFrame) -> DataFrame:
     lake = Lake.in_shared_folder(stats.sparkSession)
     lake.replace(kind.source, stats)
@@ -36,36 +30,36 @@ def _profile(kind: Segments, stats: DataFrame) -> DataFrame:
 
 def team_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams in three groups by home scoring, conceding and matches. Centres and silhouette go to the log."""
-    return _stored_clusters(TEAMS, team_stats_of(spark, data_dir))
+    return _stored_clusters(TEAMS, inputs.team_stats(spark, data_dir))
 
 
 def player_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players in three groups by their number of actions and mean duration. The silhouette goes to the log."""
-    return _stored_clusters(PLAYERS, _player_stats(spark, data_dir))
+    return _stored_clusters(PLAYERS, inputs.player_stats(spark, data_dir))
 
 
 def team_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, mean goals and centre of each team cluster, and the silhouette."""
-    return _profile(TEAMS, team_stats_of(spark, data_dir))
+    return _profile(TEAMS, inputs.team_stats(spark, data_dir))
 
 
 def player_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, mean activity and centre of each player cluster, and the silhouette."""
-    return _profile(PLAYERS, _player_stats(spark, data_dir))
+    return _profile(PLAYERS, inputs.player_stats(spark, data_dir))
 
 
 def cluster_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team and player clusters named weak, middle and top, with their shares."""
     teams, players = run_together(spark, [
-        lambda: _clusters(TEAMS, team_stats_of(spark, data_dir)),
-        lambda: _clusters(PLAYERS, _player_stats(spark, data_dir)),
+        lambda: _clusters(TEAMS, inputs.team_stats(spark, data_dir)),
+        lambda: _clusters(PLAYERS, inputs.player_stats(spark, data_dir)),
     ])
     return segments.cluster_shares({"teams": (teams, "media_goles_marcados"), "players": (players, "total_acciones")})
 
 
 def team_cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two to eight team clusters, fitted and scored, to test whether three is the right number."""
-    points = materialize(team_stats_of(spark, data_dir).select(*TEAMS.features))
+    points = materialize(inputs.team_stats(spark, data_dir).select(*TEAMS.features))
     return segments.cluster_count_sweep(points, list(TEAMS.features)).withColumnRenamed("size", TEAMS.size)
 
 

@@ -14,7 +14,10 @@ _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, *, infer_types: bool = True) -> DataFrame:
-    """A CSV file or a folder of them. Without a schema, names come from the header; inferring types costs a pass."""
+    """A CSV file or a folder of them. Without a schema, names come from the header; inferring types costs a pass.
+
+    In a file whose lines end in CRLF, Spark reads the CRLFs inside quoted values as LF too.
+    """
     return spark.read.options(**_DIALECT).csv(path, schema=schema, header=True, inferSchema=infer_types)
 
 

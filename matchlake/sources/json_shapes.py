@@ -66,17 +66,17 @@ def widened(declared: DataType | None, shape: Shape | None) -> DataType:
 def storable(kind: DataType, taken: tuple[str, ...] = ()) -> DataType:
     """The same type with field names that differ in more than case, from each other and from ``taken``.
 
-    JSON tells ``id`` from ``ID`` and Spark tables don't, so the later of two such names gets underscores.
+    JSON tells ``id`` from ``ID`` and Spark tables don't, so there the one with capitals gets an underscore.
     """
     if isinstance(kind, ArrayType):
         return ArrayType(storable(kind.elementType))
     if not isinstance(kind, StructType):
         return kind
-    used, fields = {name.lower() for name in taken}, []
-    for field in kind:
-        name = field.name
+    used, names = {name.lower() for name in taken}, {}
+    for original in sorted(kind.names, key=lambda name: name != name.lower()):
+        name = original
         while not name or name.lower() in used:
             name += "_"
         used.add(name.lower())
-        fields.append(StructField(name, storable(field.dataType)))
-    return StructType(fields)
+        names[original] = name
+    return StructType([StructField(names[field.name], storable(field.dataType)) for field in kind])

@@ -2,10 +2,11 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,7 +32,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
             database.read_parquet(table_path(data_dir, name)).create_view(name)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
@@ -70,3 +71,37 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterabl
 
 def _kind(kind: pa.DataType) -> str:
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+
+
+def dense_pagerank(links: Mapping[tuple, int], damping: float = 0.85) -> dict:
+    """PageRank of ``{(source, target): weight}`` by solving its linear system outright."""
+    nodes = sorted({node for link in links for node in link})
+    weights = np.array([[links.get((source, target), 0) for target in nodes] for source in nodes], float)
+    weights[weights.sum(axis=1) == 0] = 1
+    flow = (weights / weights.sum(axis=1, keepdims=True)).T
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * flow, np.full(len(nodes), (1 - damping) / len(nodes)))))
+
+
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.array([((others - point) ** 2).sum(axis=1) for point in points]).reshape(len(points), len(others))
+
+
+def nearest_distances(points: np.ndarray, n: int) -> np.ndarray:
+    """Each point's distances to its ``n`` nearest others, by comparing every two."""
+    return np.sqrt(np.sort(squared_distances(points, points), axis=1)[:, 1 : n + 1])
+
+
+def z_scores(points: np.ndarray, fitted_on: np.ndarray | None = None) -> np.ndarray:
+    fitted_on = points if fitted_on is None else fitted_on
+    return (points - fitted_on.mean(axis=0)) / fitted_on.std(axis=0, ddof=1)
+
+
+def textbook_silhouette(points: np.ndarray, labels: np.ndarray) -> float:
+    """The mean silhouette under squared distance, by comparing every two points."""
+    scores = []
+    for label, gaps in zip(labels, squared_distances(points, points)):
+        own = labels == label
+        other = min(gaps[labels == rival].mean() for rival in set(labels) - {label})
+        within = gaps[own].sum() / max(own.sum() - 1, 1)
+        scores.append(0 if own.sum() == 1 else (other - within) / max(other, within))
+    return float(np.mean(scores))
