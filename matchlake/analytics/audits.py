@@ -11,7 +11,7 @@ from pyspark.sql.types import VariantType
 from matchlake.defaults import TOPICS
 from matchlake.functions.dates import parse_date
 from matchlake.functions.text import has_any_phrase
-from matchlake.operators.relational import Lookup, computed_once, join_groups
+from matchlake.operators.relational import Lookup, computed_once, join_groups, require_not_null
 from matchlake.sources.json_files import parse_json_files
 from matchlake.sources.json_shapes import member_paths, read_shape
 from matchlake.storage.scratch import materialize
@@ -43,16 +43,18 @@ def field_census(files: DataFrame) -> DataFrame:
     Records are counted by their shape first. There are few shapes, and only those are taken apart.
     """
     records = parse_json_files(files, VariantType()).select("file_name", F.explode_outer("records").alias("record"))
-    shaped = records.where(F.col("record").isNotNull()).groupBy("file_name", F.schema_of_variant("record").alias("shape"))
-    shapes = materialize(shaped.count())
+    shape = F.schema_of_variant("record").alias("shape")
+    shapes = materialize(require_not_null(records, "record").groupBy("file_name", shape).count())
     paths_of = F.arrow_udf(_paths_of, "array<struct<path: string, json_type: string>>")
     paths = shapes.select("shape").distinct().select("shape", F.inline_outer(paths_of("shape")))
-    return join_groups(shapes, paths.where(F.col("path").isNotNull()), ["shape"]).groupBy("path", "json_type").agg(
+    return join_groups(shapes, require_not_null(paths, "path"), ["shape"]).groupBy("path", "json_type").agg(
         F.sum("count").alias("n_events"), F.count_distinct("file_name").alias("n_files")
     )
 
 
-def silver_drop_audit(results: DataFrame, events: DataFrame, news: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
+def silver_drop_audit(
+    results: DataFrame, events: DataFrame, news: DataFrame, topics: Sequence[str] = TOPICS
+) -> DataFrame:
     """Account for every raw row: kept in silver, or the first reason for which it is dropped."""
 
     def missing(column: str) -> Column:
@@ -81,7 +83,9 @@ def silver_drop_audit(results: DataFrame, events: DataFrame, news: DataFrame, to
 
 def lookup_key_audit(facts: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
     """The keys in use that don't match exactly one lookup row, and so leave rows nameless or multiply them."""
-    uses = (F.struct(F.lit(name).alias("lookup"), F.col(lookup.key).alias("key_value")) for name, lookup in lookups.items())
+    uses = (
+        F.struct(F.lit(name).alias("lookup"), F.col(lookup.key).alias("key_value")) for name, lookup in lookups.items()
+    )
     used = facts.select(F.inline(F.array(*uses))).groupBy("lookup", "key_value").agg(F.count("*").alias("n_matches"))
     keys = (
         lookup.table.select(F.lit(name).alias("lookup"), F.col(lookup.table_key).alias("key_value"))
@@ -90,7 +94,9 @@ def lookup_key_audit(facts: DataFrame, lookups: Mapping[str, Lookup]) -> DataFra
     listed = reduce(DataFrame.union, keys).groupBy("lookup", "key_value").agg(F.count("*").alias("n_lookup_rows"))
     checked = used.join(listed, ["lookup", "key_value"], "left").fillna({"n_lookup_rows": 0})
     problem = (
-        F.when(F.col("key_value").isNull(), "null_key").when(F.col("n_lookup_rows") == 0, "missing").otherwise("repeated")
+        F.when(F.col("key_value").isNull(), "null_key")
+        .when(F.col("n_lookup_rows") == 0, "missing")
+        .otherwise("repeated")
     )
     return checked.where(F.col("n_lookup_rows") != 1).select(
         "lookup", "key_value", problem.alias("problem"), "n_matches", "n_lookup_rows"

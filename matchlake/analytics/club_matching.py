@@ -37,9 +37,8 @@ def match_clubs(details: DataFrame, teams: DataFrame, results: DataFrame) -> Dat
     namesakes without votes, and otherwise ``unmatched``. The last two have no team id.
     """
     sides = materialize(_feed_sides(details))
-    names = materialize(
-        require_not_null(teams, "team_api_id").select("team_api_id", "team_long_name", core_name(F.col("team_long_name")).alias("core"))
-    )
+    listed = require_not_null(teams, "team_api_id").select("team_api_id", "team_long_name")
+    names = materialize(listed.withColumn("core", core_name(F.col("team_long_name"))))
     by_core = require_not_null(names, "core").groupBy("core").agg(
         F.count_distinct("team_api_id").alias("n_namesakes"), F.min("team_api_id").alias("first_id")
     )
@@ -64,8 +63,8 @@ def match_clubs(details: DataFrame, teams: DataFrame, results: DataFrame) -> Dat
         "n_fixtures",
         F.coalesce(F.when(by_fixtures | agrees, F.col("top_votes")), F.lit(0)).alias("n_confirming"),
     )
-    listed = names.groupBy("team_api_id").agg(F.min("team_long_name").alias("team_long_name"))
-    return join_groups(decided, listed, ["team_api_id"], "left").select(
+    first_names = names.groupBy("team_api_id").agg(F.min("team_long_name").alias("team_long_name"))
+    return join_groups(decided, first_names, ["team_api_id"], "left").select(
         *_CLUB, "team_api_id", "team_long_name", "method", "n_fixtures", "n_confirming"
     )
 
@@ -88,7 +87,11 @@ def _both_sides(home: dict[str, str], away: dict[str, str]) -> Column:
 def _feed_sides(details: DataFrame) -> DataFrame:
     columns = ("match_id", "last_updated", "match_date", "home_team", "away_team", "home_score", "away_score")
     home, away = (
-        {"feed_team_id": f"{side}_team.{side}_team_id", "feed_name": f"{side}_team.{side}_team_name", "scored": f"{side}_score"}
+        {
+            "feed_team_id": f"{side}_team.{side}_team_id",
+            "feed_name": f"{side}_team.{side}_team_name",
+            "scored": f"{side}_score",
+        }
         for side in ("home", "away")
     )
     current = latest(details.select(*columns), ["match_id"], ["last_updated"])

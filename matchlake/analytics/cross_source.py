@@ -40,12 +40,16 @@ def all_player_mentions(events: DataFrame, articles: DataFrame) -> DataFrame:
     """For every player of the feed: actions, articles that hold the full name, and the outlets that ran them."""
     named = events.where(F.col("player") != "").groupBy("player").agg(F.count("*").alias("total_acciones"))
     players = materialize(named.withColumn("term", F.lower("player")))
-    hits = TermSearch(players.select("term")).matches(articles.select("source", "content"), search_text(F.col("content")))
-    mentions = hits.groupBy("term").agg(F.count("*").alias("menciones_prensa"), F.count_distinct("source").alias("n_sources"))
+    search = TermSearch(players.select("term"))
+    mentions = search.matches(articles.select("source", "content"), search_text(F.col("content"))).groupBy("term").agg(
+        F.count("*").alias("menciones_prensa"), F.count_distinct("source").alias("n_sources")
+    )
     return players.join(mentions, "term", "left").drop("term").fillna(0, ["menciones_prensa", "n_sources"])
 
 
-def club_cross_source_profile(events: DataFrame, results: DataFrame, teams: DataFrame, articles: DataFrame) -> DataFrame:
+def club_cross_source_profile(
+    events: DataFrame, results: DataFrame, teams: DataFrame, articles: DataFrame
+) -> DataFrame:
     """For each club of the feed: its events, its home results and its press coverage. Namesakes are pooled."""
     by_spelling = events.groupBy("team").count()
     named = by_spelling.groupBy(name_key(F.col("team")).alias("club")).agg(F.sum("count").alias("total_eventos"))
@@ -73,17 +77,20 @@ def match_source_reconciliation(details: DataFrame, results: DataFrame, teams: D
         "home": name_key(F.col("home_team")),
         "away": name_key(F.col("away_team")),
     })
-    names = _club_names(teams)
-    named = (
-        results.withColumnRenamed("date", "day")
-        .join(feed.select("day").distinct(), "day", "left_semi")
-        .join(names.toDF("home_team_api_id", "home"), "home_team_api_id")
-        .join(names.toDF("away_team_api_id", "away"), "away_team_api_id")
-    )
-    candidates = named.groupBy(*fixture).agg(
+    feed = materialize(feed.select("match_id", *fixture, "home_score", "away_score"))
+    feed_clubs = feed.select(F.explode(F.array("home", "away")).alias("club")).distinct()
+    names = _club_names(teams).join(feed_clubs, "club", "left_semi").select("team_api_id", "club")
+    on_feed_days = results.withColumnRenamed("date", "day").join(feed.select("day").distinct(), "day", "left_semi")
+    meetings = on_feed_days.groupBy("day", "home_team_api_id", "away_team_api_id").agg(
         F.count("*").alias("n_candidates"), F.min(F.struct("id", "home_team_goal", "away_team_goal")).alias("first")
     )
-    same_score = (F.col("home_score") == F.col("first.home_team_goal")) & (F.col("away_score") == F.col("first.away_team_goal"))
+    for side in ("home", "away"):
+        meetings = meetings.join(names.toDF(f"{side}_team_api_id", side), f"{side}_team_api_id")
+    candidates = meetings.groupBy(*fixture).agg(
+        F.sum("n_candidates").alias("n_candidates"), F.min("first").alias("first")
+    )
+    home_goals, away_goals = F.col("first.home_team_goal"), F.col("first.away_team_goal")
+    same_score = (F.col("home_score") == home_goals) & (F.col("away_score") == away_goals)
     status = (
         F.when(F.col("first").isNull(), "unmatched")
         .when(F.col("home_score").isNull() | F.col("away_score").isNull(), "no_score")
@@ -112,7 +119,8 @@ def post_match_press(details: DataFrame, articles: DataFrame, days: int = PRESS_
     matches = materialize(require_not_null(current, "match_day"))
     search = TermSearch(matches.select(F.explode(F.array("home", "away"))).distinct())
     dated = require_not_null(articles.select(parse_date(F.col(PUBLISH_TIME)).alias("day"), "content"), "day")
-    club_sets = materialize(search.with_candidates(dated, search_text(F.col("content")), "clubs").groupBy("day", "clubs").count())
+    searched = search.with_candidates(dated, search_text(F.col("content")), "clubs")
+    club_sets = materialize(searched.groupBy("day", "clubs").count())
     mentions = club_sets.withColumn("club", F.explode("clubs"))
     daily = mentions.groupBy("day", "club").agg(F.sum("count").alias("n"))
 
@@ -125,7 +133,8 @@ def post_match_press(details: DataFrame, articles: DataFrame, days: int = PRESS_
         "other": F.when(home_is_rarer, F.col("away")).when(~home_is_rarer, F.col("home")),
     })
     pair = ["day", "club", "other"]
-    together = match_days.select(*pair).distinct().join(mentions, ["day", "club"]).where(F.array_contains("clubs", F.col("other")))
+    about_rarer = match_days.select(*pair).distinct().join(mentions, ["day", "club"])
+    together = about_rarer.where(F.array_contains("clubs", F.col("other")))
     both = together.groupBy(*pair).agg(F.sum("count").alias("n_both"))
     counted = join_groups(match_days, both, pair, "left").fillna(0, ["n_home", "n_away", "n_both"])
     return counted.groupBy("match_id", "match_day").agg(

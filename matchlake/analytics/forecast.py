@@ -5,7 +5,7 @@ regression turns the gap between two strengths into the chances of a home win, a
 intercepts carry the home advantage.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +68,7 @@ def _with_gap(matches: DataFrame, records: DataFrame, own_margin: Column | None
     return matches.withColumn("gap", strengths[0] - strengths[1])
 
 
-def _fit(training: DataFrame):
+def _fit(training: DataFrame) -> LogisticRegressionModel:
     label = F.array_position(F.lit(list(OUTCOMES)), F.col("resultado")) - 1
     grid = training.groupBy((F.rint(F.col("gap") / GAP_STEP) * GAP_STEP).alias("gap"), label.alias("label")).count()
     # One imagined match per outcome on either side of an even game keeps all chances above zero with little history.

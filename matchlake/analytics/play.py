@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.defaults import SEED
+from matchlake.defaults import SEED, SKETCH_BITS
 from matchlake.operators.graphs import pagerank_by_group
 from matchlake.operators.ordering import plan_pieces, with_next
 from matchlake.operators.relational import (
@@ -19,8 +19,6 @@ from matchlake.storage.scratch import materialize
 
 PASS, SHOT = "Pass", "Shot"
 PITCH_LENGTH, PITCH_WIDTH, ZONE_SIZE = 120, 80, 10
-# 2**14 registers give distinct counts a standard error of 0.8%.
-SKETCH_BITS = 14
 # Quantiles are off by at most this fraction of the rows.
 QUANTILE_ERROR = 0.0005
 
@@ -48,23 +46,13 @@ def _is_completed() -> Column:
     return F.col("pass.outcome.name").isNull()
 
 
-def tactical_mix(events: DataFrame) -> DataFrame:
-    """Each event type's share of a team's events."""
-    counts = events.groupBy("team", "event_type").agg(F.count("*").alias("total_eventos"))
-    return counts.withColumn("share", share_within("total_eventos", "team"))
-
-
-def player_ranking(events: DataFrame, n: int = 10) -> DataFrame:
-    """Each team's ``n`` most active players. Ties share a place, so a team can have more rows."""
-    counts = require_not_null(events, "player").groupBy("team", "player").agg(F.count("*").alias("total_acciones"))
-    return top_per_group(counts, ["team"], [F.desc("total_acciones")], n, share_ties=True)
-
-
 def match_team_summary(events: DataFrame, details: DataFrame) -> DataFrame:
     """Each team's events, passes and shots in a match, beside its venue and score where the feed lists the match."""
     played = each_once(require_not_null(events, "team"), "match_id", "team", "event_type")
     sides = played.groupBy("match_id", "team").agg(
-        F.count("*").alias("total_eventos"), F.count_if(_is(PASS)).alias("n_passes"), F.count_if(_is(SHOT)).alias("n_shots")
+        F.count("*").alias("total_eventos"),
+        F.count_if(_is(PASS)).alias("n_passes"),
+        F.count_if(_is(SHOT)).alias("n_shots"),
     )
     sides = sides.withColumn("event_share", share_within("total_eventos", "match_id"))
     matches = current_details(details, "competition", "home_team", "away_team", "home_score", "away_score")
@@ -135,12 +123,16 @@ def player_pressure_profile(events: DataFrame) -> DataFrame:
 
 
 def event_transitions(events: DataFrame, piece_rows: int | None = None) -> DataFrame:
-    """For each team and event type, the chances of the next event in that half of the match."""
-    half, order = ["match_id", "period"], ["index", "id"]
+    """For each team and event type, the chances of the next event in that half of the match.
+
+    A half with more than ``piece_rows`` events is worked on in pieces; see ``operators.ordering``.
+    """
     ordered = require_not_null(events, "index", "period", "team")
-    pieces = plan_pieces(ordered, half, order, piece_rows)
-    steps = with_next(each_once(ordered, *half, "index", "team", "event_type"), half, order, ["team", "event_type"], pieces)
-    counts = steps.groupBy("team", F.col("event_type").alias("from_type"), F.col("next_event_type").alias("to_type")).agg(
+    pieces = plan_pieces(ordered, ["match_id", "period"], ["index", "id"], piece_rows)
+    distinct = each_once(ordered, "match_id", "period", "index", "team", "event_type")
+    steps = with_next(distinct, pieces, ["team", "event_type"])
+    steps = steps.withColumnsRenamed({"event_type": "from_type", "next_event_type": "to_type"})
+    counts = steps.groupBy("team", "from_type", "to_type").agg(
         F.count("*").alias("n_steps"), F.count_if(F.col("team") == F.col("next_team")).alias("n_same_team")
     )
     return counts.withColumn("probability", share_within("n_steps", "team", "from_type"))
@@ -162,16 +154,17 @@ def pass_network(events: DataFrame) -> DataFrame:
     )
 
 
-def pass_centrality(events: DataFrame, **pagerank_options) -> DataFrame:
+def pass_centrality(events: DataFrame) -> DataFrame:
     """The players that a team's passing runs through: weighted PageRank on its completed passes."""
     completed = _passes(events).where("completed").groupBy("team", "passer", "recipient").count()
     edges = materialize(completed.toDF("group", "source", "target", "weight"))
-    ends = F.array(*(F.struct(F.col(end).alias("node"), F.lit(end == "source").alias("gave")) for end in ("source", "target")))
-    players = edges.select("group", "weight", F.inline(ends)).groupBy("group", "node").agg(
-        F.sum(F.when(F.col("gave"), F.col("weight")).otherwise(0)),
-        F.sum(F.when(~F.col("gave"), F.col("weight")).otherwise(0)),
-    )
-    ranked = players.join(pagerank_by_group(edges, **pagerank_options), ["group", "node"])
+
+    def passes_as(end: str) -> Column:
+        return F.sum(F.when(F.col("end") == end, F.col("weight")).otherwise(0))
+
+    ends = edges.unpivot(["group", "weight"], ["source", "target"], "end", "node")
+    players = ends.groupBy("group", "node").agg(passes_as("source"), passes_as("target"))
+    ranked = players.join(pagerank_by_group(edges), ["group", "node"])
     return ranked.toDF("team", "player", "passes_given", "passes_received", "centrality")
 
 
@@ -182,7 +175,8 @@ def event_sample_by_type(events: DataFrame, per_type: int = 100, seed: int = SEE
     """
     distinct = each_once(events, "match_id", "event_type", "team", "player")
     drawn = top_per_group(distinct, ["event_type"], [F.xxhash64("id", F.lit(seed)), F.col("id")], per_type)
-    sizes = events.groupBy("event_type").agg(F.count_distinct("id").alias("size"))
+    # Counted on the same distinct rows, so that the draw and the count share one scan and one shuffle.
+    sizes = distinct.groupBy("event_type").agg(F.count("*").alias("size"))
     weight = F.col("size") / F.least(F.col("size"), F.lit(per_type))
     return join_groups(drawn, sizes, ["event_type"]).select(*distinct.columns, weight.alias("weight"))
 
@@ -206,9 +200,9 @@ def approx_active_players(events: DataFrame, details: DataFrame) -> DataFrame:
     seasons = placed.groupBy("competition", "season").agg(
         F.sum("count").alias("count"), F.hll_sketch_agg(F.xxhash64("player"), SKETCH_BITS).alias("players")
     )
-    level = F.get(F.lit(["season", "competition", "all"]), (F.grouping("competition") + F.grouping("season")).cast("int"))
+    level = F.when(F.grouping("competition") == 1, "all").when(F.grouping("season") == 1, "competition")
     levels = seasons.rollup("competition", "season").agg(
-        level.alias("level"),
+        level.otherwise("season").alias("level"),
         F.sum("count").alias("total_eventos"),
         F.hll_sketch_estimate(F.hll_union_agg("players")).alias("n_players"),
     )

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.analytics.play import SKETCH_BITS
-from matchlake.defaults import STOP_WORDS, TOPICS
+from matchlake.defaults import SKETCH_BITS, STOP_WORDS, TOPICS
 from matchlake.functions.dates import parse_date, parse_month
 from matchlake.functions.text import has_phrase, search_text, words_of
 from matchlake.operators.relational import computed_once, join_groups, require_not_null, top_per_group
@@ -22,21 +21,10 @@ _TRACKED_WORDS = 24_000
 _SKETCH_FAN_IN = 256
 
 
-def _most_frequent_first(measure: str = "frecuencia") -> list:
+def _most_frequent_first(measure: str = "frecuencia") -> list[Column]:
     return [F.desc(measure), F.asc("palabra")]
 
 
-def keyword_weights(frequencies: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` most frequent keywords, weighted against the first, as word cloud input."""
-    in_order = Window.orderBy(*_most_frequent_first())
-    return frequencies.orderBy(*_most_frequent_first()).limit(n).select(
-        F.row_number().over(in_order).alias("place"),
-        "palabra",
-        "frecuencia",
-        (F.col("frecuencia") / F.first("frecuencia").over(in_order)).alias("weight"),
-    )
-
-
 def topic_coverage(articles: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
     """How many of an outlet's articles in a month cover each topic. Takes all complete articles, on topic or not."""
     dated = articles.select("source", parse_month(F.col(PUBLISH_TIME)).alias("month"), "content")
@@ -67,9 +55,10 @@ def name_co_mentions(articles: DataFrame, names: DataFrame) -> DataFrame:
     name_sets = materialize(found.groupBy("terms").count())
     mentions = name_sets.withColumn("term", F.explode("terms"))
     alone = mentions.groupBy("term").agg(F.sum("count").alias("n")).join(terms, "term")
-    pairs = mentions.groupBy(F.col("term").alias("term_a"), "terms").agg(F.sum("count").alias("count"))
-    both = pairs.withColumn("term_b", F.explode("terms")).groupBy("term_a", "term_b").agg(F.sum("count").alias("n_both"))
-    named = both.join(alone.toDF("term_a", "n_a", "name_a"), "term_a").join(alone.toDF("term_b", "n_b", "name_b"), "term_b")
+    pairs = mentions.select(F.col("term").alias("term_a"), F.explode("terms").alias("term_b"), "count")
+    both = pairs.groupBy("term_a", "term_b").agg(F.sum("count").alias("n_both"))
+    first, second = alone.toDF("term_a", "n_a", "name_a"), alone.toDF("term_b", "n_b", "name_b")
+    named = both.join(first, "term_a").join(second, "term_b")
     jaccard = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
     return named.where(F.col("name_a") < F.col("name_b")).select(
         "name_a", "name_b", "n_both", "n_a", "n_b", jaccard.alias("jaccard")
@@ -78,7 +67,8 @@ def name_co_mentions(articles: DataFrame, names: DataFrame) -> DataFrame:
 
 def monthly_top_keywords(articles: DataFrame, n: int = 10) -> DataFrame:
     """Each month's ``n`` leading keywords, beside their count in the calendar month before."""
-    dated = require_not_null(articles.withColumn("start", F.trunc(parse_date(F.col(PUBLISH_TIME)), "month")), "start")
+    start = F.trunc(parse_date(F.col(PUBLISH_TIME)), "month")
+    dated = require_not_null(articles.withColumn("start", start), "start")
     counts = keywords(dated, "start").groupBy("start", "palabra").agg(F.count("*").alias("frecuencia"))
     by_word = Window.partitionBy("palabra").orderBy("start")
     follows_on = F.add_months(F.lag("start").over(by_word), 1) == F.col("start")
@@ -114,7 +104,8 @@ def source_distinctive_keywords(articles: DataFrame, n: int = 20) -> DataFrame:
 def approx_vocabulary(articles: DataFrame) -> DataFrame:
     """Each outlet's keyword occurrences and, by HyperLogLog, about how many different keywords they are."""
     return keywords(articles, "source").groupBy("source").agg(
-        F.count("*").alias("n_words"), F.hll_sketch_estimate(F.hll_sketch_agg("palabra", SKETCH_BITS)).alias("n_distinct")
+        F.count("*").alias("n_words"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("palabra", SKETCH_BITS)).alias("n_distinct"),
     )
 
 

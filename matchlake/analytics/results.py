@@ -1,52 +1,17 @@
-"""Reports on the valid results: trends, rankings, league tables, form and the web of who played whom."""
+"""Reports on the valid results: league tables, form, head-to-head records and the web of who played whom."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.defaults import AWAY_WIN, DRAW, HOME_WIN
 from matchlake.functions.scores import league_points
 from matchlake.operators.graphs import connected_components, propagate
-from matchlake.operators.ordering import PIECE, join_carry, plan_pieces, sum_before
-from matchlake.operators.relational import join_groups, lookup_join, require_not_null
-from matchlake.plans.gold import country_lookup, league_lookup
+from matchlake.operators.ordering import PIECE, plan_pieces
+from matchlake.operators.relational import join_groups, require_not_null
 from matchlake.storage.scratch import materialize
 
 FORM_MATCHES = 5
-_HOME, _AWAY = "home_team_api_id", "away_team_api_id"
-
-
-def _matches_and_goals(results: DataFrame, *key: str) -> DataFrame:
-    totals = results.groupBy(*key).agg(F.count("*").alias("total_partidos"), F.sum("total_goals").alias("total_goles"))
-    return totals.withColumn("goals_per_match", F.col("total_goles") / F.col("total_partidos"))
-
-
-def goal_trend(results: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Goals per match by league and season, and the change from the league's last season with matches."""
-    seasons = _matches_and_goals(require_not_null(results, "league_id", "season"), "league_id", "season")
-    before = F.lag("goals_per_match").over(Window.partitionBy("league_id").orderBy("season"))
-    trend = lookup_join(seasons.withColumn("goals_change", F.col("goals_per_match") - before), league_lookup(leagues))
-    return trend.select("league_id", "season", "liga", "total_partidos", "total_goles", "goals_per_match", "goals_change")
-
-
-def country_distribution(results: DataFrame, countries: DataFrame) -> DataFrame:
-    """Matches, goals and share of all matches per country. Unknown countries stay apart, without a name."""
-    totals = _matches_and_goals(results, "country_id")
-    shares = totals.withColumn("match_share", F.col("total_partidos") / totals.agg(F.sum("total_partidos")).scalar())
-    return lookup_join(shares, country_lookup(countries)).select(
-        "country_id", "pais", "total_partidos", "total_goles", "goals_per_match", "match_share"
-    )
-
-
-def team_ranking(results: DataFrame, teams: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` teams with the most home goals. Ties share a place, and at the cut the smaller id stays."""
-    totals = require_not_null(results, _HOME).groupBy(_HOME).agg(
-        F.count("*").alias("partidos_local"), F.sum("home_team_goal").alias("total_goles_marcados")
-    )
-    most_goals = F.desc("total_goles_marcados")
-    best = totals.orderBy(most_goals, _HOME).limit(n).withColumn("place", F.rank().over(Window.orderBy(most_goals)))
-    names = teams.groupBy(F.col("team_api_id").alias(_HOME)).agg(F.min("team_long_name").alias("nombre_equipo"))
-    named = best.join(names, _HOME, "left").orderBy("place", _HOME)
-    return named.select("place", _HOME, "nombre_equipo", "partidos_local", "total_goles_marcados")
+_HOME, _AWAY, _TEAM = "home_team_api_id", "away_team_api_id", "team_api_id"
 
 
 def monthly_outcomes(results: DataFrame) -> DataFrame:
@@ -64,7 +29,7 @@ def team_sides(results: DataFrame, *carried: str) -> DataFrame:
     """Each match between two known, different teams twice: once as each of them saw it."""
 
     def side(team: str, opponent: str, scored: str, conceded: str) -> Column:
-        names = {"team_api_id": team, "opponent": opponent, "scored": scored, "conceded": conceded}
+        names = {_TEAM: team, "opponent": opponent, "scored": scored, "conceded": conceded}
         return F.struct(*(F.col(column).alias(name) for name, column in names.items()))
 
     home = side(_HOME, _AWAY, "home_team_goal", "away_team_goal")
@@ -77,7 +42,9 @@ def _record(played: str, won: str, drawn: str, lost: str, scored: str, conceded:
     """The aggregates of a team's record over ``team_sides``, under the given names."""
     return [
         F.count("*").alias(played),
-        *(F.count_if(F.col("points") == points).alias(name) for name, points in ((won, 3), (drawn, 1), (lost, 0))),
+        F.count_if(F.col("scored") > F.col("conceded")).alias(won),
+        F.count_if(F.col("scored") == F.col("conceded")).alias(drawn),
+        F.count_if(F.col("scored") < F.col("conceded")).alias(lost),
         F.sum("scored").alias(scored),
         F.sum("conceded").alias(conceded),
     ]
@@ -86,79 +53,80 @@ def _record(played: str, won: str, drawn: str, lost: str, scored: str, conceded:
 def league_standings(results: DataFrame) -> DataFrame:
     """League tables from home and away results, placed by points, goal difference and goals. Full ties share a place.
 
-    Places are counted over the distinct score lines of a league, so neither a huge league nor a huge tie is
-    sorted in one task.
+    The window runs over a league's distinct lines of those three figures, not over its teams. A season is
+    short, so there are few such lines however many teams the league has.
     """
     league = ["league_id", "season"]
     sides = team_sides(require_not_null(results, *league), *league)
     record = _record("played", "won", "drawn", "lost", "goals_for", "goals_against")
-    table = materialize(sides.groupBy(*league, "team_api_id").agg(*record, F.sum("points").alias("points")))
-    best_first = {
-        "_points": -F.col("points"),
-        "_difference": F.col("goals_against") - F.col("goals_for"),
-        "_goals": -F.col("goals_for"),
-    }
-    teams = table.withColumns(best_first)
-    lines = teams.groupBy(*league, *best_first).agg(F.count("*").alias("_teams"))
-    placed = sum_before(lines, league, list(best_first), F.col("_teams"), "_ahead")
-    return join_groups(teams, placed, [*league, *best_first]).select(
-        *table.columns, (F.col("_ahead") + 1).cast("int").alias("place")
-    )
+    table = materialize(sides.groupBy(*league, _TEAM).agg(*record, F.sum("points").alias("points")))
+
+    line = ["points", "goal_difference", "goals_for"]
+    teams = table.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+    ahead = F.sum("count").over(Window.partitionBy(*league).orderBy(*map(F.desc, line))) - F.col("count")
+    places = teams.groupBy(*league, *line).count().select(*league, *line, (ahead + 1).cast("int").alias("place"))
+    return join_groups(teams, places, [*league, *line]).drop("goal_difference")
 
 
 def head_to_head(results: DataFrame) -> DataFrame:
     """The all-time record of every two teams that have met, seen from the one with the smaller id."""
-    sides = team_sides(results, "date").where(F.col("team_api_id") < F.col("opponent"))
-    pairs = sides.groupBy(F.col("team_api_id").alias("team_a"), F.col("opponent").alias("team_b"))
-    return pairs.agg(*_record("played", "wins_a", "draws", "wins_b", "goals_a", "goals_b"), F.max("date").alias("last_day"))
+    sides = team_sides(results, "date").where(F.col(_TEAM) < F.col("opponent"))
+    return sides.groupBy(F.col(_TEAM).alias("team_a"), F.col("opponent").alias("team_b")).agg(
+        *_record("played", "wins_a", "draws", "wins_b", "goals_a", "goals_b"), F.max("date").alias("last_day")
+    )
 
 
 def team_form(results: DataFrame, piece_rows: int | None = None) -> DataFrame:
-    """Going into each match: a team's points from its last five, its unbeaten run and its days of rest."""
-    team, order = ["team_api_id"], ["date", "id"]
-    sides = team_sides(results, *order).select(*team, *order, "points")
-    sides = sides.withColumn(PIECE, plan_pieces(sides, team, order, piece_rows).number)
-    window = Window.partitionBy(*team, PIECE).orderBy(*order)
-    numbered = sides.withColumn("nth", F.row_number().over(window))
-    loss = F.when(F.col("points") == 0, F.col("nth"))
+    """Going into each match: a team's points from its last five, its unbeaten run and its days of rest.
+
+    A team with more than ``piece_rows`` matches is worked on in pieces; see ``operators.ordering``.
+    """
+    sides = team_sides(results, "date", "id").select(_TEAM, "date", "id", "points")
+    pieces = plan_pieces(sides, [_TEAM], ["date", "id"], piece_rows)
+    window = pieces.window()
+    numbered = pieces.assign(sides).withColumn("nth", F.row_number().over(window))
+    numbered = numbered.withColumn("loss", F.when(F.col("points") == 0, F.col("nth")))
     rows = numbered.withColumns({
         "recent_points": F.sum("points").over(window.rowsBetween(-FORM_MATCHES, -1)),
-        "last_loss": F.max(loss).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        "last_loss": F.max("loss").over(window.rowsBetween(Window.unboundedPreceding, -1)),
         "last_day": F.lag("date").over(window),
     })
 
-    zero = F.lit(0)
-    still_needed = F.greatest(FORM_MATCHES + 1 - F.col("nth"), zero)
-    carried_points = F.aggregate(F.slice("points_before", 1, still_needed), zero, lambda total, points: total + points)
-    carried_run = F.when(F.col("last_loss").isNull(), F.coalesce("run_before", zero)).otherwise(-F.col("last_loss"))
-    return join_carry(rows, _form_before_pieces(numbered, window, loss), team).select(
+    zero, nth = F.lit(0), F.col("nth")
+    carried_points = sum(
+        F.coalesce(F.when(nth + back <= FORM_MATCHES, F.get("points_before", back)), zero)
+        for back in range(FORM_MATCHES)
+    )
+    carried_run = F.coalesce(-F.col("last_loss"), "run_before", zero)
+    return pieces.join_carry(rows, _form_before_pieces(numbered, window)).select(
         "id",
-        "team_api_id",
+        _TEAM,
         F.col("date").alias("match_day"),
         "points",
-        (F.coalesce("recent_points", zero) + F.coalesce(carried_points, zero)).cast("int").alias("form_points"),
-        (F.col("nth") - 1 + carried_run).cast("int").alias("unbeaten_run"),
+        (F.coalesce("recent_points", zero) + carried_points).cast("int").alias("form_points"),
+        (nth - 1 + carried_run).cast("int").alias("unbeaten_run"),
         F.datediff("date", F.coalesce("last_day", "day_before")).alias("rest_days"),
     )
 
 
-def _form_before_pieces(numbered: DataFrame, window, loss: Column) -> DataFrame:
+def _form_before_pieces(numbered: DataFrame, window: WindowSpec) -> DataFrame:
     """For teams whose history is cut into pieces: the last points, latest first, run and day before each piece."""
-    from_end = F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - F.col("nth")
-    last_points = F.when(F.col("from_end") < FORM_MATCHES, F.struct("from_end", "points"))
-    pieces = numbered.where(F.col(PIECE) > 0).withColumn("from_end", from_end).groupBy("team_api_id", PIECE).agg(
+    size = F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    cut = numbered.where(F.col(PIECE) > 0).withColumn("from_end", size - F.col("nth"))
+    closing = F.when(F.col("from_end") < FORM_MATCHES, F.struct("nth", "points"))
+    pieces = cut.groupBy(_TEAM, PIECE).agg(
         F.count("*").alias("size"),
-        F.max(loss).alias("loss"),
+        F.max("loss").alias("loss"),
         F.max("date").alias("day"),
-        F.reverse(F.array_sort(F.collect_list(last_points))["points"]).alias("points"),
+        F.array_sort(F.collect_list(closing))["points"].alias("points"),
     )
-    in_order = Window.partitionBy("team_api_id").orderBy(PIECE)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(_TEAM).orderBy(PIECE)
+    earlier, recent = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(-FORM_MATCHES, -1)
     offset = F.col("offset")
     return pieces.withColumn("offset", F.coalesce(F.sum("size").over(earlier), F.lit(0))).select(
-        "team_api_id",
+        _TEAM,
         PIECE,
-        F.reverse(F.flatten(F.collect_list("points").over(in_order.rowsBetween(-FORM_MATCHES, -1)))).alias("points_before"),
+        F.reverse(F.flatten(F.collect_list("points").over(recent))).alias("points_before"),
         (offset - F.coalesce(F.max(offset + F.col("loss")).over(earlier), F.lit(0))).alias("run_before"),
         F.lag("day").over(in_order).alias("day_before"),
     )
@@ -166,24 +134,25 @@ def _form_before_pieces(numbered: DataFrame, window, loss: Column) -> DataFrame:
 
 def team_strength_ratings(results: DataFrame, own_weight: float = 0.5) -> DataFrame:
     """Ratings that are half a team's points per match and half the mean rating of the opponents it met."""
-    meetings = materialize(
-        team_sides(results).groupBy("team_api_id", "opponent").agg(F.count("*").alias("met"), F.sum("points").alias("points"))
-    )
-    teams = meetings.groupBy("team_api_id").agg(
+    pairs = team_sides(results).groupBy(_TEAM, "opponent")
+    meetings = materialize(pairs.agg(F.count("*").alias("met"), F.sum("points").alias("points")))
+    teams = meetings.groupBy(_TEAM).agg(
         F.sum("met").alias("played"), (F.sum("points") / F.sum("met")).alias("points_per_match")
     )
-    links = join_groups(meetings, teams, ["team_api_id"]).select(
-        F.col("opponent").alias("node"), F.col("team_api_id").alias("target"), (F.col("met") / F.col("played")).alias("share")
+    links = join_groups(meetings, teams, [_TEAM]).select(
+        F.col("opponent").alias("node"), F.col(_TEAM).alias("target"), (F.col("met") / F.col("played")).alias("share")
     )
-    base = teams.select(F.col("team_api_id").alias("node"), (F.col("points_per_match") * own_weight).alias("value"))
-    return teams.join(propagate(base, links, 1 - own_weight, F.max).toDF("team_api_id", "rating"), "team_api_id")
+    base = teams.select(F.col(_TEAM).alias("node"), (F.col("points_per_match") * own_weight).alias("value"))
+    ratings = propagate(base, links, 1 - own_weight, F.max, mutual=True)
+    return teams.join(ratings.toDF(_TEAM, "rating"), _TEAM)
 
 
 def connected_team_groups(results: DataFrame) -> DataFrame:
     """The groups of teams that chains of matches join. Ratings only compare within such a group."""
-    fixtures = materialize(results.select(F.least(_HOME, _AWAY).alias("a"), F.greatest(_HOME, _AWAY).alias("b")).distinct())
-    teams = require_not_null(fixtures.select(F.explode(F.array("a", "b")).alias("team_api_id")), "team_api_id").distinct()
-    linked = connected_components(fixtures).toDF("team_api_id", "group_id")
-    members = teams.join(linked, "team_api_id", "left").withColumn("group_id", F.coalesce("group_id", "team_api_id"))
+    pair = (F.least(_HOME, _AWAY).alias("a"), F.greatest(_HOME, _AWAY).alias("b"))
+    fixtures = materialize(results.select(*pair).distinct())
+    teams = require_not_null(fixtures.select(F.explode(F.array("a", "b")).alias(_TEAM)), _TEAM).distinct()
+    linked = connected_components(fixtures).toDF(_TEAM, "group_id")
+    members = teams.join(linked, _TEAM, "left").withColumn("group_id", F.coalesce("group_id", _TEAM))
     sizes = linked.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return join_groups(members, sizes, ["group_id"], "left").fillna({"group_size": 1})

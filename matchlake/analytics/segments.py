@@ -1,9 +1,10 @@
 """Further segmentations of teams and players, and ways to judge them."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from matchlake.analytics.play import each_once
@@ -18,10 +19,10 @@ from matchlake.operators.clustering import (
 )
 from matchlake.operators.neighbours import nearest_neighbours
 from matchlake.operators.ordering import number_rows
-from matchlake.operators.relational import distinct_values, join_groups, require_not_null, share_within
+from matchlake.operators.relational import distinct_values, join_groups, require_not_null
 from matchlake.plans import tables
 from matchlake.plans.analysis import PLAYERS, TEAMS
-from matchlake.plans.gold import player_stats
+from matchlake.plans.gold import BY_PLAYER, activity_subtotals
 from matchlake.session import run_together
 from matchlake.sources.inline import inline_table
 from matchlake.storage.lake import Lake
@@ -32,45 +33,32 @@ MAX_EVENT_TYPES = 1000
 _TEAM = "home_team_api_id"
 
 
-def cluster_shares(clusters: Mapping[str, tuple[DataFrame, str]], tiers: Sequence[str] = TIERS) -> DataFrame:
-    """Name each entity's clusters by the mean of a feature, lowest first, and give their shares of its rows.
+class _Scored(NamedTuple):
+    model: Segmentation
+    clusters: list[Row]
+    silhouette: float
 
-    ``clusters`` maps an entity's name to its clustered rows and that feature.
-    """
-    summaries = (
-        rows.groupBy(F.lit(entity).alias("entity"), "cluster").agg(
-            F.count("*").alias("n_members"), F.avg(feature).alias("feature_mean")
-        )
-        for entity, (rows, feature) in clusters.items()
-    )
-    nth = F.row_number().over(Window.partitionBy("entity").orderBy("feature_mean", "n_members"))
-    return reduce(DataFrame.union, summaries).select(
-        "entity",
-        F.get(F.lit(list(tiers)), nth - 1).alias("tier"),
-        "n_members",
-        share_within("n_members", "entity").alias("share"),
-        "feature_mean",
-    )
+
+def _score(points: DataFrame, model: Segmentation) -> _Scored:
+    scored = with_silhouette(model.assign(points, distance="cost"), "cluster", model.scaling.coordinates())
+    sums = (F.count("*").alias("size"), F.sum("cost").alias("cost"), F.sum("silhouette").alias("score"))
+    clusters = sorted(scored.groupBy("cluster").agg(*sums).collect())
+    return _Scored(model, clusters, sum(row.score for row in clusters) / sum(row.size for row in clusters))
 
 
 def cluster_count_sweep(points: DataFrame, features: Sequence[str], ks: Sequence[int] = range(2, 9)) -> DataFrame:
     """Fit and score k-means for each ``k`` that the distinct points allow, and mark the best silhouette."""
     spark = points.sparkSession
     models = {k: model for k, model in fit_kmeans_each(points, features, ks).items() if len(model.centres) == k}
-
-    def describe(k: int, model: Segmentation) -> list[tuple]:
-        scored = with_silhouette(model.assign(points, distance="cost"), "cluster", model.scaling.coordinates())
-        clusters = scored.groupBy("cluster").agg(F.count("*"), F.sum("cost"), F.sum("silhouette")).collect()
-        silhouette = sum(cluster[3] for cluster in clusters) / sum(cluster[1] for cluster in clusters)
-        return [(k, number, model.centres[number], size, cost, silhouette) for number, size, cost, _ in sorted(clusters)]
-
-    described = run_together(spark, (partial(describe, k, model) for k, model in models.items()))
-    best = max(described, key=lambda clusters: (clusters[0][-1], -clusters[0][0]), default=None)
-    return inline_table(
-        spark,
-        ((*cluster, clusters is best) for clusters in described for cluster in clusters),
-        "k int, cluster int, centre array<double>, size bigint, cost double, silhouette double, is_best boolean",
+    fits = dict(zip(models, run_together(spark, (partial(_score, points, model) for model in models.values()))))
+    best = max(fits, key=lambda k: (fits[k].silhouette, -k), default=None)
+    rows = (
+        (k, row.cluster, fit.model.centres[row.cluster], row.size, row.cost, fit.silhouette, k == best)
+        for k, fit in fits.items()
+        for row in fit.clusters
     )
+    columns = "k int, cluster int, centre array<double>, size bigint, cost double, silhouette double, is_best boolean"
+    return inline_table(spark, rows, columns)
 
 
 def _home_form(results: DataFrame, *key: str) -> DataFrame:
@@ -85,7 +73,8 @@ def _home_form(results: DataFrame, *key: str) -> DataFrame:
 def team_seasons(results: DataFrame) -> DataFrame:
     """Each team's home form per season, stored, with ``is_new`` marking the newest season."""
     seasons = materialize(_home_form(results, _TEAM, "season"))
-    return seasons.withColumn("is_new", F.col("season") == F.lit(seasons.agg(F.max("season")).first()[0]).cast("string"))
+    newest = seasons.agg(F.max("season")).first()[0]
+    return seasons.withColumn("is_new", F.col("season") == F.lit(newest))
 
 
 def train_season_model(lake: Lake, seasons: DataFrame, k: int = CLUSTER_COUNT, seed: int = SEED) -> None:
@@ -105,15 +94,17 @@ def team_tiers(results: DataFrame, tiers: Sequence[str] = TIERS) -> DataFrame:
     placed = number_rows(teams, [], ["media_goles_marcados", _TEAM], "place")
     band = F.call_function("div", F.col("place") * len(tiers), F.lit(teams.count()))
     model = fit_kmeans_from(placed, list(TEAMS.features), band)
-    return model.assign(teams).select(_TEAM, "partidos_local", F.get(F.lit(list(tiers)), F.col("cluster")).alias("tier"))
+    tier = F.get(F.lit(list(tiers)), F.col("cluster"))
+    return model.assign(teams).select(_TEAM, "partidos_local", tier.alias("tier"))
 
 
 def position_silhouette(events: DataFrame) -> DataFrame:
     """How well each playing position stands apart on the activity features: a yardstick for the clusters."""
     player = ["player", "team"]
-    spells = require_not_null(events, "player", "position").groupBy(*player, "position").count()
-    usual = spells.groupBy(*player).agg(F.min(F.struct(-F.col("count"), "position"))["position"].alias("position"))
-    points = materialize(join_groups(PLAYERS.points(player_stats(events)), usual, player))
+    spells = materialize(activity_subtotals(require_not_null(events, "player"), *player, "position"))
+    most_played = F.min(F.struct(-F.col("n_events"), "position"))["position"].alias("position")
+    usual = require_not_null(spells, "position").groupBy(*player).agg(most_played)
+    points = materialize(join_groups(PLAYERS.points(BY_PLAYER.from_subtotals(spells)), usual, player))
     scored = with_silhouette(points, "position", Scaling.fit(points, list(PLAYERS.features)).coordinates())
     return scored.groupBy("position").agg(F.count("*").alias("n_players"), F.avg("silhouette").alias("silhouette"))
 
@@ -136,11 +127,12 @@ def player_style_clusters(events: DataFrame, k: int = CLUSTER_COUNT, seed: int =
     return fit_kmeans(profiles, shares, k, seed, standardised=False).assign(profiles).drop(*shares)
 
 
-def similar_players(events: DataFrame, n: int = 5, **search_options) -> DataFrame:
+def similar_players(events: DataFrame, n: int = 5) -> DataFrame:
     """For each regular player, the ``n`` others with the nearest mix of event types, for scouting."""
     profiles, shares = style_profiles(events)
-    points = profiles.select(F.struct("player", "team").alias("key"), F.array(*shares).cast("array<double>").alias("point"))
-    return nearest_neighbours(points, n, **search_options).select(
+    mix = F.array(*shares).cast("array<double>")
+    points = profiles.select(F.struct("player", "team").alias("key"), mix.alias("point"))
+    return nearest_neighbours(points, n).select(
         "key.*",
         "place",
         F.col("neighbour.player").alias("similar_player"),

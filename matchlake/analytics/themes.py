@@ -1,8 +1,8 @@
 """Discovering the themes of the press.
 
 Articles become unit TF-IDF vectors over a bounded vocabulary, and spherical k-means splits them into more
-clusters than there can be themes. Clusters that point the same way, or that are too small to be a theme, are then joined.
-So the number of themes comes from the articles, and a poor start of k-means does little harm.
+clusters than there can be themes. Clusters that point the same way, or that are too small to be a theme, are
+then joined. So the number of themes comes from the articles, and a poor start of k-means does little harm.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from matchlake.defaults import SEED, STOP_WORDS
 from matchlake.functions.text import words_of
 from matchlake.sources.inline import inline_table
-from matchlake.storage.scratch import Scratch
+from matchlake.storage.scratch import Scratch, cached
 
 VOCABULARY_SIZE = 2000
 # A word in fewer articles than this, or in a greater share of them, says nothing about themes.
@@ -50,7 +50,8 @@ def news_themes(articles: DataFrame, max_themes: int = 16, n_words: int = 10, se
     """
     spark = articles.sparkSession
     with Scratch(spark) as scratch:
-        texts = scratch.save(articles.groupBy("content").count().select(words_of(F.col("content")).alias("words"), "count"))
+        copies = articles.groupBy("content").count()
+        texts = scratch.save(copies.select(words_of(F.col("content")).alias("words"), "count"))
         n_texts, n_articles = texts.agg(F.count("*"), F.sum("count")).first()
         rarity = _vocabulary(texts, n_texts)
         if not rarity:
@@ -69,27 +70,27 @@ def news_themes(articles: DataFrame, max_themes: int = 16, n_words: int = 10, se
 def _vocabulary(texts: DataFrame, n_texts: int) -> dict[str, float]:
     """The most widely used telling words, each with its inverse document frequency."""
     used = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = used.where(~F.col("word").isin(*STOP_WORDS) & F.col("count").between(MIN_ARTICLES, MAX_ARTICLE_SHARE * n_texts))
-    leading = telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
+    is_telling = ~F.col("word").isin(*STOP_WORDS) & F.col("count").between(MIN_ARTICLES, MAX_ARTICLE_SHARE * n_texts)
+    leading = used.where(is_telling).orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
     return {word: math.log(n_texts / count) for word, count in leading.collect()}
 
 
 def _cluster(texts: DataFrame, n_texts: int, rarity: dict[str, float], k: int, seed: int) -> list[_Cluster]:
+    weights = Vectors.dense([*rarity.values(), 1e-6])
     vectorize = PipelineModel([
         CountVectorizerModel.from_vocabulary([*rarity, _ANY_TEXT], inputCol="words", outputCol="counts"),
-        ElementwiseProduct(scalingVec=Vectors.dense([*rarity.values(), 1e-6]), inputCol="counts", outputCol="weights"),
+        ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
     ])
     marked = texts.withColumn("words", F.array_append("words", _ANY_TEXT))
     # A layout that depends only on the texts makes the seeded start, and so the themes, repeatable.
     vectors = vectorize.transform(marked).select(F.xxhash64("words").alias("order"), "features", "count")
-    vectors = vectors.repartition(math.ceil(n_texts / _ARTICLES_PER_TASK), "order").sortWithinPartitions("order").persist()
-    try:
+    tasks = math.ceil(n_texts / _ARTICLES_PER_TASK)
+    with cached(vectors.repartition(tasks, "order").sortWithinPartitions("order")) as vectors:
         assigned = KMeans(k=k, seed=seed, distanceMeasure="cosine").fit(vectors).transform(vectors)
         clusters = assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features")), F.count("*"), F.sum("count"))
-        return [_Cluster(mean.toArray()[:-1], *sizes) for _, mean, *sizes in clusters.orderBy("prediction").collect()]
-    finally:
-        vectors.unpersist()
+        in_order = sorted(clusters.collect(), key=lambda row: row.prediction)
+    return [_Cluster(mean.toArray()[:-1], *sizes) for _, mean, *sizes in in_order]
 
 
 def _join_alike(clusters: list[_Cluster], overall: np.ndarray) -> list[_Cluster]:

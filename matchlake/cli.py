@@ -4,23 +4,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake import defaults, schemas
-from matchlake.plans import analysis, bronze, gold, incremental, rebuild, silver, tables
+from matchlake.plans import analysis, bronze, dashboard, gold, incremental, rebuild, silver, tables
 from matchlake.plans.steps import stored_report
-from matchlake.queries import audits, building_blocks, cross_source, layers, play, press, results, segments
-from matchlake.queries import incremental as merged
+from matchlake.queries.catalogue import named_queries
 from matchlake.session import get_session
-from matchlake.storage.lake import Lake
+from matchlake.sources.csv_files import stream_csv
+from matchlake.sources.export import stream_parquet
+from matchlake.storage.lake import IncompleteTable, Lake
+from matchlake.storage.scratch import discard_run_folder
 from matchlake.streaming import jobs
 
-Query = Callable[[SparkSession, str], DataFrame]
-
-_QUERY_MODULES = (layers, merged, audits, results, play, press, cross_source, segments, building_blocks)
 _RAW_LOCATIONS = {
-    "database": "SQLite file, or folder of them, with the tables Match, Team, League and Country",
+    "database": "SQLite file, folder of them or JDBC URL, with the tables Match, Team, League and Country",
     "matches": "JSON file, or folder of them, with the feed's match lists",
     "events": "folder of JSON event files whose names start with the match id",
     "news": "CSV file, or folder of them, with press articles",
@@ -35,16 +35,6 @@ _STREAMS = {
 }
 
 
-def named_queries() -> dict[str, Query]:
-    """The ready-made queries by name."""
-    return {
-        name: function
-        for module in _QUERY_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _parser() -> argparse.ArgumentParser:
     lake, sources, topics, names, preview = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
@@ -52,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         sources.add_argument(f"--{name}", help=meaning)
     sources.add_argument("--export", help="folder of Parquet exports, in place of the four raw locations")
     topics.add_argument("--topics", nargs="+", default=defaults.TOPICS, help="terms that make an article on topic")
-    names.add_argument("--watch", nargs="+", default=defaults.WATCHED_NAMES, help="player names to look for in the press")
+    names.add_argument("--watch", nargs="+", default=defaults.WATCHED_NAMES, help="names to look for in the press")
     preview.add_argument("--preview", type=int, default=5, help="rows of each table to log")
 
     parser = argparse.ArgumentParser(prog="matchlake", description=__doc__)
@@ -69,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     command("silver", _silver, lake, topics, preview)
     command("gold", _gold, lake, names, preview)
     command("analysis", _analysis, lake).add_argument("--clusters", type=int, default=defaults.CLUSTER_COUNT)
+    command("dashboard", _dashboard, lake)
     merge = command("merge", _merge, lake)
     merge.add_argument("table", choices=("results", "league-stats", "events", "keywords"))
     merge.add_argument("changes", help="Parquet table of result changes, event files or press files")
@@ -128,7 +119,8 @@ def _silver(args: argparse.Namespace) -> None:
 def _gold(args: argparse.Namespace) -> None:
     """Aggregate the stored silver tables."""
     lake = _lake(args)
-    _show(stored_report(lake.spark, gold.build_gold(lake, gold.watch_list(lake.spark, args.watch), preview=args.preview)))
+    names = gold.watch_list(lake.spark, args.watch)
+    _show(stored_report(lake.spark, gold.build_gold(lake, names, preview=args.preview)))
 
 
 def _analysis(args: argparse.Namespace) -> None:
@@ -137,6 +129,12 @@ def _analysis(args: argparse.Namespace) -> None:
     _show(analysis.analysis_report(lake.spark, analysis.build_analysis(lake, args.clusters)))
 
 
+def _dashboard(args: argparse.Namespace) -> None:
+    """Derive the table behind each chart from the stored gold tables."""
+    lake = _lake(args)
+    _show(stored_report(lake.spark, dashboard.build_dashboard(lake)))
+
+
 def _merge(args: argparse.Namespace) -> None:
     """Merge changes into a table. A live table that isn't there yet is first built from bronze."""
     lake = _lake(args)
@@ -144,7 +142,8 @@ def _merge(args: argparse.Namespace) -> None:
     if args.table == "results":
         incremental.merge_results(lake, changes)
     elif args.table == "league-stats":
-        original, leagues, countries = map(lake.read, (tables.BRONZE_RESULTS, tables.BRONZE_LEAGUES, tables.BRONZE_COUNTRIES))
+        original = lake.read(tables.BRONZE_RESULTS)
+        leagues, countries = lake.read(tables.BRONZE_LEAGUES), lake.read(tables.BRONZE_COUNTRIES)
         if not lake.has(tables.LIVE_LEAGUE_STATS):
             incremental.store_league_stats(lake, original, leagues, countries)
         incremental.merge_league_stats(lake, original, changes, leagues, countries)
@@ -161,23 +160,20 @@ def _merge(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Start or resume a streaming job. Without --every it works off what has arrived and ends."""
     lake, inbox, every = _lake(args), args.inbox, args.every
-
-    def arriving(schema) -> DataFrame:
-        return jobs.stream_parquet(lake.spark, inbox, schema)
-
+    names, arriving = gold.watch_list(lake.spark, args.watch), partial(stream_parquet, lake.spark, inbox)
     starts = {
-        "event-files": [lambda: jobs.ingest_event_files(lake, inbox, every=every)],
+        "event-files": [lambda: jobs.ingest_event_folder(lake, inbox, every=every)],
         "news-files": [
-            lambda: jobs.ingest_news_files(lake, inbox, every=every),
+            lambda: jobs.ingest_articles(lake, stream_csv(lake.spark, inbox, schemas.DELIVERED_ARTICLE), every=every),
             lambda: jobs.follow_keyword_counts(lake, every=every),
         ],
         "player-stats": [lambda: jobs.follow_player_stats(lake, arriving(schemas.EVENT), every=every)],
         "momentum": [lambda: jobs.follow_match_momentum(lake, arriving(schemas.EVENT), every=every)],
-        "mentions": [
-            lambda: jobs.follow_daily_mentions(lake, arriving(schemas.ARTICLE), gold.watch_list(lake.spark, args.watch), every=every)
-        ],
+        "mentions": [lambda: jobs.follow_daily_mentions(lake, arriving(schemas.ARTICLE), names, every=every)],
         "team-totals": [
-            lambda: jobs.follow_team_totals(lake, lake.read(tables.BRONZE_RESULTS), arriving(schemas.MATCH_UPDATE), every=every)
+            lambda: jobs.follow_team_totals(
+                lake, lake.read(tables.BRONZE_RESULTS), arriving(schemas.MATCH_UPDATE), every=every
+            )
         ],
     }
     for start in starts[args.job]:
@@ -204,7 +200,14 @@ def _list(_args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and then remove its intermediate results."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("matchlake").setLevel(logging.INFO)
-    args.run(args)
+    try:
+        args.run(args)
+    except IncompleteTable as error:
+        raise SystemExit(f"{error}: run the stage before this one, or 'resume'") from error
+    finally:
+        if spark := SparkSession.getActiveSession():
+            discard_run_folder(spark)

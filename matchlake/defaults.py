@@ -1,4 +1,4 @@
-"""The editorial and modelling choices that every job starts from. Each is a parameter where it is used."""
+"""The editorial and modelling choices that every job starts from."""
 
 # An article is on topic if its text holds one of these terms.
 TOPICS = ("barcelona", "real madrid", "atletico", "sevilla", "valencia", "laliga", "la liga", "espanyol")
@@ -23,3 +23,6 @@ HOME_WIN, DRAW, AWAY_WIN = "local", "empate", "visitante"
 CLUSTER_COUNT = 3
 SEED = 42
 TIERS = ("weak", "middle", "top")
+
+# Estimated distinct counts use 2**14 HyperLogLog registers, for a standard error of 0.8%.
+SKETCH_BITS = 14

@@ -24,13 +24,17 @@ def integer_mean(value: Column, scale: int = 2) -> Column:
     return rounded_ratio(F.sum(value), F.count(value), scale)
 
 
-def decimal_mean(value: Column, scale: int = 2) -> Column:
-    """Aggregate: the rounded mean of a double column, each value taken to six decimals, skipping nulls.
+def decimal_terms(value: Column) -> tuple[Column, Column, Column]:
+    """A double taken to six decimals as integers that add up exactly: its units, its millionths, and 1 to count it.
 
-    Whole units and millionths are summed apart: two longs are much faster than one wide decimal, and
-    neither overflows on trillions of rows.
+    Units and millionths stay apart because two longs are much faster to sum than one wide decimal, and neither
+    overflows on trillions of rows.
     """
-    whole = value.cast("bigint")
-    millionths = F.rint((value - whole) * _MILLION).cast("bigint")
-    total = F.sum(whole).cast(_WIDE) * _MILLION + F.sum(millionths)
-    return rounded_ratio(total, F.count(value).cast(_WIDE) * _MILLION, scale)
+    units = value.cast("bigint")
+    return units, F.rint((value - units) * _MILLION).cast("bigint"), value.isNotNull().cast("bigint")
+
+
+def mean_of_terms(units: Column, millionths: Column, count: Column, scale: int = 2) -> Column:
+    """Aggregate: the rounded mean from ``decimal_terms``, or from subtotals of them."""
+    total = F.sum(units).cast(_WIDE) * _MILLION + F.sum(millionths)
+    return rounded_ratio(total, F.sum(count).cast(_WIDE) * _MILLION, scale)

@@ -21,6 +21,7 @@ from matchlake.defaults import CLUSTER_COUNT, SEED
 from matchlake.functions.literals import constant_array
 from matchlake.session import run_together
 from matchlake.sources.inline import inline_table
+from matchlake.storage.scratch import cached
 
 Centres = Mapping[int, tuple[float, ...]]
 
@@ -29,6 +30,8 @@ MAX_SCORED_GROUPS = 10_000
 _POINTS_PER_TASK = 50_000
 # Squared distances below this are rounding noise between points that are equal.
 _NO_DISTANCE = 1e-20
+# A centre that moves less than this has the same members, added up in another order.
+_NO_MOVE = 1e-13
 
 
 def assemble_features(df: DataFrame, columns: Sequence[str], name: str = "features") -> DataFrame:
@@ -46,6 +49,7 @@ class Scaling:
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str]) -> "Scaling":
+        """Measure the features in one pass."""
         # Comparing the ends finds a constant exactly; merged floating-point moments may leave a trace.
         spreads = (F.when(F.min(name) < F.max(name), F.stddev_samp(name)).otherwise(0.0) for name in features)
         means = (F.coalesce(F.avg(name), F.lit(0.0)) for name in features)
@@ -54,6 +58,7 @@ class Scaling:
 
     @classmethod
     def identity(cls, features: Sequence[str]) -> "Scaling":
+        """The scaling that leaves the features as they are."""
         return cls(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
 
     def coordinates(self) -> list[Column]:
@@ -100,6 +105,7 @@ class Segmentation:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Segmentation":
+        """The model that ``to_table`` stored."""
         rows = sorted(table.collect(), key=lambda row: (row.cluster, row.axis))
         first = [row for row in rows if row.cluster == rows[0].cluster]
         scaling = Scaling(*(tuple(row[name] for row in first) for name in ("feature", "mean", "deviation")))
@@ -150,15 +156,6 @@ def _on_axes(scaling: Scaling) -> list[Column]:
     return [value.alias(f"_axis_{axis}") for axis, value in enumerate(scaling.coordinates())]
 
 
-@contextmanager
-def _cached(df: DataFrame) -> Iterator[DataFrame]:
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 @contextmanager
 def _distinct_points(df: DataFrame, scaling: Scaling) -> Iterator[tuple[DataFrame, int]]:
     """Each point once, weighted by its copies, in a layout that depends on nothing but the values.
@@ -168,16 +165,17 @@ def _distinct_points(df: DataFrame, scaling: Scaling) -> Iterator[tuple[DataFram
     distinct = df.groupBy(*scaling.features).agg(F.count("*").alias("_weight"))
     n_points = distinct.count()
     laid_out = distinct.repartition(max(1, math.ceil(n_points / _POINTS_PER_TASK)), *scaling.features)
-    with _cached(laid_out.sortWithinPartitions(*scaling.features).select(*_on_axes(scaling), "_weight")) as points:
+    with cached(laid_out.sortWithinPartitions(*scaling.features).select(*_on_axes(scaling), "_weight")) as points:
         yield points, n_points
 
 
 def _fit_centres(points: DataFrame, k: int, seed: int) -> Centres:
-    if k == 0:
-        return {}
-    kmeans = KMeans(k=max(k, 2), seed=seed, maxIter=MAX_ITERATIONS, weightCol="_weight")
+    if k < 2:
+        return _lloyd(points, F.lit(0).alias("cluster"), 1)
+    kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="_weight")
     model = kmeans.fit(assemble_features(points, _axes(points)))
-    centres = [tuple(centre.tolist()) for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
+    sizes = model.summary.clusterSizes
+    centres = [tuple(centre.tolist()) for centre, size in zip(model.clusterCenters(), sizes) if size]
     # Far outliers can leave MLlib with fewer than k clusters. The worst-served point then starts another.
     point = [F.col(axis) for axis in _axes(points)]
     for _ in range(k - len(centres)):
@@ -187,25 +185,26 @@ def _fit_centres(points: DataFrame, k: int, seed: int) -> Centres:
     return dict(enumerate(sorted(centres)))
 
 
-def fit_kmeans_from(df: DataFrame, features: Sequence[str], start: Column, iterations: int = MAX_ITERATIONS) -> Segmentation:
+def fit_kmeans_from(
+    df: DataFrame, features: Sequence[str], start: Column, iterations: int = MAX_ITERATIONS
+) -> Segmentation:
     """k-means from a given first assignment, with no randomness. A cluster that loses all its members is gone."""
     scaling = Scaling.fit(df, features)
-    with _cached(df.select(*_on_axes(scaling), F.lit(1).alias("_weight"), start.cast("int").alias("_start"))) as points:
+    with cached(df.select(*_on_axes(scaling), F.lit(1).alias("_weight"), start.cast("int").alias("_start"))) as points:
         return Segmentation(scaling, _lloyd(points, F.col("_start"), iterations))
 
 
 def _lloyd(points: DataFrame, cluster: Column, iterations: int) -> Centres:
-    """Move centres to their members' means and points to the nearest centre, until no point moves."""
+    """Move centres to their members' means and points to the nearest centre, until the centres stay."""
     point = [F.col(axis) for axis in _axes(points)]
-    mean = F.array(*(F.sum(x * F.col("_weight")) / F.sum("_weight") for x in point)).alias("mean")
-    centres, moved = {}, F.lit(True)
+    mean = F.array(*(F.sum(x * F.col("_weight")) / F.sum("_weight") for x in point))
+    centres: Centres = {}
     for _ in range(iterations):
-        groups = points.groupBy(cluster.alias("number")).agg(mean, F.bool_or(moved).alias("moved")).collect()
-        if not any(group.moved for group in groups):
+        before = centres
+        centres = {number: tuple(centre) for number, centre in sorted(points.groupBy(cluster).agg(mean).collect())}
+        if all(number in before and math.dist(before[number], centres[number]) < _NO_MOVE for number in centres):
             break
-        centres = {group.number: tuple(group.mean) for group in sorted(groups)}
-        nearest = _nearest(point, centres)["cluster"]
-        cluster, moved = nearest, nearest != cluster
+        cluster = _nearest(point, centres)["cluster"]
     return centres
 
 
@@ -248,7 +247,9 @@ def cluster_profile(assigned: DataFrame, model: Segmentation, size: str, means:
     """Per cluster: its ``size``, the given ``means``, its ``centre`` and the silhouette of the whole model."""
     scored = with_silhouette(assigned, "cluster", model.scaling.coordinates())
     clusters = scored.groupBy("cluster").agg(
-        F.count("*").alias(size), F.sum("silhouette").alias("_score"), *(mean.alias(name) for name, mean in means.items())
+        F.count("*").alias(size),
+        F.sum("silhouette").alias("_score"),
+        *(mean.alias(name) for name, mean in means.items()),
     )
     overall = F.expr(f"sum(_score) OVER () / sum(`{size}`) OVER ()")
     return clusters.select("cluster", size, *means, model.centre().alias("centre"), overall.alias("silhouette"))

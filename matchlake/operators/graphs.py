@@ -14,7 +14,8 @@ from matchlake.storage.scratch import Scratch, materialize
 
 TOLERANCE = 1e-9
 MAX_EDGES_PER_TASK = 500_000
-_STEPS_PER_PLAN = 6
+# Odd, so that one of the stretched steps is a plain one.
+_STEPS_PER_PLAN = 7
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,36 +58,44 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def propagate(
-    base: DataFrame, links: DataFrame, damping: float, norm: Callable[[Column], Column], tolerance: float = TOLERANCE
+    base: DataFrame, links: DataFrame, damping: float, norm: Callable[[Column], Column], *, mutual: bool = False
 ) -> DataFrame:
     """Solve ``value(target) = base(target) + damping * sum(share * value(node))`` over the links into each node.
 
     ``base`` is ``(node, value)`` and ``links`` is ``(node, target, share)``. If the shares into each target add
     up to at most 1, pass ``F.max`` as the ``norm``; if the shares out of each node do, ``F.sum``. The error in
-    that norm then shrinks by ``damping`` each step, which tells when it is below ``tolerance``.
+    that norm then shrinks by ``damping`` in a plain step, which tells when it is below ``TOLERANCE``.
+
+    ``mutual`` promises that the shares come from weights that are equal in both directions. About half as many
+    steps are needed then.
     """
-    shrink = damping**_STEPS_PER_PLAN
+    # A link from each node to itself brings its base and its last value into the same aggregation.
+    loops = base.select("node", F.col("node").alias("target"), F.col("value").alias("base"))
+    is_loop = F.col("base").isNotNull()
+    after = F.sum(F.coalesce("base", F.col("share") * F.col("value") * damping))
+    before = F.sum(F.when(is_loop, F.col("value")))
+
     with Scratch(base.sparkSession) as scratch:
-        base, links = scratch.save(base), scratch.save(links)
-
-        def contributions(values: DataFrame) -> DataFrame:
-            flow = (F.col("share") * F.col("value") * damping).alias("value")
-            return join_groups(links, values, ["node"]).select(F.col("target").alias("node"), flow).unionByName(base)
-
-        values, error = base, math.inf
-        while error > tolerance:
-            parts = contributions(values)
-            for _ in range(_STEPS_PER_PLAN - 1):
-                parts = contributions(parts.groupBy("node").agg(F.sum("value").alias("value")))
-            both = parts.unionByName(values.withColumnRenamed("value", "before"), allowMissingColumns=True)
-            summed = both.groupBy("node").agg(F.sum("value").alias("value"), F.sum("before").alias("before"))
+        links = scratch.save(links.unionByName(loops, allowMissingColumns=True))
+        values, error = links.where(is_loop).select("node", F.col("base").alias("value")), math.inf
+        while error > TOLERANCE:
+            for stretch in _stretches(damping if mutual else 0.0):
+                arriving = join_groups(links, values, ["node"]).groupBy(F.col("target").alias("node"))
+                stepped = arriving.agg((before + (after - before) * stretch).alias("value"), before.alias("before"))
+                values = stepped.drop("before")
             seen = Observation()
             change = norm(F.abs(F.col("value") - F.col("before"))).alias("change")
-            values = scratch.save(summed.observe(seen, change).drop("before"))
-            error = (seen.get["change"] or 0.0) * shrink / (1 - shrink)
+            values = scratch.save(stepped.observe(seen, change).drop("before"))
+            error = (seen.get["change"] or 0.0) * damping / (1 - damping)
         return materialize(values)
 
 
+def _stretches(radius: float) -> list[float]:
+    """Chebyshev step lengths for an iteration whose eigenvalues are real and within ``radius``. The last is 1."""
+    roots = (math.cos((nth + 0.5) * math.pi / _STEPS_PER_PLAN) for nth in range(_STEPS_PER_PLAN))
+    return [1 / (1 - radius * root) for root in sorted(roots, key=abs, reverse=True)]
+
+
 def pagerank_by_group(edges: DataFrame, damping: float = 0.85, max_task_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """``(group, node, rank)`` for the weighted graphs in ``(group, source, target, weight)``; a group's ranks sum to 1.
 
@@ -115,7 +124,8 @@ def _rank_one_graph(edges: pa.Table, damping: float) -> pa.Table:
     rank = np.ones(n_nodes)
     for _ in range(math.ceil(math.log(TOLERANCE / 100, damping))):
         rank = 1 + np.bincount(target, share * rank[source], n_nodes)
-    return pa.table({"group": pa.repeat(edges["group"][0], n_nodes), "node": ends.dictionary, "rank": rank / rank.sum()})
+    group = pa.repeat(edges["group"][0], n_nodes)
+    return pa.table({"group": group, "node": ends.dictionary, "rank": rank / rank.sum()})
 
 
 def _rank_by_joins(edges: DataFrame, damping: float) -> DataFrame:

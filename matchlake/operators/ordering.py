@@ -7,9 +7,9 @@ piece is a constant, and the optimiser removes the carrying from the plan.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.literals import constant_array
@@ -22,101 +22,89 @@ _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 16
 
 
-class Pieces(NamedTuple):
-    """``number`` is 0 in groups that stay whole; in the others it is positive and rises along the order.
+@dataclass(frozen=True)
+class Pieces:
+    """Where the groups of ``keys`` are cut along the ascending ``order``. Each cut is the first row of a piece."""
 
-    ``opens`` is true for the first row of a piece that follows another piece of its group.
-    """
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: list[dict]
 
-    number: Column
-    opens: Column
+    def window(self) -> WindowSpec:
+        """The rows of one piece, in order."""
+        return Window.partitionBy(*self.keys, PIECE).orderBy(*self.order)
 
+    def assign(self, df: DataFrame, *, overlap: bool = False) -> DataFrame:
+        """Add ``PIECE``: 0 in groups that stay whole, and otherwise positive and rising along the order.
 
-def plan_pieces(df: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int | None = None) -> Pieces:
-    """Find the groups that are too large for one task, and where to cut them along the ascending ``order``.
+        With ``overlap``, the row at each cut is repeated as the last row of the piece before.
+        """
+        if not self.cuts:
+            return df.withColumn(PIECE, F.lit(0))
+        rows = df.withColumns({"_position": _position(self.keys, self.order), "_passed": F.lit(0)})
+        position, passed, kind = F.col("_position"), F.col("_passed"), rows.schema["_position"].dataType
+        # A binary search for the number of cuts passed, unrolled so that it stays in generated code.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            probe = F.get(constant_array(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], kind), passed)
+            rows = rows.withColumn("_passed", passed * 2 + F.when(probe <= position, 1).otherwise(0))
 
-    Reads the key and order columns of ``df``, so it should be a plain scan or a stored table.
-    """
-    group, place = F.struct(F.lit(0).alias("_all"), *keys), F.struct(*order)
-    position = F.struct(group.alias("group"), place.alias("place"))
-    positions = df.select(position.alias("position"))
-    found = _sample_cuts(positions, piece_rows)
-    if not found:
-        return Pieces(F.lit(0), F.lit(False))
+        cuts = constant_array(self.cuts, kind)
+        before, after = F.get(cuts, passed - 1), F.get(cuts, passed)
+        is_cut = (before["group"] == position["group"]) | (after["group"] == position["group"])
+        homes = F.array(F.when(is_cut, passed + 1).otherwise(0))
+        if overlap:
+            homes = F.when(before == position, F.array(passed, passed + 1)).otherwise(homes)
+        return rows.withColumn(PIECE, F.explode(homes)).drop("_position", "_passed")
 
-    cuts = constant_array(found, positions.schema[0].dataType)
-    steps = F.lit([1 << bit for bit in reversed(range(len(found).bit_length()))])
+    def join_carry(self, df: DataFrame, carry: DataFrame) -> DataFrame:
+        """Add to each row what its piece takes over from earlier ones; null in groups that stay whole.
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+        ``carry`` has a row per piece of a cut group, so at most twice ``MAX_PIECES``, and is broadcast.
+        """
+        return join_groups(df, F.broadcast(carry), [*self.keys, PIECE], "left")
 
-    def number(passed: Column) -> Column:
-        is_cut = (F.get(cuts, passed - 1)["group"] == group) | (F.get(cuts, passed)["group"] == group)
-        return F.when(is_cut, passed + 1).otherwise(0)
 
-    return Pieces(
-        F.aggregate(steps, F.lit(0), bisect, number),
-        F.aggregate(steps, F.lit(0), bisect, lambda passed: F.get(cuts, passed - 1).eqNullSafe(position)),
-    )
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(F.struct(F.lit(0).alias("_all"), *keys).alias("group"), F.struct(*order).alias("place"))
 
 
-def _sample_cuts(positions: DataFrame, piece_rows: int | None) -> list[dict]:
-    """About one position per ``piece_rows`` rows of each large group, and at most ``MAX_PIECES`` in all."""
+def plan_pieces(df: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int | None = None) -> Pieces:
+    """Cut the groups that are too large for one task, about once per ``piece_rows`` rows.
+
+    Reads the key and order columns of ``df``, so it should be a plain scan or a stored table. The cuts only
+    balance the work: results are the same wherever they fall.
+    """
+    positions = df.select(_position(keys, order).alias("position"))
     n_rows = positions.count()
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = min(partitions * _PIECES_PER_PARTITION, MAX_PIECES // 2)
-    piece_rows = piece_rows or max(MIN_PIECE_ROWS, n_rows // pieces)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_pieces = min(partitions * _PIECES_PER_PARTITION, MAX_PIECES // 2)
+    piece_rows = piece_rows or max(MIN_PIECE_ROWS, n_rows // n_pieces)
     if n_rows <= piece_rows:
-        return []
+        return Pieces(keys, order, [])
     per_piece = min(_SAMPLES_PER_PIECE, piece_rows)
     draw = F.shiftrightunsigned(F.xxhash64("position"), 11) / 2**53
     sample = positions.where(draw < per_piece / piece_rows).distinct()
     nth = F.row_number().over(Window.partitionBy("position.group").orderBy("position"))
     cuts = sample.withColumn("nth", nth).where(F.col("nth") % per_piece == 0).orderBy("position").limit(MAX_PIECES)
-    return [row.position.asDict(recursive=True) for row in cuts.collect()]
-
-
-def join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to each row what its piece takes over from earlier ones; null in groups that stay whole.
-
-    ``carry`` has a row per piece of a cut group, so at most twice ``MAX_PIECES``, and is broadcast.
-    """
-    return join_groups(df, F.broadcast(carry), [*keys, PIECE], "left")
-
-
-def sum_before(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, name: str, piece_rows: int | None = None
-) -> DataFrame:
-    """Add ``name``, the total weight of the group's earlier rows. No two rows of a group may tie in ``order``."""
-    rows = df.withColumn(PIECE, plan_pieces(df, keys, order, piece_rows).number)
-    earlier_pieces = Window.partitionBy(*keys, F.lit(0)).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        rows.where(F.col(PIECE) > 0)
-        .groupBy(*keys, PIECE)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(*keys, PIECE, F.sum("_weight").over(earlier_pieces).alias("_carried"))
-    )
-    earlier_rows = Window.partitionBy(*keys, PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = join_carry(rows.withColumn(name, F.coalesce(F.sum(weight).over(earlier_rows), F.lit(0))), carry, keys)
-    return rows.withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0))).drop(PIECE, "_carried")
+    return Pieces(keys, order, [row.position.asDict(recursive=True) for row in cuts.collect()])
 
 
 def number_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, piece_rows: int | None = None
 ) -> DataFrame:
     """Add ``name``, the row's place in its group counted from 0. With no keys, the table is one group."""
-    return sum_before(df, keys, order, F.lit(1), name, piece_rows)
-
-
-def with_next(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], pieces: Pieces
-) -> DataFrame:
-    """The rows that have a successor in their group, with its ``columns`` as ``next_<column>``.
-
-    The row that opens a piece is also lent to the piece before, where it comes last and so is only looked at.
-    """
-    homes = F.when(pieces.opens, F.array(pieces.number - 1, pieces.number)).otherwise(F.array(pieces.number))
-    window = Window.partitionBy(*keys, PIECE).orderBy(*order)
-    ahead = {f"next_{column}": F.lead(column).over(window) for column in columns}
-    rows = df.withColumn(PIECE, F.explode(homes)).withColumns({**ahead, "_followed": F.lead(F.lit(True)).over(window)})
+    pieces = plan_pieces(df, keys, order, piece_rows)
+    rows = pieces.assign(df)
+    sizes = rows.where(F.col(PIECE) > 0).groupBy(*keys, PIECE).agg(F.count("*").alias("_size"))
+    up_to_here = F.sum("_size").over(Window.partitionBy(*keys, F.lit(0)).orderBy(PIECE))
+    carry = sizes.select(*keys, PIECE, (up_to_here - F.col("_size")).alias("_before"))
+    rows = pieces.join_carry(rows.withColumn(name, F.row_number().over(pieces.window()) - 1), carry)
+    return rows.withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0))).drop(PIECE, "_before")
+
+
+def with_next(df: DataFrame, pieces: Pieces, columns: Sequence[str]) -> DataFrame:
+    """The rows that have a successor in their group, with its ``columns`` as ``next_<column>``."""
+    ahead = {f"next_{column}": F.lead(column).over(pieces.window()) for column in columns}
+    followed = F.lead(F.lit(True)).over(pieces.window())
+    rows = pieces.assign(df, overlap=True).withColumns({**ahead, "_followed": followed})
     return rows.where("_followed").drop(PIECE, "_followed")

@@ -11,6 +11,8 @@ The terms are measured first, and their size picks the method:
 All three give exactly the same rows.
 """
 
+from collections.abc import Callable
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,13 +37,12 @@ class TermSearch:
         self._terms = terms.toDF("term").where(F.col("term").isNotNull())
         self._inline: list[str] | None = None
         self._complete = True
-        n_terms, n_bytes, longest = self._terms.agg(
-            F.count("*"), F.coalesce(F.sum(F.octet_length("term")), F.lit(0)), F.max(F.length("term"))
-        ).first()
-        if n_terms <= max_inline and n_bytes <= max_bytes:
-            self._inline = sorted({row.term for row in self._terms.collect()})
+        leading = [row.term for row in self._terms.take(max_inline + 1)]
+        if len(leading) <= max_inline:
+            self._inline = sorted(set(leading))
             return
-        width, size = longest, n_bytes + n_terms * _BYTES_PER_LENGTH
+        term_bytes = F.octet_length("term") + _BYTES_PER_LENGTH
+        width, size = self._terms.agg(F.max(F.length("term")), F.sum(term_bytes)).first()
         while size > max_bytes and width > 1:
             width, self._complete = min(width * 3 // 4, 64), False
             entry_bytes = F.octet_length("start") + F.size("lengths") * _BYTES_PER_LENGTH
@@ -72,7 +73,7 @@ class TermSearch:
         return found if self._complete else found.join(self._terms.toDF(name), name, "left_semi")
 
 
-def _proposer(starts: DataFrame):
+def _proposer(starts: DataFrame) -> Callable[[Column], Column]:
     """A function from a text column to the substrings that begin like a term and have its length."""
     automaton, always = ahocorasick.Automaton(), frozenset()
     table = starts.toArrow()

@@ -40,12 +40,15 @@ class Segments:
     means: Mapping[str, str]
 
     def points(self, stats: DataFrame) -> DataFrame:
+        """The rows that have every feature."""
         return require_not_null(stats, *self.features)
 
     def fit(self, stats: DataFrame, k: int = CLUSTER_COUNT, seed: int = SEED) -> Segmentation:
+        """k-means on the standardised features."""
         return fit_kmeans(self.points(stats), list(self.features), k, seed)
 
     def assign(self, stats: DataFrame, model: Segmentation) -> DataFrame:
+        """The rows of the cluster table."""
         return model.assign(self.points(stats)).select(*self.columns)
 
     def profile(self, clusters: DataFrame, model: Segmentation) -> DataFrame:
@@ -60,7 +63,8 @@ TEAMS = Segments(
     source=tables.TEAM_STATS,
     target=tables.TEAM_CLUSTERS,
     columns=(
-        "home_team_api_id", "cluster", "media_goles_marcados", "media_goles_recibidos", "partidos_local", "nombre_equipo",
+        "home_team_api_id", "cluster", "media_goles_marcados", "media_goles_recibidos", "partidos_local",
+        "nombre_equipo",
     ),
     features={
         "media_goles_marcados": "centre_scored",
@@ -81,12 +85,15 @@ PLAYERS = Segments(
 
 
 class Analysed(NamedTuple):
+    """A table that the analysis wrote, with the profile of its clusters if it has any."""
+
     table: Table
     n_rows: int
     profile: list[Row]
 
     @property
     def silhouette(self) -> float | None:
+        """The model's mean silhouette, which takes at least two clusters."""
         return self.profile[0].silhouette if self.profile else None
 
 

@@ -11,8 +11,9 @@ from matchlake import schemas
 from matchlake.plans import tables
 from matchlake.plans.steps import Steps, Stored, replacing, run_steps
 from matchlake.sources import export
-from matchlake.sources.csv_files import scan_csv
-from matchlake.sources.files import empty_files, read_files, with_match_id
+from matchlake.sources.csv_files import header_columns, scan_csv
+from matchlake.sources.files import empty_files, has_small_files, read_files, with_match_id
+from matchlake.sources.jdbc import scan_jdbc
 from matchlake.sources.json_files import bad_files, json_records, merged_schema, merged_shape, parse_json_files
 from matchlake.sources.sqlite import scan_sqlite
 from matchlake.storage.lake import Lake, Table
@@ -35,13 +36,18 @@ EXPORTED_TABLES = {
 
 
 class Sources(Protocol):
+    """Where the seven bronze tables come from."""
+
     def steps(self, lake: Lake) -> Steps:
         """How to write each bronze table."""
 
 
 @dataclass(frozen=True)
 class RawSources:
-    """The sources in their own formats: SQLite, two kinds of JSON, and CSV. Each is a file or a folder."""
+    """The sources in their own formats: SQLite, two kinds of JSON, and CSV.
+
+    Each is a file or a folder, and the database may also be a JDBC URL.
+    """
 
     database: str
     matches: str
@@ -78,8 +84,9 @@ def load_bronze(lake: Lake, sources: Sources, *, resume: bool = False) -> list[S
 
 
 def database_steps(lake: Lake, database: str) -> Steps:
-    """Copy the four tables of the results database."""
-    scans = {table: partial(scan_sqlite, lake.spark, database, name) for table, name in DATABASE_TABLES.items()}
+    """Copy the four tables of the results database: SQLite files, or whatever a JDBC URL names."""
+    scan = partial(scan_jdbc, split_column="id") if database.startswith("jdbc:") else scan_sqlite
+    scans = {table: partial(scan, lake.spark, database, name) for table, name in DATABASE_TABLES.items()}
     return replacing(lake, scans)
 
 
@@ -97,9 +104,8 @@ def land_event_files(lake: Lake, path: str) -> int:
 
 def land_news_files(lake: Lake, path: str) -> int:
     """One row per CSV record, with the header's columns as text."""
-    no_files = read_files(lake.spark, path).select("file_name").isEmpty()
-    schema = schemas.DELIVERED_ARTICLE if no_files else None
-    return lake.replace(tables.BRONZE_NEWS, scan_csv(lake.spark, path, schema, infer_types=False))
+    columns = header_columns(lake.spark, path) or schemas.DELIVERED_ARTICLE
+    return _land(lake, path, tables.BRONZE_NEWS, scan_csv(lake.spark, path, columns))
 
 
 def _land_json(lake: Lake, path: str, files: DataFrame, declared: StructType, table: Table, quarantine: Table) -> int:
@@ -108,4 +114,9 @@ def _land_json(lake: Lake, path: str, files: DataFrame, declared: StructType, ta
     checked = parse_json_files(files, declared).observe(seen, merged_shape().alias("shape"))
     lake.replace(quarantine, bad_files(checked).union(bad_files(parse_json_files(empty_files(lake.spark, path)))))
     parsed = parse_json_files(files, merged_schema(seen.get["shape"], declared))
-    return lake.replace(table, json_records(parsed, *files.drop("body").columns))
+    return _land(lake, path, table, json_records(parsed, *files.drop("body").columns))
+
+
+def _land(lake: Lake, path: str, table: Table, rows: DataFrame) -> int:
+    """Small source files would give as many small Parquet files, which is worth a shuffle to avoid."""
+    return lake.replace(table, rows.hint("rebalance") if has_small_files(lake.spark, path) else rows)

@@ -4,35 +4,41 @@ Every table aggregates first and looks names up afterwards, so hot keys are redu
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.defaults import MIN_KEYWORD_LENGTH, STOP_WORDS, WATCHED_NAMES
-from matchlake.functions.means import decimal_mean, integer_mean, rounded_ratio
+from matchlake.functions.means import decimal_terms, integer_mean, mean_of_terms, rounded_ratio
 from matchlake.functions.text import search_text, words_of
 from matchlake.operators.relational import Lookup, lookup_join, require_not_null, star_join
 from matchlake.operators.term_search import TermSearch, substring_join
 from matchlake.plans import tables
-from matchlake.plans.steps import Stored, log_previews, replacing, run_steps
+from matchlake.plans.steps import Stored, log_previews, replacing, run_steps, shared
 from matchlake.schemas import PUBLISH_TIME, WATCH_NAME
 from matchlake.sources.inline import inline_table
 from matchlake.storage.lake import Lake
+from matchlake.storage.scratch import Scratch
 
 LEAGUE_SEASON = ("country_id", "league_id", "season")
 GOAL_SUMS = ("goles_local", "goles_visitante")
 NEWS_COLUMNS = ("title", "content", "author", "source", PUBLISH_TIME)
+_DURATION_TERMS = ("seconds", "microseconds", "n_durations")
 
 
 def league_lookup(leagues: DataFrame) -> Lookup:
+    """Names a ``league_id`` as ``liga``."""
     return Lookup("league_id", leagues, "id", {"liga": "name"})
 
 
 def country_lookup(countries: DataFrame) -> Lookup:
+    """Names a ``country_id`` as ``pais``."""
     return Lookup("country_id", countries, "id", {"pais": "name"})
 
 
 def team_lookup(teams: DataFrame) -> Lookup:
+    """Names a ``home_team_api_id`` as ``nombre_equipo``."""
     return Lookup("home_team_api_id", teams, "team_api_id", {"nombre_equipo": "team_long_name"})
 
 
@@ -82,25 +88,51 @@ def team_home_stats(results: DataFrame, teams: DataFrame) -> DataFrame:
     return lookup_join(stats, team_lookup(teams))
 
 
-def _activity(events: DataFrame, key: Sequence[str], count: str, mean: str) -> DataFrame:
-    """Events per key and their mean duration. Events without a duration are counted but not averaged."""
-    return events.groupBy(*key).agg(F.count("*").alias(count), decimal_mean(F.col("duration")).alias(mean))
+def _with_terms(events: DataFrame) -> DataFrame:
+    return events.withColumns({"n_events": F.lit(1), **dict(zip(_DURATION_TERMS, decimal_terms(F.col("duration"))))})
+
+
+def activity_subtotals(events: DataFrame, *key: str) -> DataFrame:
+    """Exact counts and duration sums per key, from which any coarser ``Activity`` follows without the events."""
+    sums = (F.sum(name).alias(name) for name in ("n_events", *_DURATION_TERMS))
+    return _with_terms(events).groupBy(*key).agg(*sums)
+
+
+class Activity(NamedTuple):
+    """A table of events per ``key`` and their mean duration, in the columns ``count`` and ``mean``.
+
+    Events without a duration are counted but not averaged. Those without a player are left out of tables by player.
+    """
+
+    key: tuple[str, ...]
+    count: str
+    mean: str
+
+    def from_subtotals(self, subtotals: DataFrame) -> DataFrame:
+        """The table from ``activity_subtotals`` of the same key or a finer one."""
+        known = require_not_null(subtotals, "player") if "player" in self.key else subtotals
+        mean = mean_of_terms(*map(F.col, _DURATION_TERMS))
+        return known.groupBy(*self.key).agg(F.sum("n_events").alias(self.count), mean.alias(self.mean))
+
+
+BY_EVENT_TYPE = Activity(("event_type", "team"), "total_eventos", "duracion_media")
+BY_PLAYER = Activity(("player", "team"), "total_acciones", "duracion_media_accion")
+BY_PLAYER_AND_TYPE = Activity(("player", "team", "event_type"), "total_eventos", "duracion_media")
 
 
 def event_type_stats(events: DataFrame) -> DataFrame:
     """Count and mean duration of each event type per team, events without a player included."""
-    return _activity(events, ["event_type", "team"], "total_eventos", "duracion_media")
+    return BY_EVENT_TYPE.from_subtotals(_with_terms(events))
 
 
 def player_stats(events: DataFrame) -> DataFrame:
     """Count and mean duration of each player's actions. A player is a name at a team, as spelt."""
-    return _activity(require_not_null(events, "player"), ["player", "team"], "total_acciones", "duracion_media_accion")
+    return BY_PLAYER.from_subtotals(_with_terms(events))
 
 
 def player_event_stats(events: DataFrame) -> DataFrame:
     """``player_stats`` broken down by event type."""
-    known = require_not_null(events, "player", "event_type")
-    return _activity(known, ["player", "team", "event_type"], "total_eventos", "duracion_media")
+    return BY_PLAYER_AND_TYPE.from_subtotals(_with_terms(events))
 
 
 def watch_list(spark: SparkSession, names: Sequence[str] = WATCHED_NAMES) -> DataFrame:
@@ -133,7 +165,7 @@ def gold_news(articles: DataFrame) -> DataFrame:
 
 
 def keywords(
-    articles: DataFrame, *carried: str | Column, stop_words: Sequence[str] = STOP_WORDS, min_length: int = MIN_KEYWORD_LENGTH
+    articles: DataFrame, *carried: str, stop_words: Sequence[str] = STOP_WORDS, min_length: int = MIN_KEYWORD_LENGTH
 ) -> DataFrame:
     """One row per occurrence of a keyword (``palabra``) in the articles' content, after the ``carried`` columns."""
     words = articles.select(*carried, F.explode(words_of(F.col("content"), min_length)).alias("palabra"))
@@ -149,23 +181,29 @@ def keyword_frequencies(
 
 
 def build_gold(lake: Lake, names: DataFrame | None = None, *, resume: bool = False, preview: int = 0) -> list[Stored]:
-    """Replace the eight gold tables from stored silver and the bronze lookups, and log the top of the sorted ones."""
+    """Replace the eight gold tables from stored silver and the bronze lookups, and log the top of the sorted ones.
+
+    The events, by far the largest input, are scanned once for all three of their tables.
+    """
     names = watch_list(lake.spark) if names is None else names
-    results, events, news = (lake.read(t) for t in (tables.SILVER_RESULTS, tables.SILVER_EVENTS, tables.SILVER_NEWS))
-    from_silver = replacing(lake, {
-        tables.LEAGUE_STATS: lambda: league_season_stats(
-            results, lake.read(tables.BRONZE_LEAGUES), lake.read(tables.BRONZE_COUNTRIES)
-        ),
-        tables.TEAM_STATS: lambda: team_home_stats(results, lake.read(tables.BRONZE_TEAMS)),
-        tables.EVENT_TYPE_STATS: lambda: event_type_stats(events),
-        tables.PLAYER_STATS: lambda: player_stats(events),
-        tables.PLAYER_EVENT_STATS: lambda: player_event_stats(events),
-        tables.GOLD_NEWS: lambda: gold_news(news),
-        tables.KEYWORDS: lambda: keyword_frequencies(news),
-    })
+    results, events, news = map(lake.read, (tables.SILVER_RESULTS, tables.SILVER_EVENTS, tables.SILVER_NEWS))
+    with Scratch(lake.spark) as scratch:
+        subtotals = shared(lambda: scratch.save(activity_subtotals(events, *BY_PLAYER_AND_TYPE.key)))
+        from_silver = replacing(lake, {
+            tables.LEAGUE_STATS: lambda: league_season_stats(
+                results, lake.read(tables.BRONZE_LEAGUES), lake.read(tables.BRONZE_COUNTRIES)
+            ),
+            tables.TEAM_STATS: lambda: team_home_stats(results, lake.read(tables.BRONZE_TEAMS)),
+            tables.EVENT_TYPE_STATS: lambda: BY_EVENT_TYPE.from_subtotals(subtotals()),
+            tables.PLAYER_STATS: lambda: BY_PLAYER.from_subtotals(subtotals()),
+            tables.PLAYER_EVENT_STATS: lambda: BY_PLAYER_AND_TYPE.from_subtotals(subtotals()),
+            tables.GOLD_NEWS: lambda: gold_news(news),
+            tables.KEYWORDS: lambda: keyword_frequencies(news),
+        })
+        stored = run_steps(lake, from_silver, resume=resume)
     from_gold = replacing(lake, {
         tables.PLAYER_PRESS: lambda: player_press_mentions(lake.read(tables.PLAYER_STATS), news, names),
     })
-    stored = run_steps(lake, from_silver, resume=resume) + run_steps(lake, from_gold, resume=resume)
+    stored += run_steps(lake, from_gold, resume=resume)
     log_previews(lake, (table for table in from_silver if table.ordering), preview)
     return stored

@@ -42,7 +42,8 @@ def merge_results(lake: Lake, updates: DataFrame) -> None:
     with Scratch(lake.spark) as scratch:
         fresh = scratch.save(unapplied(updates, merger.receipts(receipt), ["update_id"]))
         if not fresh.isEmpty():
-            merger.upsert(silver.shape_results(fresh), keep=silver.is_valid_result(), receipts=fresh.select(receipt.names))
+            shaped = silver.shape_results(fresh)
+            merger.upsert(shaped, keep=silver.is_valid_result(), receipts=fresh.select(receipt.names))
 
 
 def _merge_goal_totals(
@@ -103,7 +104,8 @@ def store_team_totals(lake: Lake, original: DataFrame) -> int:
 
 def merge_team_totals(lake: Lake, original: DataFrame, updates: DataFrame) -> None:
     """Correct the totals of the teams that an updated match left or entered, and delete teams left without one."""
-    _merge_goal_totals(Merger(lake, tables.LIVE_TEAM_TOTALS, _HOME_TEAM), original, updates, _TEAM_SUMS, _as_team_totals)
+    merger = Merger(lake, tables.LIVE_TEAM_TOTALS, _HOME_TEAM)
+    _merge_goal_totals(merger, original, updates, _TEAM_SUMS, _as_team_totals)
 
 
 def store_events(lake: Lake, raw: DataFrame) -> int:

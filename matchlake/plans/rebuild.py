@@ -32,7 +32,9 @@ def resume_lake(
     return _build_layers(lake, sources, names, topics, resume=True)
 
 
-def _build_layers(lake: Lake, sources: Sources, names: DataFrame | None, topics: Sequence[str], resume: bool) -> DataFrame:
+def _build_layers(
+    lake: Lake, sources: Sources, names: DataFrame | None, topics: Sequence[str], *, resume: bool
+) -> DataFrame:
     stored: list[Stored] = []
 
     def may_skip() -> bool:

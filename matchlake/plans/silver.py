@@ -116,7 +116,8 @@ def on_topic(raw: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
 
 def clean_news(raw: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
     """The on-topic articles with tidy white space, and with all of the source's columns."""
-    return on_topic(raw, topics).withColumns({"title": F.trim("title"), "content": collapse_whitespace(F.col("content"))})
+    tidied = {"title": F.trim("title"), "content": collapse_whitespace(F.col("content"))}
+    return on_topic(raw, topics).withColumns(tidied)
 
 
 def store_results(lake: Lake) -> int:

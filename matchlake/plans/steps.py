@@ -1,8 +1,9 @@
 """Writing a layer's tables side by side, and reporting on them."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterable, Mapping
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ Steps = Mapping[Table, Callable[[], int]]
 
 
 class Stored(NamedTuple):
+    """A table after a run, and whether that run wrote it."""
+
     table: Table
     n_rows: int
     rebuilt: bool
@@ -32,6 +35,17 @@ def replacing(lake: Lake, builders: Mapping[Table, Callable[[], DataFrame]]) ->
     return {table: partial(write, table) for table in builders}
 
 
+def shared[T](compute: Callable[[], T]) -> Callable[[], T]:
+    """A result for several steps: the first that asks computes it, and if all are skipped nobody does."""
+    lock, remembered = threading.Lock(), cache(compute)
+
+    def get() -> T:
+        with lock:
+            return remembered()
+
+    return get
+
+
 def run_steps(lake: Lake, steps: Steps, *, resume: bool = False) -> list[Stored]:
     """Run steps that don't depend on each other. With ``resume``, tables that are current are only counted."""
 

@@ -17,7 +17,7 @@ SILVER_MATCH_DETAILS = Table("silver", "matches")
 SILVER_EVENTS = Table("silver", "events")
 SILVER_NEWS = Table("silver", "noticias")
 
-# Gold: what the dashboard reads.
+# Gold: aggregated and named, ready for analysis.
 LEAGUE_STATS = Table("gold", "stats_liga", order_by=("season", "liga", "league_id", "country_id"))
 TEAM_STATS = Table("gold", "stats_equipos", largest_first="total_goles_marcados", order_by=("home_team_api_id",))
 EVENT_TYPE_STATS = Table("gold", "eventos_tipos", largest_first="total_eventos", order_by=("team", "event_type"))
@@ -31,6 +31,15 @@ KEYWORDS = Table("gold", "palabras_clave", largest_first="frecuencia", order_by=
 TEAM_CLUSTERS = Table("gold", "clusters_equipos")
 PLAYER_CLUSTERS = Table("gold", "clusters_jugadores")
 
+# Dashboard: one table for each chart.
+GOAL_TREND = Table("dashboard", "evolucion_goles")
+COUNTRY_SHARES = Table("dashboard", "paises")
+TEAM_RANKING = Table("dashboard", "ranking_equipos")
+CLUSTER_SHARES = Table("dashboard", "niveles")
+TACTICAL_MIX = Table("dashboard", "perfil_tactico")
+PLAYER_RANKING = Table("dashboard", "ranking_jugadores")
+WORD_CLOUD = Table("dashboard", "nube_palabras")
+
 # Fitted models.
 TEAM_SEASON_MODEL = Table("models", "equipos_temporada")
 

@@ -4,6 +4,8 @@ They show how a step is written and pin down its behaviour on dirty data, which
 Where Spark has the step built in, it is used as it is.
 """
 
+from collections.abc import Callable
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +72,8 @@ def inline_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns in a given order, one of them with a hyphen in its name."""
-    return _news(spark, data_dir).withColumnRenamed("publish_time", PUBLISH_TIME).select(PUBLISH_TIME, "source", "title")
+    articles = _news(spark, data_dir).withColumnRenamed("publish_time", PUBLISH_TIME)
+    return articles.select(PUBLISH_TIME, "source", "title")
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +169,7 @@ def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matches(spark, data_dir).groupBy(*gold.LEAGUE_SEASON).agg(F.count("*").alias("n_rows"))
 
 
-def _home_goals(spark: SparkSession, data_dir: str, aggregate) -> DataFrame:
+def _home_goals(spark: SparkSession, data_dir: str, aggregate: Callable[[Column], Column]) -> DataFrame:
     measures = (aggregate(F.col(goals)).alias(goals) for goals in (_HOME_GOALS, _AWAY_GOALS))
     return _matches(spark, data_dir).groupBy("home_team_api_id").agg(*measures)
 
@@ -206,7 +209,8 @@ def sort_descending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten results with the most goals, found without a full sort."""
-    return inputs.results(spark, data_dir).select("id", "date", "total_goals").orderBy(F.desc("total_goals"), "id").limit(10)
+    results = inputs.results(spark, data_dir).select("id", "date", "total_goals")
+    return results.orderBy(F.desc("total_goals"), "id").limit(10)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:

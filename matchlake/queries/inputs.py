@@ -23,6 +23,11 @@ def articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.on_topic(read_table(spark, data_dir, "news_articles"))
 
 
+def tidy_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``articles`` as silver stores them, with tidy white space."""
+    return silver.clean_news(read_table(spark, data_dir, "news_articles"))
+
+
 def team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home matches and goals per team."""
     return gold.team_home_stats(results(spark, data_dir), read_table(spark, data_dir, "teams"))

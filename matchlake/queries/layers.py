@@ -20,7 +20,8 @@ def silver_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's match records, flat, with total goals and outcome."""
-    return inputs.stored(tables.SILVER_MATCH_DETAILS, silver.clean_match_details(read_table(spark, data_dir, "match_details")))
+    details = read_table(spark, data_dir, "match_details")
+    return inputs.stored(tables.SILVER_MATCH_DETAILS, silver.clean_match_details(details))
 
 
 def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-topic articles with tidy white space."""
-    return inputs.stored(tables.SILVER_NEWS, silver.clean_news(read_table(spark, data_dir, "news_articles")))
+    return inputs.stored(tables.SILVER_NEWS, inputs.tidy_articles(spark, data_dir))
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +71,13 @@ def player_event_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_press_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched player's activity beside the articles that mention the name."""
     players, names = inputs.player_stats(spark, data_dir), read_table(spark, data_dir, "watch_names")
-    return inputs.stored(tables.PLAYER_PRESS, gold.player_press_mentions(players, inputs.articles(spark, data_dir), names))
+    mentions = gold.player_press_mentions(players, inputs.articles(spark, data_dir), names)
+    return inputs.stored(tables.PLAYER_PRESS, mentions)
 
 
 def gold_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles as the dashboard shows them."""
-    return inputs.stored(tables.GOLD_NEWS, gold.gold_news(silver.clean_news(read_table(spark, data_dir, "news_articles"))))
+    return inputs.stored(tables.GOLD_NEWS, gold.gold_news(inputs.tidy_articles(spark, data_dir)))
 
 
 def keyword_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     run_steps(lake, replacing(lake, {
         tables.SILVER_RESULTS: lambda: inputs.results(spark, data_dir),
         tables.SILVER_EVENTS: lambda: silver.clean_events(read_table(spark, data_dir, "match_events")),
-        tables.SILVER_NEWS: lambda: silver.clean_news(read_table(spark, data_dir, "news_articles")),
+        tables.SILVER_NEWS: lambda: inputs.tidy_articles(spark, data_dir),
     }))
     written = gold.build_gold(lake, read_table(spark, data_dir, "watch_names"), preview=PREVIEW_ROWS)
     return stored_report(spark, written).select("table_name", "n_rows")
@@ -101,6 +103,6 @@ def analysis_build(spark: SparkSession, data_dir: str) -> DataFrame:
     run_steps(lake, replacing(lake, {
         tables.TEAM_STATS: lambda: inputs.team_stats(spark, data_dir),
         tables.PLAYER_STATS: lambda: inputs.player_stats(spark, data_dir),
-        tables.GOLD_NEWS: lambda: gold.gold_news(silver.clean_news(read_table(spark, data_dir, "news_articles"))),
+        tables.GOLD_NEWS: lambda: gold.gold_news(inputs.tidy_articles(spark, data_dir)),
     }))
     return analysis.analysis_report(spark, analysis.build_analysis(lake))

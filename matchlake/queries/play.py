@@ -7,16 +7,6 @@ from matchlake.queries import inputs
 from matchlake.sources.export import read_table
 
 
-def tactical_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event type's share of a team's events."""
-    return play.tactical_mix(inputs.events(spark, data_dir))
-
-
-def player_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most active players of each team."""
-    return play.player_ranking(inputs.events(spark, data_dir))
-
-
 def match_team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's events, passes and shots in a match, beside the score."""
     return play.match_team_summary(inputs.events(spark, data_dir), read_table(spark, data_dir, "match_details"))

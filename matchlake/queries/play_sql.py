@@ -1,14 +1,6 @@
 """The reports on the event feed in SQL."""
 
-from matchlake.queries.inputs_sql import DETAILS, EVENTS, EVENTS_ONCE
-
-TACTICAL_MIX = f"""WITH {EVENTS}
-SELECT team, event_type, count(*) AS total_eventos, count(*) / sum(count(*)) OVER (PARTITION BY team) AS share
-FROM events GROUP BY team, event_type"""
-
-PLAYER_RANKING = f"""WITH {EVENTS}
-SELECT team, player, count(*) AS total_acciones, (rank() OVER (PARTITION BY team ORDER BY count(*) DESC))::INT AS place
-FROM events WHERE player IS NOT NULL GROUP BY team, player QUALIFY place <= 10"""
+from matchlake.queries.inputs_sql import DETAILS, EVENTS_ONCE
 
 MATCH_TEAM_SUMMARY = f"""WITH {EVENTS_ONCE}, {DETAILS}, sides AS (
     SELECT match_id, team, count(*) AS total_eventos, count(*) FILTER (event_type = 'Pass') AS n_passes,

@@ -18,11 +18,6 @@ def name_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return press.name_co_mentions(inputs.articles(spark, data_dir), read_table(spark, data_dir, "watch_names"))
 
 
-def keyword_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most frequent keywords, weighted for a word cloud."""
-    return press.keyword_weights(gold.keyword_frequencies(inputs.articles(spark, data_dir)))
-
-
 def topic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each outlet writes about each topic, month by month."""
     return press.topic_coverage(silver.complete_articles(read_table(spark, data_dir, "news_articles")))

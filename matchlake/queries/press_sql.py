@@ -1,7 +1,7 @@
 """The reports on the press in SQL."""
 
 from matchlake.queries.inputs_sql import ARTICLES, KEYWORDS, TOPIC_LIST, day_of, keywords, lowered, single_spaced
-from matchlake.queries.layers_sql import KEYWORD_FREQUENCIES, TERM_MENTIONS
+from matchlake.queries.layers_sql import TERM_MENTIONS
 
 NAME_CO_MENTIONS = f"""WITH {ARTICLES}, mentions AS ({TERM_MENTIONS})
 SELECT a.jugador AS name_a, b.jugador AS name_b, count(*) AS n_both, a.menciones_prensa AS n_a, b.menciones_prensa AS n_b,
@@ -11,11 +11,6 @@ JOIN mentions a ON contains(text, {lowered("a.jugador")})
 JOIN mentions b ON contains(text, {lowered("b.jugador")}) AND a.jugador < b.jugador
 GROUP BY name_a, name_b, n_a, n_b"""
 
-KEYWORD_WEIGHTS = f"""
-SELECT (row_number() OVER (ORDER BY frecuencia DESC, palabra))::INT AS place, palabra, frecuencia,
-       frecuencia / max(frecuencia) OVER () AS weight
-FROM ({KEYWORD_FREQUENCIES}) QUALIFY place <= 20"""
-
 TOPIC_COVERAGE = f"""WITH offered AS (
     SELECT source, strftime({day_of("publish_time")}, '%Y-%m') AS month, {single_spaced(lowered("content"))} AS text,
            unnest({TOPIC_LIST}) AS topic

@@ -6,22 +6,6 @@ from matchlake.analytics import forecast
 from matchlake.analytics import results as reports
 from matchlake.plans import tables
 from matchlake.queries import inputs
-from matchlake.sources.export import read_table
-
-
-def goal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Goals per match by league and season, with the change from the season before."""
-    return reports.goal_trend(inputs.results(spark, data_dir), read_table(spark, data_dir, "leagues"))
-
-
-def team_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty teams with the most home goals."""
-    return reports.team_ranking(inputs.results(spark, data_dir), read_table(spark, data_dir, "teams"))
-
-
-def country_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches, goals and share of all matches per country."""
-    return reports.country_distribution(inputs.results(spark, data_dir), read_table(spark, data_dir, "countries"))
 
 
 def monthly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.analytics import segments
 from matchlake.plans.analysis import PLAYERS, TEAMS, Segments, store_segments
 from matchlake.queries import inputs
-from matchlake.session import run_together
 from matchlake.storage.lake import Lake
 from matchlake.storage.scratch import materialize
 
@@ -17,11 +16,6 @@ def _stored_clusters(kind: Segments, stats: DataFrame) -> DataFrame:
     return lake.read(kind.target)
 
 
-def _clusters(kind: Segments, stats: DataFrame) -> DataFrame:
-    stats = materialize(stats)
-    return kind.assign(stats, kind.fit(stats))
-
-
 def _profile(kind: Segments, stats: DataFrame) -> DataFrame:
     stats = materialize(stats)
     model = kind.fit(stats)
@@ -48,15 +42,6 @@ def player_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profile(PLAYERS, inputs.player_stats(spark, data_dir))
 
 
-def cluster_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team and player clusters named weak, middle and top, with their shares."""
-    teams, players = run_together(spark, [
-        lambda: _clusters(TEAMS, inputs.team_stats(spark, data_dir)),
-        lambda: _clusters(PLAYERS, inputs.player_stats(spark, data_dir)),
-    ])
-    return segments.cluster_shares({"teams": (teams, "media_goles_marcados"), "players": (players, "total_acciones")})
-
-
 def team_cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two to eight team clusters, fitted and scored, to test whether three is the right number."""
     points = materialize(inputs.team_stats(spark, data_dir).select(*TEAMS.features))

@@ -1,15 +1,15 @@
 """What the streamed tables have to hold in the end: the batch result over everything delivered."""
 
-from _checks.sources.queries_sql import DELIVERED_ARTICLES, DELIVERED_EVENTS
 from matchlake.queries.incremental_sql import UPDATED_RESULTS
-from matchlake.queries.inputs_sql import ARTICLES, EVENTS_ONCE, lowered
+from matchlake.queries.inputs_sql import ARTICLES, EVENTS_ONCE, csv_articles, json_records, lowered
 from matchlake.queries.layers_sql import KEYWORD_FREQUENCIES, PLAYERS_OF_EVENTS
 
 EVENTS_PER_FILE = f"""
 SELECT file_name, match_id, count(*) AS n_events, min(index) AS first_index, max(index) AS last_index
-FROM ({DELIVERED_EVENTS}) WHERE type.name IS NOT NULL GROUP BY file_name, match_id"""
+FROM (SELECT *, (record ->> 'index')::BIGINT AS index FROM ({json_records("event_files")}))
+WHERE (record ->> '$.type.name') IS NOT NULL GROUP BY file_name, match_id"""
 
-DELIVERED_KEYWORDS = f"WITH news_articles AS ({DELIVERED_ARTICLES}) SELECT * FROM ({KEYWORD_FREQUENCIES})"
+DELIVERED_KEYWORDS = f"WITH news_articles AS ({csv_articles('news_files')}) SELECT * FROM ({KEYWORD_FREQUENCIES})"
 
 PLAYER_STATS_ONCE = f"WITH {EVENTS_ONCE} {PLAYERS_OF_EVENTS}"
 

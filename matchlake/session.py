@@ -2,22 +2,30 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 MAX_CONCURRENT_JOBS = 8
 
+# No result depends on these, so the library also works in a session that was started without them.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Deliveries are many small files. At Spark's 4 MB a file, each task would get only 32 of them.
+    "spark.sql.files.openCostInBytes": str(256 * 2**10),
+    # A rebuild uses several hundred generated classes, and iterations use the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line of every column expression doubles the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(name: str = "matchlake") -> SparkSession:
     """The active session or a new one. Master, sizing and the shared folder come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs at once, so that one job's last tasks don't leave the cluster idle.
 
     Waits for all of them, then returns their results in order or raises the first failure.

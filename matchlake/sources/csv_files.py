@@ -4,31 +4,44 @@ Empty and missing fields are null, surplus fields are dropped, and blank lines a
 quoted line breaks can't be split, so parallelism comes from the number of files.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchlake.sources.files import FILES_PER_BATCH, list_files
+
 _DIALECT = {"multiLine": "true", "escape": '"'}
 # A record runs up to the first line break outside quotes.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, *, infer_types: bool = True) -> DataFrame:
-    """A CSV file or a folder of them. Without a schema, names come from the header; inferring types costs a pass.
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A CSV file or a folder of them. Without a schema, names come from the header and types from an extra pass.
 
     In a file whose lines end in CRLF, Spark reads the CRLFs inside quoted values as LF too.
     """
-    return spark.read.options(**_DIALECT).csv(path, schema=schema, header=True, inferSchema=infer_types)
+    return spark.read.options(**_DIALECT).csv(path, schema=schema, header=True, inferSchema=True)
+
+
+def header_columns(spark: SparkSession, path: str) -> StructType | None:
+    """The columns that the header of one of the files names, all as text; ``None`` if there is no file."""
+    file = list_files(spark, path).select("path").first()
+    if file is None:
+        return None
+    return spark.read.csv(_GLOB_CHARACTER.sub(r"\\\g<0>", file.path), header=True, escape='"').schema
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def stream_csv(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """``scan_csv`` for the files that keep arriving in a folder."""
     return spark.readStream.options(**_DIALECT, maxFilesPerTrigger=files_per_batch).csv(folder, schema, header=True)
 
 
 def csv_records(files: DataFrame, schema: StructType) -> DataFrame:
-    """The records of CSV files held in a ``body`` column, beside the files' other columns."""
-    others = [column for column in files.columns if column != "body"]
-    lines = files.select(*others, F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("_nth", "_line"))
-    record = F.from_csv("_line", schema.toDDL(), _DIALECT)
-    return lines.where(F.col("_nth") > 0).select(*others, F.inline(F.array(record)))
+    """The records of the CSV files held in a ``body`` column. Works on a stream too."""
+    lines = files.select(F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("nth", "line"))
+    return lines.where(F.col("nth") > 0).select(F.inline(F.array(F.from_csv("line", schema.toDDL(), _DIALECT))))

@@ -1,8 +1,10 @@
 """A folder in which each source table is exported as ``<name>.parquet``, one file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchlake import schemas
+from matchlake.sources.files import FILES_PER_BATCH
 
 TABLES = {
     "countries": schemas.COUNTRY,
@@ -21,9 +23,23 @@ TABLES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table of the export lies."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table under its declared schema, which saves the job that would read the footers."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` as a stream, which also picks up the files that are added to the table later."""
+    # A stream takes a plain path for a folder. As a glob, the name matches a single file too.
+    return stream_parquet(spark, table_path(data_dir, "{" + name + "}"), TABLES[name])
+
+
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The rows of the Parquet files that keep arriving in a folder."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -6,35 +6,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.sources.inline import inline_table
+from matchlake.storage import markers
+
+# Streams take at most this many files into one batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 10_000
+SMALL_FILE_BYTES = 2**20
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file at ``path``, a file or a folder."""
-    return _as_files(spark.read.text(path, wholetext=True))
+    """One row per non-empty UTF-8 file at ``path``, a file or a folder."""
+    return _as_text(list_files(spark, path))
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """``read_files`` for the files that keep arriving in a folder."""
-    return _as_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True))
+    return _as_text(spark.readStream.load(folder, "binaryFile", _WHOLE_FILE, maxFilesPerTrigger=files_per_batch))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``content`` of each non-empty file. A file is only opened for its content."""
+    return spark.read.load(path, "binaryFile")
 
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
     """The files of no bytes at all, which Spark lists but passes over without a word when it reads."""
-    listing = spark.read.format("binaryFile").load(path)
-    names = ([unquote(uri.rsplit("/", 1)[-1])] for uri in listing.inputFiles())
-    listed = inline_table(spark, names, "file_name string")
-    return listed.join(listing.select(file_name()), "file_name", "left_anti").withColumn("body", F.lit(""))
+    listing = list_files(spark, path)
+    # Joined in the JVM, because ``inputFiles`` would fetch the names one call at a time.
+    uris = spark._jvm.java.lang.String.join("\n", listing._jdf.inputFiles()).split()
+    listed = inline_table(spark, ([unquote(uri.rsplit("/", 1)[-1])] for uri in uris), "file_name string")
+    return listed.join(listing.select(_file_name()), "file_name", "left_anti").withColumn("body", F.lit(""))
 
 
-def file_name() -> Column:
-    """The name of the file that a row was read from. Spark gives it as part of a URI."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+def has_small_files(spark: SparkSession, path: str) -> bool:
+    """Whether the files at ``path`` are so small on average that a task's share of them is little data."""
+    file_system, target = markers.locate(spark, path)
+    summary = file_system.getContentSummary(target)
+    return summary.getLength() < summary.getFileCount() * SMALL_FILE_BYTES
 
 
 def with_match_id(files: DataFrame) -> DataFrame:
-    """Add the match of each event file: the number its name starts with, as in ``3773457.json``."""
+    """Add the match of each event file: the number its name starts with, as in ``1207.json``."""
     return files.withColumn("match_id", F.regexp_extract("file_name", r"^-?\d+", 0).try_cast("bigint"))
 
 
-def _as_files(text: DataFrame) -> DataFrame:
-    return text.select(file_name(), F.col("value").alias("body"))
+def _file_name() -> Column:
+    """The name of the file that a row was read from. Spark gives it as part of a URI."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.select(_file_name(), F.col("content").cast("string").alias("body"))

@@ -6,7 +6,16 @@ A shape is a dict for an object, a one-element list for an array, and otherwise
 import re
 from collections.abc import Iterator
 
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 Shape = dict | list | str
 

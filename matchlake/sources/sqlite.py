@@ -33,11 +33,11 @@ _NARROW_INTEGERS = {"INT", "MEDIUMINT", "SMALLINT", "TINYINT"}
 
 
 class _Split(NamedTuple):
-    """An inclusive range of row ids in a file; the whole table if it has no row ids."""
+    """The ``nth`` of ``parts`` equal ranges of a table's row ids in a file."""
 
     file: str
-    first: int | None
-    last: int | None
+    nth: int
+    parts: int
 
 
 def scan_sqlite(spark: SparkSession, path: str, table: str, *, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -45,20 +45,11 @@ def scan_sqlite(spark: SparkSession, path: str, table: str, *, split_bytes: int
 
     Columns keep their declared types and values are not converted: one that doesn't fit fails the read.
     """
-    schema, splits, n_bytes = None, [], 0
-    for file in _database_files(path):
-        with closing(_open(str(file))) as database:
-            found = _schema_of(database, table)
-            if not found.fields:
-                continue
-            if schema is not None and found != schema:
-                raise ValueError(f"{table} has different columns in {file} than in the files before it")
-            schema, size = found, file.stat().st_size
-            splits += _splits_of(database, str(file), table, math.ceil(size / split_bytes))
-            n_bytes += size
-    if schema is None:
-        raise ValueError(f"no SQLite file at {path} has a table {table}")
-
+    schema, sizes = _find_table(path, table)
+    n_bytes = sum(sizes.values())
+    split_bytes = min(split_bytes, max(_MIN_TASK_BYTES, n_bytes // spark.sparkContext.defaultParallelism))
+    parts = {file: math.ceil(size / split_bytes) for file, size in sizes.items()}
+    splits = [_Split(file, nth, count) for file, count in parts.items() for nth in range(count)]
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,10 +57,26 @@ def scan_sqlite(spark: SparkSession, path: str, table: str, *, split_bytes: int
             for number in batch["id"].to_pylist():
                 yield from _read_split(splits[number], table, arrow_schema)
 
-    tasks = max(1, min(len(splits), math.ceil(n_bytes / min(split_bytes, _MIN_TASK_BYTES))))
+    tasks = min(len(splits), math.ceil(n_bytes / min(split_bytes, _MIN_TASK_BYTES)))
     return spark.range(0, len(splits), numPartitions=tasks).mapInArrow(read, schema)
 
 
+def _find_table(path: str, table: str) -> tuple[StructType, dict[str, int]]:
+    """The table's columns, and the size of each file that has it."""
+    schema, sizes = None, {}
+    for file in _database_files(path):
+        with closing(_open(str(file))) as database:
+            found = _schema_of(database, table)
+        if not found.fields:
+            continue
+        if schema is not None and found != schema:
+            raise ValueError(f"{table} has different columns in {file} than in the files before it")
+        schema, sizes[str(file)] = found, file.stat().st_size
+    if schema is None:
+        raise ValueError(f"no SQLite file at {path} has a table {table}")
+    return schema, sizes
+
+
 def mounted_path(path: str) -> Path:
     """A plain path or ``file:`` URI as a path of the operating system."""
     if "://" in path and not path.startswith("file:"):
@@ -116,25 +123,22 @@ def _schema_of(database: sqlite3.Connection, table: str) -> StructType:
     return StructType([StructField(name, _spark_type(declared)) for name, declared in columns])
 
 
-def _splits_of(database: sqlite3.Connection, file: str, table: str, count: int) -> list[_Split]:
+def _rows_of(database: sqlite3.Connection, table: str, split: _Split) -> str:
+    """The condition that selects a split. Views and tables without row ids go to the first split whole."""
     kind, without_row_ids = database.execute("SELECT type, wr FROM pragma_table_list(?)", [table]).fetchone()
     if kind != "table" or without_row_ids:
-        return [_Split(file, None, None)]
+        return "FALSE" if split.nth else "TRUE"
     # Asked one at a time, each end is a single descent of the tree instead of a scan.
-    ends = (f"(SELECT {end}(_rowid_) FROM {_quoted(table)})" for end in ("min", "max"))
+    ends = (f"coalesce((SELECT {end}(_rowid_) FROM {_quoted(table)}), 0)" for end in ("min", "max"))
     first, last = database.execute(f"SELECT {', '.join(ends)}").fetchone()
-    if first is None:
-        return []
-    width = (last - first) // count + 1
-    return [_Split(file, start, min(start + width - 1, last)) for start in range(first, last + 1, width)]
+    start, stop = (first + (last - first + 1) * nth // split.parts for nth in (split.nth, split.nth + 1))
+    return f"_rowid_ BETWEEN {start} AND {stop - 1}"
 
 
 def _read_split(split: _Split, table: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    query = f"SELECT {', '.join(map(_quoted, schema.names))} FROM {_quoted(table)}"
-    if split.first is not None:
-        query += f" WHERE _rowid_ BETWEEN {split.first} AND {split.last}"
+    names = ", ".join(map(_quoted, schema.names))
     with closing(_open(split.file)) as database:
-        cursor = database.execute(query)
+        cursor = database.execute(f"SELECT {names} FROM {_quoted(table)} WHERE {_rows_of(database, table, split)}")
         while rows := cursor.fetchmany(_BATCH_ROWS):
             # A checked cast, because building an integer array directly would cut off fractions in silence.
             columns = [pa.array(values).cast(field.type) for values, field in zip(zip(*rows), schema)]

@@ -44,10 +44,12 @@ class Table:
 
     @property
     def folders(self) -> tuple[str, ...]:
+        """The columns that the table's folders are named after."""
         return (BUCKET,) if self.bucket_by else self.partition_by
 
     @property
     def ordering(self) -> list[Column]:
+        """The sort order of the rows; empty if they have none."""
         leading = [F.desc(self.largest_first)] if self.largest_first else []
         return leading + [F.asc(column) for column in self.order_by]
 
@@ -73,6 +75,7 @@ class Lake:
         return cls(spark, new_folder(spark, "lake"), mounts=mounts)
 
     def path(self, table: Table) -> str:
+        """The table's folder."""
         return f"{self.root}/{table}"
 
     def read(self, table: Table, *, keep_bucket: bool = False) -> DataFrame:
@@ -88,6 +91,11 @@ class Lake:
             return self.spark.read.parquet(path)
         raise IncompleteTable(f"{table} is missing or half-written in {self.root}")
 
+    def schema(self, table: Table) -> StructType:
+        """The stored columns, the bucket included, where possible without listing the table's files."""
+        marker = self._marker(table)
+        return StructType.fromJson(marker["schema"]) if marker else self.read(table).schema
+
     def read_sorted(self, table: Table) -> DataFrame:
         """The table in its own order, which a parallel read of its files doesn't keep."""
         rows = self.read(table)

@@ -1,13 +1,14 @@
 """Upserts into a partitioned lake table that rewrite only the folders they touch and survive a stop.
 
 Overwriting several folders is not atomic, and a folder lost halfway takes its unchanged rows with it. So a
-merge first writes the new content of those folders aside, then records that it is ready, and only then
-overwrites them. The next merge finishes any that was ready but not done. All of this lives under
-``_merges`` inside the table, where readers ignore it and a full rebuild of the table clears it.
+merge first writes the new content of those folders aside, then marks itself as pending, and only then
+overwrites them. The next merge finishes one that is still pending. All of this lives under ``_merge`` inside
+the table, where readers ignore it and a full rebuild of the table clears it.
 
 A table takes one writer at a time.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -19,6 +20,8 @@ from matchlake.storage import markers
 from matchlake.storage.lake import Lake, Table
 from matchlake.storage.scratch import Scratch
 
+# Each merge adds a folder of receipts. At this many they are rewritten as one, so that reading stays cheap.
+MAX_RECEIPT_FOLDERS = 32
 _KEEP = "_keep"
 
 
@@ -30,19 +33,18 @@ class Merger:
             raise ValueError(f"{table} has no partition or bucket folders to merge into")
         self._lake, self._table, self.key = lake, table, list(key)
         self._spark = lake.spark
-        self._journal = f"{lake.path(table)}/_merges"
-        self._merges = markers.children(self._spark, self._journal)
-        if self._merges:
-            self._finish(f"{self._journal}/{self._merges[-1]}")
+        self._journal = f"{lake.path(table)}/_merge"
+        self._pending, self._receipts = f"{self._journal}/pending.json", f"{self._journal}/receipts"
+        self._finish()
 
     def stored(self) -> DataFrame:
+        """The table as it stands."""
         return self._lake.read(self._table)
 
     def receipts(self, schema: StructType) -> DataFrame:
         """What earlier merges recorded as applied. Receipts take effect together with their rows, or not at all."""
-        merges = (f"{self._journal}/{name}" for name in self._merges)
-        paths = [f"{merge}/receipts" for merge in merges if self._ready(merge).get("has_receipts")]
-        return self._spark.read.schema(schema).parquet(*paths)
+        paths = [self._receipts] if markers.exists(self._spark, self._receipts) else []
+        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def upsert(self, changes: DataFrame, *, keep: Column | None = None, receipts: DataFrame | None = None) -> None:
         """Replace or insert one row per key of ``changes``; where ``keep`` is not true, delete the key."""
@@ -72,36 +74,43 @@ class Merger:
         return [row[0] for row in places.distinct().select(self._folder()).collect()]
 
     def _commit(self, rows: DataFrame, touched: list[str], receipts: DataFrame | None) -> None:
-        self._merges.append(f"{int(self._merges[-1]) + 1 if self._merges else 0:010d}")
-        merge = f"{self._journal}/{self._merges[-1]}"
-        aside, seen = Scratch(self._spark, parent=merge), Observation()
-        path = aside.new_path()
-        rows.observe(seen, F.collect_set(self._folder()).alias("filled")).write.parquet(path)
+        # Not a context manager: after a failure, the next merge needs what was set aside.
+        aside, seen = Scratch(self._spark, parent=self._journal), Observation()
+
+        def set_aside(df: DataFrame) -> str:
+            return aside.write(df).removeprefix(self._journal)
+
+        pending = {"rows": set_aside(rows.observe(seen, F.collect_set(self._folder()).alias("filled")))}
+        pending["emptied"] = sorted(set(touched) - set(seen.get["filled"]))
         if receipts is not None:
-            receipts.write.parquet(f"{merge}/receipts")
-        ready = {
-            "rows": path.removeprefix(merge),
-            "emptied": sorted(set(touched) - set(seen.get["filled"])),
-            "has_receipts": receipts is not None,
-        }
-        markers.write(self._spark, f"{merge}/ready.json", ready)
-        self._finish(merge)
+            compact = len(markers.children(self._spark, self._receipts)) >= MAX_RECEIPT_FOLDERS
+            if compact:
+                receipts = receipts.union(self.receipts(receipts.schema))
+            pending["receipts"] = {"rows": set_aside(receipts), "name": uuid.uuid4().hex, "replace_all": compact}
+        markers.write(self._spark, self._pending, pending)
+        self._finish()
         aside.discard()
 
-    def _ready(self, merge: str) -> dict:
-        return markers.read(self._spark, f"{merge}/ready.json") or {}
-
-    def _finish(self, merge: str) -> None:
-        """Overwrite the touched folders with the rows set aside. Safe to repeat."""
-        ready = self._ready(merge)
-        if not ready or markers.exists(self._spark, f"{merge}/done.json"):
+    def _finish(self) -> None:
+        """Put in place what the pending merge, if there is one, has set aside. Safe to repeat."""
+        pending = markers.read(self._spark, self._pending)
+        if not pending:
             return
-        target, folders = self._lake.path(self._table), list(self._table.folders)
-        schema = self._lake.read(self._table, keep_bucket=True).schema
-        rows = self._spark.read.schema(schema).parquet(merge + ready["rows"])
-        writer = rows.hint("rebalance", *folders).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(target, mode="overwrite", partitionBy=folders)
+        target, folders = self._lake.path(self._table), self._table.folders
+        rows = self._spark.read.schema(self._lake.schema(self._table)).parquet(self._journal + pending["rows"])
+        _overwrite(rows, target, folders)
         # A dynamic overwrite skips folders for which it has no row, so those get an empty file.
-        for folder in ready["emptied"]:
+        for folder in pending["emptied"]:
             rows.drop(*folders).limit(0).write.parquet(f"{target}/{folder}", mode="overwrite")
-        markers.write(self._spark, f"{merge}/done.json", {})
+        if receipts := pending.get("receipts"):
+            applied = self._spark.read.parquet(self._journal + receipts["rows"])
+            named = applied.withColumn("merge", F.lit(receipts["name"]))
+            _overwrite(named, self._receipts, ["merge"], everything=receipts["replace_all"])
+        markers.write(self._spark, self._pending, {})
+
+
+def _overwrite(rows: DataFrame, path: str, folders: Sequence[str], *, everything: bool = False) -> None:
+    """Replace the folders that ``rows`` belong in, or ``everything`` at the path."""
+    mode = "static" if everything else "dynamic"
+    writer = rows.hint("rebalance", *folders).write.option("partitionOverwriteMode", mode)
+    writer.parquet(path, mode="overwrite", partitionBy=list(folders))

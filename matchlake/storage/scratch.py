@@ -3,7 +3,11 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,24 +15,33 @@ from matchlake.storage import markers
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"matchlake-{uuid.uuid4().hex}"
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. A one-machine session without one gets its own."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    own = tempfile.mkdtemp(prefix="matchlake-")
-    atexit.register(shutil.rmtree, own, ignore_errors=True)
-    context.setCheckpointDir(own)
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if folder:
+            return folder.rstrip("/")
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        own = tempfile.mkdtemp(prefix="matchlake-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/matchlake-{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, inside this run's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def discard_run_folder(spark: SparkSession) -> None:
+    """Remove all that this run has put in the shared folder. Call it last: lazy results may still read from there."""
+    _discard(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -40,29 +53,46 @@ def materialize(df: DataFrame) -> DataFrame:
     return Scratch(df.sparkSession).save(df)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors while it is read again and again. Its lineage rebuilds what one of them loses."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 class Scratch:
     """A new folder of intermediate tables. As a context manager it removes them again on the way out."""
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
         self._folder = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(spark, "scratch")
-        self._saved = 0
+        self._written = 0
 
-    def new_path(self) -> str:
-        self._saved += 1
-        return f"{self._folder}/{self._saved}"
+    def write(self, df: DataFrame) -> str:
+        """Store ``df`` and return its path."""
+        self._written += 1
+        path = f"{self._folder}/{self._written}"
+        df.write.parquet(path)
+        return path
 
     def save(self, df: DataFrame) -> DataFrame:
-        path = self.new_path()
-        df.write.parquet(path)
-        return self._spark.read.schema(df.schema).parquet(path)
+        """Store ``df`` and return the stored rows."""
+        return self._spark.read.schema(df.schema).parquet(self.write(df))
 
     def discard(self) -> None:
-        file_system, folder = markers.locate(self._spark, self._folder)
-        file_system.delete(folder, True)
+        """Remove the folder and its tables."""
+        _discard(self._spark, self._folder)
 
-    def __enter__(self) -> "Scratch":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
         self.discard()
+
+
+def _discard(spark: SparkSession, own_folder: str) -> None:
+    file_system, folder = markers.locate(spark, own_folder)
+    file_system.delete(folder, True)

@@ -4,57 +4,56 @@ None uses a watermark: the feed corrects itself days later and the match clock i
 row still has to count. See ``sinks`` for ``every`` and for how progress is kept.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from matchlake import schemas
 from matchlake.analytics.play import SHOT
 from matchlake.analytics.press import daily_mentions
 from matchlake.operators.relational import require_not_null
 from matchlake.plans import gold, incremental, silver, tables
-from matchlake.sources.csv_files import stream_csv
-from matchlake.sources.files import empty_files, stream_files, with_match_id
+from matchlake.sources.export import stream_parquet
+from matchlake.sources.files import FILES_PER_BATCH, empty_files, stream_files, with_match_id
 from matchlake.sources.json_files import bad_files, json_records, parse_json_files
 from matchlake.storage.lake import Lake
+from matchlake.storage.scratch import cached
 from matchlake.streaming import sinks
 
 WINDOW_MINUTES = 5
-FILES_PER_BATCH = 10_000
 # Files of no bytes are in no batch, so they are quarantined under a number that no batch has.
 _NO_BATCH = -1
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The rows of the Parquet files that keep arriving in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def ingest_event_files(lake: Lake, files: DataFrame, *, every: str | None = None) -> StreamingQuery:
+    """From a stream of ``(file_name, match_id, body)``, append each good file's flattened events to silver once.
 
-
-def ingest_event_files(
-    lake: Lake, folder: str, *, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
-) -> StreamingQuery:
-    """Append the flattened events of each good JSON file to silver once, and quarantine the bad files."""
+    Bad files are quarantined.
+    """
 
     def events_of(parsed: DataFrame) -> DataFrame:
         return silver.clean_events(json_records(parsed, "file_name", "match_id"), "file_name", "match_id")
 
     def store(batch: DataFrame, number: int) -> None:
-        parsed = batch.persist()
-        try:
-            sinks.replace_batch(lake, tables.STREAMED_EVENTS, number, events_of(parsed))
-            sinks.replace_batch(lake, tables.STREAMED_BAD_FILES, number, bad_files(parsed))
-        finally:
-            parsed.unpersist()
-
-    files = with_match_id(stream_files(lake.spark, folder, files_per_batch))
+        with cached(batch):
+            sinks.replace_batch(lake, tables.STREAMED_EVENTS, number, events_of(batch))
+            sinks.replace_batch(lake, tables.STREAMED_BAD_FILES, number, bad_files(batch))
+
     parsed = parse_json_files(files, schemas.DELIVERED_EVENT)
-    lake.create(tables.STREAMED_EVENTS, events_of(parsed).withColumn(sinks.BATCH, F.lit(0).cast("bigint")))
-    sinks.replace_batch(lake, tables.STREAMED_BAD_FILES, _NO_BATCH, bad_files(parse_json_files(empty_files(lake.spark, folder))))
+    sinks.create_batched(lake, tables.STREAMED_EVENTS, events_of(parsed))
     only_bad_bodies = parsed.withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
     return sinks.for_each_batch(lake, tables.STREAMED_EVENTS, only_bad_bodies, store, every)
 
 
+def ingest_event_folder(
+    lake: Lake, folder: str, *, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingQuery:
+    """``ingest_event_files`` for a folder of JSON files whose names start with the match id."""
+    blank = bad_files(parse_json_files(empty_files(lake.spark, folder)))
+    sinks.replace_batch(lake, tables.STREAMED_BAD_FILES, _NO_BATCH, blank)
+    return ingest_event_files(lake, with_match_id(stream_files(lake.spark, folder, files_per_batch)), every=every)
+
+
 def ingested_files(lake: Lake) -> DataFrame:
     """What ``ingest_event_files`` has stored from each file: its events and the range of their indexes."""
     return lake.read(tables.STREAMED_EVENTS).groupBy("file_name", "match_id").agg(
@@ -89,27 +88,28 @@ def follow_match_momentum(lake: Lake, raw_events: DataFrame, *, every: str | Non
     return sinks.keep_current(lake, tables.LIVE_MOMENTUM, key, windows, every)
 
 
-def follow_daily_mentions(lake: Lake, raw_articles: DataFrame, names: DataFrame, *, every: str | None = None) -> StreamingQuery:
+def follow_daily_mentions(
+    lake: Lake, raw_articles: DataFrame, names: DataFrame, *, every: str | None = None
+) -> StreamingQuery:
     """Keep the daily count of on-topic articles per watched name current. A late article counts on its own day."""
     mentions = daily_mentions(silver.on_topic(raw_articles), names)
     return sinks.keep_current(lake, tables.LIVE_MENTIONS, ["day", "jugador"], mentions, every)
 
 
-def ingest_news_files(
-    lake: Lake, folder: str, *, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
-) -> StreamingQuery:
-    """Append the cleaned, on-topic articles of each CSV file to silver once."""
-    articles = silver.clean_news(stream_csv(lake.spark, folder, schemas.DELIVERED_ARTICLE, files_per_batch))
-    return sinks.append_to(lake, tables.STREAMED_NEWS, articles, every)
+def ingest_articles(lake: Lake, raw_articles: DataFrame, *, every: str | None = None) -> StreamingQuery:
+    """Append the cleaned, on-topic ones of a stream of delivered articles to silver once."""
+    return sinks.append_to(lake, tables.STREAMED_NEWS, silver.clean_news(raw_articles), every)
 
 
 def follow_keyword_counts(lake: Lake, *, every: str | None = None) -> StreamingQuery:
-    """Keep the keyword counts of the articles that ``ingest_news_files`` has committed current."""
-    articles = stream_parquet(lake.spark, lake.path(tables.STREAMED_NEWS), schemas.DELIVERED_ARTICLE)
+    """Keep the keyword counts of the articles that ``ingest_articles`` has committed current."""
+    articles = stream_parquet(lake.spark, lake.path(tables.STREAMED_NEWS), lake.schema(tables.STREAMED_NEWS))
     return sinks.keep_current(lake, tables.STREAMED_KEYWORDS, ["palabra"], gold.keyword_frequencies(articles), every)
 
 
-def follow_team_totals(lake: Lake, original: DataFrame, updates: DataFrame, *, every: str | None = None) -> StreamingQuery:
+def follow_team_totals(
+    lake: Lake, original: DataFrame, updates: DataFrame, *, every: str | None = None
+) -> StreamingQuery:
     """Start from the raw results in ``original`` and keep each team's home totals current from a change log.
 
     A corrected match first gives back what it had added. The merge remembers each match's newest update, so

@@ -25,6 +25,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping that metric would cost a second lookup for every key written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,9 +40,12 @@ def keep_current(
     lake: Lake, table: Table, key: Sequence[str], totals: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Store a streaming aggregate. Each batch upserts the new totals of the changed keys, so a replay is harmless."""
+
+    def upsert(batch: DataFrame, _number: int) -> None:
+        Merger(lake, table, key).upsert(batch)
+
     lake.create(table, totals)
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: Merger(lake, table, key).upsert(batch))
-    return _start(lake, table, writer, every)
+    return _start(lake, table, totals.writeStream.outputMode("update").foreachBatch(upsert), every)
 
 
 def for_each_batch(
@@ -50,9 +55,14 @@ def for_each_batch(
     return _start(lake, table, rows.writeStream.foreachBatch(apply), every)
 
 
+def create_batched(lake: Lake, table: Table, like: DataFrame) -> None:
+    """Start a table for ``replace_batch`` empty, so that it can be read before its first batch."""
+    lake.create(table, like.withColumn(BATCH, F.lit(0).cast("bigint")))
+
+
 def replace_batch(lake: Lake, table: Table, batch: int, rows: DataFrame) -> None:
     """Write a batch's rows to a folder of its own, which a replay overwrites."""
-    lake.create(table, rows.withColumn(BATCH, F.lit(batch).cast("bigint")))
+    create_batched(lake, table, rows)
     rows.write.parquet(f"{lake.path(table)}/{BATCH}={batch}", mode="overwrite")
 
 

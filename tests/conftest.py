@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from matchlake.session import SETTINGS
 from matchlake.storage.lake import Lake
 from tests import odd_export
 from tests.support import data_folder
@@ -11,6 +12,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

@@ -1,9 +1,12 @@
 """Helpers that the tests share: building small tables and comparing results."""
 
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -19,6 +22,41 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def data_files(folder: str) -> list[Path]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return sorted(Path(folder).rglob("*.parquet"))
+
+
+class Stop(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
+def stop_at(owner: object, name: str, call: int = 1, *, after: bool = False) -> AbstractContextManager:
+    """Within the context, that call of a function raises ``Stop``, either instead of running or ``after`` it."""
+    function, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return function(*args, **kwargs)
+        if after:
+            function(*args, **kwargs)
+        raise Stop
+
+    return mock.patch.object(owner, name, stopping)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
@@ -79,7 +117,8 @@ def dense_pagerank(links: Mapping[tuple, int], damping: float = 0.85) -> dict:
     weights = np.array([[links.get((source, target), 0) for target in nodes] for source in nodes], float)
     weights[weights.sum(axis=1) == 0] = 1
     flow = (weights / weights.sum(axis=1, keepdims=True)).T
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * flow, np.full(len(nodes), (1 - damping) / len(nodes)))))
+    base = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * flow, base)))
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:

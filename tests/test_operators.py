@@ -57,7 +57,7 @@ def in_order(rows):
 
 def test_only_large_groups_are_cut_and_into_even_pieces(lopsided):
     pieces = ordering.plan_pieces(lopsided, ["team"], ["day", "id"], piece_rows=200)
-    sizes = tuples(lopsided.groupBy("team", pieces.number).count())
+    sizes = tuples(pieces.assign(lopsided).groupBy("team", ordering.PIECE).count())
     assert {team for team, piece, _ in sizes if piece} == {"hot", None}
     assert max(size for *_, size in sizes) < 400
 
@@ -72,7 +72,7 @@ def test_numbering_is_unaffected_by_cuts(lopsided, piece_rows):
 def test_successors_are_found_across_cuts(lopsided, piece_rows):
     pieces = ordering.plan_pieces(lopsided, ["team"], ["day", "id"], piece_rows)
     expected = [(team, *row, after[1]) for team, rows in in_order(lopsided).items() for row, after in zip(rows, rows[1:])]
-    assert_same_rows(ordering.with_next(lopsided, ["team"], ["day", "id"], ["id"], pieces), expected)
+    assert_same_rows(ordering.with_next(lopsided, pieces, ["id"]), expected)
 
 
 def test_components_follow_long_chains(spark):

@@ -9,6 +9,8 @@ from matchlake.queries import (
     building_blocks_sql,
     cross_source,
     cross_source_sql,
+    dashboard,
+    dashboard_sql,
     incremental,
     incremental_sql,
     layers,
@@ -21,6 +23,8 @@ from matchlake.queries import (
     results_sql,
     segments,
     segments_sql,
+    streams,
+    streams_sql,
 )
 from tests.support import assert_same_rows, run_sql
 
@@ -39,6 +43,12 @@ DEFINITIONS = {
     layers.player_press_mentions: layers_sql.PLAYER_PRESS_MENTIONS,
     layers.gold_news: layers_sql.GOLD_NEWS,
     layers.keyword_frequencies: layers_sql.KEYWORD_FREQUENCIES,
+    dashboard.goal_trend: dashboard_sql.GOAL_TREND,
+    dashboard.team_ranking: dashboard_sql.TEAM_RANKING,
+    dashboard.country_distribution: dashboard_sql.COUNTRY_DISTRIBUTION,
+    dashboard.tactical_mix: dashboard_sql.TACTICAL_MIX,
+    dashboard.player_ranking: dashboard_sql.PLAYER_RANKING,
+    dashboard.keyword_weights: dashboard_sql.KEYWORD_WEIGHTS,
     audits.json_file_audit: audits_sql.JSON_FILE_AUDIT,
     audits.event_field_census: audits_sql.EVENT_FIELD_CENSUS,
     audits.silver_drop_audit: audits_sql.SILVER_DROP_AUDIT,
@@ -47,16 +57,11 @@ DEFINITIONS = {
     incremental.league_stats_incremental: incremental_sql.UPDATED_LEAGUE_STATS,
     incremental.events_upsert: incremental_sql.UPDATED_EVENTS,
     incremental.keyword_counts_incremental: incremental_sql.UPDATED_KEYWORD_COUNTS,
-    results.goal_trend: results_sql.GOAL_TREND,
-    results.team_ranking: results_sql.TEAM_RANKING,
-    results.country_distribution: results_sql.COUNTRY_DISTRIBUTION,
     results.monthly_outcomes: results_sql.MONTHLY_OUTCOMES,
     results.league_standings: results_sql.LEAGUE_STANDINGS,
     results.team_form: results_sql.TEAM_FORM,
     results.head_to_head: results_sql.HEAD_TO_HEAD,
     results.connected_team_groups: results_sql.CONNECTED_TEAM_GROUPS,
-    play.tactical_mix: play_sql.TACTICAL_MIX,
-    play.player_ranking: play_sql.PLAYER_RANKING,
     play.match_team_summary: play_sql.MATCH_TEAM_SUMMARY,
     play.possession_chains: play_sql.POSSESSION_CHAINS,
     play.pitch_zone_activity: play_sql.PITCH_ZONE_ACTIVITY,
@@ -65,7 +70,6 @@ DEFINITIONS = {
     play.pass_network: play_sql.PASS_NETWORK,
     press.term_mentions: layers_sql.TERM_MENTIONS,
     press.name_co_mentions: press_sql.NAME_CO_MENTIONS,
-    press.keyword_weights: press_sql.KEYWORD_WEIGHTS,
     press.topic_coverage: press_sql.TOPIC_COVERAGE,
     press.monthly_top_keywords: press_sql.MONTHLY_TOP_KEYWORDS,
     press.source_distinctive_keywords: press_sql.SOURCE_DISTINCTIVE_KEYWORDS,
@@ -75,6 +79,12 @@ DEFINITIONS = {
     cross_source.match_source_reconciliation: cross_source_sql.MATCH_SOURCE_RECONCILIATION,
     cross_source.post_match_press: cross_source_sql.POST_MATCH_PRESS,
     segments.position_silhouette: segments_sql.POSITION_SILHOUETTE,
+    streams.stream_event_files: streams_sql.EVENTS_PER_FILE,
+    streams.stream_keyword_counts: streams_sql.DELIVERED_KEYWORDS,
+    streams.stream_player_stats: streams_sql.PLAYER_STATS_ONCE,
+    streams.stream_match_momentum: streams_sql.MATCH_MOMENTUM,
+    streams.stream_daily_mentions: streams_sql.DAILY_MENTIONS,
+    streams.stream_team_home_stats: streams_sql.UPDATED_TEAM_TOTALS,
     building_blocks.scan_parquet: building_blocks_sql.ALL_TEAMS,
     building_blocks.scan_partitioned: building_blocks_sql.RESULT_MONTHS,
     building_blocks.sink_parquet: building_blocks_sql.NAMED_TEAMS,
