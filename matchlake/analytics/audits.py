@@ -101,3 +101,37 @@ def lookup_key_audit(facts: DataFrame, lookups: Mapping[str, Lookup]) -> DataFra
     return checked.where(F.col("n_lookup_rows") != 1).select(
         "lookup", "key_value", problem.alias("problem"), "n_matches", "n_lookup_rows"
     )
+
+
+def duplicate_result_audit(results: DataFrame) -> DataFrame:
+    """The fixtures that the valid results hold more than once, and that every statistic therefore counts again.
+
+    A fixture is a day with a home and an away team. Where the scores agree, all entries but one can simply go.
+    """
+    fixture = ("date", "home_team_api_id", "away_team_api_id")
+    home_agrees, away_agrees = (F.min(goals) == F.max(goals) for goals in ("home_team_goal", "away_team_goal"))
+    entries = require_not_null(results, *fixture).groupBy(*fixture).agg(
+        F.count("*").alias("n_entries"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        (home_agrees & away_agrees).alias("scores_agree"),
+    )
+    return entries.where(F.col("n_entries") > 1).withColumnRenamed("date", "match_day")
+
+
+def event_sequence_audit(raw_events: DataFrame) -> DataFrame:
+    """How complete each match's event log is, to know which matches to ask the feed for again.
+
+    Besides its events, a match has ``n_redelivered`` further copies of them, ``n_unnumbered`` events without an
+    index, ``n_clashing`` ones whose index another has taken, and ``n_missing`` unused indexes between its ends.
+    """
+    events = raw_events.groupBy("match_id", "index", "id").agg(F.count("*").alias("rows"))
+    indexes = events.groupBy("match_id", "index").agg(F.count("*").alias("events"), F.sum("rows").alias("rows"))
+    unnumbered = F.sum(F.when(F.col("index").isNull(), F.col("events")).otherwise(0))
+    return indexes.groupBy("match_id").agg(
+        F.sum("events").alias("n_events"),
+        (F.sum("rows") - F.sum("events")).alias("n_redelivered"),
+        unnumbered.alias("n_unnumbered"),
+        (F.sum("events") - unnumbered - F.count("index")).alias("n_clashing"),
+        F.coalesce(F.max("index") - F.min("index") + 1 - F.count("index"), F.lit(0)).alias("n_missing"),
+    )

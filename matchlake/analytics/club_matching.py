@@ -3,7 +3,8 @@
 Names settle most clubs: accents, case, punctuation and affixes such as "FC" or "II" are ignored. They can't
 tell namesakes apart or follow a renaming, but the fixture list can. If a club's opponent is known by name, the
 database says whom that opponent played that day, at that venue and with that score, and each such match is
-a vote. Every step joins on a key that has been reduced to one row, so no two lists of clubs are compared.
+a vote. A club that the votes have identified then vouches for its own opponents. Every step joins on a key that
+has been reduced to one row, so no two lists of clubs are compared.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,17 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.dates import parse_date
 from matchlake.functions.text import fold
-from matchlake.operators.relational import join_groups, latest, require_not_null
-from matchlake.storage.scratch import materialize
+from matchlake.operators.relational import join_groups, latest, require_not_null, top_per_group
+from matchlake.storage.scratch import materialize, materialize_all
 
 # Legal forms and squad suffixes, which one source writes and another leaves out.
 AFFIXES = ("ac", "afc", "cd", "cf", "club", "fc", "fk", "ii", "sc", "sd", "sk", "sv", "ud")
-# Fixtures overrule a name that points elsewhere only with this many votes.
-VOTES_TO_OVERRULE = 3
+# Bearing the club's name is worth this many votes.
+NAME_VOTES = 2
+# A competition doesn't vote if less than this share of its votes is right about the clubs that are known.
+MIN_ACCURACY = 0.5
+# The second vote reaches the clubs that met no opponent known by name.
+VOTING_PASSES = 2
 
 _CLUB = ["feed_team_id", "feed_name"]
 _GAME = ["day", "at_home", "scored", "conceded"]
@@ -33,42 +38,42 @@ def core_name(name: Column) -> Column:
 def match_clubs(details: DataFrame, teams: DataFrame, results: DataFrame) -> DataFrame:
     """One row per id and spelling of a club in the feed, with its ``team_api_id`` and the evidence for it.
 
-    ``method`` is ``name`` if one team has the club's name, ``fixtures`` if the votes decided, ``ambiguous`` for
-    namesakes without votes, and otherwise ``unmatched``. The last two have no team id.
+    ``method`` is ``name`` for the only team with the club's name, ``fixtures`` if the votes decided, ``ambiguous``
+    if several teams fit equally well, and otherwise ``unmatched``. The last two have no team id.
     """
-    sides = materialize(_feed_sides(details))
     listed = require_not_null(teams, "team_api_id").select("team_api_id", "team_long_name")
-    names = materialize(listed.withColumn("core", core_name(F.col("team_long_name"))))
-    by_core = require_not_null(names, "core").groupBy("core").agg(
-        F.count_distinct("team_api_id").alias("n_namesakes"), F.min("team_api_id").alias("first_id")
-    )
-    clubs = require_not_null(sides, "feed_name").groupBy(*_CLUB).agg(F.count("*").alias("n_fixtures"))
-    named = join_groups(clubs.withColumn("core", core_name(F.col("feed_name"))), by_core, ["core"], "left")
-    clubs = materialize(named.withColumn("named_id", F.when(F.col("n_namesakes") == 1, F.col("first_id"))))
+    sides, names = materialize_all(_feed_sides(details), listed.withColumn("core", core_name(F.col("team_long_name"))))
+    clubs, opponents = materialize_all(_named_clubs(sides, names), _opponents(results, sides))
+
+    known = require_not_null(clubs, "named_id").select(*_CLUB, F.col("named_id").alias("team_api_id"))
+    by_name = known.withColumn("votes", F.lit(0))
+    for _ in range(VOTING_PASSES):
+        elected = materialize(_elect(_votes(sides, known, opponents).unionByName(by_name), clubs, names))
+        known = require_not_null(elected, "team_api_id").select(*_CLUB, "team_api_id")
 
-    votes = _votes(sides, clubs, results)
-    agrees = F.col("voted_id").eqNullSafe(F.col("named_id"))
-    elected = (F.col("top_votes") * 2 > F.col("all_votes")) & ~agrees
-    by_fixtures = elected & (F.col("named_id").isNull() | (F.col("top_votes") >= VOTES_TO_OVERRULE))
     method = (
-        F.when(by_fixtures, "fixtures")
-        .when(F.col("named_id").isNotNull(), "name")
-        .when(F.col("n_namesakes") > 1, "ambiguous")
+        F.when(F.col("team_api_id") == F.col("named_id"), "name")
+        .when(F.col("team_api_id").isNotNull(), "fixtures")
+        .when(F.greatest("n_namesakes", "n_leaders") > 1, "ambiguous")
         .otherwise("unmatched")
     )
-    decided = join_groups(clubs, votes, _CLUB, "left").select(
-        *_CLUB,
-        F.when(by_fixtures, F.col("voted_id")).otherwise(F.col("named_id")).alias("team_api_id"),
-        method.alias("method"),
-        "n_fixtures",
-        F.coalesce(F.when(by_fixtures | agrees, F.col("top_votes")), F.lit(0)).alias("n_confirming"),
-    )
+    decided = join_groups(clubs, elected, _CLUB, "left").withColumn("method", method).fillna({"n_confirming": 0})
     first_names = names.groupBy("team_api_id").agg(F.min("team_long_name").alias("team_long_name"))
     return join_groups(decided, first_names, ["team_api_id"], "left").select(
         *_CLUB, "team_api_id", "team_long_name", "method", "n_fixtures", "n_confirming"
     )
 
 
+def _named_clubs(sides: DataFrame, names: DataFrame) -> DataFrame:
+    """The feed's clubs, each with the number of teams that bear its name and, if that is one, its ``named_id``."""
+    by_core = require_not_null(names, "core").groupBy("core").agg(
+        F.count_distinct("team_api_id").alias("n_namesakes"), F.min("team_api_id").alias("named_id")
+    )
+    clubs = require_not_null(sides, "feed_name").groupBy(*_CLUB).agg(F.count("*").alias("n_fixtures"))
+    named = join_groups(clubs.withColumn("core", core_name(F.col("feed_name"))), by_core, ["core"], "left")
+    return named.withColumn("named_id", F.when(F.col("n_namesakes") == 1, F.col("named_id")))
+
+
 def _both_sides(home: dict[str, str], away: dict[str, str]) -> Column:
     """A generator of a match as each team saw it. Both mappings give ``team`` columns and ``scored``."""
 
@@ -85,7 +90,7 @@ def _both_sides(home: dict[str, str], away: dict[str, str]) -> Column:
 
 
 def _feed_sides(details: DataFrame) -> DataFrame:
-    columns = ("match_id", "last_updated", "match_date", "home_team", "away_team", "home_score", "away_score")
+    columns = ("match_date", "competition.competition_name", "home_team", "away_team", "home_score", "away_score")
     home, away = (
         {
             "feed_team_id": f"{side}_team.{side}_team_id",
@@ -94,24 +99,50 @@ def _feed_sides(details: DataFrame) -> DataFrame:
         }
         for side in ("home", "away")
     )
-    current = latest(details.select(*columns), ["match_id"], ["last_updated"])
-    return current.select(parse_date(F.col("match_date")).alias("day"), _both_sides(home, away))
+    current = latest(details.select("match_id", "last_updated", *columns), ["match_id"], ["last_updated"])
+    return current.select("competition_name", parse_date(F.col("match_date")).alias("day"), _both_sides(home, away))
 
 
-def _votes(sides: DataFrame, clubs: DataFrame, results: DataFrame) -> DataFrame:
-    """Per club: the team that most of its fixtures point to, that team's votes and all votes."""
+def _opponents(results: DataFrame, sides: DataFrame) -> DataFrame:
+    """On the feed's match days: the one ``team_api_id`` that each ``opponent_id`` met at a venue with a score."""
     home, away = ({"id": f"{side}_team_api_id", "scored": f"{side}_team_goal"} for side in ("home", "away"))
-    games = require_not_null(results.select(F.col("date").alias("day"), _both_sides(home, away)), "id", "opponent_id")
-    feed_days = games.join(sides.select("day").distinct(), "day", "left_semi")
-    met = feed_days.groupBy(*_GAME, "opponent_id").agg(F.min("id").alias("voted_id"), F.max("id").alias("last_id"))
-    unique = met.where(F.col("voted_id") == F.col("last_id"))
+    on_feed_days = results.withColumnRenamed("date", "day").join(sides.select("day").distinct(), "day", "left_semi")
+    games = require_not_null(on_feed_days.select("day", _both_sides(home, away)), "id", "opponent_id")
+    met = games.groupBy(*_GAME, "opponent_id").agg(F.min("id").alias("team_api_id"), F.max("id").alias("last_id"))
+    return met.where(F.col("team_api_id") == F.col("last_id")).drop("last_id")
 
+
+def _votes(sides: DataFrame, known: DataFrame, opponents: DataFrame) -> DataFrame:
+    """One vote for each fixture of a club against a ``known`` club that the database seems to have too.
+
+    A cup tie that the database lacks can look like a league match of the same day. Such competitions give
+    themselves away by voting wrongly on the known clubs.
+    """
     opponent = [f"opponent_{column}" for column in _CLUB]
-    known = require_not_null(clubs, "named_id").select(*_CLUB, "named_id").toDF(*opponent, "opponent_id")
-    ballots = join_groups(join_groups(sides, known, opponent), unique, [*_GAME, "opponent_id"])
-    tally = ballots.groupBy(*_CLUB, "voted_id").count()
-    return tally.groupBy(*_CLUB).agg(
-        F.max_by("voted_id", F.struct("count", "voted_id")).alias("voted_id"),
-        F.max("count").alias("top_votes"),
-        F.sum("count").alias("all_votes"),
+    against_known = join_groups(sides, known.toDF(*opponent, "opponent_id"), opponent)
+    found = join_groups(against_known, opponents, [*_GAME, "opponent_id"])
+    ballots = materialize(found.groupBy("competition_name", *_CLUB, "team_api_id").agg(F.count("*").alias("votes")))
+
+    right = F.sum(F.when(F.col("team_api_id") == F.col("known_id"), F.col("votes")).otherwise(0))
+    checked = join_groups(ballots, known.toDF(*_CLUB, "known_id"), _CLUB)
+    by_club = checked.groupBy("competition_name", *_CLUB).agg((right / F.sum("votes")).alias("accuracy"))
+    competitions = by_club.groupBy("competition_name").agg(F.avg("accuracy").alias("accuracy"))
+    misleading = competitions.where(F.col("accuracy") < MIN_ACCURACY)
+    return join_groups(ballots, misleading, ["competition_name"], "left_anti").drop("competition_name")
+
+
+def _elect(votes: DataFrame, clubs: DataFrame, names: DataFrame) -> DataFrame:
+    """Per club: the team with the most evidence and its votes, or null and ``n_leaders`` above 1 on a tie."""
+    tally = votes.groupBy(*_CLUB, "team_api_id").agg(F.sum("votes").alias("votes"))
+    borne = require_not_null(names, "core").groupBy("team_api_id", "core").agg(F.lit(NAME_VOTES).alias("for_name"))
+    candidates = join_groups(join_groups(tally, clubs, _CLUB), borne, ["team_api_id", "core"], "left")
+    evidence = F.col("votes") + F.coalesce("for_name", F.lit(0))
+    # Namesakes without a vote aren't listed as candidates, but still have to be beaten.
+    viable = candidates.where((F.coalesce("n_namesakes", F.lit(0)) < 2) | (evidence > NAME_VOTES))
+    leaders = top_per_group(viable, _CLUB, [evidence.desc(), F.desc("for_name")], 1, share_ties=True)
+    is_alone = F.count("*") == 1
+    return leaders.groupBy(*_CLUB).agg(
+        F.count("*").alias("n_leaders"),
+        F.when(is_alone, F.min("team_api_id")).alias("team_api_id"),
+        F.when(is_alone, F.min("votes")).alias("n_confirming"),
     )

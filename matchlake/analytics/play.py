@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.defaults import SEED, SKETCH_BITS
+from matchlake.functions.dates import parse_date
 from matchlake.operators.graphs import pagerank_by_group
 from matchlake.operators.ordering import plan_pieces, with_next
 from matchlake.operators.relational import (
@@ -69,6 +70,23 @@ def match_team_summary(events: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def player_club_spells(events: DataFrame, details: DataFrame) -> DataFrame:
+    """Each player's matches for a team, from the first day to the last, and actions per match.
+
+    Totals of actions mostly measure how often the feed covered a player; actions per match don't. Matches
+    without details or without a readable date count, but give no day.
+    """
+    key = ("player", "team", "match_id")
+    appearances = each_once(require_not_null(events, "player", "team"), *key).groupBy(*key).count()
+    days = current_details(details, "match_date").withColumn("day", parse_date(F.col("match_date")))
+    return join_groups(appearances, days, ["match_id"], "left").groupBy("player", "team").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("*").alias("n_matches"),
+        F.avg("count").alias("actions_per_match"),
+    )
+
+
 def possession_chains(events: DataFrame) -> DataFrame:
     """One row per spell of possession: who had the ball, how it began and ended, and how long it took."""
     clock = (F.col("minute") * 60 + F.col("second")).alias("clock")

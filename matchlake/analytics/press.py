@@ -119,7 +119,8 @@ def approx_top_keywords(articles: DataFrame) -> DataFrame:
         F.count("*").alias("n_words"),
         F.call_function("approx_top_k_accumulate", F.col("palabra"), F.lit(_TRACKED_WORDS)).alias("sketch"),
     )
-    merged = partial.agg(
+    # Grouped by a constant, because Spark fails to combine sketches when there are none.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n_words").alias("n_words"),
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_WORDS)).alias("sketch"),
     )

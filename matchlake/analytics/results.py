@@ -76,6 +76,18 @@ def head_to_head(results: DataFrame) -> DataFrame:
     )
 
 
+def home_advantage(results: DataFrame) -> DataFrame:
+    """Each team's points per match at home and away, and the gap by which the home-only statistics flatter it."""
+
+    def at(venue: str, is_there: Column) -> tuple[Column, Column]:
+        points = F.when(is_there, F.col("points"))
+        return F.count(points).alias(f"{venue}_played"), F.avg(points).alias(f"{venue}_points_per_match")
+
+    at_home = F.col(_TEAM) == F.col(_HOME)
+    teams = team_sides(results, _HOME).groupBy(_TEAM).agg(*at("home", at_home), *at("away", ~at_home))
+    return teams.withColumn("advantage", F.col("home_points_per_match") - F.col("away_points_per_match"))
+
+
 def team_form(results: DataFrame, piece_rows: int | None = None) -> DataFrame:
     """Going into each match: a team's points from its last five, its unbeaten run and its days of rest.
 

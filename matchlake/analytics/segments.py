@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from matchlake.analytics.play import each_once
 from matchlake.defaults import CLUSTER_COUNT, SEED, TIERS
+from matchlake.functions.literals import constant_array
 from matchlake.operators.clustering import (
     Scaling,
     Segmentation,
     fit_kmeans,
     fit_kmeans_each,
     fit_kmeans_from,
+    fit_vector_centres,
+    nearest_centre,
     with_silhouette,
 )
 from matchlake.operators.neighbours import nearest_neighbours
@@ -26,7 +29,7 @@ from matchlake.plans.gold import BY_PLAYER, activity_subtotals
 from matchlake.session import run_together
 from matchlake.sources.inline import inline_table
 from matchlake.storage.lake import Lake
-from matchlake.storage.scratch import materialize
+from matchlake.storage.scratch import Scratch, materialize
 
 MIN_PROFILE_EVENTS = 20
 MAX_EVENT_TYPES = 1000
@@ -109,29 +112,31 @@ def position_silhouette(events: DataFrame) -> DataFrame:
     return scored.groupBy("position").agg(F.count("*").alias("n_players"), F.avg("silhouette").alias("silhouette"))
 
 
-def style_profiles(events: DataFrame, min_events: int = MIN_PROFILE_EVENTS) -> tuple[DataFrame, list[str]]:
-    """Each regular player's share of every event type, stored, and the names of those share columns."""
-    named = require_not_null(events, "player", "team")
-    types = distinct_values(named, "event_type", MAX_EVENT_TYPES)
-    slot = F.array_position(F.lit(types).cast("array<string>"), F.col("event_type")).alias("slot")
-    shares = {f"share_{nth}": F.expr(f"count_if(slot = {nth}) / count(*)") for nth in range(1, len(types) + 1)}
-    profiles = each_once(named, "player", "team", slot).groupBy("player", "team").agg(
-        F.count("*").alias("total_acciones"), *(share.alias(name) for name, share in shares.items())
-    )
-    return materialize(profiles.where(F.col("total_acciones") >= min_events)), list(shares)
+def style_profiles(events: DataFrame, min_events: int = MIN_PROFILE_EVENTS) -> DataFrame:
+    """Each regular player's actions and ``mix``, the share of every event type in alphabetical order, stored."""
+    key = ("player", "team", "event_type")
+    with Scratch(events.sparkSession) as scratch:
+        counts = scratch.save(each_once(require_not_null(events, *key), *key).groupBy(*key).count())
+        types = constant_array(distinct_values(counts, "event_type", MAX_EVENT_TYPES), "string")
+        players = counts.groupBy("player", "team").agg(
+            F.sum("count").alias("total_acciones"),
+            F.map_from_entries(F.collect_list(F.struct("event_type", "count"))).alias("by_type"),
+        )
+        total = F.col("total_acciones")
+        mix = F.transform(types, lambda name: F.coalesce(F.try_element_at("by_type", name), F.lit(0)) / total)
+        return materialize(players.where(total >= min_events).withColumn("mix", mix).drop("by_type"))
 
 
 def player_style_clusters(events: DataFrame, k: int = CLUSTER_COUNT, seed: int = SEED) -> DataFrame:
     """Segment players by what they do rather than by how much: k-means on their mix of event types."""
-    profiles, shares = style_profiles(events)
-    return fit_kmeans(profiles, shares, k, seed, standardised=False).assign(profiles).drop(*shares)
+    profiles = style_profiles(events)
+    nearest = nearest_centre(F.col("mix"), fit_vector_centres(profiles, "mix", k, seed))
+    return profiles.withColumn("cluster", nearest["cluster"]).drop("mix")
 
 
 def similar_players(events: DataFrame, n: int = 5) -> DataFrame:
     """For each regular player, the ``n`` others with the nearest mix of event types, for scouting."""
-    profiles, shares = style_profiles(events)
-    mix = F.array(*shares).cast("array<double>")
-    points = profiles.select(F.struct("player", "team").alias("key"), mix.alias("point"))
+    points = style_profiles(events).select(F.struct("player", "team").alias("key"), F.col("mix").alias("point"))
     return nearest_neighbours(points, n).select(
         "key.*",
         "place",

@@ -9,10 +9,12 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 from operator import add
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,6 +70,10 @@ class Scaling:
             for name, mean, deviation in zip(self.features, self.means, self.deviations)
         ]
 
+    def point(self) -> Column:
+        """The ``coordinates`` as one array."""
+        return F.array(*self.coordinates()).cast("array<double>")
+
 
 def standardize(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace each feature by its z-score."""
@@ -83,7 +89,7 @@ class Segmentation:
 
     def assign(self, df: DataFrame, *, distance: str | None = None) -> DataFrame:
         """Add ``cluster``, the nearest centre and the lowest on a tie, and optionally the squared distance to it."""
-        nearest = _nearest(self.scaling.coordinates(), self.centres)
+        nearest = nearest_centre(self.scaling.point(), self.centres)
         return df.withColumns({"cluster": nearest["cluster"], **({distance: nearest["distance"]} if distance else {})})
 
     def centre(self) -> Column:
@@ -113,19 +119,21 @@ class Segmentation:
         return cls(scaling, {number: tuple(row.centre for row in rows if row.cluster == number) for number in numbers})
 
 
-def _squared_distance(point: Sequence[Column], centre: Sequence[float | Column]) -> Column:
-    gaps = (x - c for x, c in zip(point, centre))
-    return reduce(add, (gap * gap for gap in gaps))
+def _squared_distance(point: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(point, other, lambda x, y: x - y), F.lit(0.0), lambda total, gap: total + gap * gap)
+
+
+def nearest_centre(point: Column, centres: Centres) -> Column:
+    """The squared ``distance`` to the nearest centre and its ``cluster`` number, as a struct; null without centres.
 
+    The centres are one constant, so the plan is the same size for any number of them and of dimensions.
+    """
+    numbered = [{"cluster": number, "centre": centre} for number, centre in centres.items()]
+
+    def option(entry: Column) -> Column:
+        return F.struct(_squared_distance(point, entry["centre"]).alias("distance"), entry["cluster"].alias("cluster"))
 
-def _nearest(point: Sequence[Column], centres: Centres) -> Column:
-    options = [
-        F.struct(_squared_distance(point, centre).alias("distance"), F.lit(number).alias("cluster"))
-        for number, centre in centres.items()
-    ]
-    if len(options) > 1:
-        return F.least(*options)
-    return options[0] if options else F.lit(None).cast("struct<distance: double, cluster: int>")
+    return F.array_min(F.transform(constant_array(numbered, "struct<cluster: int, centre: array<double>>"), option))
 
 
 def fit_kmeans(
@@ -143,45 +151,46 @@ def fit_kmeans_each(
 ) -> dict[int, Segmentation]:
     """``fit_kmeans`` for several values of ``k``, side by side on one cached copy of the points."""
     scaling = Scaling.fit(df, features) if standardised else Scaling.identity(features)
-    with _distinct_points(df, scaling) as (points, n_points):
+    with _distinct_points(df, features, scaling.point()) as (points, n_points):
         fits = run_together(df.sparkSession, (partial(_fit_centres, points, min(k, n_points), seed) for k in ks))
     return {k: Segmentation(scaling, centres) for k, centres in zip(ks, fits)}
 
 
-def _axes(points: DataFrame) -> list[str]:
-    return [column for column in points.columns if column.startswith("_axis_")]
-
-
-def _on_axes(scaling: Scaling) -> list[Column]:
-    return [value.alias(f"_axis_{axis}") for axis, value in enumerate(scaling.coordinates())]
+def fit_vector_centres(df: DataFrame, column: str, k: int = CLUSTER_COUNT, seed: int = SEED) -> Centres:
+    """The centres that ``fit_kmeans`` would find, for points that come as arrays of doubles and need no scaling."""
+    with _distinct_points(df, [column], F.col(column)) as (points, n_points):
+        return _fit_centres(points, min(k, n_points), seed)
 
 
 @contextmanager
-def _distinct_points(df: DataFrame, scaling: Scaling) -> Iterator[tuple[DataFrame, int]]:
-    """Each point once, weighted by its copies, in a layout that depends on nothing but the values.
+def _distinct_points(df: DataFrame, columns: Sequence[str], point: Column) -> Iterator[tuple[DataFrame, int]]:
+    """Each ``point`` once, with its copies as its ``weight``, laid out by nothing but the values of ``columns``.
 
     MLlib draws its starting centres partition by partition, so a seed alone doesn't make it repeatable.
     """
-    distinct = df.groupBy(*scaling.features).agg(F.count("*").alias("_weight"))
+    distinct = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
     n_points = distinct.count()
-    laid_out = distinct.repartition(max(1, math.ceil(n_points / _POINTS_PER_TASK)), *scaling.features)
-    with cached(laid_out.sortWithinPartitions(*scaling.features).select(*_on_axes(scaling), "_weight")) as points:
+    tasks = max(1, math.ceil(n_points / _POINTS_PER_TASK))
+    laid_out = distinct.repartition(tasks, *columns).sortWithinPartitions(*columns)
+    with cached(laid_out.select(point.alias("point"), F.col("_copies").alias("weight"))) as points:
         yield points, n_points
 
 
 def _fit_centres(points: DataFrame, k: int, seed: int) -> Centres:
     if k < 2:
-        return _lloyd(points, F.lit(0).alias("cluster"), 1)
-    kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="_weight")
-    model = kmeans.fit(assemble_features(points, _axes(points)))
+        return _member_means(points, F.lit(0))
+    kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight")
+    model = kmeans.fit(points.withColumn("features", array_to_vector(F.col("point"))))
     sizes = model.summary.clusterSizes
     centres = [tuple(centre.tolist()) for centre, size in zip(model.clusterCenters(), sizes) if size]
+
+    def nearest() -> Column:
+        return nearest_centre(F.col("point"), dict(enumerate(centres)))
+
     # Far outliers can leave MLlib with fewer than k clusters. The worst-served point then starts another.
-    point = [F.col(axis) for axis in _axes(points)]
     for _ in range(k - len(centres)):
-        worst_first = _nearest(point, dict(enumerate(centres)))["distance"].desc()
-        centres.append(tuple(points.orderBy(worst_first, *point).select(point).first()))
-        centres = list(_lloyd(points, _nearest(point, dict(enumerate(centres)))["cluster"], MAX_ITERATIONS).values())
+        centres.append(tuple(points.orderBy(nearest()["distance"].desc(), "point").first().point))
+        centres = list(_lloyd(points, nearest()["cluster"], MAX_ITERATIONS).values())
     return dict(enumerate(sorted(centres)))
 
 
@@ -190,21 +199,26 @@ def fit_kmeans_from(
 ) -> Segmentation:
     """k-means from a given first assignment, with no randomness. A cluster that loses all its members is gone."""
     scaling = Scaling.fit(df, features)
-    with cached(df.select(*_on_axes(scaling), F.lit(1).alias("_weight"), start.cast("int").alias("_start"))) as points:
-        return Segmentation(scaling, _lloyd(points, F.col("_start"), iterations))
+    columns = (scaling.point().alias("point"), F.lit(1).alias("weight"), start.cast("int").alias("start"))
+    with cached(df.select(*columns)) as points:
+        return Segmentation(scaling, _lloyd(points, F.col("start"), iterations))
+
+
+def _member_means(points: DataFrame, cluster: Column) -> Centres:
+    values = points.withColumn("cluster", cluster).select("cluster", "weight", F.posexplode("point").alias("axis", "x"))
+    mean = (F.sum(F.col("x") * F.col("weight")) / F.sum("weight")).alias("mean")
+    rows = sorted(values.groupBy("cluster", "axis").agg(mean).collect())
+    return {number: tuple(row.mean for row in axes) for number, axes in groupby(rows, lambda row: row.cluster)}
 
 
 def _lloyd(points: DataFrame, cluster: Column, iterations: int) -> Centres:
     """Move centres to their members' means and points to the nearest centre, until the centres stay."""
-    point = [F.col(axis) for axis in _axes(points)]
-    mean = F.array(*(F.sum(x * F.col("_weight")) / F.sum("_weight") for x in point))
     centres: Centres = {}
     for _ in range(iterations):
-        before = centres
-        centres = {number: tuple(centre) for number, centre in sorted(points.groupBy(cluster).agg(mean).collect())}
+        before, centres = centres, _member_means(points, cluster)
         if all(number in before and math.dist(before[number], centres[number]) < _NO_MOVE for number in centres):
             break
-        cluster = _nearest(point, centres)["cluster"]
+        cluster = nearest_centre(F.col("point"), centres)["cluster"]
     return centres
 
 
@@ -227,7 +241,7 @@ def with_silhouette(df: DataFrame, label: str, point: Sequence[Column], name: st
     groups = constant_array(found, StructType(moments.schema.fields))
 
     def gap(group: Column) -> Column:
-        return _squared_distance(point, [group["mean"][axis] for axis in range(len(point))]) + group["variance"]
+        return _squared_distance(F.array(*point), group["mean"]) + group["variance"]
 
     def within(group: Column) -> Column:
         is_own = group["label"].eqNullSafe(F.col(label)) & (group["size"] > 1)

@@ -175,9 +175,14 @@ def keywords(
 def keyword_frequencies(
     articles: DataFrame, stop_words: Sequence[str] = STOP_WORDS, min_length: int = MIN_KEYWORD_LENGTH
 ) -> DataFrame:
-    """How often each keyword occurs."""
-    occurrences = keywords(articles, stop_words=stop_words, min_length=min_length)
-    return occurrences.groupBy("palabra").agg(F.count("*").alias("frecuencia"))
+    """How often each keyword occurs.
+
+    The text between spaces is counted as it stands and only then cleaned, so the patterns run once per
+    different token instead of once per occurrence.
+    """
+    tokens = articles.select(F.explode(F.split("content", " ")).alias("content")).groupBy("content").count()
+    words = keywords(tokens, "count", stop_words=stop_words, min_length=min_length)
+    return words.groupBy("palabra").agg(F.sum("count").alias("frecuencia"))
 
 
 def build_gold(lake: Lake, names: DataFrame | None = None, *, resume: bool = False, preview: int = 0) -> list[Stored]:

@@ -32,3 +32,13 @@ def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "country": gold.country_lookup(read_table(spark, data_dir, "countries")),
         "team": gold.team_lookup(read_table(spark, data_dir, "teams")),
     })
+
+
+def duplicate_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches that were entered under several ids, and whether the entries agree on the score."""
+    return audits.duplicate_result_audit(inputs.results(spark, data_dir))
+
+
+def event_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each match's redelivered, unnumbered, clashing and missing events."""
+    return audits.event_sequence_audit(read_table(spark, data_dir, "match_events"))

@@ -50,3 +50,16 @@ SELECT lookup, key_value,
        CASE WHEN key_value IS NULL THEN 'null_key' WHEN n_lookup_rows = 0 THEN 'missing' ELSE 'repeated' END AS problem,
        n_matches, n_lookup_rows
 FROM used WHERE n_lookup_rows <> 1"""
+
+DUPLICATE_RESULT_AUDIT = f"""WITH {RESULTS}
+SELECT date AS match_day, home_team_api_id, away_team_api_id, count(*) AS n_entries, min(id) AS first_id,
+       max(id) AS last_id, count(DISTINCT (home_team_goal, away_team_goal)) = 1 AS scores_agree
+FROM results WHERE home_team_api_id IS NOT NULL AND away_team_api_id IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1"""
+
+EVENT_SEQUENCE_AUDIT = """
+SELECT match_id, count(DISTINCT id) AS n_events, count(*) - n_events AS n_redelivered,
+       count(DISTINCT id) FILTER (index IS NULL) AS n_unnumbered,
+       n_events - n_unnumbered - count(DISTINCT index) AS n_clashing,
+       coalesce(max(index) - min(index) + 1 - count(DISTINCT index), 0) AS n_missing
+FROM match_events GROUP BY match_id"""

@@ -12,6 +12,11 @@ def match_team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return play.match_team_summary(inputs.events(spark, data_dir), read_table(spark, data_dir, "match_details"))
 
 
+def player_club_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each player appeared for each team, in how many matches and with how many actions in each."""
+    return play.player_club_spells(inputs.events(spark, data_dir), read_table(spark, data_dir, "match_details"))
+
+
 def possession_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log as spells of possession."""
     return play.possession_chains(inputs.events(spark, data_dir))

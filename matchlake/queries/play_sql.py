@@ -1,6 +1,6 @@
 """The reports on the event feed in SQL."""
 
-from matchlake.queries.inputs_sql import DETAILS, EVENTS_ONCE
+from matchlake.queries.inputs_sql import DETAILS, EVENTS_ONCE, day_of
 
 MATCH_TEAM_SUMMARY = f"""WITH {EVENTS_ONCE}, {DETAILS}, sides AS (
     SELECT match_id, team, count(*) AS total_eventos, count(*) FILTER (event_type = 'Pass') AS n_passes,
@@ -46,3 +46,9 @@ SELECT team, player AS passer, pass.recipient.name AS recipient, count(*) AS n_p
        count(*) FILTER (pass.outcome.name IS NULL) AS n_completed, count(DISTINCT match_id) AS n_matches
 FROM events WHERE event_type = 'Pass' AND team IS NOT NULL AND player <> pass.recipient.name
 GROUP BY team, passer, recipient"""
+
+PLAYER_CLUB_SPELLS = f"""WITH {EVENTS_ONCE}, {DETAILS}
+SELECT player, team, min(day) AS first_day, max(day) AS last_day, count(DISTINCT match_id) AS n_matches,
+       count(*) / n_matches AS actions_per_match
+FROM events LEFT JOIN (SELECT match_id, {day_of("match_date")} AS day FROM details) USING (match_id)
+WHERE player IS NOT NULL AND team IS NOT NULL GROUP BY player, team"""

@@ -28,6 +28,11 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.head_to_head(inputs.results(spark, data_dir))
 
 
+def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more points per match each team takes at home than away."""
+    return reports.home_advantage(inputs.results(spark, data_dir))
+
+
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per match adjusted for the strength of the opponents."""
     return reports.team_strength_ratings(inputs.results(spark, data_dir))

@@ -45,3 +45,11 @@ CONNECTED_TEAM_GROUPS = f"""WITH RECURSIVE {RESULTS}, links AS (
 )
 SELECT team_api_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY team_api_id"""
+
+HOME_ADVANTAGE = f"""WITH {SIDES}
+SELECT team_api_id,
+       count(*) FILTER (at_home) AS home_played, avg(points) FILTER (at_home) AS home_points_per_match,
+       count(*) FILTER (NOT at_home) AS away_played, avg(points) FILTER (NOT at_home) AS away_points_per_match,
+       home_points_per_match - away_points_per_match AS advantage
+FROM (SELECT team_api_id, points, team_api_id = home_team_api_id AS at_home FROM sides JOIN results USING (id))
+GROUP BY team_api_id"""

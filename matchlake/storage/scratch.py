@@ -7,10 +7,12 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.session import run_together
 from matchlake.storage import markers
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -53,6 +55,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return Scratch(df.sparkSession).save(df)
 
 
+def materialize_all(*dfs: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent results side by side."""
+    return run_together(dfs[0].sparkSession, (partial(materialize, df) for df in dfs))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while it is read again and again. Its lineage rebuilds what one of them loses."""

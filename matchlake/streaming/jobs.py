@@ -104,7 +104,8 @@ def ingest_articles(lake: Lake, raw_articles: DataFrame, *, every: str | None =
 def follow_keyword_counts(lake: Lake, *, every: str | None = None) -> StreamingQuery:
     """Keep the keyword counts of the articles that ``ingest_articles`` has committed current."""
     articles = stream_parquet(lake.spark, lake.path(tables.STREAMED_NEWS), lake.schema(tables.STREAMED_NEWS))
-    return sinks.keep_current(lake, tables.STREAMED_KEYWORDS, ["palabra"], gold.keyword_frequencies(articles), every)
+    counts = gold.keywords(articles).groupBy("palabra").agg(F.count("*").alias("frecuencia"))
+    return sinks.keep_current(lake, tables.STREAMED_KEYWORDS, ["palabra"], counts, every)
 
 
 def follow_team_totals(

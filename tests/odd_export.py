@@ -31,7 +31,10 @@ BROKEN_JSON = [
 
 
 def write(folder: Path, seed: int = 7) -> str:
-    for name, rows in _Maker(seed).tables().items():
+    maker = _Maker(seed)
+    tables = maker.tables()
+    tables["match_events"] += maker.events_of_regulars()
+    for name, rows in tables.items():
         pq.write_table(arrow_table(rows, TABLES[name]), table_path(str(folder), name))
     return str(folder)
 
@@ -93,6 +96,13 @@ class _Maker:
             "pass": self.pick([{"recipient": self.named(PLAYERS), "outcome": self.pick([self.named(["Out"])], 0.7)}]),
         }
 
+    def events_of_regulars(self) -> list[dict]:
+        """Enough events for a few players to have a playing style."""
+        team = {"id": 1, "name": CLUBS[0]}
+        players = [{"id": 1, "name": name} for name in PLAYERS[:8]]
+        events = [self.event(1000 + nth) | {"player": players[nth % len(players)]} for nth in range(200)]
+        return self.with_copies([event | {"match_id": 3, "team": team} for event in events])
+
     def article(self, number: int) -> dict:
         words = self.random.choices(WORDS + PLAYERS + CLUBS, k=self.random.randrange(14))
         content = "".join(word + self.pick([" ", " ", "\n", "\t ", "\f"], 0) for word in words)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.analytics import segments as analytics
 from matchlake.operators import clustering
 from matchlake.plans.analysis import PLAYERS, TEAMS
-from matchlake.queries import building_blocks, inputs, layers, layers_sql, segments
+from matchlake.queries import building_blocks, dashboard, inputs, layers, layers_sql, segments
 from matchlake.queries.inputs_sql import EVENTS_ONCE, RESULTS
 from matchlake.sources.inline import inline_table
 from tests.support import (
@@ -113,7 +113,7 @@ def test_shares_and_the_analysis_stage_agree_with_the_profiles(spark, odd):
         total = sum(cluster[1] for cluster in profile)
         by_mean = sorted((cluster[2], cluster[1]) for cluster in profile)
         expected += [(entity, tier, size, size / total, mean) for tier, (mean, size) in zip(("weak", "middle", "top"), by_mean)]
-    assert_same_rows(segments.cluster_shares(spark, odd), expected)
+    assert_same_rows(dashboard.cluster_shares(spark, odd), expected)
     assert_same_rows(layers.analysis_build(spark, odd), [
         ("clusters_equipos", len(run_sql(odd, layers_sql.TEAM_HOME_STATS)), teams[0].silhouette),
         ("clusters_jugadores", len(run_sql(odd, layers_sql.PLAYER_POINTS)), players[0].silhouette),

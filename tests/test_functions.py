@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions import text
 from matchlake.functions.dates import parse_date
-from matchlake.functions.means import decimal_mean, integer_mean, rounded_ratio
+from matchlake.functions.means import decimal_terms, integer_mean, mean_of_terms, rounded_ratio
 from matchlake.functions.scores import outcome_label
 from matchlake.sources.inline import inline_table
 
@@ -56,7 +56,7 @@ def test_41_goals_in_40_matches(spark):
     [([1.005], 1.01), ([-1.005], -1.01), ([0.1, 0.2, 0.015], 0.11), ([1.0, None], 1.0), ([None], None), ([4e12] * 3, 4e12)],
 )
 def test_mean_durations_are_exact(spark, durations, mean):
-    assert apply(spark, decimal_mean, durations, "double") == [mean]
+    assert apply(spark, lambda value: mean_of_terms(*decimal_terms(value)), durations, "double") == [mean]
 
 
 def test_only_ascii_white_space_is_collapsed(spark):

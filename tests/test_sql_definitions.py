@@ -53,6 +53,8 @@ DEFINITIONS = {
     audits.event_field_census: audits_sql.EVENT_FIELD_CENSUS,
     audits.silver_drop_audit: audits_sql.SILVER_DROP_AUDIT,
     audits.lookup_key_audit: audits_sql.LOOKUP_KEY_AUDIT,
+    audits.duplicate_result_audit: audits_sql.DUPLICATE_RESULT_AUDIT,
+    audits.event_sequence_audit: audits_sql.EVENT_SEQUENCE_AUDIT,
     incremental.matches_upsert: incremental_sql.UPDATED_MATCHES,
     incremental.league_stats_incremental: incremental_sql.UPDATED_LEAGUE_STATS,
     incremental.events_upsert: incremental_sql.UPDATED_EVENTS,
@@ -61,8 +63,10 @@ DEFINITIONS = {
     results.league_standings: results_sql.LEAGUE_STANDINGS,
     results.team_form: results_sql.TEAM_FORM,
     results.head_to_head: results_sql.HEAD_TO_HEAD,
+    results.home_advantage: results_sql.HOME_ADVANTAGE,
     results.connected_team_groups: results_sql.CONNECTED_TEAM_GROUPS,
     play.match_team_summary: play_sql.MATCH_TEAM_SUMMARY,
+    play.player_club_spells: play_sql.PLAYER_CLUB_SPELLS,
     play.possession_chains: play_sql.POSSESSION_CHAINS,
     play.pitch_zone_activity: play_sql.PITCH_ZONE_ACTIVITY,
     play.player_pressure_profile: play_sql.PLAYER_PRESSURE_PROFILE,
