@@ -19,7 +19,7 @@ from matchlake.storage.scratch import materialize, materialize_all
 AFFIXES = ("ac", "afc", "cd", "cf", "club", "fc", "fk", "ii", "sc", "sd", "sk", "sv", "ud")
 # Bearing the club's name is worth this many votes.
 NAME_VOTES = 2
-# A competition doesn't vote if less than this share of its votes is right about the clubs that are known.
+# A competition votes only if this share of its votes is right about the clubs that are known.
 MIN_ACCURACY = 0.5
 # The second vote reaches the clubs that met no opponent known by name.
 VOTING_PASSES = 2
@@ -115,8 +115,8 @@ def _opponents(results: DataFrame, sides: DataFrame) -> DataFrame:
 def _votes(sides: DataFrame, known: DataFrame, opponents: DataFrame) -> DataFrame:
     """One vote for each fixture of a club against a ``known`` club that the database seems to have too.
 
-    A cup tie that the database lacks can look like a league match of the same day. Such competitions give
-    themselves away by voting wrongly on the known clubs.
+    A cup tie that the database lacks can look like a league match of the same day. So a competition
+    first has to prove itself on the fixtures between two known clubs.
     """
     opponent = [f"opponent_{column}" for column in _CLUB]
     against_known = join_groups(sides, known.toDF(*opponent, "opponent_id"), opponent)
@@ -127,8 +127,8 @@ def _votes(sides: DataFrame, known: DataFrame, opponents: DataFrame) -> DataFram
     checked = join_groups(ballots, known.toDF(*_CLUB, "known_id"), _CLUB)
     by_club = checked.groupBy("competition_name", *_CLUB).agg((right / F.sum("votes")).alias("accuracy"))
     competitions = by_club.groupBy("competition_name").agg(F.avg("accuracy").alias("accuracy"))
-    misleading = competitions.where(F.col("accuracy") < MIN_ACCURACY)
-    return join_groups(ballots, misleading, ["competition_name"], "left_anti").drop("competition_name")
+    proven = competitions.where(F.col("accuracy") >= MIN_ACCURACY)
+    return join_groups(ballots, proven, ["competition_name"], "left_semi").drop("competition_name")
 
 
 def _elect(votes: DataFrame, clubs: DataFrame, names: DataFrame) -> DataFrame:
