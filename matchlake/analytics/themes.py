@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from matchlake.defaults import SEED, STOP_WORDS
 from matchlake.functions.text import words_of
+from matchlake.operators.clustering import repeatable_layout
 from matchlake.sources.inline import inline_table
 from matchlake.storage.scratch import Scratch, cached
 
@@ -83,10 +84,8 @@ def _cluster(texts: DataFrame, n_texts: int, rarity: dict[str, float], k: int, s
         Normalizer(inputCol="weights", outputCol="features"),
     ])
     marked = texts.withColumn("words", F.array_append("words", _ANY_TEXT))
-    # A layout that depends only on the texts makes the seeded start, and so the themes, repeatable.
     vectors = vectorize.transform(marked).select(F.xxhash64("words").alias("order"), "features", "count")
-    tasks = math.ceil(n_texts / _ARTICLES_PER_TASK)
-    with cached(vectors.repartition(tasks, "order").sortWithinPartitions("order")) as vectors:
+    with cached(repeatable_layout(vectors, ["order"], n_texts, _ARTICLES_PER_TASK)) as vectors:
         assigned = KMeans(k=k, seed=seed, distanceMeasure="cosine").fit(vectors).transform(vectors)
         clusters = assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features")), F.count("*"), F.sum("count"))
         in_order = sorted(clusters.collect(), key=lambda row: row.prediction)

@@ -36,7 +36,7 @@ _STREAMS = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, sources, topics, names, preview = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    lake, sources, topics, names, preview, buckets = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     for name, meaning in _RAW_LOCATIONS.items():
         sources.add_argument(f"--{name}", help=meaning)
@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     topics.add_argument("--topics", nargs="+", default=defaults.TOPICS, help="terms that make an article on topic")
     names.add_argument("--watch", nargs="+", default=defaults.WATCHED_NAMES, help="names to look for in the press")
     preview.add_argument("--preview", type=int, default=5, help="rows of each table to log")
+    buckets.add_argument("--buckets", type=int, help="folders of a live table that is new; by default one per core")
 
     parser = argparse.ArgumentParser(prog="matchlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -60,10 +61,10 @@ def _parser() -> argparse.ArgumentParser:
     command("gold", _gold, lake, names, preview)
     command("analysis", _analysis, lake).add_argument("--clusters", type=int, default=defaults.CLUSTER_COUNT)
     command("dashboard", _dashboard, lake)
-    merge = command("merge", _merge, lake)
+    merge = command("merge", _merge, lake, buckets)
     merge.add_argument("table", choices=("results", "league-stats", "events", "keywords"))
     merge.add_argument("changes", help="Parquet table of result changes, event files or press files")
-    stream = command("stream", _stream, lake, names)
+    stream = command("stream", _stream, lake, names, buckets)
     stream.add_argument("job", choices=_STREAMS, metavar="job", help="; ".join(map(": ".join, _STREAMS.items())))
     stream.add_argument("inbox", help="folder in which the files arrive")
     stream.add_argument("--every", help='keep running with this interval, such as "30 seconds"')
@@ -76,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _lake(args: argparse.Namespace) -> Lake:
-    return Lake(get_session(), args.lake)
+    return Lake(get_session(), args.lake, buckets=getattr(args, "buckets", None))
 
 
 def _sources(args: argparse.Namespace) -> bronze.Sources:

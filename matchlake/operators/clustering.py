@@ -29,7 +29,8 @@ Centres = Mapping[int, tuple[float, ...]]
 
 MAX_ITERATIONS = 20
 MAX_SCORED_GROUPS = 10_000
-_POINTS_PER_TASK = 50_000
+_POINTS_PER_TASK = 20_000
+_ENOUGH_TASKS, _MAX_TASK_GROWTH = 4000, 50
 # Squared distances below this are rounding noise between points that are equal.
 _NO_DISTANCE = 1e-20
 # A centre that moves less than this has the same members, added up in another order.
@@ -162,16 +163,23 @@ def fit_vector_centres(df: DataFrame, column: str, k: int = CLUSTER_COUNT, seed:
         return _fit_centres(points, min(k, n_points), seed)
 
 
-@contextmanager
-def _distinct_points(df: DataFrame, columns: Sequence[str], point: Column) -> Iterator[tuple[DataFrame, int]]:
-    """Each ``point`` once, with its copies as its ``weight``, laid out by nothing but the values of ``columns``.
+def repeatable_layout(df: DataFrame, columns: Sequence[str], n_rows: int, task_rows: int) -> DataFrame:
+    """``df`` in partitions and an order that depend on nothing but its ``n_rows`` values of ``columns``.
 
-    MLlib draws its starting centres partition by partition, so a seed alone doesn't make it repeatable.
+    MLlib draws its starting centres partition by partition, so a seed alone doesn't make it repeatable. A task
+    gets ``task_rows`` rows until there are enough tasks for a large cluster, and then up to fifty times as many.
     """
+    small_tasks = n_rows / task_rows
+    tasks = math.ceil(max(1, min(small_tasks, _ENOUGH_TASKS), small_tasks / _MAX_TASK_GROWTH))
+    return df.repartition(tasks, *columns).sortWithinPartitions(*columns)
+
+
+@contextmanager
+def _distinct_points(df: DataFrame, columns: Sequence[str], point: Column) -> Iterator[tuple[DataFrame, int]]:
+    """Each ``point`` that the ``columns`` give once, with its copies as its ``weight``, and how many there are."""
     distinct = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
     n_points = distinct.count()
-    tasks = max(1, math.ceil(n_points / _POINTS_PER_TASK))
-    laid_out = distinct.repartition(tasks, *columns).sortWithinPartitions(*columns)
+    laid_out = repeatable_layout(distinct, columns, n_points, _POINTS_PER_TASK)
     with cached(laid_out.select(point.alias("point"), F.col("_copies").alias("weight"))) as points:
         yield points, n_points
 

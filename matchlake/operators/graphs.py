@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.relational import join_groups
@@ -29,14 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         links, quiet_steps = scratch.save(links), 0
         for step in itertools.cycle((_large_star, _small_star)):
-            seen = Observation()
             relinked = step(links).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-            links = scratch.save(relinked.observe(seen, F.count_if("moved").alias("moved")).drop("moved"))
-            quiet_steps = 0 if seen.get["moved"] else quiet_steps + 1
+            links, seen = scratch.save_measured(relinked, moved=F.count_if("moved"))
+            quiet_steps = 0 if seen["moved"] else quiet_steps + 1
             if quiet_steps == 2:
                 break
         roots = links.select("low", "low").toDF("node", "component").distinct()
-        return materialize(links.toDF("node", "component").union(roots))
+        return materialize(roots.union(links.select("high", "low")))
 
 
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
@@ -83,10 +82,8 @@ def propagate(
                 arriving = join_groups(links, values, ["node"]).groupBy(F.col("target").alias("node"))
                 stepped = arriving.agg((before + (after - before) * stretch).alias("value"), before.alias("before"))
                 values = stepped.drop("before")
-            seen = Observation()
-            change = norm(F.abs(F.col("value") - F.col("before"))).alias("change")
-            values = scratch.save(stepped.observe(seen, change).drop("before"))
-            error = (seen.get["change"] or 0.0) * damping / (1 - damping)
+            stepped, seen = scratch.save_measured(stepped, change=norm(F.abs(F.col("value") - F.col("before"))))
+            values, error = stepped.drop("before"), (seen["change"] or 0.0) * damping / (1 - damping)
         return materialize(values)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.literals import constant_array
-from matchlake.operators.relational import join_groups
+from matchlake.operators.relational import computed_once, join_groups
 
 PIECE = "_piece"
 MIN_PIECE_ROWS = 10_000
@@ -41,14 +41,10 @@ class Pieces:
         """
         if not self.cuts:
             return df.withColumn(PIECE, F.lit(0))
-        rows = df.withColumns({"_position": _position(self.keys, self.order), "_passed": F.lit(0)})
-        position, passed, kind = F.col("_position"), F.col("_passed"), rows.schema["_position"].dataType
-        # A binary search for the number of cuts passed, unrolled so that it stays in generated code.
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            probe = F.get(constant_array(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], kind), passed)
-            rows = rows.withColumn("_passed", passed * 2 + F.when(probe <= position, 1).otherwise(0))
-
-        cuts = constant_array(self.cuts, kind)
+        rows = computed_once(df, "_position", _position(self.keys, self.order))
+        position, passed = F.col("_position"), F.col("_passed")
+        cuts = constant_array(self.cuts, rows.schema["_position"].dataType)
+        rows = rows.withColumn("_passed", _count_up_to(position, cuts, len(self.cuts)))
         before, after = F.get(cuts, passed - 1), F.get(cuts, passed)
         is_cut = (before["group"] == position["group"]) | (after["group"] == position["group"])
         homes = F.array(F.when(is_cut, passed + 1).otherwise(0))
@@ -68,6 +64,15 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.struct(F.lit(0).alias("_all"), *keys).alias("group"), F.struct(*order).alias("place"))
 
 
+def _count_up_to(value: Column, ascending: Column, size: int) -> Column:
+    """How many of the ``size`` elements of a sorted array don't exceed the value, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(size.bit_length()))]), F.lit(0), advance)
+
+
 def plan_pieces(df: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int | None = None) -> Pieces:
     """Cut the groups that are too large for one task, about once per ``piece_rows`` rows.
 

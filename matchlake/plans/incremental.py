@@ -6,13 +6,15 @@ and a merge can be run again after a stop, with the same result.
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.operators.relational import join_groups, latest
+from matchlake.operators.relational import join_groups, latest, require_not_null
 from matchlake.plans import gold, silver, tables
+from matchlake.session import run_together
 from matchlake.sources.csv_files import csv_records
 from matchlake.sources.json_files import BAD_STATUSES, parse_json_files
 from matchlake.storage.lake import Lake
@@ -24,11 +26,26 @@ _TEAM_SUMS = ("partidos_local", "total_goles_marcados", "total_goles_recibidos")
 _EVENT_VERSION = ("delivered_at", "file_name", "place_in_file")
 
 
-def unapplied(changes: DataFrame, applied: DataFrame, version: Sequence[str]) -> DataFrame:
-    """Each id's newest change, unless that version or a newer one has been applied already."""
-    newest = latest(changes, ["id"], version)
+class _Fresh(NamedTuple):
+    """Stored changes, one to an id, that have yet to be applied, and the range of their ids."""
+
+    rows: DataFrame
+    first_id: int | str
+    last_id: int | str
+
+    def affected(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` with a changed id. The range lets Parquet skip the row groups outside it."""
+        in_range = table.where(F.col("id").between(self.first_id, self.last_id))
+        return in_range.join(self.rows.select("id"), "id", "left_semi")
+
+
+def _unapplied(scratch: Scratch, changes: DataFrame, applied: DataFrame, version: Sequence[str]) -> _Fresh | None:
+    """Each id's newest change, unless that version or a newer one has been applied; ``None`` if nothing is left."""
     seen = applied.select(F.col("id").alias("_id"), F.struct(*version).alias("_version"))
-    return newest.join(seen, (F.col("id") == F.col("_id")) & (F.col("_version") >= F.struct(*version)), "left_anti")
+    is_applied = (F.col("id") == F.col("_id")) & (F.col("_version") >= F.struct(*version))
+    pending = latest(changes, ["id"], version).join(seen, is_applied, "left_anti")
+    rows, ids = scratch.save_measured(require_not_null(pending, "id"), first_id=F.min("id"), last_id=F.max("id"))
+    return None if ids["first_id"] is None else _Fresh(rows, **ids)
 
 
 def merge_results(lake: Lake, updates: DataFrame) -> None:
@@ -40,10 +57,9 @@ def merge_results(lake: Lake, updates: DataFrame) -> None:
     updates = updates.select("update_id", *silver.RESULT_COLUMNS)
     receipt = updates.select("id", "update_id").schema
     with Scratch(lake.spark) as scratch:
-        fresh = scratch.save(unapplied(updates, merger.receipts(receipt), ["update_id"]))
-        if not fresh.isEmpty():
-            shaped = silver.shape_results(fresh)
-            merger.upsert(shaped, keep=silver.is_valid_result(), receipts=fresh.select(receipt.names))
+        if fresh := _unapplied(scratch, updates, merger.receipts(receipt), ["update_id"]):
+            shaped = silver.shape_results(fresh.rows)
+            merger.upsert(shaped, keep=silver.is_valid_result(), receipts=fresh.rows.select(receipt.names))
 
 
 def _merge_goal_totals(
@@ -61,12 +77,12 @@ def _merge_goal_totals(
     updates = updates.select("update_id", *silver.RESULT_COLUMNS)
     applied = merger.receipts(updates.schema)
     with Scratch(original.sparkSession) as scratch:
-        fresh = scratch.save(unapplied(updates, applied, ["update_id"]))
-        if fresh.isEmpty():
+        fresh = _unapplied(scratch, updates, applied, ["update_id"])
+        if fresh is None:
             return
         versions = applied.unionByName(original.select(*silver.RESULT_COLUMNS), allowMissingColumns=True)
-        replaced = latest(versions.join(fresh.select("id"), "id", "left_semi"), ["id"], ["update_id"])
-        added = silver.clean_results(fresh).withColumn("_sign", F.lit(1))
+        replaced = latest(fresh.affected(versions), ["id"], ["update_id"])
+        added = silver.clean_results(fresh.rows).withColumn("_sign", F.lit(1))
         withdrawn = silver.clean_results(replaced).withColumn("_sign", F.lit(-1))
         change = gold.goal_totals(added.union(withdrawn), merger.key, F.col("_sign"))
         stored = merger.stored().select(*merger.key, F.array(*stored_as).alias("_before"))
@@ -74,7 +90,7 @@ def _merge_goal_totals(
             name: F.col(name) + F.coalesce(F.col("_before")[nth], F.lit(0))
             for nth, name in enumerate(change.drop(*merger.key).columns)
         })
-        merger.upsert(describe(after.drop("_before")), keep=F.col(stored_as[0]) > 0, receipts=fresh)
+        merger.upsert(describe(after.drop("_before")), keep=F.col(stored_as[0]) > 0, receipts=fresh.rows)
 
 
 def store_league_stats(lake: Lake, original: DataFrame, leagues: DataFrame, countries: DataFrame) -> int:
@@ -120,7 +136,6 @@ def merge_events(lake: Lake, files: DataFrame) -> None:
     The latest delivery wins, then the greater file name, then the later place in the file. A version replaces
     the whole event, and one without a type removes it. Bad files and events without an id are quarantined.
     """
-    merger = Merger(lake, tables.LIVE_EVENTS, ["id"])
     parsed = parse_json_files(files, schemas.DELIVERED_EVENT)
     bad_body = F.when(F.col("status").isin(*BAD_STATUSES), F.col("body")).alias("body")
     rows = parsed.select(
@@ -129,13 +144,17 @@ def merge_events(lake: Lake, files: DataFrame) -> None:
     )
     with Scratch(lake.spark) as scratch:
         delivered = scratch.save(rows)
-        _quarantine_deliveries(lake, delivered)
-        events = silver.flatten_events(delivered.select("match_id", *_EVENT_VERSION, "event.*"))
-        versions = events.where(F.col("id").isNotNull()).select(*silver.EVENT_COLUMNS, "match_id", *_EVENT_VERSION)
-        receipt = versions.select("id", *_EVENT_VERSION).schema
-        fresh = scratch.save(unapplied(versions, merger.receipts(receipt), _EVENT_VERSION))
-        if not fresh.isEmpty():
-            merger.upsert(fresh, keep=F.col("event_type").isNotNull(), receipts=fresh.select(receipt.names))
+        run_together(lake.spark, (partial(step, lake, delivered) for step in (_apply_events, _quarantine_deliveries)))
+
+
+def _apply_events(lake: Lake, delivered: DataFrame) -> None:
+    merger = Merger(lake, tables.LIVE_EVENTS, ["id"])
+    events = silver.flatten_events(delivered.select("match_id", *_EVENT_VERSION, "event.*"))
+    versions = events.select(*silver.EVENT_COLUMNS, "match_id", *_EVENT_VERSION)
+    receipt = versions.select("id", *_EVENT_VERSION).schema
+    with Scratch(lake.spark) as scratch:
+        if fresh := _unapplied(scratch, versions, merger.receipts(receipt), _EVENT_VERSION):
+            merger.upsert(fresh.rows, keep=F.col("event_type").isNotNull(), receipts=fresh.rows.select(receipt.names))
 
 
 def _quarantine_deliveries(lake: Lake, delivered: DataFrame) -> None:

@@ -37,41 +37,53 @@ def _home_goals(aggregate) -> str:
 ALL_TEAMS = "SELECT * FROM teams"
 RESULT_MONTHS = f"WITH {RESULTS} SELECT id, date, year, month FROM results"
 NAMED_TEAMS = "SELECT * FROM teams WHERE team_long_name IS NOT NULL"
-ROWS_PER_FOLDER = f"WITH {RESULTS} SELECT 'year=' || year || '/month=' || month AS folder, count(*) AS n_rows FROM results GROUP BY ALL"
+ROWS_PER_FOLDER = f"""
+WITH {RESULTS} SELECT 'year=' || year || '/month=' || month AS folder, count(*) AS n_rows FROM results GROUP BY ALL"""
 ARTICLES_PER_TOPIC = f"""
 SELECT topic, count(text) AS n_articles FROM (SELECT unnest({TOPIC_LIST}) AS topic)
-LEFT JOIN (SELECT {single_spaced(lowered("content"))} AS text FROM news_articles WHERE title IS NOT NULL) ON contains(text, topic)
+LEFT JOIN (SELECT {single_spaced(lowered("content"))} AS text FROM news_articles WHERE title IS NOT NULL)
+    ON contains(text, topic)
 GROUP BY topic"""
 
 SELECTED_COLUMNS = 'SELECT publish_time AS "publish-time", source, title FROM news_articles'
-RENAMED_TEAMS = "SELECT id, team_api_id AS home_team_api_id, team_long_name AS nombre_equipo, team_short_name FROM teams"
+RENAMED_TEAMS = """
+SELECT id, team_api_id AS home_team_api_id, team_long_name AS nombre_equipo, team_short_name FROM teams"""
 FLAT_DETAILS = f"SELECT match_id, home_team, away_team, competition, season, stadium FROM ({SILVER_MATCH_DETAILS})"
 SHAPED_RESULTS = shaped_results("league_matches")
 RESULTS_WITHOUT_CARDS = "SELECT * EXCLUDE (card) FROM league_matches"
-FILLED_RESULTS = f"SELECT id, home_team_goal, away_team_goal, date FROM league_matches WHERE {_GOALS} IS NOT NULL AND date IS NOT NULL"
+FILLED_RESULTS = f"""
+SELECT id, home_team_goal, away_team_goal, date FROM league_matches WHERE {_GOALS} IS NOT NULL AND date IS NOT NULL"""
 ARTICLES_ON_ANY_TOPIC = f"SELECT link, title FROM news_articles WHERE {names_topic('content')}"
 ARTICLES_ON_FIRST_TOPIC = f"SELECT link, title FROM news_articles WHERE contains({lowered('content')}, '{TOPICS[0]}')"
 TITLED_ARTICLES = "SELECT link, title FROM news_articles WHERE trim(title, ' ') <> ''"
-WORDS_WITHOUT_STOP_WORDS = _word_counts(f"regexp_extract_all({_LETTERS}, '[a-z]+')", f"NOT list_contains({STOP_LIST}, palabra)")
+WORDS_WITHOUT_STOP_WORDS = _word_counts(
+    f"regexp_extract_all({_LETTERS}, '[a-z]+')", f"NOT list_contains({STOP_LIST}, palabra)"
+)
 LONG_WORDS = _word_counts(f"regexp_extract_all({_LETTERS}, '[a-z]+')", "length(palabra) >= 4")
 
 HOME_TEAM_NAMES = """
-SELECT home_team_api_id, m.id, team_long_name AS nombre_equipo FROM league_matches m LEFT JOIN teams ON team_api_id = home_team_api_id"""
+SELECT home_team_api_id, m.id, team_long_name AS nombre_equipo
+FROM league_matches m LEFT JOIN teams ON team_api_id = home_team_api_id"""
 LEAGUE_AND_COUNTRY_NAMES = """
 SELECT m.country_id, league_id, m.id, leagues.name AS liga, countries.name AS pais
 FROM league_matches m LEFT JOIN leagues ON leagues.id = league_id LEFT JOIN countries ON countries.id = m.country_id"""
-WATCHED_PLAYERS = f"WITH {EVENTS} SELECT DISTINCT player, team, name FROM events JOIN watch_names ON contains(player, name)"
+WATCHED_PLAYERS = f"""
+WITH {EVENTS} SELECT DISTINCT player, team, name FROM events JOIN watch_names ON contains(player, name)"""
 
 TABLE_SIZES = " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {name}" for name in TABLES)
 RESULTS_PER_LEAGUE_SEASON = "SELECT country_id, league_id, season, count(*) AS n_rows FROM league_matches GROUP BY ALL"
 GOAL_SUMS = _home_goals(lambda goals: f"sum({goals})::BIGINT")
 GOAL_MEANS = _home_goals(lambda goals: f"avg({goals})")
 ROUNDED_GOAL_MEANS = _home_goals(rounded_mean)
-RESULTS_BY_SEASON = "SELECT season, id, row_number() OVER (ORDER BY season NULLS FIRST, id) AS place FROM league_matches"
+RESULTS_BY_SEASON = """
+SELECT season, id, row_number() OVER (ORDER BY season NULLS FIRST, id) AS place FROM league_matches"""
 RESULTS_BY_GOALS = f"""
-SELECT id, {_GOALS} AS total_goals, row_number() OVER (ORDER BY {_GOALS} DESC NULLS LAST, id) AS place FROM league_matches"""
-HIGHEST_SCORING_RESULTS = f"WITH {RESULTS} SELECT id, date, total_goals FROM results ORDER BY total_goals DESC, id LIMIT 10"
-LEADING_EVENT_TYPES = f"SELECT * FROM ({EVENT_TYPE_STATS}) ORDER BY total_eventos DESC, team NULLS FIRST, event_type LIMIT 5"
+SELECT id, {_GOALS} AS total_goals, row_number() OVER (ORDER BY {_GOALS} DESC NULLS LAST, id) AS place
+FROM league_matches"""
+HIGHEST_SCORING_RESULTS = f"""
+WITH {RESULTS} SELECT id, date, total_goals FROM results ORDER BY total_goals DESC, id LIMIT 10"""
+LEADING_EVENT_TYPES = f"""
+SELECT * FROM ({EVENT_TYPE_STATS}) ORDER BY total_eventos DESC, team NULLS FIRST, event_type LIMIT 5"""
 
 RESULT_DAYS = f"SELECT id, {day_of('date')} AS day FROM league_matches"
 RESULT_YEARS = f"SELECT id, year FROM ({SHAPED_RESULTS})"
@@ -84,10 +96,13 @@ TRIMMED_TITLES = "SELECT link, trim(title, ' ') AS title FROM news_articles"
 COLLAPSED_CONTENT = f"SELECT link, trim({single_spaced('content')}, ' ') AS content FROM news_articles"
 LETTERS_OF_CONTENT = f"SELECT link, {_LETTERS} AS content FROM news_articles"
 TOKEN_SUMMARIES = f"""
-SELECT link, len(tokens)::INT AS n_tokens, tokens[1] AS first, tokens[-1] AS last FROM (SELECT link, {_TOKENS} AS tokens FROM news_articles)"""
+SELECT link, len(tokens)::INT AS n_tokens, tokens[1] AS first, tokens[-1] AS last
+FROM (SELECT link, {_TOKENS} AS tokens FROM news_articles)"""
 TOKEN_COUNTS = _word_counts(_TOKENS, "true")
 
-PLAYER_FEATURES = f"SELECT player, team, [total_acciones::DOUBLE, duracion_media_accion] AS features FROM ({PLAYER_POINTS})"
+PLAYER_FEATURES = f"""
+SELECT player, team, [total_acciones::DOUBLE, duracion_media_accion] AS features FROM ({PLAYER_POINTS})"""
 STANDARDISED_PLAYERS = f"""
-SELECT player, team, {z_score("total_acciones")} AS total_acciones, {z_score("duracion_media_accion")} AS duracion_media_accion
+SELECT player, team, {z_score("total_acciones")} AS total_acciones,
+       {z_score("duracion_media_accion")} AS duracion_media_accion
 FROM ({PLAYER_POINTS})"""

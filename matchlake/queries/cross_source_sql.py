@@ -27,12 +27,14 @@ JOIN mentions ON {_stands_in("jugador", _folded("player"))}"""
 
 ALL_PLAYER_MENTIONS = f"""WITH {EVENTS}, {ARTICLES}
 SELECT player, total_acciones, count(text) AS menciones_prensa, count(DISTINCT source) AS n_sources
-FROM (SELECT player, {lowered("player")} AS term, count(*) AS total_acciones FROM events WHERE player <> '' GROUP BY player)
+FROM (SELECT player, {lowered("player")} AS term, count(*) AS total_acciones
+      FROM events WHERE player <> '' GROUP BY player)
 LEFT JOIN articles ON contains(text, term) GROUP BY player, total_acciones"""
 
 CLUB_CROSS_SOURCE_PROFILE = f"""WITH {EVENTS}, {RESULTS}, {ARTICLES}, at_home AS (
     SELECT club, count(*) AS played, sum(home_team_goal) AS scored
-    FROM results JOIN (SELECT DISTINCT team_api_id, {_club("team_long_name")} AS club FROM teams) ON team_api_id = home_team_api_id
+    FROM results JOIN (SELECT DISTINCT team_api_id, {_club("team_long_name")} AS club FROM teams)
+        ON team_api_id = home_team_api_id
     GROUP BY club
 )
 SELECT club, total_eventos, coalesce(played, 0) AS partidos_local, coalesce(scored, 0)::BIGINT AS total_goles_marcados,

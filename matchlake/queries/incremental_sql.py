@@ -14,16 +14,20 @@ UPDATED_LEAGUE_STATS = f"WITH {UPDATED_RESULTS} {LEAGUE_SEASONS_OF_RESULTS}"
 
 UPDATED_EVENTS = f"""WITH {EVENTS_ONCE}, delivered AS (
     SELECT DISTINCT ON (id) record ->> 'id' AS id, match_id, (record ->> 'index')::BIGINT AS index,
-           record ->> '$.type.name' AS event_type, record ->> '$.team.name' AS team, record ->> '$.player.name' AS player,
-           (record ->> 'duration')::DOUBLE AS duration, (record ->> 'under_pressure')::BOOLEAN AS under_pressure, file_name
+           record ->> '$.type.name' AS event_type, record ->> '$.team.name' AS team,
+           record ->> '$.player.name' AS player,
+           (record ->> 'duration')::DOUBLE AS duration, (record ->> 'under_pressure')::BOOLEAN AS under_pressure,
+           file_name
     FROM ({json_records("event_files")}) WHERE id IS NOT NULL
     ORDER BY id, delivered_at DESC, file_name DESC, nth DESC
 )
 SELECT * FROM delivered WHERE event_type IS NOT NULL
 UNION ALL
-SELECT id, match_id, index, event_type, team, player, duration, under_pressure, NULL FROM events ANTI JOIN delivered USING (id)"""
+SELECT id, match_id, index, event_type, team, player, duration, under_pressure, NULL
+FROM events ANTI JOIN delivered USING (id)"""
 
 UPDATED_KEYWORD_COUNTS = f"""WITH everything AS (
     SELECT *, false AS is_new FROM news_articles UNION ALL SELECT *, true FROM ({csv_articles("news_files")})
 ), articles AS ({kept_articles("everything")})
-SELECT palabra, count(*) AS frecuencia, count(*) FILTER (is_new) AS added FROM ({keywords("articles")}) GROUP BY palabra"""
+SELECT palabra, count(*) AS frecuencia, count(*) FILTER (is_new) AS added
+FROM ({keywords("articles")}) GROUP BY palabra"""

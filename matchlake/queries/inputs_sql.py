@@ -67,7 +67,8 @@ def keywords(articles: str) -> str:
     """The articles' columns once per keyword occurrence, which is called ``palabra``."""
     return f"""
         SELECT * FROM (
-            SELECT * EXCLUDE (text, content), unnest(string_split(regexp_replace(text, '[^a-z ]', '', 'g'), ' ')) AS palabra
+            SELECT * EXCLUDE (text, content),
+                   unnest(string_split(regexp_replace(text, '[^a-z ]', '', 'g'), ' ')) AS palabra
             FROM {articles}
         ) WHERE length(palabra) >= 4 AND NOT list_contains({STOP_LIST}, palabra)"""
 
@@ -81,9 +82,12 @@ def json_records(files: str) -> str:
 
 def checked_json(files: str) -> str:
     return f"""
-        SELECT *, coalesce(list_bool_and(list_append([json_type(r) = 'OBJECT' FOR r IN records], true)) AND records IS NOT NULL, false) AS is_good
+        SELECT *, coalesce(list_bool_and(list_append([json_type(r) = 'OBJECT' FOR r IN records], true))
+                           AND records IS NOT NULL, false) AS is_good
         FROM (
-            SELECT *, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END END AS records
+            SELECT *, CASE WHEN json_valid(body) THEN
+                CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END
+            END AS records
             FROM {files}
         )"""
 
@@ -120,6 +124,7 @@ SIDES = f"""{RESULTS}, sides AS (
         SELECT id, league_id, season, date, home_team_api_id AS team_api_id, away_team_api_id AS opponent,
                home_team_goal AS scored, away_team_goal AS conceded FROM results
         UNION ALL
-        SELECT id, league_id, season, date, away_team_api_id, home_team_api_id, away_team_goal, home_team_goal FROM results
+        SELECT id, league_id, season, date, away_team_api_id, home_team_api_id, away_team_goal, home_team_goal
+        FROM results
     ) WHERE team_api_id <> opponent
 )"""

@@ -48,7 +48,8 @@ LEAGUE_SEASONS_OF_RESULTS = f"""
 SELECT s.*, leagues.name AS liga, countries.name AS pais
 FROM (
     SELECT country_id, league_id, season, count(*) AS total_partidos, {rounded_mean("total_goals")} AS media_goles,
-           {rounded_mean("home_team_goal")} AS media_goles_local, {rounded_mean("away_team_goal")} AS media_goles_visitante,
+           {rounded_mean("home_team_goal")} AS media_goles_local,
+           {rounded_mean("away_team_goal")} AS media_goles_visitante,
            sum(total_goals)::BIGINT AS total_goles
     FROM results GROUP BY country_id, league_id, season
 ) s
@@ -61,7 +62,8 @@ TEAM_HOME_STATS = f"""WITH {RESULTS}
 SELECT s.*, team_long_name AS nombre_equipo
 FROM (
     SELECT home_team_api_id, count(*) AS partidos_local, {rounded_mean("home_team_goal")} AS media_goles_marcados,
-           {rounded_mean("away_team_goal")} AS media_goles_recibidos, sum(home_team_goal)::BIGINT AS total_goles_marcados,
+           {rounded_mean("away_team_goal")} AS media_goles_recibidos,
+           sum(home_team_goal)::BIGINT AS total_goles_marcados,
            sum(away_team_goal)::BIGINT AS total_goles_recibidos
     FROM results GROUP BY home_team_api_id
 ) s LEFT JOIN teams ON team_api_id = home_team_api_id"""

@@ -4,7 +4,8 @@ from matchlake.queries.inputs_sql import DETAILS, EVENTS_ONCE, day_of
 
 MATCH_TEAM_SUMMARY = f"""WITH {EVENTS_ONCE}, {DETAILS}, sides AS (
     SELECT match_id, team, count(*) AS total_eventos, count(*) FILTER (event_type = 'Pass') AS n_passes,
-           count(*) FILTER (event_type = 'Shot') AS n_shots, count(*) / sum(count(*)) OVER (PARTITION BY match_id) AS event_share
+           count(*) FILTER (event_type = 'Shot') AS n_shots,
+           count(*) / sum(count(*)) OVER (PARTITION BY match_id) AS event_share
     FROM events WHERE team IS NOT NULL GROUP BY match_id, team
 )
 SELECT sides.*, competition, CASE team WHEN home_team THEN 'home' WHEN away_team THEN 'away' END AS venue,
@@ -15,7 +16,8 @@ FROM sides LEFT JOIN details USING (match_id)"""
 POSSESSION_CHAINS = f"""WITH {EVENTS_ONCE}
 SELECT match_id, possession, first(possession_team ORDER BY index, id) AS possession_team,
        first(play_pattern ORDER BY index, id) AS play_pattern, last(event_type ORDER BY index, id) AS last_type,
-       count(*) AS n_events, count(*) FILTER (event_type = 'Pass') AS n_passes, bool_or(event_type = 'Shot') AS has_shot,
+       count(*) AS n_events, count(*) FILTER (event_type = 'Pass') AS n_passes,
+       bool_or(event_type = 'Shot') AS has_shot,
        max(60 * minute + second) - min(60 * minute + second) AS span_seconds
 FROM events WHERE possession IS NOT NULL AND index IS NOT NULL GROUP BY match_id, possession"""
 
@@ -29,7 +31,8 @@ PLAYER_PRESSURE_PROFILE = f"""WITH {EVENTS_ONCE}
 SELECT player, team, count(*) AS total_acciones, count(*) FILTER (under_pressure) AS n_pressed,
        count(*) FILTER (event_type = 'Pass') AS n_passes,
        avg((pass.outcome.name IS NULL)::INT) FILTER (event_type = 'Pass' AND under_pressure) AS completion_pressed,
-       avg((pass.outcome.name IS NULL)::INT) FILTER (event_type = 'Pass' AND under_pressure IS NOT TRUE) AS completion_free
+       avg((pass.outcome.name IS NULL)::INT)
+           FILTER (event_type = 'Pass' AND under_pressure IS NOT TRUE) AS completion_free
 FROM events WHERE player IS NOT NULL GROUP BY player, team"""
 
 EVENT_TRANSITIONS = f"""WITH {EVENTS_ONCE}, steps AS (

@@ -4,7 +4,8 @@ from matchlake.queries.inputs_sql import ARTICLES, KEYWORDS, TOPIC_LIST, day_of,
 from matchlake.queries.layers_sql import TERM_MENTIONS
 
 NAME_CO_MENTIONS = f"""WITH {ARTICLES}, mentions AS ({TERM_MENTIONS})
-SELECT a.jugador AS name_a, b.jugador AS name_b, count(*) AS n_both, a.menciones_prensa AS n_a, b.menciones_prensa AS n_b,
+SELECT a.jugador AS name_a, b.jugador AS name_b, count(*) AS n_both, a.menciones_prensa AS n_a,
+       b.menciones_prensa AS n_b,
        count(*) / (n_a + n_b - count(*)) AS jaccard
 FROM articles
 JOIN mentions a ON contains(text, {lowered("a.jugador")})
@@ -20,18 +21,22 @@ SELECT source, month, topic, count(*) FILTER (contains(text, topic)) AS n_articl
 FROM offered GROUP BY source, month, topic HAVING n_articles > 0"""
 
 MONTHLY_TOP_KEYWORDS = f"""WITH {KEYWORDS}, counts AS (
-    SELECT date_trunc('month', day) AS start, palabra, count(*) AS frecuencia FROM keywords WHERE day IS NOT NULL GROUP BY ALL
+    SELECT date_trunc('month', day) AS start, palabra, count(*) AS frecuencia
+    FROM keywords WHERE day IS NOT NULL GROUP BY ALL
 )
 SELECT strftime(this.start, '%Y-%m') AS month, this.palabra,
        (row_number() OVER (PARTITION BY this.start ORDER BY this.frecuencia DESC, this.palabra))::INT AS place,
        this.frecuencia, coalesce(before.frecuencia, 0) AS previous
-FROM counts this LEFT JOIN counts before ON before.palabra = this.palabra AND before.start = this.start - INTERVAL 1 MONTH
+FROM counts this LEFT JOIN counts before
+    ON before.palabra = this.palabra AND before.start = this.start - INTERVAL 1 MONTH
 QUALIFY place <= 10"""
 
 SOURCE_DISTINCTIVE_KEYWORDS = f"""WITH {ARTICLES},
 numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS article FROM articles),
 words AS ({keywords("numbered")}),
-rarity AS (SELECT palabra, ln((SELECT count(*) FROM articles) / count(DISTINCT article)) AS idf FROM words GROUP BY palabra)
+rarity AS (
+    SELECT palabra, ln((SELECT count(*) FROM articles) / count(DISTINCT article)) AS idf FROM words GROUP BY palabra
+)
 SELECT source, palabra, count(*) AS frecuencia, round(count(*) * any_value(idf), 6) AS score
 FROM words JOIN rarity USING (palabra) GROUP BY source, palabra
 QUALIFY row_number() OVER (PARTITION BY source ORDER BY score DESC, palabra) <= 20"""

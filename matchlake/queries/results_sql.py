@@ -4,7 +4,8 @@ from matchlake.queries.inputs_sql import RESULTS, SIDES
 
 MONTHLY_OUTCOMES = f"""WITH {RESULTS}
 SELECT year, month, count(*) AS total_partidos, count(*) FILTER (home_team_goal > away_team_goal) AS home_wins,
-       count(*) FILTER (home_team_goal = away_team_goal) AS draws, count(*) FILTER (home_team_goal < away_team_goal) AS away_wins,
+       count(*) FILTER (home_team_goal = away_team_goal) AS draws,
+       count(*) FILTER (home_team_goal < away_team_goal) AS away_wins,
        sum(total_goals)::BIGINT AS total_goles, home_wins / total_partidos AS home_win_share
 FROM results GROUP BY year, month"""
 

@@ -10,10 +10,13 @@ def z_score(feature: str) -> str:
 
 POSITION_SILHOUETTE = f"""WITH {EVENTS}, usual AS (
     SELECT DISTINCT ON (player, team) player, team, position
-    FROM events WHERE position IS NOT NULL GROUP BY player, team, position ORDER BY player, team, count(*) DESC, position
+    FROM events WHERE position IS NOT NULL
+    GROUP BY player, team, position ORDER BY player, team, count(*) DESC, position
 ), points AS MATERIALIZED (
-    SELECT row_number() OVER () AS point, position, {z_score("total_acciones")} AS x, {z_score("duracion_media_accion")} AS y
-    FROM ({PLAYER_POINTS}) stats JOIN usual ON usual.player = stats.player AND usual.team IS NOT DISTINCT FROM stats.team
+    SELECT row_number() OVER () AS point, position, {z_score("total_acciones")} AS x,
+           {z_score("duracion_media_accion")} AS y
+    FROM ({PLAYER_POINTS}) stats JOIN usual
+        ON usual.player = stats.player AND usual.team IS NOT DISTINCT FROM stats.team
 ), gaps AS (
     SELECT p.point, p.position, p.position = q.position AS is_own,
            avg((p.x - q.x) ** 2 + (p.y - q.y) ** 2) FILTER (p.point <> q.point) AS gap

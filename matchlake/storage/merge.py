@@ -51,8 +51,10 @@ class Merger:
         stored = self._lake.read(self._table, keep_bucket=True)
         keep = F.lit(True) if keep is None else keep.eqNullSafe(True)
         with Scratch(self._spark) as scratch:
-            changes = scratch.save(self._lake.with_bucket(self._table, changes.withColumn(_KEEP, keep)))
-            touched = self._touched(stored, changes)
+            placed = self._lake.with_bucket(self._table, changes.withColumn(_KEEP, keep))
+            named_folder = F.when(F.col(_KEEP) | self._key_fixes_folder(), self._folder())
+            changes, seen = scratch.save_measured(placed, folders=F.collect_set(named_folder))
+            touched = sorted({*seen["folders"], *self._left_folders(stored, changes)})
             if not touched and receipts is None:
                 return
             unchanged = self._by_key(stored.where(self._folder().isin(touched)), changes, "left_anti")
@@ -64,13 +66,14 @@ class Merger:
     def _folder(self) -> Column:
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self._table.folders))
 
-    def _touched(self, stored: DataFrame, changes: DataFrame) -> list[str]:
-        """The folders that changed keys enter or leave: at most one name for each folder of the table."""
-        if set(self._table.bucket_by or self._table.partition_by) <= set(self.key):
-            places = changes.select(*self._table.folders)
-        else:
-            left = self._by_key(stored, changes, "left_semi")
-            places = left.select(*self._table.folders).union(changes.where(_KEEP).select(*self._table.folders))
+    def _key_fixes_folder(self) -> bool:
+        return set(self._table.bucket_by or self._table.partition_by) <= set(self.key)
+
+    def _left_folders(self, stored: DataFrame, changes: DataFrame) -> list[str]:
+        """Where the changed keys lie now, if a change can move them. At most one name for each folder."""
+        if self._key_fixes_folder():
+            return []
+        places = self._by_key(stored, changes, "left_semi").select(*self._table.folders)
         return [row[0] for row in places.distinct().select(self._folder()).collect()]
 
     def _commit(self, rows: DataFrame, touched: list[str], receipts: DataFrame | None) -> None:

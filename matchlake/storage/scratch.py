@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from matchlake.session import run_together
 from matchlake.storage import markers
@@ -89,6 +89,11 @@ class Scratch:
         """Store ``df`` and return the stored rows."""
         return self._spark.read.schema(df.schema).parquet(self.write(df))
 
+    def save_measured(self, df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """``save``, and the values of the named aggregates, which are taken during the write and cost no job."""
+        seen = Observation()
+        return self.save(df.observe(seen, *(value.alias(name) for name, value in aggregates.items()))), seen.get
+
     def discard(self) -> None:
         """Remove the folder and its tables."""
         _discard(self._spark, self._folder)

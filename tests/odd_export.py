@@ -1,4 +1,7 @@
-"""A small export in which everything that may go wrong does. All of it, broken files included, is made up for the tests."""
+"""A small export in which everything that may go wrong does.
+
+All of it, broken files included, is made up for the tests.
+"""
 
 import csv
 import io
@@ -20,7 +23,8 @@ WATCHED = ["Ríos", "Rios", "Bo", "BO", "De Luz", "O'Neil*", "Nobody"]
 DAYS = ["2019-12-31", "2020-01-01", "2020-01-02", "2020-02-29", "2020-03-01", "2020-05-17"]
 BAD_DAYS = ["", "postponed", "09/03/2020", "2019-02-29 00:00:00", "2020-1-2", " 2020-01-01", "2020", "0000-00-00 00:00"]
 WORDS = [
-    "Barcelona", "REAL\r\n  Madrid", "real\xa0madrid", "Atlético", "Valencian", "la\x0bliga", "left-back", "SAID", "the",
+    "Barcelona", "REAL\r\n  Madrid", "real\xa0madrid", "Atlético",
+    "Valencian", "la\x0bliga", "left-back", "SAID", "the",
     "goal", "goals", "Goal,", "İstanbul", "Ríós", "2020", '"quoted"', "back\\slash", "⚽", "Bond", "x_Bo", "Bo9",
 ]
 BROKEN_JSON = [
@@ -63,12 +67,15 @@ class _Maker:
         return datetime(2020, 1, 1, tzinfo=UTC) + timedelta(days=self.random.randrange(3))
 
     def day(self):
-        return self.pick(BAD_DAYS) if self.random.random() < 0.15 else self.pick(DAYS, 0) + self.pick(["", " 00:00:00", "T23:59Z"], 0)
+        if self.random.random() < 0.15:
+            return self.pick(BAD_DAYS)
+        return self.pick(DAYS, 0) + self.pick(["", " 00:00:00", "T23:59Z"], 0)
 
     def result(self, number: int) -> dict:
         return {
             "id": number, "country_id": self.pick([1, 2, 9]), "league_id": self.pick([10, 20, 99]),
-            "season": self.pick(["2018/2019", "2019/2020", "2021/2022", ""]), "stage": self.pick(range(3)), "date": self.day(),
+            "season": self.pick(["2018/2019", "2019/2020", "2021/2022", ""]),
+            "stage": self.pick(range(3)), "date": self.day(),
             "match_api_id": self.pick([BIG_ID, 5]), "card": self.pick(["", "<card>é</card>"], 0.5),
             "home_team_api_id": self.pick(TEAM_IDS), "away_team_api_id": self.pick(TEAM_IDS),
             "home_team_goal": self.pick(range(4)), "away_team_goal": self.pick(range(3)),
@@ -85,12 +92,16 @@ class _Maker:
 
     def event(self, number: int) -> dict:
         return {
-            "id": f"é{number}" if number % 7 else f"E{number}", "index": self.pick(range(25)), "period": self.pick([1, 2]),
+            "id": f"é{number}" if number % 7 else f"E{number}",
+            "index": self.pick(range(25)), "period": self.pick([1, 2]),
             "minute": self.pick([-1, 0, 4, 5, 47]), "second": self.pick([0, 59]),
             "type": self.named(["Pass", "Pass", "Pass", "Shot", "pass", "Carry"]), "team": self.named(CLUBS[:4] + [""]),
             "player": self.named(PLAYERS), "position": self.named(["Back", "Wing", "back"]),
-            "location": self.pick([[], [5.0], [0.0, 0.0], [120.0, 80.0], [119.9, 10.0, 2.0], [-0.1, 5.0], [60.0, 80.1], [None, 3.0]]),
-            "possession": self.pick(range(4)), "possession_team": self.named(CLUBS), "play_pattern": self.named(["Open Play"]),
+            "location": self.pick(
+                [[], [5.0], [0.0, 0.0], [120.0, 80.0], [119.9, 10.0, 2.0], [-0.1, 5.0], [60.0, 80.1], [None, 3.0]]
+            ),
+            "possession": self.pick(range(4)), "possession_team": self.named(CLUBS),
+            "play_pattern": self.named(["Open Play"]),
             "duration": self.pick([0.0, 1.005, -1.005, 0.015, 2.675, 0.000001, 9876543.21], 0.3),
             "under_pressure": self.pick([True, False], 0.5),
             "pass": self.pick([{"recipient": self.named(PLAYERS), "outcome": self.pick([self.named(["Out"])], 0.7)}]),
@@ -117,14 +128,22 @@ class _Maker:
         bodies = [json.dumps(make_records(), **self.pick(styles, 0)) for _ in range(count)]
         names = ["_hidden {}.json", "with space+plus%20 {}.json", "ñ/{}.json", "plain-{}.json"]
         return [
-            {"file_name": self.pick(names, 0).format(nth), "match_id": self.pick([-1, 1, 2], 0), "delivered_at": self.moment(), "body": body}
+            {
+                "file_name": self.pick(names, 0).format(nth), "match_id": self.pick([-1, 1, 2], 0),
+                "delivered_at": self.moment(), "body": body
+            }
             for nth, body in enumerate(bodies + bodies[:2] + BROKEN_JSON)
         ]
 
     def delivered_events(self) -> list[dict]:
-        extras = [{}, {"id": None}, {"related_events": ["a", None]}, {"Duration": "other", "a.b": 1, "a": {"b": 2, "c": {}}}, {"a": [1, "x"]}]
+        extras = [
+            {}, {"id": None}, {"related_events": ["a", None]},
+            {"Duration": "other", "a.b": 1, "a": {"b": 2, "c": {}}}, {"a": [1, "x"]}
+        ]
         events = [self.event(self.random.randrange(880, 930)) | self.pick(extras, 0) for _ in range(8)]
-        return [{key: value for key, value in event.items() if value is not None or self.pick([0], 0.5)} for event in events]
+        return [
+            {key: value for key, value in event.items() if value is not None or self.pick([0], 0.5)} for event in events
+        ]
 
     def csv_file(self, number: int) -> dict:
         text = io.StringIO()
@@ -143,15 +162,25 @@ class _Maker:
             self.result(300 + nth) | valid | {"home_team_api_id": home, "away_team_api_id": away}
             for nth, (home, away) in enumerate(islands)
         ]
-        updates = [self.result(self.random.randrange(270, 320)) | {"update_id": nth, "changed_at": self.moment()} for nth in range(90)]
+        updates = [
+            self.result(self.random.randrange(270, 320)) | {"update_id": nth, "changed_at": self.moment()}
+            for nth in range(90)
+        ]
         return {
             "countries": [{"id": 1, "name": "Norteña"}, {"id": 2}],
             "leagues": [{"id": 10, "country_id": 1, "name": "Liga"}, {"id": 20}],
-            "teams": [{"id": nth, "team_api_id": self.pick(TEAM_IDS[1:]), "team_long_name": self.pick(CLUBS)} for nth in range(16)],
+            "teams": [
+                {"id": nth, "team_api_id": self.pick(TEAM_IDS[1:]), "team_long_name": self.pick(CLUBS)}
+                for nth in range(16)
+            ],
             "league_matches": results,
             "match_updates": self.with_copies(updates),
-            "match_details": self.with_copies([self.details(match, version) for match in range(2, 40) for version in (1, 2)]),
-            "match_events": self.with_copies([self.event(nth) | {"match_id": self.pick([1, 2, 2, 3], 0)} for nth in range(900)]),
+            "match_details": self.with_copies(
+                [self.details(match, version) for match in range(2, 40) for version in (1, 2)]
+            ),
+            "match_events": self.with_copies(
+                [self.event(nth) | {"match_id": self.pick([1, 2, 2, 3], 0)} for nth in range(900)]
+            ),
             "news_articles": self.with_copies([self.article(nth) for nth in range(200)]),
             "watch_names": [{"name": name} for name in WATCHED],
             "event_files": self.json_files(self.delivered_events, 12),

@@ -29,11 +29,15 @@ def close_count(estimate, true):
 
 @pytest.mark.parametrize("piece_rows", [2, 16])
 def test_form_carries_over_from_piece_to_piece(spark, odd, piece_rows):
-    assert_same_rows(result_reports.team_form(inputs.results(spark, odd), piece_rows), run_sql(odd, results_sql.TEAM_FORM))
+    assert_same_rows(
+        result_reports.team_form(inputs.results(spark, odd), piece_rows), run_sql(odd, results_sql.TEAM_FORM)
+    )
 
 
 def test_transitions_cross_from_piece_to_piece(spark, odd):
-    assert_same_rows(play_reports.event_transitions(inputs.events(spark, odd), 20), run_sql(odd, play_sql.EVENT_TRANSITIONS))
+    assert_same_rows(
+        play_reports.event_transitions(inputs.events(spark, odd), 20), run_sql(odd, play_sql.EVENT_TRANSITIONS)
+    )
 
 
 def test_ratings_solve_their_equations(spark, export):
@@ -66,27 +70,39 @@ def test_centrality_is_pagerank_on_completed_passes(spark, export):
 def test_the_forecast_beats_the_overall_shares_on_the_unseen_season(spark, sample):
     rows = results.match_outcome_forecast(spark, sample).collect()
     newest = "season = (SELECT max(season) FROM results)"
-    assert tuples(row[:2] for row in rows) == tuples(run_sql(sample, f"WITH {RESULTS} SELECT id, resultado FROM results WHERE {newest}"))
-    earlier = dict(tuples(run_sql(sample, f"WITH {RESULTS} SELECT resultado, count(*) FROM results WHERE NOT {newest} GROUP BY ALL")))
+    outcomes = run_sql(sample, f"WITH {RESULTS} SELECT id, resultado FROM results WHERE {newest}")
+    assert tuples(row[:2] for row in rows) == tuples(outcomes)
+    earlier = dict(
+        tuples(
+            run_sql(sample, f"WITH {RESULTS} SELECT resultado, count(*) FROM results WHERE NOT {newest} GROUP BY ALL")
+        )
+    )
     loss = np.mean([-math.log(row[f"p_{row.resultado}"]) for row in rows])
     assert loss < np.mean([-math.log(earlier[row.resultado] / sum(earlier.values())) for row in rows]) - 0.02
 
 
 def test_the_forecast_never_sees_the_newest_goals(spark, odd):
     raw = read_table(spark, odd, "league_matches")
-    changed = raw.withColumn("home_team_goal", F.col("home_team_goal") + F.when(F.col("season") == "2021/2022", 9).otherwise(0))
-    first, second = (tuples(forecast.forecast_newest_season(silver.clean_results(rows)).drop("resultado")) for rows in (raw, changed))
+    changed = raw.withColumn(
+        "home_team_goal", F.col("home_team_goal") + F.when(F.col("season") == "2021/2022", 9).otherwise(0)
+    )
+    first, second = (
+        tuples(forecast.forecast_newest_season(silver.clean_results(rows)).drop("resultado")) for rows in (raw, changed)
+    )
     assert first == second
     assert all(min(chances) > 0 and sum(chances) == pytest.approx(1) for _, *chances in first)
 
 
 def test_without_history_all_outcomes_are_equally_likely(spark, odd):
-    chances = forecast.forecast_newest_season(inputs.results(spark, odd).where("season = '2018/2019'")).drop("id", "resultado")
+    one_season = inputs.results(spark, odd).where("season = '2018/2019'")
+    chances = forecast.forecast_newest_season(one_season).drop("id", "resultado")
     assert tuples(chances.distinct()) == [pytest.approx((1 / 3,) * 3)]
 
 
 def test_the_sample_is_even_weighted_and_repeatable(spark, export):
-    everything = tuples(run_sql(export, f"WITH {EVENTS_ONCE} SELECT id, match_id, event_type, team, player, period FROM events"))
+    everything = tuples(
+        run_sql(export, f"WITH {EVENTS_ONCE} SELECT id, match_id, event_type, team, player, period FROM events")
+    )
     drawn = tuples(play.event_sample_by_type(spark, export))
     assert {row[:5] for row in drawn} <= {event[:5] for event in everything}
     for event_type, size in Counter(event[2] for event in everything).items():
@@ -99,7 +115,8 @@ def test_the_sample_is_even_weighted_and_repeatable(spark, export):
 
 
 def test_quantiles_are_real_durations_near_their_rank(spark, export):
-    sql = f"WITH {EVENTS} SELECT event_type, list(duration ORDER BY duration) FILTER (duration IS NOT NULL) FROM events GROUP BY ALL"
+    sql = f"""WITH {EVENTS}
+        SELECT event_type, list(duration ORDER BY duration) FILTER (duration IS NOT NULL) FROM events GROUP BY ALL"""
     estimates = tuples(play.approx_duration_quantiles(spark, export))
     for (event_type, durations), row in zip(tuples(run_sql(export, sql)), estimates, strict=True):
         n = len(durations or [])
@@ -116,13 +133,18 @@ def test_active_players_are_estimated_at_every_level(spark, export):
     exact = tuples(run_sql(export, f"""WITH {EVENTS}, {DETAILS}
         SELECT CASE grouping(competition, season) WHEN 0 THEN 'season' WHEN 1 THEN 'competition' ELSE 'all' END,
                competition, season, count(*), count(DISTINCT player)
-        FROM events LEFT JOIN details USING (match_id) WHERE player IS NOT NULL GROUP BY ROLLUP (competition, season)"""))
+        FROM events LEFT JOIN details USING (match_id) WHERE player IS NOT NULL
+        GROUP BY ROLLUP (competition, season)"""))
     for row, true in zip(tuples(play.approx_active_players(spark, export)), exact, strict=True):
         assert row[:4] == true[:4] and close_count(row[4], true[4])
 
 
 def test_vocabularies_are_estimated_per_outlet(spark, export):
-    exact = tuples(run_sql(export, f"WITH {KEYWORDS} SELECT source, count(*), count(DISTINCT palabra) FROM keywords GROUP BY source"))
+    exact = tuples(
+        run_sql(
+            export, f"WITH {KEYWORDS} SELECT source, count(*), count(DISTINCT palabra) FROM keywords GROUP BY source"
+        )
+    )
     for row, true in zip(tuples(press.approx_vocabulary(spark, export)), exact, strict=True):
         assert row[:2] == true[:2] and close_count(row[2], true[2])
 
@@ -135,13 +157,16 @@ def assert_dominant_words(found, counts):
 
 
 def test_top_keywords_keep_their_error_bound(spark, export):
-    assert_dominant_words(tuples(press.approx_top_keywords(spark, export)), dict(tuples(run_sql(export, layers_sql.KEYWORD_FREQUENCIES))))
+    assert_dominant_words(
+        tuples(press.approx_top_keywords(spark, export)), dict(tuples(run_sql(export, layers_sql.KEYWORD_FREQUENCIES)))
+    )
 
 
 def test_top_keywords_keep_their_bound_when_the_sketch_overflows(spark):
     as_word = str.maketrans("0123456789", "bcdfgjkmnp")
     words = [f"{rank:04d}".translate(as_word) for rank in np.random.default_rng(1).zipf(1.1, 400_000)]
-    articles = inline_table(spark, ([" ".join(words[start::40])] for start in range(40)), "content string").repartition(3)
+    texts = ([" ".join(words[start::40])] for start in range(40))
+    articles = inline_table(spark, texts, "content string").repartition(3)
     assert_dominant_words(tuples(press_reports.approx_top_keywords(articles)), Counter(words))
 
 
@@ -158,7 +183,9 @@ def test_planted_themes_are_recovered(spark):
         for words, size in planted.items()
         for _ in range(size)
     ]
-    found = themes.news_themes(inline_table(spark, ([text] for text in texts + texts[:20]), "content string"), n_words=4)
+    found = themes.news_themes(
+        inline_table(spark, ([text] for text in texts + texts[:20]), "content string"), n_words=4
+    )
     assert [(set(row.top_words), row.n_articles, row.share) for row in found.collect()] == [
         (set(words), size, size / 200) for words, size in zip(planted, (110, 60, 30))
     ]
@@ -171,24 +198,36 @@ def test_themes_cover_every_article_and_repeat(spark, odd):
 
 
 def test_clubs_are_matched_by_name_and_by_fixtures(spark):
-    listed = {1: "Unión Ávila", 2: "FC Norte", 3: "Sur", 4: "Sur", 5: "Old Harbour", 6: None, 7: "Este", 8: "Oeste", 9: "Oeste"}
+    listed = {
+        1: "Unión Ávila", 2: "FC Norte", 3: "Sur", 4: "Sur", 5: "Old Harbour",
+        6: None, 7: "Este", 8: "Oeste", 9: "Oeste"
+    }
     in_feed = {1: " UNION AVILA", 2: "Norte F.C. II", 3: "Sur", 4: "Sur", 5: "New Docks", 6: "Lago", 7: "Norte"}
     fixtures = [(1, 2), (3, 1), (1, 4), (5, 1), (1, 6), (7, 1), (1, 7), (7, 1)]
     days = [str(date(2020, 1, 1) + timedelta(days=nth)) for nth in range(len(fixtures))]
 
     def feed_match(nth, day, home, away, names=in_feed):
-        sides = {f"{side}_team": {f"{side}_team_id": 100 + club, f"{side}_team_name": names[club]} for side, club in (("home", home), ("away", away))}
+        sides = {
+            f"{side}_team": {f"{side}_team_id": 100 + club, f"{side}_team_name": names[club]}
+            for side, club in (("home", home), ("away", away))
+        }
         return {"match_id": nth, "match_date": day, "home_score": 2, "away_score": 1, "last_updated": "1", **sides}
 
     details = [feed_match(nth, day, *fixture) for nth, (day, fixture) in enumerate(zip(days, fixtures))]
     details += [feed_match(50, None, 8, 10, {8: "Oeste", 10: "Guests"})]
     played = [
-        {"id": nth, "date": day, "home_team_api_id": home, "away_team_api_id": away, "home_team_goal": 2, "away_team_goal": 1}
+        {
+            "id": nth, "date": day, "home_team_api_id": home, "away_team_api_id": away,
+            "home_team_goal": 2, "away_team_goal": 1
+        }
         for nth, (day, (home, away)) in enumerate(zip(days, fixtures))
     ]
     matched = club_matching.match_clubs(
         table(spark, details, schemas.MATCH_DETAILS),
-        table(spark, ({"id": key, "team_api_id": key, "team_long_name": name} for key, name in listed.items()), schemas.TEAM),
+        table(
+            spark, ({"id": key, "team_api_id": key, "team_long_name": name} for key, name in listed.items()),
+            schemas.TEAM
+        ),
         silver.clean_results(table(spark, played, schemas.MATCH)),
     )
     assert_same_rows(matched.select("feed_team_id", "team_api_id", "method"), [
@@ -198,10 +237,16 @@ def test_clubs_are_matched_by_name_and_by_fixtures(spark):
 
 
 def test_clubs_whose_names_are_hidden_are_recovered_from_fixtures(spark, sample):
-    truth = {row.feed_team_id: row.team_api_id for row in cross_source.club_name_matching(spark, sample).collect() if row.method == "name"}
+    truth = {
+        row.feed_team_id: row.team_api_id
+        for row in cross_source.club_name_matching(spark, sample).collect()
+        if row.method == "name"
+    }
     hidden = sorted(truth.values())[::4]
     teams = read_table(spark, sample, "teams").where(~F.col("team_api_id").isin(hidden))
-    matched = club_matching.match_clubs(read_table(spark, sample, "match_details"), teams, inputs.results(spark, sample))
+    matched = club_matching.match_clubs(
+        read_table(spark, sample, "match_details"), teams, inputs.results(spark, sample)
+    )
     assert len(hidden) > 5
     assert {row.feed_team_id: row.team_api_id for row in matched.collect() if row.feed_team_id in truth} == truth
 

@@ -63,7 +63,9 @@ def test_few_distinct_points_each_get_a_cluster(spark, n_distinct):
     rows = points_table(spark, PAIRS[:n_distinct] * 5)
     model = clustering.fit_kmeans(rows, XY)
     profile = clustering.cluster_profile(model.assign(rows), model, "size", {})
-    assert tuples(profile.drop("centre")) == [(cluster, 5, 1.0 if n_distinct > 1 else None) for cluster in range(n_distinct)]
+    assert tuples(profile.drop("centre")) == [
+        (cluster, 5, 1.0 if n_distinct > 1 else None) for cluster in range(n_distinct)
+    ]
 
 
 def test_far_outliers_leave_no_cluster_empty(spark):
@@ -107,12 +109,16 @@ def test_clusters_and_their_profile(spark, export, kind, points_sql, clusters_qu
 
 
 def test_shares_and_the_analysis_stage_agree_with_the_profiles(spark, odd):
-    teams, players = (query(spark, odd).collect() for query in (segments.team_cluster_profile, segments.player_cluster_profile))
+    teams, players = (
+        query(spark, odd).collect() for query in (segments.team_cluster_profile, segments.player_cluster_profile)
+    )
     expected = []
     for entity, profile in (("teams", teams), ("players", players)):
         total = sum(cluster[1] for cluster in profile)
         by_mean = sorted((cluster[2], cluster[1]) for cluster in profile)
-        expected += [(entity, tier, size, size / total, mean) for tier, (mean, size) in zip(("weak", "middle", "top"), by_mean)]
+        expected += [
+            (entity, tier, size, size / total, mean) for tier, (mean, size) in zip(("weak", "middle", "top"), by_mean)
+        ]
     assert_same_rows(dashboard.cluster_shares(spark, odd), expected)
     assert_same_rows(layers.analysis_build(spark, odd), [
         ("clusters_equipos", len(run_sql(odd, layers_sql.TEAM_HOME_STATS)), teams[0].silhouette),
@@ -131,7 +137,9 @@ def test_the_single_steps_describe_one_model(spark, odd):
     means = [(cluster, (labels == cluster).sum(), *features[labels == cluster].mean(axis=0)) for cluster in range(3)]
     assert_same_rows(building_blocks.cluster_profile(spark, odd), means)
     assert list(centres.value) == pytest.approx([value for row in means for value in row[2:]])
-    assert_same_rows(building_blocks.silhouette(spark, odd), [(len(labels), textbook_silhouette(z_scores(features), labels))])
+    assert_same_rows(
+        building_blocks.silhouette(spark, odd), [(len(labels), textbook_silhouette(z_scores(features), labels))]
+    )
 
 
 def test_the_sweep_scores_each_cluster_count(spark, export):
@@ -188,13 +196,18 @@ def test_tiers_follow_the_fixed_start(spark, export):
     labels = 3 * np.arange(len(points)) // len(points)
     for _ in range(20):
         alive = np.unique(labels)
-        labels = alive[squared_distances(points, np.array([points[labels == c].mean(axis=0) for c in alive])).argmin(axis=1)]
+        centres = np.array([points[labels == cluster].mean(axis=0) for cluster in alive])
+        labels = alive[squared_distances(points, centres).argmin(axis=1)]
     tiers = np.array(["weak", "middle", "top"])[labels]
-    assert_same_rows(segments.team_tiers_reproducible(spark, export), zip(teams.home_team_api_id, teams.partidos_local, tiers))
+    assert_same_rows(
+        segments.team_tiers_reproducible(spark, export), zip(teams.home_team_api_id, teams.partidos_local, tiers)
+    )
 
 
 def style_profiles(export):
-    counts = run_sql(export, f"WITH {EVENTS_ONCE} SELECT player, team, event_type, count(*) AS n FROM events GROUP BY ALL")
+    counts = run_sql(
+        export, f"WITH {EVENTS_ONCE} SELECT player, team, event_type, count(*) AS n FROM events GROUP BY ALL"
+    )
     counts = counts.to_pandas().pivot_table(index=["player", "team"], columns="event_type", values="n", fill_value=0)
     return counts[counts.sum(axis=1) >= 20].sort_index()
 

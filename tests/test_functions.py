@@ -15,7 +15,12 @@ from matchlake.sources.inline import inline_table
 
 
 def apply(spark, function, values, kind="string"):
-    return [row[0] for row in inline_table(spark, ([value] for value in values), f"v {kind}").select(function(F.col("v"))).collect()]
+    return [
+        row[0]
+        for row in inline_table(
+            spark, ([value] for value in values), f"v {kind}"
+        ).select(function(F.col("v"))).collect()
+    ]
 
 
 def test_a_date_is_its_first_ten_characters(spark):
@@ -24,7 +29,10 @@ def test_a_date_is_its_first_ten_characters(spark):
 
 
 def test_anything_else_is_no_date(spark):
-    unreadable = [None, "", "2019-02-29", "2020-13-01", "2020-1-2", "2020", "09/03/2011", " 2020-01-01", "0000-01-01", "２０２０-01-01"]
+    unreadable = [
+        None, "", "2019-02-29", "2020-13-01", "2020-1-2", "2020",
+        "09/03/2011", " 2020-01-01", "0000-01-01", "２０２０-01-01"
+    ]
     assert apply(spark, parse_date, unreadable) == [None] * len(unreadable)
 
 
@@ -53,7 +61,10 @@ def test_41_goals_in_40_matches(spark):
 
 @pytest.mark.parametrize(
     ("durations", "mean"),
-    [([1.005], 1.01), ([-1.005], -1.01), ([0.1, 0.2, 0.015], 0.11), ([1.0, None], 1.0), ([None], None), ([4e12] * 3, 4e12)],
+    [
+        ([1.005], 1.01), ([-1.005], -1.01), ([0.1, 0.2, 0.015], 0.11),
+        ([1.0, None], 1.0), ([None], None), ([4e12] * 3, 4e12)
+    ],
 )
 def test_mean_durations_are_exact(spark, durations, mean):
     assert apply(spark, lambda value: mean_of_terms(*decimal_terms(value)), durations, "double") == [mean]
@@ -89,5 +100,7 @@ def test_folding_drops_case_and_marks_only(spark):
     ],
 )
 def test_marked_edges_find_whole_words(spark, name, holding, lacking):
-    found = apply(spark, lambda v: text.mark_word_edges(v).contains(text.mark_word_edges(F.lit(name))), holding + lacking)
+    found = apply(
+        spark, lambda v: text.mark_word_edges(v).contains(text.mark_word_edges(F.lit(name))), holding + lacking
+    )
     assert found == [True] * len(holding) + [False] * len(lacking)

@@ -32,11 +32,18 @@ def test_too_many_categories_are_refused(spark):
 )
 def test_every_search_method_finds_the_same_terms(spark, limits):
     chance = random.Random(1)
-    terms = ["", " ", "a", "é😀", "a.b", None, "ab", "ab"] + ["".join(chance.choices("ab é", k=length)) for length in range(3, 24)]
+    terms = ["", " ", "a", "é😀", "a.b", None, "ab", "ab"] + [
+        "".join(chance.choices("ab é", k=length)) for length in range(3, 24)
+    ]
     texts = ["", None, "a.b", "axb é😀"] + ["".join(chance.choices([*"ab é", *terms[8:]], k=12)) for _ in range(40)]
     search = TermSearch(inline_table(spark, ([term] for term in terms), "term string"), **limits)
     found = search.matches(inline_table(spark, enumerate(texts), "nth int, text string"), F.col("text"))
-    expected = [(nth, term) for nth, text in enumerate(texts) for term in set(terms) if None not in (text, term) and term in text]
+    expected = [
+        (nth, term)
+        for nth, text in enumerate(texts)
+        for term in set(terms)
+        if None not in (text, term) and term in text
+    ]
     assert_same_rows(found.select("nth", "term"), expected)
 
 
@@ -44,7 +51,10 @@ def test_every_search_method_finds_the_same_terms(spark, limits):
 def lopsided(spark):
     """One group with half of the rows, a large null group, and many small ones."""
     chance = random.Random(2)
-    rows = [(chance.choice(["hot", "hot", "hot", None, str(nth % 50), str(nth % 50)]), chance.choice([None, 1, 2, 3]), nth) for nth in range(3000)]
+    rows = [
+        (chance.choice(["hot", "hot", "hot", None, str(nth % 50), str(nth % 50)]), chance.choice([None, 1, 2, 3]), nth)
+        for nth in range(3000)
+    ]
     return inline_table(spark, rows, "team string, day int, id int")
 
 
@@ -71,7 +81,9 @@ def test_numbering_is_unaffected_by_cuts(lopsided, piece_rows):
 @pytest.mark.parametrize("piece_rows", [None, 200, 3])
 def test_successors_are_found_across_cuts(lopsided, piece_rows):
     pieces = ordering.plan_pieces(lopsided, ["team"], ["day", "id"], piece_rows)
-    expected = [(team, *row, after[1]) for team, rows in in_order(lopsided).items() for row, after in zip(rows, rows[1:])]
+    expected = [
+        (team, *row, after[1]) for team, rows in in_order(lopsided).items() for row, after in zip(rows, rows[1:])
+    ]
     assert_same_rows(ordering.with_next(lopsided, pieces, ["id"]), expected)
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from matchlake.sources.inline import inline_table
@@ -53,6 +54,20 @@ def test_a_sorted_table_is_stored_in_order_and_counted_once(spark, lake):
     assert [row.id for row in lake.preview(table, 3).collect()] == [6, 13, 20]
 
 
+@pytest.mark.parametrize(
+    "table", [Table("gold", "plain"), Table("gold", "sorted", order_by=("id",)), BY_MONTH], ids=str
+)
+def test_tasks_that_die_midway_lose_and_double_no_row(spark, lake, table):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    rows = spark.range(50_000, numPartitions=2).withColumn("month", (F.col("id") % 3).cast("int"))
+    assert lake.replace(table, rows.mapInArrow(die_once, rows.schema)) == 50_000
+    assert_same_rows(lake.read(table), rows)
+
+
 def test_files_without_a_marker_are_no_table(spark, lake):
     no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     scores(spark, SCORES).write.options(**no_marker).parquet(lake.path(BY_MONTH))
