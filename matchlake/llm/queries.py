@@ -1,16 +1,49 @@
 """Each operator with its production settings on a folder of corpus tables, as a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import line_frequency, minhash, mixing, sharding, winnowing
+from matchlake.llm import hmm, language_id, line_frequency, minhash, mixing, packing, pii, sharding, templates, winnowing
+from matchlake.llm.pii_examples import made_up_examples
 from matchlake.llm.stages import N_SHARDS, SOURCE_WEIGHTS, read_corpus_table
+from matchlake.storage.scratch import new_folder
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the CRC-32 of the id, as text, leaves that remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the proven ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("proven", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = pii.find_personal_data(_documents(spark, data_dir), pii.fit_detector(made_up_examples(spark)))
+    return found.withColumn("proven", F.filter("spans", lambda span: span.proven)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(F.col("proven")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size("proven")).cast("long").alias("n_added"),
+    )
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, cut out of the template that its host's pages show."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = templates.extract_main_text(pages, templates.deduce_templates(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and spans that each document shares with the benchmark, and a digest of the items it holds."""
     found = winnowing.find_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -23,12 +56,36 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as packed training sequences, written to the shared folder and read back from there."""
+    folder = new_folder(spark, "packed")
+    packing.write_packed(*packing.pack_documents(_documents(spark, data_dir)), folder)
+    return packing.read_packed(spark, folder)[0]
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, the boilerplate that it would lose, and whether it is kept."""
     verdicts = line_frequency.judge_quality(_documents(spark, data_dir))
     return verdicts.withColumn("n_removed_lines", F.size("removed_lines").cast("long")).drop("removed_lines")
 
 
+def hmm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a hidden Markov model that learns from six documents in seven."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(2, 7)
+    model = hmm.train_language_model(docs.where(~held_out))
+    return hmm.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity",
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt from the labels of two documents in three."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(1, 3)
+    identified = language_id.identify_language(docs, language_id.learn_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, when sources weigh 1, 2, 3 in turn."""
     docs = _documents(spark, data_dir)

@@ -130,3 +130,16 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """The consecutive runs of ``values`` as an array column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the consecutive runs of ``values`` as a binary column."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def cut_runs(bounds: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut consecutive runs after every ``most`` values. Returns the bounds of the pieces, and the run of each."""
+    n_pieces = -(-np.diff(bounds) // most)
+    runs = np.repeat(np.arange(len(n_pieces)), n_pieces)
+    return np.append(bounds[runs] + most * places_within(n_pieces), bounds[-1]), runs
