@@ -7,7 +7,7 @@ from matchlake.analytics.play import current_details
 from matchlake.functions.dates import parse_date
 from matchlake.functions.text import fold, mark_word_edges, name_key, search_text
 from matchlake.operators.relational import join_groups, require_not_null
-from matchlake.operators.term_search import TermSearch
+from matchlake.operators.term_search import Dictionary, WatchList
 from matchlake.plans.gold import term_mentions
 from matchlake.schemas import PUBLISH_TIME
 from matchlake.storage.scratch import materialize
@@ -30,7 +30,7 @@ def watch_mentions_folded(events: DataFrame, articles: DataFrame, names: DataFra
     players = require_not_null(events, "player").groupBy("player", "team").agg(F.count("*").alias("total_acciones"))
     names = names.select("name")
     terms = materialize(names.select(F.col("name").alias("jugador"), _whole_words(F.col("name")).alias("term")))
-    watched = TermSearch(terms.select("term")).matches(players, _whole_words(F.col("player"))).join(terms, "term")
+    watched = WatchList(terms.select("term")).matches(players, _whole_words(F.col("player"))).join(terms, "term")
     return watched.join(term_mentions(articles, names, _whole_words), "jugador").select(
         "jugador", "player", "team", "total_acciones", "menciones_prensa"
     )
@@ -40,7 +40,7 @@ def all_player_mentions(events: DataFrame, articles: DataFrame) -> DataFrame:
     """For every player of the feed: actions, articles that hold the full name, and the outlets that ran them."""
     named = events.where(F.col("player") != "").groupBy("player").agg(F.count("*").alias("total_acciones"))
     players = materialize(named.withColumn("term", F.lower("player")))
-    search = TermSearch(players.select("term"))
+    search = Dictionary(players.select("term"))
     mentions = search.matches(articles.select("source", "content"), search_text(F.col("content"))).groupBy("term").agg(
         F.count("*").alias("menciones_prensa"), F.count_distinct("source").alias("n_sources")
     )
@@ -60,7 +60,7 @@ def club_cross_source_profile(
     at_home = join_groups(_club_names(teams), by_team, ["team_api_id"]).groupBy("club").agg(
         F.sum("played").alias("partidos_local"), F.sum("scored").alias("total_goles_marcados")
     )
-    hits = TermSearch(clubs.select("club")).matches(articles.select("content"), search_text(F.col("content")), "club")
+    hits = Dictionary(clubs.select("club")).matches(articles.select("content"), search_text(F.col("content")), "club")
     mentions = hits.groupBy("club").agg(F.count("*").alias("menciones_prensa"))
     return clubs.join(at_home, "club", "left").join(mentions, "club", "left").fillna(0)
 
@@ -117,11 +117,11 @@ def post_match_press(details: DataFrame, articles: DataFrame, days: int = PRESS_
         *(F.nullif(name_key(F.col(f"{side}_team")), F.lit("")).alias(side) for side in ("home", "away")),
     )
     matches = materialize(require_not_null(current, "match_day"))
-    search = TermSearch(matches.select(F.explode(F.array("home", "away"))).distinct())
+    search = Dictionary(matches.select(F.explode(F.array("home", "away"))).distinct())
     dated = require_not_null(articles.select(parse_date(F.col(PUBLISH_TIME)).alias("day"), "content"), "day")
     searched = search.with_candidates(dated, search_text(F.col("content")), "clubs")
-    club_sets = materialize(searched.groupBy("day", "clubs").count())
-    mentions = club_sets.withColumn("club", F.explode("clubs"))
+    club_sets = searched.groupBy("day", "clubs").count().withColumn("set", F.unhex(F.md5(F.to_json("clubs"))))
+    mentions = materialize(club_sets.select("day", "set", "count", F.explode("clubs").alias("club")))
     daily = mentions.groupBy("day", "club").agg(F.sum("count").alias("n"))
 
     match_days = matches.withColumn("day", F.explode(F.sequence("match_day", F.date_add("match_day", days - 1))))
@@ -134,7 +134,7 @@ def post_match_press(details: DataFrame, articles: DataFrame, days: int = PRESS_
     })
     pair = ["day", "club", "other"]
     about_rarer = match_days.select(*pair).distinct().join(mentions, ["day", "club"])
-    together = about_rarer.where(F.array_contains("clubs", F.col("other")))
+    together = about_rarer.join(mentions.withColumnRenamed("club", "other"), ["day", "set", "other"], "left_semi")
     both = together.groupBy(*pair).agg(F.sum("count").alias("n_both"))
     counted = join_groups(match_days, both, pair, "left").fillna(0, ["n_home", "n_away", "n_both"])
     return counted.groupBy("match_id", "match_day").agg(

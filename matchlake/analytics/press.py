@@ -9,7 +9,7 @@ from matchlake.defaults import SKETCH_BITS, STOP_WORDS, TOPICS
 from matchlake.functions.dates import parse_date, parse_month
 from matchlake.functions.text import has_phrase, search_text, words_of
 from matchlake.operators.relational import computed_once, join_groups, require_not_null, top_per_group
-from matchlake.operators.term_search import TermSearch
+from matchlake.operators.term_search import WatchList
 from matchlake.plans.gold import keywords
 from matchlake.schemas import PUBLISH_TIME
 from matchlake.storage.scratch import materialize
@@ -41,7 +41,7 @@ def daily_mentions(articles: DataFrame, names: DataFrame) -> DataFrame:
     """Articles per day and watched name; undated ones count under a null day. Works on a stream too."""
     terms = names.select(F.col("name").alias("jugador"), F.lower("name").alias("term"))
     dated = articles.select(parse_date(F.col(PUBLISH_TIME)).alias("day"), "content")
-    hits = TermSearch(terms.select("term")).matches(dated, search_text(F.col("content"))).join(terms, "term")
+    hits = WatchList(terms.select("term")).matches(dated, search_text(F.col("content"))).join(terms, "term")
     return hits.groupBy("day", "jugador").agg(F.count("*").alias("menciones_prensa"))
 
 
@@ -51,7 +51,7 @@ def name_co_mentions(articles: DataFrame, names: DataFrame) -> DataFrame:
     Articles are first counted by the set of names they hold, so pairs are formed once per distinct set.
     """
     terms = names.select("name", F.lower("name").alias("term"))
-    found = TermSearch(terms.select("term")).with_candidates(articles, search_text(F.col("content")), "terms")
+    found = WatchList(terms.select("term")).with_candidates(articles, search_text(F.col("content")), "terms")
     name_sets = materialize(found.groupBy("terms").count())
     mentions = name_sets.withColumn("term", F.explode("terms"))
     alone = mentions.groupBy("term").agg(F.sum("count").alias("n")).join(terms, "term")

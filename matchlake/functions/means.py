@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _WIDE = "decimal(30, 0)"
 _MILLION = 1_000_000
+_VAST = 1e12
 
 
 def rounded_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
@@ -24,17 +25,21 @@ def integer_mean(value: Column, scale: int = 2) -> Column:
     return rounded_ratio(F.sum(value), F.count(value), scale)
 
 
-def decimal_terms(value: Column) -> tuple[Column, Column, Column]:
-    """A double taken to six decimals as integers that add up exactly: its units, its millionths, and 1 to count it.
+def decimal_terms(value: Column) -> tuple[Column, Column, Column, Column]:
+    """A double taken to six decimals as terms to add up: its units, its millionths, its vast part, and 1 to count it.
 
-    Units and millionths stay apart because two longs are much faster to sum than one wide decimal, and neither
-    overflows on trillions of rows.
+    Units and millionths stay apart because two longs are much faster to sum than one wide decimal. A vast value,
+    which has no six decimals and might overflow them, is kept as a double instead.
     """
-    units = value.cast("bigint")
-    return units, F.rint((value - units) * _MILLION).cast("bigint"), value.isNotNull().cast("bigint")
+    is_vast = F.abs(value) >= _VAST
+    ordinary = F.when(is_vast, 0.0).otherwise(value)
+    units = ordinary.cast("bigint")
+    millionths = F.rint((ordinary - units) * _MILLION).cast("bigint")
+    return units, millionths, F.when(is_vast, value), value.isNotNull().cast("bigint")
 
 
-def mean_of_terms(units: Column, millionths: Column, count: Column, scale: int = 2) -> Column:
+def mean_of_terms(units: Column, millionths: Column, vast: Column, count: Column, scale: int = 2) -> Column:
     """Aggregate: the rounded mean from ``decimal_terms``, or from subtotals of them."""
     total = F.sum(units).cast(_WIDE) * _MILLION + F.sum(millionths)
-    return rounded_ratio(total, F.sum(count).cast(_WIDE) * _MILLION, scale)
+    with_vast = F.round(F.try_divide(F.sum(vast) + total.cast("double") / _MILLION, F.sum(count)), scale)
+    return F.coalesce(with_vast, rounded_ratio(total, F.sum(count).cast(_WIDE) * _MILLION, scale))

@@ -39,13 +39,20 @@ def name_key(name: Column) -> Column:
 
 
 def has_phrase(lowered: Column, phrase: str) -> Column:
-    """Whether lower-cased text holds the phrase, also inside longer words or split across lines."""
-    words = phrase.lower().split()
+    """Whether lower-cased text would hold the lower-cased phrase literally after ``collapse_whitespace``.
+
+    So it is found inside longer words and split across lines, and a space at its edge has to be in the text too.
+    """
+    if not phrase:
+        raise ValueError("a term to look for must not be empty")
+    if re.search(r"[\t-\r]|  ", phrase):
+        return F.when(lowered.isNotNull(), False)
+    words = phrase.lower().split(" ")
     found = lowered.contains(max(words, key=len))
     if len(words) == 1:
         return found
     # The byte search is some twenty times faster than the pattern and spares it most texts.
-    return found & lowered.rlike(r"\s+".join(map(re.escape, words)))
+    return found & lowered.rlike(r"(?<=\S)\s++(?=\S)".join(map(re.escape, words)))
 
 
 def has_any_phrase(lowered: Column, phrases: Iterable[str]) -> Column:

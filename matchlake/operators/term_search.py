@@ -1,105 +1,152 @@
-"""Finding which of many terms each text contains, in one pass over the texts and without pairing the two.
+"""Finding which terms each text contains, in one pass over the texts and without pairing the two.
 
-The terms are measured first, and their size picks the method:
-
-* A handful become ``contains`` expressions, which stay in generated code.
-* A dictionary that fits the broadcast limit becomes an Aho-Corasick automaton, whose cost per text doesn't
-  depend on the number of terms.
-* Of a larger one, only as much of the start of each term is broadcast as fits. The automaton then proposes
-  substrings of the right lengths, and an equi-join with the full dictionary confirms them.
-
-All three give exactly the same rows.
+Terms are compared whole and exactly. The caller chooses between a ``WatchList``, for the handful of terms that
+someone has written down, and a ``Dictionary``, for terms that come from the data and grow with it.
 """
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.relational import computed_once
+from matchlake.operators import bloom
+from matchlake.operators.relational import computed_once, distinct_values
 
-MAX_INLINE_TERMS = 32
-MAX_BROADCAST_BYTES = 4 * 2**20
-_BYTES_PER_LENGTH = 4
+MAX_WATCHED_TERMS = 1000
 
+# A substring is given up if, at a multiple of this many bytes, no term begins with it.
+_STRIDE = 4
+_SLICE_BYTES = 2**18
+_WHOLE, _BEGINNING = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-class TermSearch:
-    """A search for the values of the only column of ``terms``, compared exactly.
-
-    ``terms`` is read more than once, so it should be cheap to compute or stored.
-    """
-
-    def __init__(
-        self, terms: DataFrame, *, max_inline: int = MAX_INLINE_TERMS, max_bytes: int = MAX_BROADCAST_BYTES
-    ):
-        self._terms = terms.toDF("term").where(F.col("term").isNotNull())
-        self._inline: list[str] | None = None
-        self._complete = True
-        leading = [row.term for row in self._terms.take(max_inline + 1)]
-        if len(leading) <= max_inline:
-            self._inline = sorted(set(leading))
-            return
-        term_bytes = F.octet_length("term") + _BYTES_PER_LENGTH
-        width, size = self._terms.agg(F.max(F.length("term")), F.sum(term_bytes)).first()
-        while size > max_bytes and width > 1:
-            width, self._complete = min(width * 3 // 4, 64), False
-            entry_bytes = F.octet_length("start") + F.size("lengths") * _BYTES_PER_LENGTH
-            size = self._starts(width).agg(F.sum(entry_bytes)).first()[0]
-        self._propose = _proposer(self._starts(width))
-
-    def _starts(self, width: int) -> DataFrame:
-        start = F.substring("term", 1, width).alias("start")
-        return self._terms.groupBy(start).agg(F.collect_set(F.length("term")).alias("lengths"))
 
+class _Search(ABC):
+    @abstractmethod
     def with_candidates(self, texts: DataFrame, text: Column, name: str) -> DataFrame:
-        """Add ``name``, a sorted array of distinct substrings of ``text`` that includes every term it holds.
-
-        With a very large dictionary the array also has substrings that are no term; a join drops them.
-        """
-        if self._inline is None:
-            return texts.withColumn(name, self._propose(text))
-        hits = [F.when(F.col("_text").contains(term), F.array(F.lit(term))) for term in self._inline]
-        none = F.array().cast("array<string>")
-        found = F.concat(none, *(hit.otherwise(none) for hit in hits))
-        return computed_once(texts, "_text", text).withColumn(name, found).drop("_text")
+        """Add ``name``, a sorted array of distinct substrings of ``text`` that includes every term it holds."""
 
     def matches(self, texts: DataFrame, text: Column, name: str = "term") -> DataFrame:
         """One row per row of ``texts`` and distinct term that its ``text`` contains."""
         # The outer explode keeps the optimiser from adding a filter that repeats the whole search.
         found = self.with_candidates(texts, text, name).withColumn(name, F.explode_outer(name))
-        found = found.where(F.col(name).isNotNull())
-        return found if self._complete else found.join(self._terms.toDF(name), name, "left_semi")
+        return found.where(F.col(name).isNotNull())
 
 
-def _proposer(starts: DataFrame) -> Callable[[Column], Column]:
-    """A function from a text column to the substrings that begin like a term and have its length."""
-    automaton, always = ahocorasick.Automaton(), frozenset()
-    table = starts.toArrow()
-    for start, lengths in zip(table["start"].to_pylist(), table["lengths"].to_pylist()):
-        if start:
-            automaton.add_word(start, (len(start), lengths))
-        else:
-            always = frozenset([""])
-    automaton.make_automaton()
-    shared = starts.sparkSession.sparkContext.broadcast(automaton)
+class WatchList(_Search):
+    """The values of the only column of ``terms`` as ``contains`` expressions. Every candidate is a term."""
 
-    def substrings(text: str | None) -> list[str]:
-        if text is None:
-            return []
-        found = set(always)
-        for last, (width, lengths) in shared.value.iter(text) if len(shared.value) else ():
-            first = last + 1 - width
-            found.update(text[first : first + length] for length in lengths)
-        return sorted(found)
+    def __init__(self, terms: DataFrame):
+        self._terms = distinct_values(terms.toDF("term"), "term", MAX_WATCHED_TERMS)
 
-    def propose(texts: pa.Array) -> pa.Array:
-        return pa.array([substrings(text.as_py()) for text in texts], pa.list_(pa.string()))
+    def with_candidates(self, texts: DataFrame, text: Column, name: str) -> DataFrame:
+        none = F.array().cast("array<string>")
+        hits = (F.when(F.col("_text").contains(term), F.array(F.lit(term))).otherwise(none) for term in self._terms)
+        return computed_once(texts, "_text", text).withColumn(name, F.concat(none, *hits)).drop("_text")
 
-    return F.arrow_udf(propose, "array<string>")
+
+class Dictionary(_Search):
+    """Any number of terms, which stay a table and are joined. ``terms`` has one column and should be stored.
+
+    Tasks propose the substrings whose hash is in a Bloom filter of the whole terms, and an equi-join confirms them.
+    The filter also knows how terms begin, so that most places in a text are given up after four bytes.
+    """
+
+    def __init__(self, terms: DataFrame):
+        self._terms = terms.toDF("term")
+        n_hashes = self._terms.agg(F.sum(F.octet_length("term") / _STRIDE + 1)).first()[0] or 0
+        hashes = self._terms.select(F.explode(F.arrow_udf(_term_hashes, "array<bigint>")("term")))
+        self._filter = bloom.broadcast_filter(hashes, int(n_hashes))
+
+    def with_candidates(self, texts: DataFrame, text: Column, name: str) -> DataFrame:
+        cells = self._filter
+
+        def propose(batch: pa.Array) -> pa.Array:
+            return _propose(batch, cells.value)
+
+        proposed = F.arrow_udf(propose, "array<binary>")(text).cast("array<string>")
+        return texts.withColumn(name, F.sort_array(F.array_distinct(proposed)))
+
+    def matches(self, texts: DataFrame, text: Column, name: str = "term") -> DataFrame:
+        return super().matches(texts, text, name).join(self._terms.toDF(name), name, "left_semi")
 
 
 def substring_join(df: DataFrame, column: str, terms: DataFrame, term: str) -> DataFrame:
-    """Inner join on ``df[column]`` containing ``terms[term]``, case and accents exact."""
-    return TermSearch(terms.select(term)).matches(df, F.col(column), term).join(terms, term)
+    """Inner join on ``df[column]`` containing ``terms[term]`` of a watch list, case and accents exact."""
+    return WatchList(terms.select(term)).matches(df, F.col(column), term).join(terms, term)
+
+
+def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the strings, and the bounds of each."""
+    strings = strings.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = strings.buffers()
+    return np.frombuffer(data, np.uint8), np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
+
+
+def _finished(sums: np.ndarray, role: np.uint64) -> np.ndarray:
+    mixed = (sums ^ sums >> 32) * role
+    return (mixed ^ mixed >> 29).view(np.int64)
+
+
+def _grow(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, goes_on: Callable[[np.ndarray], np.ndarray | bool]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Lengthen substrings byte by byte. Yields each length with the starts, ends and rolling hashes still in play.
+
+    After every stride, those stay that are short of their end and whose hash ``goes_on``.
+    """
+    sums, length = np.ones(len(starts), np.uint64), 0
+    while len(starts):
+        for length in range(length + 1, length + 1 + _STRIDE):
+            sums = (sums + data.take(starts + (length - 1), mode="clip")) * np.uint64(0x9E3779B97F4A7C15)
+            yield length, starts, ends, sums
+        staying = (starts + length < ends) & goes_on(sums)
+        starts, ends, sums = starts[staying], ends[staying], sums[staying]
+
+
+def _by_row(rows: list[np.ndarray], values: list[pa.Array], n_rows: int) -> pa.Array:
+    """For each row, the list of the values that were found for it."""
+    owners = np.concatenate(rows)
+    offsets = np.concatenate([[0], np.bincount(owners, minlength=n_rows).cumsum()])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.concat_arrays(values).take(np.argsort(owners)))
+
+
+def _length_hash(lengths: np.ndarray) -> np.ndarray:
+    return _finished((lengths.astype(np.uint64) + 1) * _BEGINNING, _WHOLE)
+
+
+def _term_hashes(terms: pa.Array) -> pa.Array:
+    """For each term, the hashes of its length, of itself, and of its beginning at every stride."""
+    data, bounds = _bytes_of(terms)
+    lengths = np.diff(bounds)
+    rows = [np.flatnonzero(terms.is_valid())]
+    hashes = [_length_hash(lengths[rows[0]])]
+    for length, starts, ends, sums in _grow(data, bounds[:-1][lengths > 0], bounds[1:][lengths > 0], lambda _: True):
+        is_beginning = (starts + length < ends) & (length % _STRIDE == 0)
+        for role, due in ((_WHOLE, starts + length == ends), (_BEGINNING, is_beginning)):
+            rows.append(np.searchsorted(bounds, starts[due], "right") - 1)
+            hashes.append(_finished(sums[due], role))
+    return _by_row(rows, list(map(pa.array, hashes)), len(terms))
+
+
+def _propose(texts: pa.Array, cells: np.ndarray) -> pa.Array:
+    def some_term_has(length: int) -> bool:
+        return bloom.may_hold(cells, _length_hash(np.array([length])))[0]
+
+    def begins_a_term(sums: np.ndarray) -> np.ndarray:
+        return bloom.may_hold(cells, _finished(sums, _BEGINNING))
+
+    data, bounds = _bytes_of(texts)
+    rows = [np.flatnonzero(np.asarray(texts.is_valid()) & some_term_has(0))]
+    found = [pa.repeat(b"", len(rows[0]))]
+    for first in range(bounds[0], bounds[-1], _SLICE_BYTES):
+        text_ends = np.repeat(bounds[1:], np.diff(bounds.clip(first, first + _SLICE_BYTES)))
+        for length, starts, ends, sums in _grow(data, first + np.arange(len(text_ends)), text_ends, begins_a_term):
+            if some_term_has(length):
+                hits = starts[(starts + length <= ends) & bloom.may_hold(cells, _finished(sums, _WHOLE))]
+                spelt = pa.py_buffer(data[hits[:, None] + np.arange(length)].tobytes())
+                rows.append(np.searchsorted(bounds, hits, "right") - 1)
+                found.append(pa.Array.from_buffers(pa.binary(length), len(hits), [None, spelt]).cast(pa.binary()))
+    return _by_row(rows, found, len(texts))

@@ -13,7 +13,7 @@ from matchlake.defaults import MIN_KEYWORD_LENGTH, STOP_WORDS, WATCHED_NAMES
 from matchlake.functions.means import decimal_terms, integer_mean, mean_of_terms, rounded_ratio
 from matchlake.functions.text import search_text, words_of
 from matchlake.operators.relational import Lookup, lookup_join, require_not_null, star_join
-from matchlake.operators.term_search import TermSearch, substring_join
+from matchlake.operators.term_search import WatchList, substring_join
 from matchlake.plans import tables
 from matchlake.plans.steps import Stored, log_previews, replacing, run_steps, shared
 from matchlake.schemas import PUBLISH_TIME, WATCH_NAME
@@ -24,7 +24,7 @@ from matchlake.storage.scratch import Scratch
 LEAGUE_SEASON = ("country_id", "league_id", "season")
 GOAL_SUMS = ("goles_local", "goles_visitante")
 NEWS_COLUMNS = ("title", "content", "author", "source", PUBLISH_TIME)
-_DURATION_TERMS = ("seconds", "microseconds", "n_durations")
+_DURATION_TERMS = ("seconds", "microseconds", "vast_seconds", "n_durations")
 
 
 def league_lookup(leagues: DataFrame) -> Lookup:
@@ -148,7 +148,7 @@ def term_mentions(articles: DataFrame, names: DataFrame, form: Callable[[Column]
     """
     form = form or (lambda text: text)
     terms = names.select(F.col("name").alias("jugador"), form(F.lower("name")).alias("term"))
-    hits = TermSearch(terms.select("term")).matches(articles.select("content"), form(search_text(F.col("content"))))
+    hits = WatchList(terms.select("term")).matches(articles.select("content"), form(search_text(F.col("content"))))
     counted = terms.join(hits.groupBy("term").count(), "term", "left")
     return counted.select("jugador", F.coalesce("count", F.lit(0)).alias("menciones_prensa"))
 

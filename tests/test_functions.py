@@ -63,7 +63,7 @@ def test_41_goals_in_40_matches(spark):
     ("durations", "mean"),
     [
         ([1.005], 1.01), ([-1.005], -1.01), ([0.1, 0.2, 0.015], 0.11),
-        ([1.0, None], 1.0), ([None], None), ([4e12] * 3, 4e12)
+        ([1.0, None], 1.0), ([None], None), ([4e12] * 3, 4e12), ([1e19, 1.0], 5e18), ([1e300, -1e300, 1.0], 0.33),
     ],
 )
 def test_mean_durations_are_exact(spark, durations, mean):
@@ -104,3 +104,15 @@ def test_marked_edges_find_whole_words(spark, name, holding, lacking):
         spark, lambda v: text.mark_word_edges(v).contains(text.mark_word_edges(F.lit(name))), holding + lacking
     )
     assert found == [True] * len(holding) + [False] * len(lacking)
+
+
+@pytest.mark.parametrize("phrase", [" liga", "liga ", "La Liga", "la  liga", "la\tliga", "la\xa0liga", " ", "a.l"])
+def test_a_phrase_is_a_literal_in_the_collapsed_text(spark, phrase):
+    texts = ["obligation", " liga\n", "la \n liga es", "la\xa0liga", "la\tliga", "a.l"]
+    collapsed = [b" ".join(own.encode().split()).decode() for own in texts]
+    assert apply(spark, lambda v: text.has_phrase(v, phrase), texts) == [phrase.lower() in own for own in collapsed]
+
+
+def test_an_empty_phrase_is_refused(spark):
+    with pytest.raises(ValueError, match="must not be empty"):
+        text.has_phrase(F.lit("text"), "")
