@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from matchlake.analytics.play import each_once
 from matchlake.defaults import CLUSTER_COUNT, SEED, TIERS
-from matchlake.functions.literals import constant_array
 from matchlake.operators.clustering import (
     Scaling,
     Segmentation,
@@ -22,7 +21,7 @@ from matchlake.operators.clustering import (
 )
 from matchlake.operators.neighbours import nearest_neighbours
 from matchlake.operators.ordering import number_rows
-from matchlake.operators.relational import distinct_values, join_groups, require_not_null
+from matchlake.operators.relational import join_groups, require_not_null
 from matchlake.plans import tables
 from matchlake.plans.analysis import PLAYERS, TEAMS
 from matchlake.plans.gold import BY_PLAYER, activity_subtotals
@@ -32,7 +31,6 @@ from matchlake.storage.lake import Lake
 from matchlake.storage.scratch import Scratch, materialize
 
 MIN_PROFILE_EVENTS = 20
-MAX_EVENT_TYPES = 1000
 _TEAM = "home_team_api_id"
 
 
@@ -113,25 +111,31 @@ def position_silhouette(events: DataFrame) -> DataFrame:
 
 
 def style_profiles(events: DataFrame, min_events: int = MIN_PROFILE_EVENTS) -> DataFrame:
-    """Each regular player's actions and ``mix``, the share of every event type in alphabetical order, stored."""
+    """Each regular player's actions and ``mix``, stored.
+
+    ``mix`` maps the event types that the player uses, numbered in alphabetical order, to their shares.
+    """
     key = ("player", "team", "event_type")
     with Scratch(events.sparkSession) as scratch:
         counts = scratch.save(each_once(require_not_null(events, *key), *key).groupBy(*key).count())
-        types = constant_array(distinct_values(counts, "event_type", MAX_EVENT_TYPES), "string")
-        players = counts.groupBy("player", "team").agg(
+        axes = number_rows(scratch.save(counts.select("event_type").distinct()), [], ["event_type"], "axis")
+        players = join_groups(counts, axes, ["event_type"]).groupBy("player", "team").agg(
             F.sum("count").alias("total_acciones"),
-            F.map_from_entries(F.collect_list(F.struct("event_type", "count"))).alias("by_type"),
+            F.map_from_entries(F.sort_array(F.collect_list(F.struct("axis", "count")))).alias("mix"),
         )
         total = F.col("total_acciones")
-        mix = F.transform(types, lambda name: F.coalesce(F.try_element_at("by_type", name), F.lit(0)) / total)
-        return materialize(players.where(total >= min_events).withColumn("mix", mix).drop("by_type"))
+        shares = F.transform_values("mix", lambda _, count: count / total)
+        return materialize(players.where(total >= min_events).withColumn("mix", shares))
 
 
 def player_style_clusters(events: DataFrame, k: int = CLUSTER_COUNT, seed: int = SEED) -> DataFrame:
     """Segment players by what they do rather than by how much: k-means on their mix of event types."""
     profiles = style_profiles(events)
-    nearest = nearest_centre(F.col("mix"), fit_vector_centres(profiles, "mix", k, seed))
-    return profiles.withColumn("cluster", nearest["cluster"]).drop("mix")
+    last_axis = profiles.agg(F.max(F.array_max(F.map_keys("mix")))).first()[0] or 0
+    point = F.transform(F.sequence(F.lit(0), F.lit(last_axis)), lambda axis: F.coalesce(F.col("mix")[axis], F.lit(0.0)))
+    points = profiles.withColumn("mix", point)
+    nearest = nearest_centre(F.col("mix"), fit_vector_centres(points, "mix", k, seed))
+    return points.withColumn("cluster", nearest["cluster"]).drop("mix")
 
 
 def similar_players(events: DataFrame, n: int = 5) -> DataFrame:

@@ -1,112 +1,164 @@
 """Discovering the themes of the press.
 
-Articles become unit TF-IDF vectors over a bounded vocabulary, and spherical k-means splits them into more
-clusters than there can be themes. Clusters that point the same way, or that are too small to be a theme, are
-then joined. So the number of themes comes from the articles, and a poor start of k-means does little harm.
+Articles become unit TF-IDF vectors over all their telling words, which are hashed so that no vocabulary has to
+be held. Spherical k-means splits them finely, and clusters that point the same way are joined into themes. The
+articles that no theme explains are split again, for as long as that brings new themes to light. So the number
+of themes comes from the articles, and a small theme in rare words is found beside the large ones.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel
+import pyarrow as pa
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.defaults import SEED, STOP_WORDS
 from matchlake.functions.text import words_of
 from matchlake.operators.clustering import repeatable_layout
+from matchlake.operators.relational import join_groups, top_per_group
 from matchlake.sources.inline import inline_table
 from matchlake.storage.scratch import Scratch, cached
 
-VOCABULARY_SIZE = 2000
 # A word in fewer articles than this, or in a greater share of them, says nothing about themes.
 MIN_ARTICLES, MAX_ARTICLE_SHARE = 2, 0.6
-MIN_THEME_SHARE = 0.02
 # The cosine, around the mean article, from which two clusters are one theme.
 SAME_THEME = 0.3
+# A theme's squared distance from the mean article is this many times that of as many articles drawn at random.
+BEYOND_CHANCE = 5
+# A theme explains an article that, in the words that the theme favours, lies this far from the mean towards it.
+EXPLAINED = 0.25
+_DIMENSIONS = 2**15
+_CLUSTERS_PER_SPLIT = 16
 _ARTICLES_PER_TASK = 2000
-# Added to every text with next to no weight, so that one without a telling word still has a direction.
-_ANY_TEXT = "*"
 _THEMES = "theme int, top_words array<string>, n_articles bigint, share double"
 
 
 @dataclass
 class _Cluster:
-    """``n_texts`` counts different texts and ``n_articles`` their copies too."""
-
     centre: np.ndarray
     n_texts: int
-    n_articles: int
 
 
-def news_themes(articles: DataFrame, max_themes: int = 16, n_words: int = 10, seed: int = SEED) -> DataFrame:
+def news_themes(articles: DataFrame, n_words: int = 10, seed: int = SEED) -> DataFrame:
     """One row per theme, largest first: its most distinctive words, its articles and their share of all.
 
-    Every article belongs to one theme. Copies count towards a theme's size, but don't shape it.
+    Every article belongs to its nearest theme, and one without a telling word to the most common. Copies count
+    towards a theme's size, but don't shape it.
     """
-    spark = articles.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(articles.sparkSession) as scratch:
         copies = articles.groupBy("content").count()
-        texts = scratch.save(copies.select(words_of(F.col("content")).alias("words"), "count"))
-        n_texts, n_articles = texts.agg(F.count("*"), F.sum("count")).first()
-        rarity = _vocabulary(texts, n_texts)
-        if not rarity:
-            return inline_table(spark, [(0, [], n_articles, 1.0)] if n_texts else [], _THEMES)
-        clusters = _cluster(texts, n_texts, rarity, max_themes, seed)
-
-    overall = sum(cluster.centre * cluster.n_texts for cluster in clusters) / n_texts
-    words, rows = list(rarity), []
-    for number, theme in enumerate(sorted(_join_alike(clusters, overall), key=lambda theme: -theme.n_articles)):
-        telling = np.lexsort((-theme.centre, np.round(overall - theme.centre, 12)))[:n_words]
-        top_words = [words[nth] for nth in telling if theme.centre[nth] > 0]
-        rows.append((number, top_words, theme.n_articles, theme.n_articles / n_articles))
-    return inline_table(spark, rows, _THEMES)
-
-
-def _vocabulary(texts: DataFrame, n_texts: int) -> dict[str, float]:
-    """The most widely used telling words, each with its inverse document frequency."""
-    used = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    is_telling = ~F.col("word").isin(*STOP_WORDS) & F.col("count").between(MIN_ARTICLES, MAX_ARTICLE_SHARE * n_texts)
-    leading = used.where(is_telling).orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
-    return {word: math.log(n_texts / count) for word, count in leading.collect()}
-
-
-def _cluster(texts: DataFrame, n_texts: int, rarity: dict[str, float], k: int, seed: int) -> list[_Cluster]:
-    weights = Vectors.dense([*rarity.values(), 1e-6])
-    vectorize = PipelineModel([
-        CountVectorizerModel.from_vocabulary([*rarity, _ANY_TEXT], inputCol="words", outputCol="counts"),
-        ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weights"),
+        texts = copies.select(F.xxhash64("content").alias("text"), words_of(F.col("content")).alias("words"), "count")
+        texts, seen = scratch.save_measured(texts, n_texts=F.count("*"), n_articles=F.sum("count"))
+        uses = scratch.save(_telling_words(texts, seen["n_texts"]))
+        themed = texts.select("text", F.lit(0).alias("theme"))
+        if not uses.isEmpty():
+            vectors = scratch.save(_vectors(uses))
+            themed = vectors.select("text", _find_themes(vectors, seed).alias("theme"))
+        placed = scratch.save(texts.select("text", "count").join(themed, "text", "left").fillna(0, ["theme"]))
+        sizes = placed.groupBy("theme").agg(F.count("*").alias("n_texts"), F.sum("count").alias("n_articles"))
+        top_words = _top_words(uses.join(placed, "text"), sizes, seen["n_texts"], n_words)
+        themes = sorted(sizes.join(top_words, "theme", "left").collect(), key=lambda row: (-row.n_articles, row.theme))
+    total = seen["n_articles"]
+    rows = [(nth, row.words or [], row.n_articles, row.n_articles / total) for nth, row in enumerate(themes)]
+    return inline_table(articles.sparkSession, rows, _THEMES)
+
+
+def _telling_words(texts: DataFrame, n_texts: int) -> DataFrame:
+    """``(text, word, times, rarity)`` for every telling word of every text."""
+    uses = texts.select("text", F.explode("words").alias("word")).where(~F.col("word").isin(*STOP_WORDS))
+    uses = uses.groupBy("text", "word").agg(F.count("*").alias("times"))
+    telling = uses.groupBy("word").count().where(F.col("count").between(MIN_ARTICLES, MAX_ARTICLE_SHARE * n_texts))
+    return join_groups(uses, telling.select("word", F.ln(n_texts / F.col("count")).alias("rarity")), ["word"])
+
+
+def _vectors(uses: DataFrame) -> DataFrame:
+    repeated = F.array_repeat("word", F.col("times").cast("int"))
+    bags = uses.groupBy("text").agg(F.flatten(F.collect_list(repeated)).alias("words"))
+    vectorize = Pipeline(stages=[
+        HashingTF(numFeatures=_DIMENSIONS, inputCol="words", outputCol="counts"),
+        IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
     ])
-    marked = texts.withColumn("words", F.array_append("words", _ANY_TEXT))
-    vectors = vectorize.transform(marked).select(F.xxhash64("words").alias("order"), "features", "count")
-    with cached(repeatable_layout(vectors, ["order"], n_texts, _ARTICLES_PER_TASK)) as vectors:
+    vectors = vectorize.fit(bags).transform(bags)
+    return vectors.where(F.array_max(F.unwrap_udt("features")["values"]) > 0).select("text", "features")
+
+
+def _find_themes(vectors: DataFrame, seed: int) -> Column:
+    """The number of each vector's nearest theme, the most common being 0."""
+    clusters, themes = _split(vectors, seed), []
+    overall = _joined(*clusters).centre if clusters else None
+    while clusters:
+        candidates = _join_alike(themes + clusters, overall)
+        found = [one for one in candidates if one.n_texts * np.square(one.centre - overall).sum() >= BEYOND_CHANCE]
+        if len(found) <= len(themes):
+            break
+        themes = sorted(found, key=lambda theme: -theme.n_texts)
+        ways = np.array([np.maximum(theme.centre - overall, 0) for theme in themes])
+        ways /= np.square(ways).sum(axis=1, keepdims=True)
+        furthest = _best_product(vectors, ways, -ways @ overall, np.max)
+        clusters = _split(vectors.where(furthest < EXPLAINED), seed)
+    if not themes:
+        return F.lit(0)
+    # Beside a single theme, the other articles form one of their own.
+    centres = np.array([overall] * (len(themes) == 1) + [theme.centre for theme in themes])
+    return _best_product(vectors, centres, -np.square(centres).sum(axis=1) / 2, np.argmax).cast("int")
+
+
+def _best_product(vectors: DataFrame, directions: np.ndarray, offsets: np.ndarray, best: Callable) -> Column:
+    """``best`` of each vector's products with the directions, plus their offsets."""
+    shared = vectors.sparkSession.sparkContext.broadcast(directions)
+
+    def choose(indices: pa.Array, values: pa.Array) -> pa.Array:
+        rows, axes, weights = map(np.asarray, (values.value_parent_indices(), indices.flatten(), values.flatten()))
+        products = np.column_stack([np.bincount(rows, own[axes] * weights, len(values)) for own in shared.value])
+        return pa.array(best(products + offsets, axis=1).astype(float))
+
+    sparse = F.unwrap_udt("features")
+    return F.arrow_udf(choose, "double")(sparse["indices"], sparse["values"])
+
+
+def _split(vectors: DataFrame, seed: int) -> list[_Cluster]:
+    n_texts = vectors.count()
+    k = min(_CLUSTERS_PER_SPLIT, math.isqrt(n_texts))
+    if k < 2:
+        return []
+    with cached(repeatable_layout(vectors, ["text"], n_texts, _ARTICLES_PER_TASK)) as vectors:
         assigned = KMeans(k=k, seed=seed, distanceMeasure="cosine").fit(vectors).transform(vectors)
-        clusters = assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features")), F.count("*"), F.sum("count"))
-        in_order = sorted(clusters.collect(), key=lambda row: row.prediction)
-    return [_Cluster(mean.toArray()[:-1], *sizes) for _, mean, *sizes in in_order]
+        clusters = assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features")), F.count("*")).collect()
+    return [_Cluster(mean.toArray(), size) for _, mean, size in sorted(clusters, key=lambda row: row.prediction)]
+
+
+def _joined(*clusters: _Cluster) -> _Cluster:
+    n_texts = sum(cluster.n_texts for cluster in clusters)
+    return _Cluster(sum(cluster.centre * cluster.n_texts for cluster in clusters) / n_texts, n_texts)
 
 
 def _join_alike(clusters: list[_Cluster], overall: np.ndarray) -> list[_Cluster]:
-    """Join the closest two of the few clusters, for as long as some are alike or too small."""
-    smallest = max(MIN_ARTICLES, MIN_THEME_SHARE * sum(cluster.n_texts for cluster in clusters))
+    """Join the closest two of the few clusters, for as long as some are alike."""
     while len(clusters) > 1:
         directions = np.array([cluster.centre - overall for cluster in clusters])
         directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), np.finfo(float).tiny)
-        likeness = directions @ directions.T
-        small = np.array([cluster.n_texts < smallest for cluster in clusters])
-        may_join = ((likeness >= SAME_THEME) | small[:, None]) & ~np.eye(len(clusters), dtype=bool)
-        if not may_join.any():
+        likeness = np.triu(directions @ directions.T, 1)
+        if likeness.max() < SAME_THEME:
             break
-        pair = np.unravel_index(np.where(may_join, likeness, -np.inf).argmax(), likeness.shape)
-        one, other = (clusters[nth] for nth in pair)
-        n_texts = one.n_texts + other.n_texts
-        centre = (one.centre * one.n_texts + other.centre * other.n_texts) / n_texts
+        pair = np.unravel_index(likeness.argmax(), likeness.shape)
         rest = [cluster for nth, cluster in enumerate(clusters) if nth not in pair]
-        clusters = [*rest, _Cluster(centre, n_texts, one.n_articles + other.n_articles)]
+        clusters = [*rest, _joined(*(clusters[nth] for nth in pair))]
     return clusters
+
+
+def _top_words(uses: DataFrame, sizes: DataFrame, n_texts: int, n_words: int) -> DataFrame:
+    """Each theme's words whose share of its texts, times their rarity, most exceeds that of all texts."""
+    in_theme = uses.groupBy("theme", "word", "rarity").agg(F.count("*").alias("n_using"))
+    in_all = in_theme.groupBy("word").agg(F.sum("n_using").alias("n_all"))
+    lead = (F.col("n_using") / F.col("n_texts") - F.col("n_all") / n_texts) * F.col("rarity")
+    scored = join_groups(join_groups(in_theme, in_all, ["word"]), sizes, ["theme"])
+    leading = top_per_group(scored, ["theme"], [lead.desc(), F.desc("n_using"), F.col("word")], n_words)
+    return leading.groupBy("theme").agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import batched, groupby
 from operator import add
 
 from pyspark.ml.clustering import KMeans
@@ -23,12 +23,12 @@ from matchlake.defaults import CLUSTER_COUNT, SEED
 from matchlake.functions.literals import constant_array
 from matchlake.session import run_together
 from matchlake.sources.inline import inline_table
-from matchlake.storage.scratch import cached
+from matchlake.storage.scratch import Scratch, cached, materialize
 
 Centres = Mapping[int, tuple[float, ...]]
 
 MAX_ITERATIONS = 20
-MAX_SCORED_GROUPS = 10_000
+GROUPS_PER_PASS = 10_000
 _POINTS_PER_TASK = 20_000
 _ENOUGH_TASKS, _MAX_TASK_GROWTH = 4000, 50
 # Squared distances below this are rounding noise between points that are equal.
@@ -177,11 +177,11 @@ def repeatable_layout(df: DataFrame, columns: Sequence[str], n_rows: int, task_r
 @contextmanager
 def _distinct_points(df: DataFrame, columns: Sequence[str], point: Column) -> Iterator[tuple[DataFrame, int]]:
     """Each ``point`` that the ``columns`` give once, with its copies as its ``weight``, and how many there are."""
-    distinct = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    n_points = distinct.count()
-    laid_out = repeatable_layout(distinct, columns, n_points, _POINTS_PER_TASK)
-    with cached(laid_out.select(point.alias("point"), F.col("_copies").alias("weight"))) as points:
-        yield points, n_points
+    with Scratch(df.sparkSession) as scratch:
+        distinct, seen = scratch.save_measured(df.groupBy(*columns).agg(F.count("*").alias("_copies")), n=F.count("*"))
+        laid_out = repeatable_layout(distinct, columns, seen["n"], _POINTS_PER_TASK)
+        with cached(laid_out.select(point.alias("point"), F.col("_copies").alias("weight"))) as points:
+            yield points, seen["n"]
 
 
 def _fit_centres(points: DataFrame, k: int, seed: int) -> Centres:
@@ -234,19 +234,14 @@ def with_silhouette(df: DataFrame, label: str, point: Sequence[Column], name: st
     """Add each point's silhouette under squared Euclidean distance: 0 for a lone member, null with one group.
 
     A point's mean squared distance to a group is its squared distance to the group's mean plus the group's
-    variance. So one aggregate replaces the comparison of every point with every other.
+    variance. So one aggregate replaces the comparison of every point with every other. The points meet
+    ``GROUPS_PER_PASS`` groups at a time, so there may be any number of them.
     """
     moments = df.groupBy(F.col(label).alias("label")).agg(
         F.count("*").alias("size"),
         F.array(*(F.avg(x) for x in point)).alias("mean"),
         reduce(add, (F.var_pop(x) for x in point)).alias("variance"),
     )
-    found = [row.asDict() for row in moments.limit(MAX_SCORED_GROUPS + 1).collect()]
-    if len(found) > MAX_SCORED_GROUPS:
-        raise ValueError(f"{label} has more than {MAX_SCORED_GROUPS} groups, too many for a silhouette")
-    if len(found) < 2:
-        return df.withColumn(name, F.lit(None).cast("double"))
-    groups = constant_array(found, StructType(moments.schema.fields))
 
     def gap(group: Column) -> Column:
         return _squared_distance(F.array(*point), group["mean"]) + group["variance"]
@@ -258,11 +253,16 @@ def with_silhouette(df: DataFrame, label: str, point: Sequence[Column], name: st
     def between(group: Column) -> Column:
         return F.when(~group["label"].eqNullSafe(F.col(label)), gap(group))
 
-    gaps = {"_own": F.array_min(F.transform(groups, within)), "_other": F.array_min(F.transform(groups, between))}
+    gaps, n_groups = {"_own": within, "_other": between}, 0
+    df = df.withColumns(dict.fromkeys(gaps, F.lit(None).cast("double")))
+    for block in batched(moments.toLocalIterator(), GROUPS_PER_PASS):
+        groups = constant_array([row.asDict() for row in block], StructType(moments.schema.fields))
+        least = {column: F.least(column, F.array_min(F.transform(groups, to))) for column, to in gaps.items()}
+        df, n_groups = (materialize(df) if n_groups else df).withColumns(least), n_groups + len(block)
     own, other = F.col("_own"), F.col("_other")
     widest = F.greatest(own, other)
     score = F.when(own.isNotNull() & (widest > _NO_DISTANCE), (other - own) / widest).otherwise(0.0)
-    return df.withColumns(gaps).withColumn(name, score).drop(*gaps)
+    return df.withColumn(name, F.when(F.lit(n_groups > 1), score)).drop(*gaps)
 
 
 def cluster_profile(assigned: DataFrame, model: Segmentation, size: str, means: Mapping[str, Column]) -> DataFrame:

@@ -25,21 +25,20 @@ _PIVOTS = 1024
 def nearest_neighbours(points: DataFrame, n: int, *, block_size: int = BLOCK_SIZE, seed: int = SEED) -> DataFrame:
     """``(key, place, neighbour, distance)``: the ``n`` nearest others found for each row of ``(key, point)``.
 
-    Keys must be unique. Distances are true Euclidean distances, and the search is exact when all the points
-    fit into one block. ``points`` should be stored.
+    Keys must be unique. A point maps integer axes to its values there, and is 0 on all others. Distances are true
+    Euclidean distances. ``points`` should be stored.
     """
     if block_size < 2 * (n + 1):
         raise ValueError(f"blocks of {block_size} can't guarantee {n} neighbours")
     n_points = points.count()
-    n_blocks = max(1, math.ceil(n_points / block_size))
-    if n_blocks == 1:
-        blocks = points.withColumns({"ordering": F.lit(0), "block": F.lit(0)})
-    else:
-        # Each doubling of the blocks separates more neighbours, and one more ordering wins them back.
-        codes = _codes(points, 2 + math.ceil(math.log2(n_blocks)), seed)
-        coded = materialize(points.select("key", "point", F.posexplode(codes).alias("ordering", "code")))
-        placed = number_rows(coded, ["ordering"], ["code", "key"], "position")
-        blocks = placed.withColumn("block", F.floor(F.col("position") / (n_points / n_blocks)))
+    if not n_points:
+        return points.select("key", F.lit(1), "key", F.lit(0.0)).toDF("key", "place", "neighbour", "distance")
+    n_blocks = math.ceil(n_points / block_size)
+    # Each doubling of the blocks separates more neighbours, and one more ordering wins them back.
+    codes = _codes(points, 2 + math.ceil(math.log2(n_blocks)), seed)
+    coded = materialize(points.select("key", "point", F.posexplode(codes).alias("ordering", "code")))
+    placed = number_rows(coded, ["ordering"], ["code", "key"], "position")
+    blocks = placed.withColumn("block", F.floor(F.col("position") / (n_points / n_blocks)))
 
     pairs = points.select("key", F.col("key").alias("neighbour"), F.lit(0.0).alias("distance")).schema
     found = blocks.select("ordering", "block", "key", "point").groupBy("ordering", "block").applyInArrow(
@@ -50,21 +49,34 @@ def nearest_neighbours(points: DataFrame, n: int, *, block_size: int = BLOCK_SIZ
     return ranked.select("key", (F.col("pos") + 1).alias("place"), "col.neighbour", "col.distance")
 
 
-def _matrix(points: pa.Array) -> np.ndarray:
-    return points.flatten().to_numpy().reshape(len(points), -1)
+def _entries(points: pa.MapArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, axis and value of every entry."""
+    bounds = points.offsets.to_numpy()
+    axes, values = (part.to_numpy()[bounds[0] : bounds[-1]] for part in (points.keys, points.items))
+    return np.repeat(np.arange(len(points)), np.diff(bounds)), axes, values
+
+
+def _matrix(points: pa.MapArray, axes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The points on the given ascending axes, or on all that they use; and those axes."""
+    rows, used, values = _entries(points)
+    axes = np.unique(used) if axes is None else axes
+    matrix, wanted = np.zeros((len(points), len(axes))), np.isin(used, axes)
+    matrix[rows[wanted], np.searchsorted(axes, used[wanted])] = values[wanted]
+    return matrix, axes
 
 
 def _codes(points: DataFrame, orderings: int, seed: int) -> Column:
     """One bit string per ordering. Each bit tells which of two sampled points is nearer, so cuts follow the data."""
     sample = points.orderBy(F.xxhash64("key", F.lit(seed)), "key").limit(_PIVOTS).select("point").toArrow()
-    pivots = _matrix(sample["point"].combine_chunks())
+    pivots, axes = _matrix(sample["point"].combine_chunks())
     one, other = pivots[np.random.default_rng(seed).integers(len(pivots), size=(2, orderings * _CODE_BITS))]
     normals = one - other
     offsets = ((one + other) / 2 * normals).sum(axis=1)
     bit_values = 1 << np.arange(_CODE_BITS)[::-1]
 
     def encode(batch: pa.Array) -> pa.Array:
-        bits = (_matrix(batch) @ normals.T > offsets).reshape(len(batch), orderings, _CODE_BITS)
+        parts = (_matrix(batch[first : first + _PIVOTS], axes)[0] for first in range(0, len(batch), _PIVOTS))
+        bits = np.vstack([part @ normals.T > offsets for part in parts]).reshape(len(batch), orderings, _CODE_BITS)
         return pa.FixedSizeListArray.from_arrays((bits @ bit_values).ravel(), orderings).cast(pa.list_(pa.int64()))
 
     return F.arrow_udf(encode, "array<bigint>")("point")
@@ -73,10 +85,11 @@ def _codes(points: DataFrame, orderings: int, seed: int) -> Column:
 def _nearest_in_block(block: pa.Table, n: int) -> pa.Table:
     # Sorted first, so that ties between equally near points fall the same way on every run.
     block = block.sort_by("key")
-    points, n = _matrix(block["point"].combine_chunks()), min(n, len(block) - 1)
+    points, n = _matrix(block["point"].combine_chunks())[0], min(n, len(block) - 1)
     closeness = (points * points).sum(axis=1) - 2 * points @ points.T
     np.fill_diagonal(closeness, np.inf)
     own = np.repeat(np.arange(len(block)), n)
     other = np.argpartition(closeness, n, axis=1)[:, :n].ravel()
-    distance = np.linalg.norm(points[own] - points[other], axis=1)
+    # Summed in axis order, so that a pair has the very same distance in blocks that use different axes.
+    distance = np.sqrt(np.square(points[own] - points[other]).cumsum(axis=1)[:, -1])
     return pa.table({"key": block["key"].take(own), "neighbour": block["key"].take(other), "distance": distance})

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchlake.operators import graphs, ordering
+from matchlake.operators import bloom, graphs, ordering
 from matchlake.operators.neighbours import nearest_neighbours
 from matchlake.operators.relational import distinct_values, latest
-from matchlake.operators.term_search import TermSearch
+from matchlake.operators.term_search import Dictionary, WatchList
 from matchlake.sources.inline import inline_table
 from tests.support import assert_same_rows, dense_pagerank, nearest_distances, tuples
 
@@ -25,18 +25,15 @@ def test_too_many_categories_are_refused(spark):
         distinct_values(spark.range(4), "id", 3)
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{}, {"max_inline": 0}, {"max_inline": 0, "max_bytes": 150}, {"max_inline": 0, "max_bytes": 1}],
-    ids=["expressions", "automaton", "starts and join", "first letters and join"],
-)
-def test_every_search_method_finds_the_same_terms(spark, limits):
+@pytest.mark.parametrize(("method", "filter_cells"), [(WatchList, 0), (Dictionary, bloom.MAX_CELLS), (Dictionary, 1)])
+def test_every_search_method_finds_the_same_terms(spark, monkeypatch, method, filter_cells):
+    monkeypatch.setattr(bloom, "MAX_CELLS", filter_cells)
     chance = random.Random(1)
     terms = ["", " ", "a", "é😀", "a.b", None, "ab", "ab"] + [
         "".join(chance.choices("ab é", k=length)) for length in range(3, 24)
     ]
     texts = ["", None, "a.b", "axb é😀"] + ["".join(chance.choices([*"ab é", *terms[8:]], k=12)) for _ in range(40)]
-    search = TermSearch(inline_table(spark, ([term] for term in terms), "term string"), **limits)
+    search = method(inline_table(spark, ([term] for term in terms), "term string"))
     found = search.matches(inline_table(spark, enumerate(texts), "nth int, text string"), F.col("text"))
     expected = [
         (nth, term)
@@ -47,6 +44,17 @@ def test_every_search_method_finds_the_same_terms(spark, limits):
     assert_same_rows(found.select("nth", "term"), expected)
 
 
+def test_a_large_dictionary_proposes_hardly_more_than_its_hits(spark):
+    def name(first, last):
+        return F.format_string("name%03d of the family%04d", first, last)
+
+    number = F.col("id")
+    search = Dictionary(spark.range(460_000).select(name(number % 1000, F.floor(number / 1000))))
+    texts = spark.range(5000).select(F.concat(F.lit("about "), name(number % 1000, F.floor(number / 5))).alias("text"))
+    assert search.matches(texts, F.col("text")).count() == 2300
+    assert search.with_candidates(texts, F.col("text"), "found").agg(F.sum(F.size("found"))).first()[0] < 2310
+
+
 @pytest.fixture(scope="module")
 def lopsided(spark):
     """One group with half of the rows, a large null group, and many small ones."""
@@ -109,7 +117,7 @@ def test_pagerank_is_the_same_in_tasks_and_by_joins(spark):
 
 
 def neighbours_of(spark, points, **options):
-    table = inline_table(spark, enumerate(points.tolist()), "key int, point array<double>")
+    table = inline_table(spark, enumerate([*enumerate(point)] for point in points), "key int, point map<int, double>")
     return tuples(nearest_neighbours(table, 5, **options))
 
 
