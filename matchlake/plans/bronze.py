@@ -5,6 +5,7 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake import schemas
@@ -12,7 +13,7 @@ from matchlake.plans import tables
 from matchlake.plans.steps import Steps, Stored, replacing, run_steps
 from matchlake.sources import export
 from matchlake.sources.csv_files import header_columns, scan_csv
-from matchlake.sources.files import empty_files, has_small_files, read_files, with_match_id
+from matchlake.sources.files import are_small, empty_files, list_files, read_files, with_match_id
 from matchlake.sources.jdbc import scan_jdbc
 from matchlake.sources.json_files import bad_files, json_records, merged_schema, merged_shape, parse_json_files
 from matchlake.sources.sqlite import scan_sqlite
@@ -103,20 +104,22 @@ def land_event_files(lake: Lake, path: str) -> int:
 
 
 def land_news_files(lake: Lake, path: str) -> int:
-    """One row per CSV record, with the header's columns as text."""
+    """One row per CSV record, with the columns of all the headers as text."""
     columns = header_columns(lake.spark, path) or schemas.DELIVERED_ARTICLE
-    return _land(lake, path, tables.BRONZE_NEWS, scan_csv(lake.spark, path, columns))
+    small = list_files(lake.spark, path).agg(are_small(F.col("length"))).first()[0]
+    return _land(lake, tables.BRONZE_NEWS, scan_csv(lake.spark, path, columns), small)
 
 
 def _land_json(lake: Lake, path: str, files: DataFrame, declared: StructType, table: Table, quarantine: Table) -> int:
     """Two passes: the first sets the bad files aside and merges the good ones' schemas, the second lands them."""
     seen = Observation()
-    checked = parse_json_files(files, declared).observe(seen, merged_shape().alias("shape"))
+    measures = merged_shape().alias("shape"), are_small(F.octet_length("body")).alias("small")
+    checked = parse_json_files(files, declared).observe(seen, *measures)
     lake.replace(quarantine, bad_files(checked).union(bad_files(parse_json_files(empty_files(lake.spark, path)))))
     parsed = parse_json_files(files, merged_schema(seen.get["shape"], declared))
-    return _land(lake, path, table, json_records(parsed, *files.drop("body").columns))
+    return _land(lake, table, json_records(parsed, *files.drop("body").columns), seen.get["small"])
 
 
-def _land(lake: Lake, path: str, table: Table, rows: DataFrame) -> int:
+def _land(lake: Lake, table: Table, rows: DataFrame, from_small_files: bool) -> int:
     """Small source files would give as many small Parquet files, which is worth a shuffle to avoid."""
-    return lake.replace(table, rows.hint("rebalance") if has_small_files(lake.spark, path) else rows)
+    return lake.replace(table, rows.hint("rebalance") if from_small_files else rows)

@@ -1,47 +1,100 @@
-"""Reading CSV with a header, line breaks inside quotes and doubled quotes.
+"""Reading CSV with a header, line breaks inside quotes and doubled quotes, without changing a character.
 
-Empty and missing fields are null, surplus fields are dropped, and blank lines are skipped. A file with
-quoted line breaks can't be split, so parallelism comes from the number of files.
+Each file's fields are matched to columns by the names in its own header. Empty and missing fields are null,
+surplus fields are dropped, and blank lines are skipped. Spark's own reader would match by position, and turn a
+quoted CRLF into LF. A file is read whole, so parallelism comes from the number of files.
 """
 
-import re
+from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from matchlake.sources.files import FILES_PER_BATCH, list_files
+from matchlake.operators.relational import computed_once
+from matchlake.sources.files import FILES_PER_BATCH, read_files, stream_files
 
-_DIALECT = {"multiLine": "true", "escape": '"'}
-# A record runs up to the first line break outside quotes.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+# More names than this mean that the files have no headers, and that their first records are being taken for them.
+MAX_COLUMNS = 2000
 
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"(?:\A\uFEFF)?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
+# The types that a column can be found to have, narrowest first, with what their values look like.
+_LOOKS = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "double": r"[+-]?[\d.]+(?:[eE][+-]?\d+)?",
+    "boolean": "(?i:true|false)",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp": r"\d{4}-\d\d-\d\d(?:[ T]\d.*)?",
+}
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A CSV file or a folder of them. Without a schema, names come from the header and types from an extra pass.
 
-    In a file whose lines end in CRLF, Spark reads the CRLFs inside quoted values as LF too.
-    """
-    return spark.read.options(**_DIALECT).csv(path, schema=schema, header=True, inferSchema=True)
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A CSV file or a folder of them. Without a schema, two extra passes find the columns and their types."""
+    if schema is not None:
+        return csv_records(read_files(spark, path), schema)
+    return _with_narrowest_types(scan_csv(spark, path, header_columns(spark, path)))
 
 
-def header_columns(spark: SparkSession, path: str) -> StructType | None:
-    """The columns that the header of one of the files names, all as text; ``None`` if there is no file."""
-    file = list_files(spark, path).select("path").first()
-    if file is None:
-        return None
-    return spark.read.csv(_GLOB_CHARACTER.sub(r"\\\g<0>", file.path), header=True, escape='"').schema
+def header_columns(spark: SparkSession, path: str) -> StructType:
+    """Every column that any file's header names, as text, in the order that they usually come in."""
+    header = _fields(F.regexp_extract("body", _RECORD, 1))
+    named = read_files(spark, path).select(header.alias("header")).select(F.posexplode(_names(F.col("header"))))
+    found = named.groupBy("col").avg("pos").limit(MAX_COLUMNS + 1).collect()
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the headers at {path} name more than {MAX_COLUMNS} columns")
+    names = [name for name, _ in sorted(found, key=lambda row: row[::-1])]
+    if clashing := [name for name, count in Counter(map(str.lower, names)).items() if count > 1]:
+        raise ValueError(f"the headers at {path} spell {', '.join(clashing)} in more than one way")
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def stream_csv(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """``scan_csv`` for the files that keep arriving in a folder."""
-    return spark.readStream.options(**_DIALECT, maxFilesPerTrigger=files_per_batch).csv(folder, schema, header=True)
+    return csv_records(stream_files(spark, folder, files_per_batch), schema)
 
 
 def csv_records(files: DataFrame, schema: StructType) -> DataFrame:
     """The records of the CSV files held in a ``body`` column. Works on a stream too."""
-    lines = files.select(F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("nth", "line"))
-    return lines.where(F.col("nth") > 0).select(F.inline(F.array(F.from_csv("line", schema.toDDL(), _DIALECT))))
+    split = computed_once(files, "lines", F.regexp_extract_all("body", F.lit(_RECORD), 1))
+    split = computed_once(split, "header", _fields(F.get("lines", 0)))
+    split = computed_once(split, "names", _names(F.col("header")))
+    records = split.select("names", F.posexplode("lines").alias("nth", "line")).where(F.col("nth") > 0)
+    return computed_once(records, "fields", _fields(F.col("line"))).select(*(
+        F.get("fields", F.array_position("names", field.name).cast("int") - 1).cast(field.dataType).alias(field.name)
+        for field in schema
+    ))
+
+
+def _fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(~field.isin("", '""'), F.when(is_quoted, inner).otherwise(field))
+
+    found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record != "", F.transform(found, unquoted))
+
+
+def _names(header: Column) -> Column:
+    """A header's names, with its place added to one that is empty or has come before."""
+    return F.transform(header, lambda name, place: (
+        F.when(F.array_position(header, name) == place + 1, name).otherwise(F.concat_ws("", name, F.lit("_c"), place))
+    ))
+
+
+def _with_narrowest_types(texts: DataFrame) -> DataFrame:
+    def narrowest(value: Column) -> Column:
+        fits = (
+            (kind, F.bool_and(value.rlike(rf"\A{look}\z") & (value.try_cast(kind).isNull() == value.isNull())))
+            for kind, look in _LOOKS.items()
+        )
+        return F.coalesce(*(F.when(all_fit, kind) for kind, all_fit in fits), F.lit("string"))
+
+    values = [F.struct("*")[name] for name in texts.columns]
+    kinds = texts.agg(F.array(*map(narrowest, values))).first()[0]
+    return texts.select(*(value.cast(kind).alias(name) for value, kind, name in zip(values, kinds, texts.columns)))

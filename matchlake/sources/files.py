@@ -1,13 +1,8 @@
 """Delivered files as rows of ``(file_name, body)``, the form in which the JSON and CSV readers check them."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.sources.inline import inline_table
-from matchlake.storage import markers
-
 # Streams take at most this many files into one batch, so that a backlog is worked off in steps.
 FILES_PER_BATCH = 10_000
 SMALL_FILE_BYTES = 2**20
@@ -30,18 +25,21 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of no bytes at all, which Spark lists but passes over without a word when it reads."""
-    listing = list_files(spark, path)
-    names = ([unquote(uri.rsplit("/", 1)[-1])] for uri in listing.inputFiles())
-    listed = inline_table(spark, names, "file_name string")
-    return listed.join(listing.select(_file_name()), "file_name", "left_anti").withColumn("body", F.lit(""))
+    """The files of no bytes at all, which Spark lists but passes over without a word when it reads.
+
+    The listing that Spark holds anyway becomes a table inside the JVM, so no name passes through Python.
+    """
+    listing, jvm = list_files(spark, path), spark._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing._jdf.inputFiles())
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    names = listed.select(_file_name(F.substring_index("value", "/", -1)))
+    return names.join(listing.select(_file_name()), "file_name", "left_anti").withColumn("body", F.lit(""))
 
 
-def has_small_files(spark: SparkSession, path: str) -> bool:
-    """Whether the files at ``path`` are so small on average that a task's share of them is little data."""
-    file_system, target = markers.locate(spark, path)
-    summary = file_system.getContentSummary(target)
-    return summary.getLength() < summary.getFileCount() * SMALL_FILE_BYTES
+def are_small(sizes: Column) -> Column:
+    """Aggregate: whether files are so small on average that a task's share of them is little data."""
+    return F.avg(sizes) < SMALL_FILE_BYTES
 
 
 def with_match_id(files: DataFrame) -> DataFrame:
@@ -49,9 +47,9 @@ def with_match_id(files: DataFrame) -> DataFrame:
     return files.withColumn("match_id", F.regexp_extract("file_name", r"^-?\d+", 0).try_cast("bigint"))
 
 
-def _file_name() -> Column:
-    """The name of the file that a row was read from. Spark gives it as part of a URI."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+def _file_name(in_uri: Column | str = "_metadata.file_name") -> Column:
+    """A file's name, by default that of the row's own. Spark gives it as part of a URI."""
+    return F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _as_text(files: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ one, without complaint. Here each file gets a status, so that bad ones can be qu
 * ``malformed``: anything else
 """
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
@@ -21,7 +23,8 @@ BAD_STATUSES = ("blank", "malformed")
 ANY_OBJECT = StructType([StructField("__unused__", StringType())])
 
 # The parser stops after the first value and ignores the rest. Inside an envelope that ends with a member of
-# its own, it has to get through the whole body to reach that member.
+# its own, it has to get through the whole body to reach that member. Text after the array that happens to read
+# as further members of the envelope shows in their number.
 _RECORDS, _END, _ERROR = "__file_records__", "__file_end__", "__file_error__"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
@@ -34,13 +37,13 @@ def parse_json_files(files: DataFrame, record: DataType = ANY_OBJECT) -> DataFra
     records = parsed[_RECORDS]
     as_object = ANY_OBJECT if isinstance(record, VariantType) else record
     all_objects = F.forall(records, lambda element: element.try_cast(as_object).isNotNull())
-    good = parsed[_END] & parsed[_ERROR].isNull() & all_objects
+    good = parsed[_END] & parsed[_ERROR].isNull() & all_objects & (F.size(F.json_object_keys(wrapped)) == 2)
     status = (
         F.when(good, F.when(F.size(records) > 0, "ok").otherwise("empty"))
         .when(F.col("body").rlike(r"\A\s*+\z"), "blank")
         .otherwise("malformed")
     )
-    checked = computed_once(files, "_parsed", F.from_json(wrapped, envelope, _STRICT)).withColumn("status", status)
+    checked = computed_once(computed_once(files, "_parsed", F.from_json(wrapped, envelope, _STRICT)), "status", status)
     return checked.withColumn("records", F.when(F.col("status") == "ok", records)).drop("_parsed")
 
 
@@ -50,9 +53,9 @@ def json_records(parsed: DataFrame, *carried: str) -> DataFrame:
     return parsed.select(*carried, F.inline(F.coalesce(F.col("records").cast(fields), F.array())))
 
 
-def bad_files(parsed: DataFrame) -> DataFrame:
-    """``(file_name, status, body)`` of the files to quarantine."""
-    return parsed.where(F.col("status").isin(*BAD_STATUSES)).select("file_name", "status", "body")
+def bad_files(parsed: DataFrame, *carried: str) -> DataFrame:
+    """``(file_name, status, body)`` and the ``carried`` columns of the files to quarantine."""
+    return parsed.where(F.col("status").isin(*BAD_STATUSES)).select("file_name", "status", "body", *carried)
 
 
 def merged_shape() -> Column:
@@ -66,11 +69,31 @@ def merged_schema(shape: str, declared: StructType | None = None) -> StructType:
     return widened(declared or StructType(), arrays[0] if isinstance(arrays, list) else None)
 
 
-def scan_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The records of the good files at ``path``, a file or a folder, each with its ``file_name``.
+def scan_json(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    merge_schema: bool = False,
+    mode: Literal["fail", "skip"] = "fail",
+) -> DataFrame:
+    """The records of the JSON documents at ``path``, a file or a folder, each with its ``file_name``.
 
-    Without a schema, a first pass merges those of all the files; a field that a file lacks is null.
+    A document is an array of objects or one object, and a blank file holds nothing. Any other file fails the read,
+    or is left out whole with ``mode="skip"``. Without a schema or with ``merge_schema``, a first pass adds the fields
+    of all the files. A field that a file lacks is null.
     """
-    files = read_files(spark, path)
-    schema = schema or merged_schema(parse_json_files(files).agg(merged_shape()).first()[0])
-    return json_records(parse_json_files(files, schema), "file_name")
+    if mode not in ("fail", "skip"):
+        raise ValueError(f"mode must be 'fail' or 'skip', not {mode!r}")
+    body, is_lone = F.col("body"), F.col("is_lone")
+    files = read_files(spark, path).withColumn("is_lone", body.rlike(r"\A\s*+\{"))
+    files = files.withColumn("body", F.when(is_lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body))
+    is_damaged = (F.col("status") == "malformed") | is_lone & (F.size("records") > 1)
+    verdict = F.raise_error(F.concat("file_name", F.lit(" is no JSON document"))) if mode == "fail" else F.lit(False)
+
+    def documents(record: StructType) -> DataFrame:
+        return parse_json_files(files, record).where(F.when(is_damaged, verdict).otherwise(True))
+
+    if schema is None or merge_schema:
+        schema = merged_schema(documents(schema or ANY_OBJECT).agg(merged_shape()).first()[0], schema)
+    return json_records(documents(schema), "file_name")

@@ -4,15 +4,20 @@ Each task opens a file read-only and reads a range of row ids, so the files must
 all executors see.
 """
 
+import json
 import math
+import os
 import sqlite3
+import zlib
 from collections.abc import Iterator
 from contextlib import closing
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     BinaryType,
@@ -25,15 +30,19 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from matchlake.storage.scratch import Scratch
+
 SPLIT_BYTES = 64 * 2**20
 _MIN_TASK_BYTES = 2**20
 _BATCH_ROWS = 20_000
+_MIN_ROW_BYTES = 8
+_CORES_PER_PROBE = 8
 _SQLITE_HEADER = b"SQLite format 3\0"
 _NARROW_INTEGERS = {"INT", "MEDIUMINT", "SMALLINT", "TINYINT"}
 
 
 class _Split(NamedTuple):
-    """The ``nth`` of ``parts`` equal ranges of a table's row ids in a file."""
+    """The ``nth`` of ``parts`` equal parts of a table in a file."""
 
     file: str
     nth: int
@@ -45,36 +54,36 @@ def scan_sqlite(spark: SparkSession, path: str, table: str, *, split_bytes: int
 
     Columns keep their declared types and values are not converted: one that doesn't fit fails the read.
     """
-    schema, sizes = _find_table(path, table)
-    n_bytes = sum(sizes.values())
-    split_bytes = min(split_bytes, max(_MIN_TASK_BYTES, n_bytes // spark.sparkContext.defaultParallelism))
-    parts = {file: math.ceil(size / split_bytes) for file, size in sizes.items()}
-    splits = [_Split(file, nth, count) for file, count in parts.items() for nth in range(count)]
-    arrow_schema = to_arrow_schema(schema)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                yield from _read_split(splits[number], table, arrow_schema)
-
-    tasks = min(len(splits), math.ceil(n_bytes / min(split_bytes, _MIN_TASK_BYTES)))
-    return spark.range(0, len(splits), numPartitions=tasks).mapInArrow(read, schema)
-
-
-def _find_table(path: str, table: str) -> tuple[StructType, dict[str, int]]:
-    """The table's columns, and the size of each file that has it."""
-    schema, sizes = None, {}
-    for file in _database_files(path):
-        with closing(_open(str(file))) as database:
-            found = _schema_of(database, table)
-        if not found.fields:
-            continue
-        if schema is not None and found != schema:
-            raise ValueError(f"{table} has different columns in {file} than in the files before it")
-        schema, sizes[str(file)] = found, file.stat().st_size
-    if schema is None:
+    cores = spark.sparkContext.defaultParallelism
+    n_probes = math.ceil(cores / _CORES_PER_PROBE)
+    probes = spark.range(n_probes, numPartitions=n_probes)
+    probe = partial(_probe, mounted_path(path), table, n_probes)
+    files = probes.mapInArrow(probe, "file string, size long, fields string")
+    files, seen = Scratch(spark).save_measured(
+        files, n_files=F.count("*"), n_bytes=F.sum("size"), fields=F.min("fields"), other_fields=F.max("fields")
+    )
+    if not seen["n_files"]:
         raise ValueError(f"no SQLite file at {path} has a table {table}")
-    return schema, sizes
+    if seen["fields"] != seen["other_fields"]:
+        raise ValueError(f"{table} doesn't have the same columns in all the files at {path}")
+
+    schema = StructType.fromJson(json.loads(seen["fields"]))
+    split_bytes = min(split_bytes, max(_MIN_TASK_BYTES, seen["n_bytes"] // cores))
+    parts = F.ceil(F.col("size") / split_bytes)
+    splits = files.select("file", F.explode(F.sequence(F.lit(0), parts - 1)).alias("nth"), parts.alias("parts"))
+    read = partial(_read_splits, table, to_arrow_schema(schema))
+    return splits.repartition(math.ceil(seen["n_bytes"] / split_bytes)).mapInArrow(read, schema)
+
+
+def _probe(root: Path, table: str, n_probes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files in this probe's share of the folder that have the table, each with its size and the columns."""
+    shares = {number for batch in batches for number in batch["id"].to_pylist()}
+    for file in map(Path, os.scandir(root)) if root.is_dir() else [root]:
+        if zlib.crc32(os.fsencode(file.name)) % n_probes in shares and (file == root or _is_database(file)):
+            with closing(_open(str(file))) as database:
+                schema = _schema_of(database, table)
+            if schema.fields:
+                yield pa.record_batch({"file": [str(file)], "size": [file.stat().st_size], "fields": [schema.json()]})
 
 
 def mounted_path(path: str) -> Path:
@@ -84,16 +93,11 @@ def mounted_path(path: str) -> Path:
     return Path(path.removeprefix("file://").removeprefix("file:")).absolute()
 
 
-def _database_files(path: str) -> Iterator[Path]:
-    root = mounted_path(path)
-    if not root.is_dir():
-        yield root
-        return
-    for file in sorted(root.iterdir()):
-        if file.is_file() and not file.name.startswith((".", "_")):
-            with file.open("rb") as stream:
-                if stream.read(len(_SQLITE_HEADER)) == _SQLITE_HEADER:
-                    yield file
+def _is_database(file: Path) -> bool:
+    if not file.is_file() or file.name.startswith((".", "_")):
+        return False
+    with file.open("rb") as stream:
+        return stream.read(len(_SQLITE_HEADER)) == _SQLITE_HEADER
 
 
 def _open(file: str) -> sqlite3.Connection:
@@ -124,22 +128,29 @@ def _schema_of(database: sqlite3.Connection, table: str) -> StructType:
 
 
 def _rows_of(database: sqlite3.Connection, table: str, split: _Split) -> str:
-    """The condition that selects a split. Views and tables without row ids go to the first split whole."""
-    kind, without_row_ids = database.execute("SELECT type, wr FROM pragma_table_list(?)", [table]).fetchone()
-    if kind != "table" or without_row_ids:
-        return "FALSE" if split.nth else "TRUE"
-    # Asked one at a time, each end is a single descent of the tree instead of a scan.
-    ends = (f"coalesce((SELECT {end}(_rowid_) FROM {_quoted(table)}), 0)" for end in ("min", "max"))
-    first, last = database.execute(f"SELECT {', '.join(ends)}").fetchone()
-    start, stop = (first + (last - first + 1) * nth // split.parts for nth in (split.nth, split.nth + 1))
-    return f"_rowid_ BETWEEN {start} AND {stop - 1}"
+    """The clause that selects a split: a range of row ids or, where those are missing or far apart, of positions."""
 
+    def share(first: int, count: int) -> Iterator[int]:
+        return (first + count * nth // split.parts for nth in (split.nth, split.nth + 1))
 
-def _read_split(split: _Split, table: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    kind, without_row_ids = database.execute("SELECT type, wr FROM pragma_table_list(?)", [table]).fetchone()
+    if kind == "table" and not without_row_ids:
+        # Asked one at a time, each end is a single descent of the tree instead of a scan.
+        ends = (f"coalesce((SELECT {end}(_rowid_) FROM {_quoted(table)}), 0)" for end in ("min", "max"))
+        first, last = database.execute(f"SELECT {', '.join(ends)}").fetchone()
+        if last - first < os.path.getsize(split.file) // _MIN_ROW_BYTES:
+            start, stop = share(first, last - first + 1)
+            return f"WHERE _rowid_ BETWEEN {start} AND {stop - 1}"
+    start, stop = share(0, *database.execute(f"SELECT count(*) FROM {_quoted(table)}").fetchone())
+    return f"LIMIT {stop - start} OFFSET {start}"
+
+
+def _read_splits(table: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ", ".join(map(_quoted, schema.names))
-    with closing(_open(split.file)) as database:
-        cursor = database.execute(f"SELECT {names} FROM {_quoted(table)} WHERE {_rows_of(database, table, split)}")
-        while rows := cursor.fetchmany(_BATCH_ROWS):
-            # A checked cast, because building an integer array directly would cut off fractions in silence.
-            columns = [pa.array(values).cast(field.type) for values, field in zip(zip(*rows), schema)]
-            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+    for split in (_Split(**row) for batch in batches for row in batch.to_pylist()):
+        with closing(_open(split.file)) as database:
+            cursor = database.execute(f"SELECT {names} FROM {_quoted(table)} {_rows_of(database, table, split)}")
+            while rows := cursor.fetchmany(_BATCH_ROWS):
+                # A checked cast, because building an integer array directly would cut off fractions in silence.
+                columns = [pa.array(values).cast(field.type) for values, field in zip(zip(*rows), schema)]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)

@@ -30,7 +30,8 @@ WORDS = [
 BROKEN_JSON = [
     "", " \n\t", "[]", "[ ]\n", '[{"id": "cut', '{"id": "lone"}', '{"id": "a"}\n{"id": "b"}\n', "<html>503</html>",
     '[{"id": "tail"}] tail', '[{"id": "a"}][{"id": "b"}]', '[{"id": "mixed"}, 7]', '[{"id": "hole"}, null]', "null",
-    '[[{"id": "deep"}]]', "[{'id': 'single'}]",
+    '[[{"id": "deep"}]]', "[{'id': 'single'}]", '[{"id":"a"}],"next_page":2', '[{"id":"a"}],"more":[{"id":"b"}]',
+    '[],"x":1', '{"id": "a"}, {"id": "b"}',
 ]
 
 
