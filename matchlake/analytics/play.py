@@ -18,10 +18,11 @@ from matchlake.operators.relational import (
 from matchlake.plans.silver import DETAIL_NAMES
 from matchlake.storage.scratch import materialize
 
-PASS, SHOT = "Pass", "Shot"
+PASS, CARRY, SHOT = "Pass", "Carry", "Shot"
 PITCH_LENGTH, PITCH_WIDTH, ZONE_SIZE = 120, 80, 10
 # Quantiles are off by at most this fraction of the rows.
 QUANTILE_ERROR = 0.0005
+_STRETCH_INDEXES = 64
 
 
 def each_once(events: DataFrame, *columns: str | Column) -> DataFrame:
@@ -88,12 +89,16 @@ def player_club_spells(events: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def possession_chains(events: DataFrame) -> DataFrame:
-    """One row per spell of possession: who had the ball, how it began and ended, and how long it took."""
+    """One row per spell of possession: who had the ball, how it began and ended, and how long it took.
+
+    The events are shuffled once, in short stretches of a spell. Copies meet there and the stretch is summed up, so
+    that only summaries move again, and a spell of any length is shared among tasks.
+    """
     clock = (F.col("minute") * 60 + F.col("second")).alias("clock")
-    steps = each_once(
-        require_not_null(events, "possession", "index"),
-        "match_id", "possession", "index", "event_type", "possession_team", "play_pattern", clock,
-    )
+    stretch = F.floor(F.col("index") / _STRETCH_INDEXES).alias("stretch")
+    steps = require_not_null(events, "possession", "index").select(
+        "id", "match_id", "possession", "index", "event_type", "possession_team", "play_pattern", clock, stretch
+    ).repartition("match_id", "possession", "stretch").distinct()
     spells = steps.groupBy("match_id", "possession").agg(
         F.min(F.struct("index", "id", "possession_team", "play_pattern")).alias("first"),
         F.max(F.struct("index", "id", "event_type"))["event_type"].alias("last_type"),
@@ -108,15 +113,20 @@ def possession_chains(events: DataFrame) -> DataFrame:
     )
 
 
-def pitch_zone_activity(events: DataFrame) -> DataFrame:
-    """Each team's events on a 12 by 8 grid, as heat map input. Events off the pitch don't count."""
+def with_zone(events: DataFrame) -> DataFrame:
+    """The events that lie on the pitch, with their ``zone_x`` and ``zone_y`` on a 12 by 8 grid."""
     x, y = F.get("location", 0), F.get("location", 1)
 
     def zone(coordinate: Column, extent: int) -> Column:
         return F.least(F.floor(coordinate / ZONE_SIZE), F.lit(extent // ZONE_SIZE - 1)).cast("int")
 
-    on_pitch = require_not_null(events, "team").where(x.between(0, PITCH_LENGTH) & y.between(0, PITCH_WIDTH))
-    placed = each_once(on_pitch, "team", zone(x, PITCH_LENGTH).alias("zone_x"), zone(y, PITCH_WIDTH).alias("zone_y"))
+    on_pitch = events.where(x.between(0, PITCH_LENGTH) & y.between(0, PITCH_WIDTH))
+    return on_pitch.withColumns({"zone_x": zone(x, PITCH_LENGTH), "zone_y": zone(y, PITCH_WIDTH)})
+
+
+def pitch_zone_activity(events: DataFrame) -> DataFrame:
+    """Each team's events on a 12 by 8 grid, as heat map input. Events off the pitch don't count."""
+    placed = each_once(with_zone(require_not_null(events, "team")), "team", "zone_x", "zone_y")
     counts = placed.groupBy("team", "zone_x", "zone_y").agg(F.count("*").alias("total_eventos"))
     return counts.withColumn("share", share_within("total_eventos", "team"))
 
@@ -147,8 +157,8 @@ def event_transitions(events: DataFrame, piece_rows: int | None = None) -> DataF
     """
     ordered = require_not_null(events, "index", "period", "team")
     pieces = plan_pieces(ordered, ["match_id", "period"], ["index", "id"], piece_rows)
-    distinct = each_once(ordered, "match_id", "period", "index", "team", "event_type")
-    steps = with_next(distinct, pieces, ["team", "event_type"])
+    narrow = ordered.select("id", "match_id", "period", "index", "team", "event_type")
+    steps = with_next(narrow, pieces, ["team", "event_type"], distinct=True)
     steps = steps.withColumnsRenamed({"event_type": "from_type", "next_event_type": "to_type"})
     counts = steps.groupBy("team", "from_type", "to_type").agg(
         F.count("*").alias("n_steps"), F.count_if(F.col("team") == F.col("next_team")).alias("n_same_team")

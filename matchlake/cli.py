@@ -9,12 +9,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake import defaults, schemas
-from matchlake.plans import analysis, bronze, dashboard, gold, incremental, rebuild, silver, tables
+from matchlake.plans import (
+    analysis,
+    bronze,
+    dashboard,
+    gold,
+    incremental,
+    press_tables,
+    rebuild,
+    recovery,
+    silver,
+    tables,
+    update,
+)
 from matchlake.plans.steps import stored_report
+from matchlake.plans.topics import set_topics
 from matchlake.queries.catalogue import named_queries
 from matchlake.session import get_session
 from matchlake.sources.csv_files import stream_csv
-from matchlake.sources.export import stream_parquet
+from matchlake.sources.export import read_table, stream_parquet
+from matchlake.sources.files import stream_files
 from matchlake.storage.lake import IncompleteTable, Lake
 from matchlake.storage.scratch import discard_run_folder
 from matchlake.streaming import jobs
@@ -28,6 +42,7 @@ _RAW_LOCATIONS = {
 _STREAMS = {
     "event-files": "append the events of arriving JSON files to silver",
     "news-files": "append the articles of arriving CSV files to silver and count their keywords",
+    "press": "add the articles of arriving CSV files to the lake's silver and gold press tables",
     "player-stats": "keep player activity current from arriving Parquet events",
     "momentum": "keep five-minute team activity current from arriving Parquet events",
     "mentions": "keep daily mentions current from arriving Parquet articles",
@@ -36,12 +51,13 @@ _STREAMS = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, sources, topics, names, preview, buckets = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    lake, sources, topics, names, preview, buckets, layout = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     for name, meaning in _RAW_LOCATIONS.items():
         sources.add_argument(f"--{name}", help=meaning)
     sources.add_argument("--export", help="folder of Parquet exports, in place of the four raw locations")
-    topics.add_argument("--topics", nargs="+", default=defaults.TOPICS, help="terms that make an article on topic")
+    topics.add_argument("--topics", nargs="+", help="terms that make an article on topic; the lake keeps them")
+    layout.add_argument("--updatable", action="store_true", help="store each event once, so that 'update' can be used")
     names.add_argument("--watch", nargs="+", default=defaults.WATCHED_NAMES, help="names to look for in the press")
     preview.add_argument("--preview", type=int, default=5, help="rows of each table to log")
     buckets.add_argument("--buckets", type=int, help="folders of a live table that is new; by default one per core")
@@ -54,17 +70,22 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("refresh", _refresh, lake, sources, topics, names)
-    command("resume", _resume, lake, sources, topics, names)
+    command("refresh", _refresh, lake, sources, topics, names, layout)
+    command("resume", _resume, lake, sources, topics, names, layout)
     command("bronze", _bronze, lake, sources)
-    command("silver", _silver, lake, topics, preview)
+    command("silver", _silver, lake, topics, preview, layout)
     command("gold", _gold, lake, names, preview)
     command("analysis", _analysis, lake).add_argument("--clusters", type=int, default=defaults.CLUSTER_COUNT)
     command("dashboard", _dashboard, lake)
-    merge = command("merge", _merge, lake, buckets)
+    command("profile", _profile, lake, preview)
+    command("segments", _segments, lake)
+    command("recover", _recover, lake)
+    command("topics", _topics, lake).add_argument("terms", nargs="+")
+    command("update", _update, lake, names).add_argument("deliveries", help="folder with the changes as Parquet")
+    merge = command("merge", _merge, lake, topics, buckets)
     merge.add_argument("table", choices=("results", "league-stats", "events", "keywords"))
     merge.add_argument("changes", help="Parquet table of result changes, event files or press files")
-    stream = command("stream", _stream, lake, names, buckets)
+    stream = command("stream", _stream, lake, topics, names, buckets)
     stream.add_argument("job", choices=_STREAMS, metavar="job", help="; ".join(map(": ".join, _STREAMS.items())))
     stream.add_argument("inbox", help="folder in which the files arrive")
     stream.add_argument("--every", help='keep running with this interval, such as "30 seconds"')
@@ -77,7 +98,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _lake(args: argparse.Namespace) -> Lake:
-    return Lake(get_session(), args.lake, buckets=getattr(args, "buckets", None))
+    lake = Lake(get_session(), args.lake, buckets=getattr(args, "buckets", None))
+    if topics := getattr(args, "topics", None):
+        set_topics(lake, topics)
+    return lake
 
 
 def _sources(args: argparse.Namespace) -> bronze.Sources:
@@ -90,19 +114,19 @@ def _sources(args: argparse.Namespace) -> bronze.Sources:
 
 
 def _show(report: DataFrame) -> None:
-    report.show(40, truncate=60)
+    report.show(60, truncate=60)
 
 
 def _refresh(args: argparse.Namespace) -> None:
     """Rebuild all tables from the sources."""
     sources, lake = _sources(args), _lake(args)
-    _show(rebuild.refresh_lake(lake, sources, gold.watch_list(lake.spark, args.watch), args.topics))
+    _show(rebuild.refresh_lake(lake, sources, gold.watch_list(lake.spark, args.watch), updatable=args.updatable))
 
 
 def _resume(args: argparse.Namespace) -> None:
     """Finish a rebuild that stopped."""
     sources, lake = _sources(args), _lake(args)
-    _show(rebuild.resume_lake(lake, sources, gold.watch_list(lake.spark, args.watch), args.topics))
+    _show(rebuild.resume_lake(lake, sources, gold.watch_list(lake.spark, args.watch), updatable=args.updatable))
 
 
 def _bronze(args: argparse.Namespace) -> None:
@@ -114,7 +138,7 @@ def _bronze(args: argparse.Namespace) -> None:
 def _silver(args: argparse.Namespace) -> None:
     """Clean the stored bronze tables."""
     lake = _lake(args)
-    _show(stored_report(lake.spark, silver.build_silver(lake, topics=args.topics, preview=args.preview)))
+    _show(stored_report(lake.spark, silver.build_silver(lake, updatable=args.updatable, preview=args.preview)))
 
 
 def _gold(args: argparse.Namespace) -> None:
@@ -136,6 +160,33 @@ def _dashboard(args: argparse.Namespace) -> None:
     _show(stored_report(lake.spark, dashboard.build_dashboard(lake)))
 
 
+def _profile(args: argparse.Namespace) -> None:
+    """Preview the stored silver tables and profile their columns."""
+    _show(silver.profile_silver(_lake(args), args.preview))
+
+
+def _segments(args: argparse.Namespace) -> None:
+    """Show the centres, profiles and silhouettes of the stored segmentations."""
+    _show(analysis.segmentation_report(_lake(args)))
+
+
+def _recover(args: argparse.Namespace) -> None:
+    """Recover the whole records of quarantined JSON files, and show the files that could not be read to their end."""
+    _show(recovery.recover_quarantine(_lake(args)).where("outcome != 'whole'"))
+
+
+def _topics(args: argparse.Namespace) -> None:
+    """Move the lake's press tables, and all later jobs, to a new topic list."""
+    press_tables.switch_topics(_lake(args), args.terms)
+
+
+def _update(args: argparse.Namespace) -> None:
+    """Carry result changes and delivered match, event and press files through an updatable lake."""
+    lake = _lake(args)
+    delivered = (read_table(lake.spark, args.deliveries, name) for name in update.Deliveries._fields)
+    _show(update.update_lake(lake, update.Deliveries(*delivered), gold.watch_list(lake.spark, args.watch)))
+
+
 def _merge(args: argparse.Namespace) -> None:
     """Merge changes into a table. A live table that isn't there yet is first built from bronze."""
     lake = _lake(args)
@@ -168,6 +219,7 @@ def _stream(args: argparse.Namespace) -> None:
             lambda: jobs.ingest_articles(lake, stream_csv(lake.spark, inbox, schemas.DELIVERED_ARTICLE), every=every),
             lambda: jobs.follow_keyword_counts(lake, every=every),
         ],
+        "press": [lambda: jobs.follow_press_files(lake, stream_files(lake.spark, inbox), every=every)],
         "player-stats": [lambda: jobs.follow_player_stats(lake, arriving(schemas.EVENT), every=every)],
         "momentum": [lambda: jobs.follow_match_momentum(lake, arriving(schemas.EVENT), every=every)],
         "mentions": [lambda: jobs.follow_daily_mentions(lake, arriving(schemas.ARTICLE), names, every=every)],

@@ -107,9 +107,13 @@ def number_rows(
     return rows.withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0))).drop(PIECE, "_before")
 
 
-def with_next(df: DataFrame, pieces: Pieces, columns: Sequence[str]) -> DataFrame:
-    """The rows that have a successor in their group, with its ``columns`` as ``next_<column>``."""
+def with_next(df: DataFrame, pieces: Pieces, columns: Sequence[str], *, distinct: bool = False) -> DataFrame:
+    """The rows that have a successor in their group, with its ``columns`` as ``next_<column>``.
+
+    With ``distinct``, rows in the same place of the order are copies and count once, at no further shuffle.
+    """
     ahead = {f"next_{column}": F.lead(column).over(pieces.window()) for column in columns}
-    followed = F.lead(F.lit(True)).over(pieces.window())
+    place = F.struct(*pieces.order)
+    followed = F.lead(place).over(pieces.window()) != place if distinct else F.lead(F.lit(True)).over(pieces.window())
     rows = pieces.assign(df, overlap=True).withColumns({**ahead, "_followed": followed})
     return rows.where("_followed").drop(PIECE, "_followed")

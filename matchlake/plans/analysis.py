@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.defaults import CLUSTER_COUNT, SEED
@@ -22,18 +22,22 @@ from matchlake.storage.lake import Lake, Table
 log = logging.getLogger(__name__)
 
 TOP_KEYWORDS = 20
+_REPORT = """entity string, cluster int, feature string, overall_mean double, overall_deviation double, centre double,
+    n_members bigint, member_mean double, silhouette double"""
 
 
 @dataclass(frozen=True)
 class Segments:
-    """One segmentation: the gold table it reads, the one it writes, and the columns of its profile.
+    """One segmentation: the gold table it reads, the two tables it writes, and the columns of its profile.
 
     ``features`` maps each feature to the profile column of its centre, and ``means`` maps the profile's mean
     columns to the features they average.
     """
 
+    entity: str
     source: Table
     target: Table
+    report: Table
     columns: tuple[str, ...]
     features: Mapping[str, str]
     size: str
@@ -60,8 +64,10 @@ class Segments:
 
 
 TEAMS = Segments(
+    entity="teams",
     source=tables.TEAM_STATS,
     target=tables.TEAM_CLUSTERS,
+    report=tables.TEAM_SEGMENTATION,
     columns=(
         "home_team_api_id", "cluster", "media_goles_marcados", "media_goles_recibidos", "partidos_local",
         "nombre_equipo",
@@ -75,8 +81,10 @@ TEAMS = Segments(
     means={"media_goles_marcados": "media_goles_marcados", "media_goles_recibidos": "media_goles_recibidos"},
 )
 PLAYERS = Segments(
+    entity="players",
     source=tables.PLAYER_STATS,
     target=tables.PLAYER_CLUSTERS,
+    report=tables.PLAYER_SEGMENTATION,
     columns=("player", "team", "cluster", "total_acciones", "duracion_media_accion"),
     features={"total_acciones": "centre_actions", "duracion_media_accion": "centre_duration"},
     size="num_jugadores",
@@ -85,26 +93,34 @@ PLAYERS = Segments(
 
 
 class Analysed(NamedTuple):
-    """A table that the analysis wrote, with the profile of its clusters if it has any."""
+    """A table that the analysis wrote, with the mean silhouette if it has at least two clusters."""
 
     table: Table
     n_rows: int
-    profile: list[Row]
-
-    @property
-    def silhouette(self) -> float | None:
-        """The model's mean silhouette, which takes at least two clusters."""
-        return self.profile[0].silhouette if self.profile else None
+    silhouette: float | None = None
 
 
 def store_segments(lake: Lake, segments: Segments, k: int = CLUSTER_COUNT, seed: int = SEED) -> Analysed:
-    """Fit on the stored statistics, replace the cluster table, and log its centres, profile and silhouette."""
+    """Fit on the stored statistics, and replace the report of the fit and then the cluster table."""
     stats = lake.read(segments.source)
     model = segments.fit(stats, k, seed)
-    n_rows = lake.replace(segments.target, segments.assign(stats, model))
-    profile = segments.profile(lake.read(segments.target), model).collect()
+    clusters, scaling = segments.assign(stats, model), model.scaling
+    means = {name: F.avg(name) for name in scaling.features}
+    profile = sorted(cluster_profile(clusters, model, "size", means).collect())
+    report = [
+        (segments.entity, row.cluster, name, mean, deviation, centre, row.size, row[name], row.silhouette)
+        for row in profile
+        for name, mean, deviation, centre in zip(scaling.features, scaling.means, scaling.deviations, row.centre)
+    ]
+    lake.replace(segments.report, inline_table(lake.spark, report, _REPORT).coalesce(1))
     log.info("%s has the clusters:%s", segments.target, "".join(f"\n  {row.asDict()}" for row in profile))
-    return Analysed(segments.target, n_rows, profile)
+    n_rows = lake.replace(segments.target, clusters)
+    return Analysed(segments.target, n_rows, profile[0].silhouette if profile else None)
+
+
+def segmentation_report(lake: Lake) -> DataFrame:
+    """The scaling, centres, member means and silhouettes of both stored segmentations, without fitting again."""
+    return lake.read(TEAMS.report).union(lake.read(PLAYERS.report))
 
 
 def segment_steps(lake: Lake) -> Steps:
@@ -122,7 +138,7 @@ def build_analysis(lake: Lake, k: int = CLUSTER_COUNT, seed: int = SEED) -> list
     def refresh_keywords() -> Analysed:
         n_rows = lake.replace(tables.KEYWORDS, keyword_frequencies(lake.read(tables.GOLD_NEWS)))
         log_previews(lake, [tables.KEYWORDS], TOP_KEYWORDS)
-        return Analysed(tables.KEYWORDS, n_rows, [])
+        return Analysed(tables.KEYWORDS, n_rows)
 
     fits = [partial(store_segments, lake, segments, k, seed) for segments in (TEAMS, PLAYERS)]
     return run_together(lake.spark, [*fits, refresh_keywords])

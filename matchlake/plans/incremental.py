@@ -6,7 +6,6 @@ and a merge can be run again after a stop, with the same result.
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,52 +13,67 @@ from pyspark.sql import functions as F
 from matchlake import schemas
 from matchlake.operators.relational import join_groups, latest, require_not_null
 from matchlake.plans import gold, silver, tables
+from matchlake.plans.topics import lake_topics
 from matchlake.session import run_together
 from matchlake.sources.csv_files import csv_records
 from matchlake.sources.json_files import BAD_STATUSES, parse_json_files
-from matchlake.storage.lake import Lake
+from matchlake.storage.lake import Lake, Table
 from matchlake.storage.merge import Merger
 from matchlake.storage.scratch import Scratch
 
 _HOME_TEAM = ("home_team_api_id",)
 _TEAM_SUMS = ("partidos_local", "total_goles_marcados", "total_goles_recibidos")
 _EVENT_VERSION = ("delivered_at", "file_name", "place_in_file")
+# The receipts of so many consecutive result ids share a folder.
+_RESULT_SPAN = 1024
 
 
-class _Fresh(NamedTuple):
-    """Stored changes, one to an id, that have yet to be applied, and the range of their ids."""
-
-    rows: DataFrame
-    first_id: int | str
-    last_id: int | str
-
-    def affected(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` with a changed id. The range lets Parquet skip the row groups outside it."""
-        in_range = table.where(F.col("id").between(self.first_id, self.last_id))
-        return in_range.join(self.rows.select("id"), "id", "left_semi")
-
-
-def _unapplied(scratch: Scratch, changes: DataFrame, applied: DataFrame, version: Sequence[str]) -> _Fresh | None:
+def _unapplied(scratch: Scratch, changes: DataFrame, applied: DataFrame, version: Sequence[str]) -> DataFrame | None:
     """Each id's newest change, unless that version or a newer one has been applied; ``None`` if nothing is left."""
     seen = applied.select(F.col("id").alias("_id"), F.struct(*version).alias("_version"))
     is_applied = (F.col("id") == F.col("_id")) & (F.col("_version") >= F.struct(*version))
     pending = latest(changes, ["id"], version).join(seen, is_applied, "left_anti")
-    rows, ids = scratch.save_measured(require_not_null(pending, "id"), first_id=F.min("id"), last_id=F.max("id"))
-    return None if ids["first_id"] is None else _Fresh(rows, **ids)
+    return _stored_unless_empty(scratch, require_not_null(pending, "id"))
+
+
+def unapplied_files(scratch: Scratch, merger: Merger, files: DataFrame) -> DataFrame | None:
+    """The files for whose ``file_name`` there is no receipt, stored; ``None`` if there are none."""
+    applied = merger.receipts(files.select("file_name"))
+    return _stored_unless_empty(scratch, files.join(applied, "file_name", "left_anti"))
+
+
+def _stored_unless_empty(scratch: Scratch, rows: DataFrame) -> DataFrame | None:
+    stored, seen = scratch.save_measured(rows, n=F.count("*"))
+    return stored if seen["n"] else None
+
+
+def append_files(lake: Lake, table: Table, files: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> None:
+    """Add to a table the ``rows_of`` those files that it has not had yet."""
+    merger = Merger(lake, table, receipt_key="file_name")
+    with Scratch(lake.spark) as scratch:
+        if (new := unapplied_files(scratch, merger, files)) is not None:
+            merger.append(rows_of(new), new.select("file_name"))
+
+
+def set_aside(lake: Lake, quarantine: Table, key: Sequence[str], rejected: DataFrame) -> None:
+    """Add rejected input to a quarantine table, once for each ``key`` however often it is delivered."""
+    if lake.has(quarantine):
+        Merger(lake, quarantine, key).upsert(rejected)
+    else:
+        lake.replace(quarantine, rejected)
 
 
 def merge_results(lake: Lake, updates: DataFrame) -> None:
-    """Apply a log of whole result rows to the silver results, rewriting only the months that it touches.
+    """Apply a log of whole result rows to the silver results, rewriting only the months in which a row changes.
 
     An update can add, repair or move a match, or void it by taking away its score or date.
     """
-    merger = Merger(lake, tables.SILVER_RESULTS, ["id"])
-    updates = updates.select("update_id", *silver.RESULT_COLUMNS)
-    receipt = updates.select("id", "update_id").schema
+    merger = Merger(lake, tables.SILVER_RESULTS, ["id"], receipt_span=_RESULT_SPAN)
+    updates, receipt = updates.select("update_id", *silver.RESULT_COLUMNS), ["id", "update_id"]
     with Scratch(lake.spark) as scratch:
-        if fresh := _unapplied(scratch, updates, merger.receipts(receipt), ["update_id"]):
-            shaped = silver.shape_results(fresh.rows)
-            merger.upsert(shaped, keep=silver.is_valid_result(), receipts=fresh.rows.select(receipt.names))
+        fresh = _unapplied(scratch, updates, merger.receipts(updates.select(receipt)), ["update_id"])
+        if fresh is not None:
+            merger.upsert(silver.shape_results(fresh), keep=silver.is_valid_result(), receipts=fresh.select(receipt))
 
 
 def _merge_goal_totals(
@@ -71,26 +85,27 @@ def _merge_goal_totals(
 ) -> None:
     """Take back what each changed result had added to its group, and add its new version.
 
-    ``original`` holds the raw results that the table was first built from; it is only searched for the changed
-    ids. ``describe`` makes the table's rows from ``gold.goal_totals``, whose sums it keeps under ``stored_as``.
+    The receipts hold each result's current version, and a merge reads only the folders of the ids that it changes.
+    The first merge starts them from ``original``, the raw results that the table was built from. ``describe`` makes
+    the table's rows from ``gold.goal_totals``, whose sums it keeps under ``stored_as``.
     """
     updates = updates.select("update_id", *silver.RESULT_COLUMNS)
-    applied = merger.receipts(updates.schema)
+    if not merger.has_receipts():
+        merger.start_receipts(original.withColumn("update_id", F.lit(None)).to(updates.schema.toNullable()))
+    applied = merger.receipts(updates)
     with Scratch(original.sparkSession) as scratch:
         fresh = _unapplied(scratch, updates, applied, ["update_id"])
         if fresh is None:
             return
-        versions = applied.unionByName(original.select(*silver.RESULT_COLUMNS), allowMissingColumns=True)
-        replaced = latest(fresh.affected(versions), ["id"], ["update_id"])
-        added = silver.clean_results(fresh.rows).withColumn("_sign", F.lit(1))
-        withdrawn = silver.clean_results(replaced).withColumn("_sign", F.lit(-1))
-        change = gold.goal_totals(added.union(withdrawn), merger.key, F.col("_sign"))
-        stored = merger.stored().select(*merger.key, F.array(*stored_as).alias("_before"))
+        added = silver.clean_results(fresh).withColumn("_sign", F.lit(1))
+        withdrawn = silver.clean_results(applied.join(fresh, "id", "left_semi")).withColumn("_sign", F.lit(-1))
+        change = scratch.save(gold.goal_totals(added.union(withdrawn), merger.key, F.col("_sign")))
+        stored = merger.stored(change).select(*merger.key, F.array(*stored_as).alias("_before"))
         after = join_groups(change, stored, merger.key, "left").withColumns({
             name: F.col(name) + F.coalesce(F.col("_before")[nth], F.lit(0))
             for nth, name in enumerate(change.drop(*merger.key).columns)
         })
-        merger.upsert(describe(after.drop("_before")), keep=F.col(stored_as[0]) > 0, receipts=fresh.rows)
+        merger.upsert(describe(after.drop("_before")), keep=F.col(stored_as[0]) > 0, receipts=fresh)
 
 
 def store_league_stats(lake: Lake, original: DataFrame, leagues: DataFrame, countries: DataFrame) -> int:
@@ -103,7 +118,7 @@ def merge_league_stats(
     lake: Lake, original: DataFrame, updates: DataFrame, leagues: DataFrame, countries: DataFrame
 ) -> None:
     """Replace the league seasons that an updated match left or entered, and delete those left empty."""
-    merger = Merger(lake, tables.LIVE_LEAGUE_STATS, gold.LEAGUE_SEASON)
+    merger = Merger(lake, tables.LIVE_LEAGUE_STATS, gold.LEAGUE_SEASON, receipt_span=_RESULT_SPAN)
     describe = partial(gold.describe_league_seasons, leagues=leagues, countries=countries)
     _merge_goal_totals(merger, original, updates, ("total_partidos", *gold.GOAL_SUMS), describe)
 
@@ -120,18 +135,17 @@ def store_team_totals(lake: Lake, original: DataFrame) -> int:
 
 def merge_team_totals(lake: Lake, original: DataFrame, updates: DataFrame) -> None:
     """Correct the totals of the teams that an updated match left or entered, and delete teams left without one."""
-    merger = Merger(lake, tables.LIVE_TEAM_TOTALS, _HOME_TEAM)
+    merger = Merger(lake, tables.LIVE_TEAM_TOTALS, _HOME_TEAM, receipt_span=_RESULT_SPAN)
     _merge_goal_totals(merger, original, updates, _TEAM_SUMS, _as_team_totals)
 
 
 def store_events(lake: Lake, raw: DataFrame) -> int:
     """Start the live event table: each typed event once, flat, in folders by match."""
-    events = silver.clean_events(raw, "match_id").distinct()
-    return lake.replace(tables.LIVE_EVENTS, events.withColumn("file_name", F.lit(None).cast("string")))
+    return silver.store_events_once(lake, tables.LIVE_EVENTS, raw, "file_name")
 
 
-def merge_events(lake: Lake, files: DataFrame) -> None:
-    """Merge event files, given as ``(file_name, match_id, delivered_at, body)``, into the live events by id.
+def merge_events(lake: Lake, files: DataFrame, table: Table = tables.LIVE_EVENTS) -> None:
+    """Merge event files, given as ``(file_name, match_id, delivered_at, body)``, into a table of events by id.
 
     The latest delivery wins, then the greater file name, then the later place in the file. A version replaces
     the whole event, and one without a type removes it. Bad files and events without an id are quarantined.
@@ -144,17 +158,18 @@ def merge_events(lake: Lake, files: DataFrame) -> None:
     )
     with Scratch(lake.spark) as scratch:
         delivered = scratch.save(rows)
-        run_together(lake.spark, (partial(step, lake, delivered) for step in (_apply_events, _quarantine_deliveries)))
+        steps = partial(_apply_events, lake, table, delivered), partial(_quarantine_deliveries, lake, delivered)
+        run_together(lake.spark, steps)
 
 
-def _apply_events(lake: Lake, delivered: DataFrame) -> None:
-    merger = Merger(lake, tables.LIVE_EVENTS, ["id"])
+def _apply_events(lake: Lake, table: Table, delivered: DataFrame) -> None:
+    merger, receipt = Merger(lake, table, ["id"]), ["id", *_EVENT_VERSION]
     events = silver.flatten_events(delivered.select("match_id", *_EVENT_VERSION, "event.*"))
     versions = events.select(*silver.EVENT_COLUMNS, "match_id", *_EVENT_VERSION)
-    receipt = versions.select("id", *_EVENT_VERSION).schema
     with Scratch(lake.spark) as scratch:
-        if fresh := _unapplied(scratch, versions, merger.receipts(receipt), _EVENT_VERSION):
-            merger.upsert(fresh.rows, keep=F.col("event_type").isNotNull(), receipts=fresh.rows.select(receipt.names))
+        fresh = _unapplied(scratch, versions, merger.receipts(versions.select(receipt)), _EVENT_VERSION)
+        if fresh is not None:
+            merger.upsert(fresh, keep=F.col("event_type").isNotNull(), receipts=fresh.select(receipt))
 
 
 def _quarantine_deliveries(lake: Lake, delivered: DataFrame) -> None:
@@ -165,28 +180,23 @@ def _quarantine_deliveries(lake: Lake, delivered: DataFrame) -> None:
         F.when(no_id, "no_id").otherwise(F.col("status")).alias("reason"),
         F.coalesce("body", F.to_json("event")).alias("body"),
     )
-    if lake.has(tables.REJECTED_DELIVERIES):
-        Merger(lake, tables.REJECTED_DELIVERIES, ["file_name", "place_in_file"]).upsert(rejected)
-    else:
-        lake.replace(tables.REJECTED_DELIVERIES, rejected)
+    set_aside(lake, tables.REJECTED_DELIVERIES, ["file_name", "place_in_file"], rejected)
 
 
 def store_keyword_counts(lake: Lake, archive: DataFrame) -> int:
     """Start the live keyword counts from raw articles. ``added`` will count what deliveries add to them."""
-    counts = gold.keyword_frequencies(silver.on_topic(archive))
+    counts = gold.keyword_frequencies(silver.on_topic(archive, lake_topics(lake)))
     return lake.replace(tables.LIVE_KEYWORDS, counts.withColumn("added", F.lit(0).cast("bigint")))
 
 
 def merge_keyword_counts(lake: Lake, files: DataFrame) -> None:
     """Add the keywords of the CSV files in ``(file_name, body)`` whose names have not been counted yet."""
-    merger = Merger(lake, tables.LIVE_KEYWORDS, ["palabra"])
-    counted = merger.receipts(files.select("file_name").schema)
-    new_files = files.select("file_name", "body").join(counted, "file_name", "left_anti")
-    if new_files.isEmpty():
-        return
-    articles = silver.on_topic(csv_records(new_files, schemas.DELIVERED_ARTICLE))
-    added = gold.keyword_frequencies(articles).withColumnRenamed("frecuencia", "_new")
-    counts = added.join(merger.stored(), "palabra", "left").select(
-        "palabra", *((F.coalesce(column, F.lit(0)) + F.col("_new")).alias(column) for column in ("frecuencia", "added"))
-    )
-    merger.upsert(counts, receipts=new_files.select("file_name"))
+    merger = Merger(lake, tables.LIVE_KEYWORDS, ["palabra"], "file_name")
+    with Scratch(lake.spark) as scratch:
+        if (new_files := unapplied_files(scratch, merger, files.select("file_name", "body"))) is None:
+            return
+        articles = silver.on_topic(csv_records(new_files, schemas.DELIVERED_ARTICLE), lake_topics(lake))
+        added = gold.keyword_frequencies(articles).withColumnRenamed("frecuencia", "_new")
+        sums = ((F.coalesce(column, F.lit(0)) + F.col("_new")).alias(column) for column in ("frecuencia", "added"))
+        counts = added.join(merger.stored(), "palabra", "left").select("palabra", *sums)
+        merger.upsert(counts, receipts=new_files.select("file_name"))

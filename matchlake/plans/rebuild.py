@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from matchlake.defaults import TOPICS
 from matchlake.plans.analysis import segment_steps
 from matchlake.plans.bronze import Sources, load_bronze
 from matchlake.plans.gold import build_gold
@@ -14,26 +13,45 @@ from matchlake.storage.lake import Lake
 
 
 def refresh_lake(
-    lake: Lake, sources: Sources, names: DataFrame | None = None, topics: Sequence[str] = TOPICS
+    lake: Lake,
+    sources: Sources,
+    names: DataFrame | None = None,
+    topics: Sequence[str] | None = None,
+    *,
+    updatable: bool = False,
 ) -> DataFrame:
-    """Replace all 21 tables, layer by layer, and return ``(layer, table_name, n_rows, rebuilt)`` for each."""
+    """Replace all 21 tables, layer by layer, and return ``(layer, table_name, n_rows, rebuilt)`` for each.
+
+    ``topics`` replace the lake's topic list. Only an ``updatable`` lake can take ``update.update_lake`` later.
+    """
     lake.start_rebuild()
-    return _build_layers(lake, sources, names, topics, resume=False)
+    return _build_layers(lake, sources, names, topics, updatable, resume=False)
 
 
 def resume_lake(
-    lake: Lake, sources: Sources, names: DataFrame | None = None, topics: Sequence[str] = TOPICS
+    lake: Lake,
+    sources: Sources,
+    names: DataFrame | None = None,
+    topics: Sequence[str] | None = None,
+    *,
+    updatable: bool = False,
 ) -> DataFrame:
     """Write only the tables that the last rebuild didn't finish, and report as ``refresh_lake`` does.
 
     A table counts as finished if its marker names that rebuild. So neither a half-written table nor a whole
     one from an earlier rebuild is trusted.
     """
-    return _build_layers(lake, sources, names, topics, resume=True)
+    return _build_layers(lake, sources, names, topics, updatable, resume=True)
 
 
 def _build_layers(
-    lake: Lake, sources: Sources, names: DataFrame | None, topics: Sequence[str], *, resume: bool
+    lake: Lake,
+    sources: Sources,
+    names: DataFrame | None,
+    topics: Sequence[str] | None,
+    updatable: bool,
+    *,
+    resume: bool,
 ) -> DataFrame:
     stored: list[Stored] = []
 
@@ -42,7 +60,7 @@ def _build_layers(
         return resume and not any(table.rebuilt for table in stored)
 
     stored += load_bronze(lake, sources, resume=may_skip())
-    stored += build_silver(lake, topics=topics, resume=may_skip())
+    stored += build_silver(lake, topics=topics, updatable=updatable, resume=may_skip())
     stored += build_gold(lake, names, resume=may_skip())
     stored += run_steps(lake, segment_steps(lake), resume=may_skip())
     return stored_report(lake.spark, stored)

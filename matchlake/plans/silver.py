@@ -4,7 +4,7 @@ Nothing is deduplicated here; jobs that need each record once say so themselves.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,13 @@ from matchlake.defaults import TOPICS
 from matchlake.functions.dates import parse_date
 from matchlake.functions.scores import outcome_label
 from matchlake.functions.text import collapse_whitespace, has_any_phrase
-from matchlake.operators.relational import computed_once, flatten_structs, require_not_null
+from matchlake.operators.profiling import column_profile
+from matchlake.operators.relational import computed_once, flatten_structs, latest, require_not_null
 from matchlake.plans import tables
 from matchlake.plans.steps import Stored, log_previews, replacing, run_steps
+from matchlake.plans.topics import lake_topics, set_topics
 from matchlake.schemas import PUBLISH_TIME
-from matchlake.storage.lake import Lake
+from matchlake.storage.lake import Lake, Table
 
 RESULT_COLUMNS = (
     "id", "country_id", "league_id", "season", "stage", "date", "match_api_id",
@@ -127,13 +129,44 @@ def store_results(lake: Lake) -> int:
     return lake.replace(tables.SILVER_RESULTS, clean_results(raw))
 
 
-def build_silver(lake: Lake, *, topics: Sequence[str] = TOPICS, resume: bool = False, preview: int = 0) -> list[Stored]:
-    """Replace the four silver tables from stored bronze, and log ``preview`` rows of each."""
+def store_events_once(lake: Lake, table: Table, raw: DataFrame, *carried: str) -> int:
+    """Replace a table by the last version of each typed event, after setting aside the events without an id.
+
+    Raw events that were loaded from files can hold corrections. The greatest ``file_name`` has the last version.
+    """
+    lake.replace(tables.EVENTS_WITHOUT_ID, raw.where(F.col("id").isNull()))
+    named = raw if "file_name" in raw.columns else raw.withColumn("file_name", F.lit(None).cast("string"))
+    versions = require_not_null(flatten_events(named), "id").select(*EVENT_COLUMNS, "match_id", "file_name")
+    newest = latest(versions.withColumn("tie", F.xxhash64(*versions.columns)), ["id"], ["file_name", "tie"])
+    events = require_not_null(newest, "event_type").select(*EVENT_COLUMNS, "match_id", *carried)
+    return lake.replace(table, events, raw.count())
+
+
+def build_silver(
+    lake: Lake, *, topics: Sequence[str] | None = None, updatable: bool = False, resume: bool = False, preview: int = 0
+) -> list[Stored]:
+    """Replace the four silver tables from stored bronze, and log ``preview`` rows of each.
+
+    ``topics`` become the lake's topic list. An ``updatable`` lake keeps each event id once, ready for corrections.
+    """
+    if topics is not None:
+        set_topics(lake, topics)
     steps = {tables.SILVER_RESULTS: partial(store_results, lake)} | replacing(lake, {
         tables.SILVER_MATCH_DETAILS: lambda: clean_match_details(lake.read(tables.BRONZE_MATCH_DETAILS)),
         tables.SILVER_EVENTS: lambda: clean_events(lake.read(tables.BRONZE_EVENTS)),
-        tables.SILVER_NEWS: lambda: clean_news(lake.read(tables.BRONZE_NEWS), topics),
+        tables.SILVER_NEWS: lambda: clean_news(lake.read(tables.BRONZE_NEWS), lake_topics(lake)),
     })
+    if updatable:
+        raw_events = lake.read(tables.BRONZE_EVENTS)
+        steps[tables.SILVER_EVENTS] = partial(store_events_once, lake, tables.UPDATABLE_EVENTS, raw_events)
     stored = run_steps(lake, steps, resume=resume)
     log_previews(lake, steps, preview)
     return stored
+
+
+def profile_silver(lake: Lake, preview: int = 0) -> DataFrame:
+    """The ``column_profile`` of each stored silver table after its ``table_name``. Logs ``preview`` rows of each."""
+    log_previews(lake, BRONZE_OF, preview)
+    named = ((F.lit(table.name).alias("table_name"), lake.read(table)) for table in BRONZE_OF)
+    profiles = (column_profile(rows).select(name, "*") for name, rows in named)
+    return reduce(DataFrame.union, profiles)

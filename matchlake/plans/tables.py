@@ -2,6 +2,9 @@
 
 from matchlake.storage.lake import Table
 
+# So many consecutive match ids share a folder.
+MATCH_SPAN = 16
+
 # Bronze: the sources as they came.
 BRONZE_RESULTS = Table("bronze", "partidos")
 BRONZE_TEAMS = Table("bronze", "teams")
@@ -10,12 +13,16 @@ BRONZE_COUNTRIES = Table("bronze", "countries")
 BRONZE_MATCH_DETAILS = Table("bronze", "matches")
 BRONZE_EVENTS = Table("bronze", "events")
 BRONZE_NEWS = Table("bronze", "noticias")
+DELIVERED_PRESS_FILES = Table("bronze", "noticias_entregas")
 
 # Silver: cleaned and flattened.
 SILVER_RESULTS = Table("silver", "partidos", partition_by=("year", "month"))
 SILVER_MATCH_DETAILS = Table("silver", "matches")
 SILVER_EVENTS = Table("silver", "events")
 SILVER_NEWS = Table("silver", "noticias")
+# The silver events as a lake that takes updates stores them: each id once, in folders by match.
+UPDATABLE_EVENTS = Table("silver", "events", bucket_by=("match_id",), span=MATCH_SPAN, unstored=("match_id",))
+RESULT_HISTORY = Table("silver", "partidos_historial")
 
 # Gold: aggregated and named, ready for analysis.
 LEAGUE_STATS = Table("gold", "stats_liga", order_by=("season", "liga", "league_id", "country_id"))
@@ -30,6 +37,7 @@ GOLD_NEWS = Table("gold", "noticias")
 KEYWORDS = Table("gold", "palabras_clave", largest_first="frecuencia", order_by=("palabra",))
 TEAM_CLUSTERS = Table("gold", "clusters_equipos")
 PLAYER_CLUSTERS = Table("gold", "clusters_jugadores")
+ZONE_THREAT = Table("gold", "amenaza_zonas")
 
 # Dashboard: one table for each chart.
 GOAL_TREND = Table("dashboard", "evolucion_goles")
@@ -41,6 +49,8 @@ PLAYER_RANKING = Table("dashboard", "ranking_jugadores")
 WORD_CLOUD = Table("dashboard", "nube_palabras")
 
 # Fitted models.
+TEAM_SEGMENTATION = Table("models", "equipos")
+PLAYER_SEGMENTATION = Table("models", "jugadores")
 TEAM_SEASON_MODEL = Table("models", "equipos_temporada")
 
 # Input that was set aside, with the reason.
@@ -48,15 +58,25 @@ BAD_MATCH_FILES = Table("quarantine", "match_files")
 BAD_EVENT_FILES = Table("quarantine", "event_files")
 UNREADABLE_DATES = Table("quarantine", "partidos")
 REJECTED_DELIVERIES = Table("quarantine", "event_deliveries", bucket_by=("file_name",))
+REJECTED_MATCH_DELIVERIES = Table("quarantine", "match_deliveries", bucket_by=("file_name",))
+UNREADABLE_UPDATES = Table("quarantine", "partidos_cambios", bucket_by=("update_id",), span=1024)
+EVENTS_WITHOUT_ID = Table("quarantine", "events")
+
+# The whole records in the quarantined JSON files, and what became of each file.
+RECOVERED_EVENTS = Table("recovered", "events")
+RECOVERED_MATCHES = Table("recovered", "matches")
+RECOVERY_REPORT = Table("recovered", "files")
 
 # Live: kept current by merges and streams instead of being rebuilt.
-LIVE_EVENTS = Table("live", "events", bucket_by=("match_id",))
+LIVE_EVENTS = Table("live", "events", bucket_by=("match_id",), span=MATCH_SPAN)
 LIVE_LEAGUE_STATS = Table("live", "stats_liga", bucket_by=("season",))
 LIVE_TEAM_TOTALS = Table("live", "totales_equipos", bucket_by=("home_team_api_id",))
 LIVE_PLAYER_STATS = Table("live", "jugadores", bucket_by=("team",))
-LIVE_MOMENTUM = Table("live", "momentum", bucket_by=("match_id",))
+LIVE_MOMENTUM = Table("live", "momentum", bucket_by=("match_id",), span=MATCH_SPAN)
 LIVE_MENTIONS = Table("live", "menciones_diarias", bucket_by=("day",))
 LIVE_KEYWORDS = Table("live", "palabras_clave", bucket_by=("palabra",))
+# Inside the silver articles that it counts, so that replacing those starts it afresh.
+SILVER_NEWS_KEYWORDS = Table("silver", "noticias/_counts/palabras_clave", bucket_by=("palabra",))
 
 # Appended to by streams.
 STREAMED_EVENTS = Table("silver", "events_stream", partition_by=("batch",))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.analytics import audits
-from matchlake.plans import gold
+from matchlake.plans import gold, recovery
 from matchlake.queries import inputs
 from matchlake.sources.export import read_table
+from matchlake.storage.lake import Lake
 
 
 def json_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,14 @@ def json_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.json_file_audit({folder: read_table(spark, data_dir, name) for folder, name in folders.items()})
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole records in the JSON files that a load sets aside: lone objects, lines of objects and cut-off arrays."""
+    lake = Lake.in_shared_folder(spark)
+    recovery.quarantine_files(lake, *(read_table(spark, data_dir, name) for name in ("event_files", "match_files")))
+    recovery.recover_quarantine(lake)
+    return recovery.recovered_records(lake)
+
+
 def event_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the event files and how often it occurs, to spot drift in the feed."""
     return audits.field_census(read_table(spark, data_dir, "event_files"))

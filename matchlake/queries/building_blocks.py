@@ -214,10 +214,10 @@ def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five rows of a stored table, for a look at it."""
+    """Any five rows of the stored silver events, for a look at them. Nothing is sorted."""
     lake = Lake.in_shared_folder(spark)
-    lake.replace(tables.EVENT_TYPE_STATS, gold.event_type_stats(inputs.events(spark, data_dir)))
-    return lake.preview(tables.EVENT_TYPE_STATS)
+    lake.replace(tables.SILVER_EVENTS, silver.clean_events(read_table(spark, data_dir, "match_events")))
+    return lake.preview(tables.SILVER_EVENTS)
 
 
 # Column functions.
@@ -282,10 +282,8 @@ def strip_non_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many tokens each article's content splits into at white space, with the first and the last."""
-    split = _per_article(spark, data_dir, "tokens", F.split("content", r"\s+"))
-    ends = (F.try_element_at("tokens", F.lit(nth)).alias(name) for name, nth in (("first", 1), ("last", -1)))
-    return split.select("link", F.array_size("tokens").alias("n_tokens"), *ends)
+    """Each article's content, split at white space."""
+    return _per_article(spark, data_dir, "tokens", F.split("content", r"\s+"))
 
 
 def explode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

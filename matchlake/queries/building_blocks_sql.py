@@ -15,7 +15,7 @@ from matchlake.queries.inputs_sql import (
     shaped_results,
     single_spaced,
 )
-from matchlake.queries.layers_sql import EVENT_TYPE_STATS, PLAYER_POINTS, SILVER_MATCH_DETAILS
+from matchlake.queries.layers_sql import PLAYER_POINTS, SILVER_MATCH_DETAILS
 from matchlake.queries.segments_sql import z_score
 from matchlake.sources.export import TABLES
 
@@ -82,8 +82,6 @@ SELECT id, {_GOALS} AS total_goals, row_number() OVER (ORDER BY {_GOALS} DESC NU
 FROM league_matches"""
 HIGHEST_SCORING_RESULTS = f"""
 WITH {RESULTS} SELECT id, date, total_goals FROM results ORDER BY total_goals DESC, id LIMIT 10"""
-LEADING_EVENT_TYPES = f"""
-SELECT * FROM ({EVENT_TYPE_STATS}) ORDER BY total_eventos DESC, team NULLS FIRST, event_type LIMIT 5"""
 
 RESULT_DAYS = f"SELECT id, {day_of('date')} AS day FROM league_matches"
 RESULT_YEARS = f"SELECT id, year FROM ({SHAPED_RESULTS})"
@@ -95,9 +93,7 @@ LOWERED_TITLES = f"SELECT link, {lowered('title')} AS title FROM news_articles"
 TRIMMED_TITLES = "SELECT link, trim(title, ' ') AS title FROM news_articles"
 COLLAPSED_CONTENT = f"SELECT link, trim({single_spaced('content')}, ' ') AS content FROM news_articles"
 LETTERS_OF_CONTENT = f"SELECT link, {_LETTERS} AS content FROM news_articles"
-TOKEN_SUMMARIES = f"""
-SELECT link, len(tokens)::INT AS n_tokens, tokens[1] AS first, tokens[-1] AS last
-FROM (SELECT link, {_TOKENS} AS tokens FROM news_articles)"""
+CONTENT_TOKENS = f"SELECT link, {_TOKENS} AS tokens FROM news_articles"
 TOKEN_COUNTS = _word_counts(_TOKENS, "true")
 
 PLAYER_FEATURES = f"""

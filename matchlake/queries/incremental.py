@@ -2,10 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.plans import gold, incremental, tables
+from matchlake.analytics.history import result_history
+from matchlake.operators.relational import distinct_values
+from matchlake.operators.term_search import MAX_WATCHED_TERMS
+from matchlake.plans import gold, incremental, press_tables, rebuild, tables, update
+from matchlake.plans.bronze import ExportedSources
 from matchlake.queries import inputs
-from matchlake.sources.export import read_table
+from matchlake.sources.export import read_table, stream_table
 from matchlake.storage.lake import Lake
+from matchlake.storage.scratch import materialize
+from matchlake.streaming import jobs
 
 
 def matches_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +49,31 @@ def keyword_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.store_keyword_counts(lake, read_table(spark, data_dir, "news_articles"))
     incremental.merge_keyword_counts(lake, read_table(spark, data_dir, "news_files"))
     return lake.read(tables.LIVE_KEYWORDS)
+
+
+def lake_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the whole lake, carry all later deliveries through it, and report each table's rows and a check sum."""
+    lake, names = Lake.in_shared_folder(spark), read_table(spark, data_dir, "watch_names")
+    rebuild.refresh_lake(lake, ExportedSources(data_dir), names, updatable=True)
+    deliveries = update.Deliveries(*(read_table(spark, data_dir, name) for name in update.Deliveries._fields))
+    return update.update_lake(lake, deliveries, names)
+
+
+def press_topic_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword counts with the watched names as topics and the press files added, beside the earlier counts."""
+    lake = inputs.new_lake(spark, data_dir)
+    press_tables.store_press(lake)
+    previous = materialize(lake.read(tables.KEYWORDS).withColumnRenamed("frecuencia", "previous"))
+    names = distinct_values(read_table(spark, data_dir, "watch_names"), "name", MAX_WATCHED_TERMS)
+    press_tables.switch_topics(lake, [name.lower() for name in names if name])
+    jobs.follow_press_files(lake, stream_table(spark, data_dir, "news_files")).awaitTermination()
+    return lake.read(tables.KEYWORDS).join(previous, "palabra", "left").fillna(0, ["previous"])
+
+
+def match_result_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each result, stored, with the time that it held and what it changed."""
+    history = result_history(*(read_table(spark, data_dir, name) for name in ("league_matches", "match_updates")))
+    return inputs.stored(tables.RESULT_HISTORY, history).select(
+        "id", "version", "update_id", "valid_from", "valid_to", "is_current", "date",
+        "home_team_api_id", "away_team_api_id", "home_team_goal", "away_team_goal", "changed_columns",
+    )

@@ -1,7 +1,17 @@
 """What the merged tables have to equal: a full rebuild from the newest version of everything."""
 
-from matchlake.queries.inputs_sql import EVENTS_ONCE, csv_articles, json_records, kept_articles, keywords, valid_results
-from matchlake.queries.layers_sql import LEAGUE_SEASONS_OF_RESULTS
+from matchlake.queries.inputs_sql import (
+    EVENTS_ONCE,
+    csv_articles,
+    json_records,
+    kept_articles,
+    keywords,
+    lowered,
+    single_spaced,
+    valid_results,
+)
+from matchlake.queries.layers_sql import KEYWORD_FREQUENCIES, LEAGUE_SEASONS_OF_RESULTS
+from matchlake.schemas import MATCH
 
 UPDATED_RESULTS = f"""newest AS (
     SELECT DISTINCT ON (id) * FROM (SELECT * FROM match_updates UNION ALL BY NAME SELECT * FROM league_matches)
@@ -31,3 +41,27 @@ UPDATED_KEYWORD_COUNTS = f"""WITH everything AS (
 ), articles AS ({kept_articles("everything")})
 SELECT palabra, count(*) AS frecuencia, count(*) FILTER (is_new) AS added
 FROM ({keywords("articles")}) GROUP BY palabra"""
+
+KEYWORDS_UNDER_WATCHED_NAMES = f"""WITH texts AS (
+    SELECT content, trim({single_spaced(lowered("content"))}, ' ') AS text
+    FROM (SELECT * FROM news_articles UNION ALL {csv_articles("news_files")}) WHERE title IS NOT NULL
+), kept AS (
+    SELECT * FROM texts SEMI JOIN watch_names ON name <> '' AND contains(text, {lowered("name")})
+)
+SELECT palabra, count(*) AS frecuencia, coalesce(any_value(earlier.frecuencia), 0) AS previous
+FROM ({keywords("kept")}) LEFT JOIN ({KEYWORD_FREQUENCIES}) earlier USING (palabra) GROUP BY palabra"""
+
+_CHANGES = ", ".join(
+    f"if({name} IS DISTINCT FROM lag({name}) OVER own, '{name}', NULL)" for name in sorted(MATCH.names)
+)
+
+RESULT_VERSIONS = f"""WITH states AS (
+    SELECT DISTINCT * FROM match_updates UNION ALL BY NAME SELECT * FROM league_matches
+), changes AS (
+    SELECT *, [name FOR name IN [{_CHANGES}] IF name IS NOT NULL] AS changed, row_number() OVER own = 1 AS is_first
+    FROM states WINDOW own AS (PARTITION BY id ORDER BY update_id NULLS FIRST)
+)
+SELECT id, (row_number() OVER own)::INT AS version, update_id, changed_at AS valid_from,
+       lead(changed_at) OVER own AS valid_to, lead(id) OVER own IS NULL AS is_current, date,
+       home_team_api_id, away_team_api_id, home_team_goal, away_team_goal, if(is_first, [], changed) AS changed_columns
+FROM changes WHERE is_first OR len(changed) > 0 WINDOW own AS (PARTITION BY id ORDER BY update_id NULLS FIRST)"""

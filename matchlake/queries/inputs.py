@@ -44,7 +44,7 @@ def new_lake(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def stored(table: Table, rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as a table of a new lake and return what is stored, in the table's order."""
+    """Write ``rows`` as a table of a new lake, in the table's order, and return what is stored."""
     lake = Lake.in_shared_folder(rows.sparkSession)
     lake.replace(table, rows)
-    return lake.read_sorted(table)
+    return lake.read(table)

@@ -42,6 +42,13 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return inline_table(spark, rows, "table_name string, rows_in bigint, rows_out bigint")
 
 
+def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the silver layer, preview each table, and profile every column's gaps, variety and range."""
+    lake = inputs.new_lake(spark, data_dir)
+    silver.build_silver(lake)
+    return silver.profile_silver(lake, PREVIEW_ROWS)
+
+
 def league_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and goals per season, league and country."""
     lookups = (read_table(spark, data_dir, name) for name in ("leagues", "countries"))
@@ -49,7 +56,7 @@ def league_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_home_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home matches and goals per team, most goals first."""
+    """Home matches and goals per team, stored with the most goals first."""
     return inputs.stored(tables.TEAM_STATS, inputs.team_stats(spark, data_dir))
 
 
@@ -81,7 +88,7 @@ def gold_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each keyword occurs in the on-topic articles, most frequent first."""
+    """How often each keyword occurs in the on-topic articles, stored with the most frequent first."""
     return inputs.stored(tables.KEYWORDS, gold.keyword_frequencies(inputs.articles(spark, data_dir)))
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.analytics import play
+from matchlake.analytics import play, threat
+from matchlake.plans import tables
 from matchlake.queries import inputs
 from matchlake.sources.export import read_table
 
@@ -12,6 +13,12 @@ def match_team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return play.match_team_summary(inputs.events(spark, data_dir), read_table(spark, data_dir, "match_details"))
 
 
+def player_threat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each player's passes, carries and shots add to the chance of a goal, by the stored threat of each zone."""
+    moves = threat.zone_moves(inputs.events(spark, data_dir))
+    return threat.player_threat(moves, inputs.stored(tables.ZONE_THREAT, threat.zone_threats(moves).coalesce(1)))
+
+
 def player_club_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each player appeared for each team, in how many matches and with how many actions in each."""
     return play.player_club_spells(inputs.events(spark, data_dir), read_table(spark, data_dir, "match_details"))

@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.analytics import segments
-from matchlake.plans.analysis import PLAYERS, TEAMS, Segments, store_segments
+from matchlake.plans import analysis
+from matchlake.plans.analysis import PLAYERS, TEAMS, Segments
+from matchlake.plans.steps import run_steps
 from matchlake.queries import inputs
-from matchlake.storage.lake import Lake
-from matchlake.storage.scratch import materialize
+from matchlake.storage.lake import Lake, Table
+from matchlake.storage.scratch import Scratch, materialize
+
+
+def _lake_with(spark: SparkSession, statistics: dict[Table, DataFrame]) -> Lake:
+    """A new lake in which unsorted statistics stand for their gold tables."""
+    return Lake.in_shared_folder(spark, {table: Scratch(spark).write(rows) for table, rows in statistics.items()})
 
 
 def _stored_clusters(kind: Segments, stats: DataFrame) -> DataFrame:
-    lake = Lake.in_shared_folder(stats.sparkSession)
-    lake.replace(kind.source, stats)
-    store_segments(lake, kind)
+    lake = _lake_with(stats.sparkSession, {kind.source: stats})
+    analysis.store_segments(lake, kind)
     return lake.read(kind.target)
 
 
@@ -23,15 +29,24 @@ def _profile(kind: Segments, stats: DataFrame) -> DataFrame:
 
 
 def team_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teams in three groups by home scoring, conceding and matches. Centres and silhouette go to the log."""
+    """Teams in three groups by home scoring, conceding and matches. Centres and silhouette are stored too."""
     return _stored_clusters(TEAMS, inputs.team_stats(spark, data_dir))
 
 
 def player_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players in three groups by their number of actions and mean duration. The silhouette goes to the log."""
+    """Players in three groups by their number of actions and mean duration. The silhouette is stored too."""
     return _stored_clusters(PLAYERS, inputs.player_stats(spark, data_dir))
 
 
+def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit both segmentations, and read their scaling, centres, profiles and silhouettes back from the lake."""
+    lake = _lake_with(spark, {
+        TEAMS.source: inputs.team_stats(spark, data_dir), PLAYERS.source: inputs.player_stats(spark, data_dir)
+    })
+    run_steps(lake, analysis.segment_steps(lake))
+    return analysis.segmentation_report(lake)
+
+
 def team_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, mean goals and centre of each team cluster, and the silhouette."""
     return _profile(TEAMS, inputs.team_stats(spark, data_dir))

@@ -15,6 +15,8 @@ from matchlake.storage.scratch import new_folder
 log = logging.getLogger(__name__)
 
 BUCKET = "bucket"
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 100_000
 _TABLE_MARKER = "_table.json"
 _REBUILD_MARKER = "_rebuild.json"
 
@@ -27,15 +29,20 @@ class IncompleteTable(RuntimeError):
 class Table:
     """A table's place in the lake and its layout.
 
-    Folders are named after the integer columns ``partition_by`` or after a hash of ``bucket_by``. Rows are
-    sorted by the measure ``largest_first`` and then by ``order_by``, which also keeps a common value of the
-    measure from landing in a single sort task.
+    Folders are named after the integer columns ``partition_by`` or after a hash of ``bucket_by``. With a ``span``,
+    so many consecutive values of an integer share their bucket, and changes to recent ids meet in a few folders.
+    ``unstored`` columns serve only for the bucket.
+
+    Rows are sorted by the measure ``largest_first`` and then by ``order_by``, which also keeps a common value of
+    the measure from landing in a single sort task.
     """
 
     layer: str
     name: str
     partition_by: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
+    span: int = 1
+    unstored: tuple[str, ...] = ()
     largest_first: str | None = None
     order_by: tuple[str, ...] = ()
 
@@ -58,7 +65,7 @@ class Lake:
     """The tables under one root.
 
     ``mounts`` lets existing Parquet data stand for a table, read-only and without a copy. ``buckets`` is the
-    number of folders that new bucketed tables get; more of them make small merges cheaper.
+    least number of folders that new bucketed tables get; more of them make small corrections cheaper.
     """
 
     def __init__(
@@ -86,7 +93,7 @@ class Lake:
         if marker:
             schema = StructType.fromJson(marker["schema"])
             rows = self.spark.read.schema(schema).parquet(path)
-            return rows if keep_bucket or not table.bucket_by else rows.drop(BUCKET)
+            return rows if keep_bucket or not marker["buckets"] else rows.drop(BUCKET)
         if markers.exists(self.spark, f"{path}/_SUCCESS"):
             return self.spark.read.parquet(path)
         raise IncompleteTable(f"{table} is missing or half-written in {self.root}")
@@ -105,11 +112,15 @@ class Lake:
         """The first ``n`` rows of a sorted table, or any ``n`` of another."""
         return self.read_sorted(table).limit(n)
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Replace the whole table, old folders included, and return the row count taken during the write."""
+    def replace(self, table: Table, rows: DataFrame, expected_rows: int = 0) -> int:
+        """Replace the whole table, old folders included, and return the row count taken during the write.
+
+        A bucketed table gets a folder for every ``ROWS_PER_BUCKET`` of its ``expected_rows``.
+        """
         if table in self._mounts:
             raise ValueError(f"{table} is mounted read-only")
-        rows = _with_bucket(table, rows, self._buckets)
+        buckets = self._buckets_for(table, expected_rows)
+        rows = _with_bucket(table, rows, buckets)
         if table.folders:
             # One file to a folder where it fits; adaptive execution splits the folders that are too large.
             rows = rows.hint("rebalance", *table.folders)
@@ -119,14 +130,15 @@ class Lake:
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=list(table.folders))
-        self._mark_complete(table, rows.schema)
+        self._mark_complete(table, rows.schema, buckets)
         log.info("%s: %d rows", table, written.get["rows"])
         return written.get["rows"]
 
-    def create(self, table: Table, like: DataFrame) -> None:
+    def create(self, table: Table, like: DataFrame, expected_rows: int = 0) -> None:
         """Start the table empty, with the columns of ``like``, unless it is there already."""
         if not self.has(table):
-            self._mark_complete(table, _with_bucket(table, like, self._buckets).schema)
+            buckets = self._buckets_for(table, expected_rows)
+            self._mark_complete(table, _with_bucket(table, like, buckets).schema, buckets)
 
     def with_bucket(self, table: Table, rows: DataFrame) -> DataFrame:
         """``rows`` with the bucket that each belongs to in the stored table, if that has buckets."""
@@ -145,8 +157,11 @@ class Lake:
         marker = self._marker(table)
         return marker is not None and marker["rebuild"] == self._rebuild()
 
-    def _mark_complete(self, table: Table, schema: StructType) -> None:
-        marker = {"rebuild": self._rebuild(), "buckets": self._buckets, "schema": schema.jsonValue()}
+    def _buckets_for(self, table: Table, expected_rows: int) -> int:
+        return max(self._buckets, min(expected_rows // ROWS_PER_BUCKET, MAX_BUCKETS)) if table.bucket_by else 0
+
+    def _mark_complete(self, table: Table, schema: StructType, buckets: int) -> None:
+        marker = {"rebuild": self._rebuild(), "buckets": buckets, "schema": schema.jsonValue()}
         markers.write(self.spark, f"{self.path(table)}/{_TABLE_MARKER}", marker)
 
     def _marker(self, table: Table) -> dict | None:
@@ -159,4 +174,5 @@ class Lake:
 def _with_bucket(table: Table, rows: DataFrame, buckets: int) -> DataFrame:
     if not table.bucket_by:
         return rows
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*table.bucket_by), F.lit(buckets)).cast("int"))
+    runs = (F.expr(f"{name} div {table.span}") if table.span > 1 else F.col(name) for name in table.bucket_by)
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*runs), F.lit(buckets)).cast("int")).drop(*table.unstored)

@@ -24,6 +24,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's Parquet files in beside those of another. Spark gives every file a name of its own."""
+    file_system, folder = locate(spark, target)
+    file_system.mkdirs(folder)
+    for name in children(spark, source):
+        paths = (locate(spark, f"{parent}/{name}")[1] for parent in (source, target))
+        if name.endswith(".parquet") and not file_system.rename(*paths):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
 def write(spark: SparkSession, path: str, content: dict) -> None:
     file_system, target = locate(spark, path)
     stream = file_system.create(target, True)

@@ -1,119 +1,165 @@
-"""Upserts into a partitioned lake table that rewrite only the folders they touch and survive a stop.
+"""Upserts into a lake table that cost about what they change, and that survive a stop.
 
-Overwriting several folders is not atomic, and a folder lost halfway takes its unchanged rows with it. So a
-merge first writes the new content of those folders aside, then marks itself as pending, and only then
-overwrites them. The next merge finishes one that is still pending. All of this lives under ``_merge`` inside
-the table, where readers ignore it and a full rebuild of the table clears it.
+Rows with new keys are written once, as new files beside the old ones. Only a folder in which a stored row is
+replaced or deleted, or which has collected too many files, is rewritten.
+
+None of that is atomic, and a folder lost halfway takes its unchanged rows with it. So a merge first writes
+everything aside, then marks itself as pending, and only then moves the new files in and overwrites the other
+folders. The next merge finishes one that is still pending. All of this lives under ``_merge`` inside the table,
+where readers ignore it and a full rebuild of the table clears it.
 
 A table takes one writer at a time.
 """
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from matchlake.operators.relational import join_groups
+from matchlake.session import run_together
 from matchlake.storage import markers
-from matchlake.storage.lake import Lake, Table
+from matchlake.storage.lake import BUCKET, Lake, Table
 from matchlake.storage.scratch import Scratch
 
-# Each merge adds a folder of receipts. At this many they are rewritten as one, so that reading stays cheap.
-MAX_RECEIPT_FOLDERS = 32
+MAX_FILES_PER_FOLDER = 64
 _KEEP = "_keep"
 
 
+class _Staged(NamedTuple):
+    """What a merge has set aside for one table: where in the journal, and for which folders."""
+
+    new_files: str | None = None
+    extended: Sequence[str] = ()
+    new_content: str | None = None
+    emptied: Sequence[str] = ()
+
+
 class Merger:
-    """Merges rows into ``table`` by ``key``. Creating one finishes a merge that was interrupted."""
+    """Merges rows into ``table`` by ``key``. Creating one finishes a merge that was interrupted.
 
-    def __init__(self, lake: Lake, table: Table, key: Sequence[str]):
-        if not table.folders:
-            raise ValueError(f"{table} has no partition or bucket folders to merge into")
+    A merge can leave receipts, which take effect together with its rows or not at all. There is one for each value
+    of ``receipt_key``, the latest, and they are laid out by it in runs of ``receipt_span``.
+    """
+
+    def __init__(
+        self, lake: Lake, table: Table, key: Sequence[str] = (), receipt_key: str = "id", receipt_span: int = 1
+    ):
         self._lake, self._table, self.key = lake, table, list(key)
         self._spark = lake.spark
         self._journal = f"{lake.path(table)}/_merge"
-        self._pending, self._receipts = f"{self._journal}/pending.json", f"{self._journal}/receipts"
+        self._pending = f"{self._journal}/pending.json"
+        self._receipts = Table(f"{table}/_merge", "receipts", bucket_by=(receipt_key,), span=receipt_span)
         self._finish()
 
-    def stored(self) -> DataFrame:
-        """The table as it stands."""
-        return self._lake.read(self._table)
+    def stored(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it stands; with ``near``, only the buckets that those rows belong in."""
+        return self._lake.read(self._table) if near is None else self._buckets_of(self._table, near)
+
+    def has_receipts(self) -> bool:
+        """Whether any merge has left one."""
+        return any(name.startswith(BUCKET) for name in markers.children(self._spark, self._lake.path(self._receipts)))
 
-    def receipts(self, schema: StructType) -> DataFrame:
-        """What earlier merges recorded as applied. Receipts take effect together with their rows, or not at all."""
-        paths = [self._receipts] if markers.exists(self._spark, self._receipts) else []
-        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    def receipts(self, near: DataFrame) -> DataFrame:
+        """The receipts in the buckets that the rows of ``near`` belong in. ``near`` has the columns of a receipt."""
+        return self._buckets_of(self._receipts, near) if self.has_receipts() else near.limit(0)
+
+    def start_receipts(self, receipts: DataFrame) -> None:
+        """Leave the first receipts, for the rows that the table was built from."""
+        self._lake.create(self._receipts, receipts, expected_rows=receipts.count())
+        self._commit(lambda _: _Staged(), receipts)
 
     def upsert(self, changes: DataFrame, *, keep: Column | None = None, receipts: DataFrame | None = None) -> None:
         """Replace or insert one row per key of ``changes``; where ``keep`` is not true, delete the key."""
-        stored = self._lake.read(self._table, keep_bucket=True)
-        keep = F.lit(True) if keep is None else keep.eqNullSafe(True)
-        with Scratch(self._spark) as scratch:
-            placed = self._lake.with_bucket(self._table, changes.withColumn(_KEEP, keep))
-            named_folder = F.when(F.col(_KEEP) | self._key_fixes_folder(), self._folder())
-            changes, seen = scratch.save_measured(placed, folders=F.collect_set(named_folder))
-            touched = sorted({*seen["folders"], *self._left_folders(stored, changes)})
-            if not touched and receipts is None:
-                return
-            unchanged = self._by_key(stored.where(self._folder().isin(touched)), changes, "left_anti")
-            self._commit(unchanged.unionByName(changes.where(_KEEP).select(stored.columns)), touched, receipts)
-
-    def _by_key(self, stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-        return join_groups(stored, changes.select(self.key), self.key, how)
-
-    def _folder(self) -> Column:
-        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self._table.folders))
-
-    def _key_fixes_folder(self) -> bool:
-        return set(self._table.bucket_by or self._table.partition_by) <= set(self.key)
-
-    def _left_folders(self, stored: DataFrame, changes: DataFrame) -> list[str]:
-        """Where the changed keys lie now, if a change can move them. At most one name for each folder."""
-        if self._key_fixes_folder():
-            return []
-        places = self._by_key(stored, changes, "left_semi").select(*self._table.folders)
-        return [row[0] for row in places.distinct().select(self._folder()).collect()]
-
-    def _commit(self, rows: DataFrame, touched: list[str], receipts: DataFrame | None) -> None:
-        # Not a context manager: after a failure, the next merge needs what was set aside.
-        aside, seen = Scratch(self._spark, parent=self._journal), Observation()
+        if not self._table.folders:
+            raise ValueError(f"{self._table} has no partition or bucket folders to merge into")
+        self._commit(partial(self._stage, self._table, self.key, changes, keep), receipts)
+
+    def append(self, rows: DataFrame, receipts: DataFrame) -> None:
+        """Add rows without looking at any key. Stored columns that they lack are null."""
+        stored = self._lake.read(self._table, keep_bucket=True).limit(0)
+        rows = stored.unionByName(self._lake.with_bucket(self._table, rows), allowMissingColumns=True).to(stored.schema)
+
+        def stage(aside: Scratch) -> _Staged:
+            return _Staged(*self._set_aside(aside, self._table, rows, as_stored=True))
+
+        self._commit(stage, receipts)
 
-        def set_aside(df: DataFrame) -> str:
-            return aside.write(df).removeprefix(self._journal)
+    def _buckets_of(self, table: Table, near: DataFrame) -> DataFrame:
+        wanted = self._lake.with_bucket(table, near).agg(F.collect_set(BUCKET)).first()[0]
+        return self._lake.read(table, keep_bucket=True).where(F.col(BUCKET).isin(wanted)).drop(BUCKET)
 
-        pending = {"rows": set_aside(rows.observe(seen, F.collect_set(self._folder()).alias("filled")))}
-        pending["emptied"] = sorted(set(touched) - set(seen.get["filled"]))
+    def _commit(self, stage_rows: Callable[[Scratch], _Staged], receipts: DataFrame | None) -> None:
+        # Not a context manager: after a failure, the next merge needs what was set aside.
+        aside, stages = Scratch(self._spark, parent=self._journal), [stage_rows]
         if receipts is not None:
-            compact = len(markers.children(self._spark, self._receipts)) >= MAX_RECEIPT_FOLDERS
-            if compact:
-                receipts = receipts.union(self.receipts(receipts.schema))
-            pending["receipts"] = {"rows": set_aside(receipts), "name": uuid.uuid4().hex, "replace_all": compact}
-        markers.write(self._spark, self._pending, pending)
+            self._lake.create(self._receipts, receipts)
+            stages.append(partial(self._stage_receipts, receipts))
+        staged = run_together(self._spark, (partial(stage, aside) for stage in stages))
+        markers.write(self._spark, self._pending, {"staged": staged})
         self._finish()
         aside.discard()
 
+    def _stage_receipts(self, receipts: DataFrame, aside: Scratch) -> _Staged:
+        table = self._receipts
+        if self.has_receipts():
+            return self._stage(table, table.bucket_by, receipts, None, aside)
+        return _Staged(*self._set_aside(aside, table, self._lake.with_bucket(table, receipts), as_stored=True))
+
+    def _stage(
+        self, table: Table, key: Sequence[str], changes: DataFrame, keep: Column | None, aside: Scratch
+    ) -> _Staged:
+        stored, folder = self._lake.read(table, keep_bucket=True), _folder(table)
+        keep = F.lit(True) if keep is None else keep.eqNullSafe(True)
+        placed = self._lake.with_bucket(table, changes.withColumn(_KEEP, keep))
+        changes, seen = aside.save_measured(
+            placed, named=F.collect_set(folder), entered=F.collect_set(F.when(F.col(_KEEP), folder))
+        )
+        key_fixes_folder = set(table.bucket_by or table.partition_by) <= set(key)
+        searched = stored.where(folder.isin(seen["named"])) if key_fixes_folder else stored
+        left = join_groups(searched, changes.select(*key), key, "left_semi").agg(F.collect_set(folder)).first()[0]
+        rewritten = [*left, *(name for name in set(seen["entered"]) - set(left) if self._is_crowded(table, name))]
+
+        arriving, staged = changes.where(_KEEP).select(stored.columns), _Staged()
+        if not set(seen["entered"]) <= set(rewritten):
+            staged = _Staged(*self._set_aside(aside, table, arriving.where(~folder.isin(rewritten)), as_stored=True))
+        if rewritten:
+            unchanged = join_groups(stored, changes.select(*key), key, "left_anti")
+            path, filled = self._set_aside(aside, table, unchanged.union(arriving).where(folder.isin(rewritten)))
+            staged = staged._replace(new_content=path, emptied=sorted(set(rewritten) - set(filled)))
+        return staged
+
+    def _is_crowded(self, table: Table, folder: str) -> bool:
+        return len(markers.children(self._spark, f"{self._lake.path(table)}/{folder}")) >= MAX_FILES_PER_FOLDER
+
+    def _set_aside(self, aside: Scratch, table: Table, rows: DataFrame, *, as_stored: bool = False) -> tuple[str, list]:
+        """Write rows to the journal, if asked in the table's own folders. Returns where, and the rows' folders."""
+        seen, folders = Observation(), table.folders if as_stored else ()
+        rows = rows.hint("rebalance", *folders) if as_stored else rows
+        path = aside.write(rows.observe(seen, F.collect_set(_folder(table)).alias("filled")), folders)
+        return path.removeprefix(self._journal), sorted(seen.get["filled"])
+
     def _finish(self) -> None:
         """Put in place what the pending merge, if there is one, has set aside. Safe to repeat."""
-        pending = markers.read(self._spark, self._pending)
-        if not pending:
-            return
-        target, folders = self._lake.path(self._table), self._table.folders
-        rows = self._spark.read.schema(self._lake.schema(self._table)).parquet(self._journal + pending["rows"])
-        _overwrite(rows, target, folders)
-        # A dynamic overwrite skips folders for which it has no row, so those get an empty file.
-        for folder in pending["emptied"]:
-            rows.drop(*folders).limit(0).write.parquet(f"{target}/{folder}", mode="overwrite")
-        if receipts := pending.get("receipts"):
-            applied = self._spark.read.parquet(self._journal + receipts["rows"])
-            named = applied.withColumn("merge", F.lit(receipts["name"]))
-            _overwrite(named, self._receipts, ["merge"], everything=receipts["replace_all"])
-        markers.write(self._spark, self._pending, {})
-
-
-def _overwrite(rows: DataFrame, path: str, folders: Sequence[str], *, everything: bool = False) -> None:
-    """Replace the folders that ``rows`` belong in, or ``everything`` at the path."""
-    mode = "static" if everything else "dynamic"
-    writer = rows.hint("rebalance", *folders).write.option("partitionOverwriteMode", mode)
-    writer.parquet(path, mode="overwrite", partitionBy=list(folders))
+        if pending := markers.read(self._spark, self._pending):
+            for table, staged in zip((self._table, self._receipts), pending["staged"]):
+                self._put_in_place(table, _Staged(*staged))
+            markers.write(self._spark, self._pending, {})
+
+    def _put_in_place(self, table: Table, staged: _Staged) -> None:
+        target = self._lake.path(table)
+        if staged.new_content:
+            rows = self._spark.read.schema(self._lake.schema(table)).parquet(self._journal + staged.new_content)
+            writer = rows.hint("rebalance", *table.folders).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(target, mode="overwrite", partitionBy=list(table.folders))
+            # A dynamic overwrite skips folders for which it has no row, so those get an empty file.
+            for folder in staged.emptied:
+                rows.drop(*table.folders).limit(0).write.parquet(f"{target}/{folder}", mode="overwrite")
+        for folder in staged.extended:
+            markers.move_data_files(self._spark, f"{self._journal}{staged.new_files}/{folder}", f"{target}/{folder}")
+
+
+def _folder(table: Table) -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in table.folders))

@@ -1,11 +1,12 @@
 """Intermediate results, written to the shared folder so that they outlive any executor."""
 
 import atexit
+import itertools
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Self
@@ -76,13 +77,12 @@ class Scratch:
     def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
         self._folder = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(spark, "scratch")
-        self._written = 0
+        self._numbers = itertools.count(1)
 
-    def write(self, df: DataFrame) -> str:
-        """Store ``df`` and return its path."""
-        self._written += 1
-        path = f"{self._folder}/{self._written}"
-        df.write.parquet(path)
+    def write(self, df: DataFrame, folders: Sequence[str] = ()) -> str:
+        """Store ``df``, in folders by the given columns, and return its path."""
+        path = f"{self._folder}/{next(self._numbers)}"
+        df.write.parquet(path, partitionBy=list(folders))
         return path
 
     def save(self, df: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ None uses a watermark: the feed corrects itself days later and the match clock i
 row still has to count. See ``sinks`` for ``every`` and for how progress is kept.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,8 @@ from matchlake import schemas
 from matchlake.analytics.play import SHOT
 from matchlake.analytics.press import daily_mentions
 from matchlake.operators.relational import require_not_null
-from matchlake.plans import gold, incremental, silver, tables
+from matchlake.plans import gold, incremental, press_tables, silver, tables
+from matchlake.plans.topics import lake_topics
 from matchlake.sources.export import stream_parquet
 from matchlake.sources.files import FILES_PER_BATCH, empty_files, stream_files, with_match_id
 from matchlake.sources.json_files import bad_files, json_records, parse_json_files
@@ -25,7 +28,9 @@ WINDOW_MINUTES = 5
 _NO_BATCH = -1
 
 
-def ingest_event_files(lake: Lake, files: DataFrame, *, every: str | None = None) -> StreamingQuery:
+def ingest_event_files(
+    lake: Lake, files: DataFrame, *, every: str | None = None, after_batch: Callable[[], None] = lambda: None
+) -> StreamingQuery:
     """From a stream of ``(file_name, match_id, body)``, append each good file's flattened events to silver once.
 
     Bad files are quarantined.
@@ -38,9 +43,11 @@ def ingest_event_files(lake: Lake, files: DataFrame, *, every: str | None = None
         with cached(batch):
             sinks.replace_batch(lake, tables.STREAMED_EVENTS, number, events_of(batch))
             sinks.replace_batch(lake, tables.STREAMED_BAD_FILES, number, bad_files(batch))
+        after_batch()
 
     parsed = parse_json_files(files, schemas.DELIVERED_EVENT)
     sinks.create_batched(lake, tables.STREAMED_EVENTS, events_of(parsed))
+    sinks.create_batched(lake, tables.STREAMED_BAD_FILES, bad_files(parsed))
     only_bad_bodies = parsed.withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
     return sinks.for_each_batch(lake, tables.STREAMED_EVENTS, only_bad_bodies, store, every)
 
@@ -49,9 +56,13 @@ def ingest_event_folder(
     lake: Lake, folder: str, *, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """``ingest_event_files`` for a folder of JSON files whose names start with the match id."""
-    blank = bad_files(parse_json_files(empty_files(lake.spark, folder)))
-    sinks.replace_batch(lake, tables.STREAMED_BAD_FILES, _NO_BATCH, blank)
-    return ingest_event_files(lake, with_match_id(stream_files(lake.spark, folder, files_per_batch)), every=every)
+
+    def quarantine_empty_files() -> None:
+        blank = bad_files(parse_json_files(empty_files(lake.spark, folder)))
+        sinks.replace_batch(lake, tables.STREAMED_BAD_FILES, _NO_BATCH, blank)
+
+    files = with_match_id(stream_files(lake.spark, folder, files_per_batch))
+    return ingest_event_files(lake, files, every=every, after_batch=quarantine_empty_files)
 
 
 def ingested_files(lake: Lake) -> DataFrame:
@@ -92,13 +103,13 @@ def follow_daily_mentions(
     lake: Lake, raw_articles: DataFrame, names: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep the daily count of on-topic articles per watched name current. A late article counts on its own day."""
-    mentions = daily_mentions(silver.on_topic(raw_articles), names)
+    mentions = daily_mentions(silver.on_topic(raw_articles, lake_topics(lake)), names)
     return sinks.keep_current(lake, tables.LIVE_MENTIONS, ["day", "jugador"], mentions, every)
 
 
 def ingest_articles(lake: Lake, raw_articles: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Append the cleaned, on-topic ones of a stream of delivered articles to silver once."""
-    return sinks.append_to(lake, tables.STREAMED_NEWS, silver.clean_news(raw_articles), every)
+    return sinks.append_to(lake, tables.STREAMED_NEWS, silver.clean_news(raw_articles, lake_topics(lake)), every)
 
 
 def follow_keyword_counts(lake: Lake, *, every: str | None = None) -> StreamingQuery:
@@ -108,6 +119,18 @@ def follow_keyword_counts(lake: Lake, *, every: str | None = None) -> StreamingQ
     return sinks.keep_current(lake, tables.STREAMED_KEYWORDS, ["palabra"], counts, every)
 
 
+def follow_press_files(lake: Lake, files: DataFrame, *, every: str | None = None) -> StreamingQuery:
+    """Add a stream of CSV files, as ``(file_name, body)``, to the lake's own silver and gold press tables.
+
+    Each batch follows the topic list that the lake has at that time.
+    """
+
+    def add(batch: DataFrame, _number: int) -> None:
+        press_tables.add_press_files(lake, batch)
+
+    return sinks.for_each_batch(lake, tables.DELIVERED_PRESS_FILES, files, add, every)
+
+
 def follow_team_totals(
     lake: Lake, original: DataFrame, updates: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:

@@ -5,6 +5,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
 
@@ -93,6 +94,8 @@ def _close(left, right) -> bool:
         return len(left) == len(right) and all(map(_close, left, right))
     if isinstance(left, float) and isinstance(right, int | float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(left, datetime) and isinstance(right, datetime):
+        return left == (right if right.tzinfo else right.replace(tzinfo=UTC))
     return left == right
 
 
@@ -108,6 +111,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterabl
 
 
 def _kind(kind: pa.DataType) -> str:
+    if pa.types.is_timestamp(kind):
+        return "timestamp"
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
 
 

@@ -1,5 +1,6 @@
 """The reports that SQL can't state, against brute force, their error bounds or held-out truth."""
 
+import itertools
 import math
 import random
 from bisect import bisect_left, bisect_right
@@ -191,6 +192,38 @@ def test_planted_themes_are_recovered(spark):
     ]
 
 
+def test_a_small_theme_in_rare_words_is_recovered(spark):
+    chance = random.Random(3)
+    filler = ["".join(letters) for letters in itertools.product("bcdfghj", repeat=4)]
+    planted = {("loan", "clause", "agent"): 700, ("knee", "scan", "surgery"): 500, ("turf", "frost", "drains"): 12}
+    texts = [
+        " ".join([*words * 4, *chance.sample(filler, 50)]) for words, size in planted.items() for _ in range(size)
+    ]
+    assert sum(count > 12 for count in Counter(word for text in texts for word in set(text.split())).values()) > 2000
+    found = themes.news_themes(inline_table(spark, ([text] for text in texts), "content string"), n_words=3)
+    assert [(set(row.top_words), row.n_articles) for row in found.collect()] == [
+        (set(words), size) for words, size in planted.items()
+    ]
+
+
+def test_threats_solve_their_own_definition(spark, sample):
+    actions = run_sql(sample, f"""WITH {EVENTS_ONCE}
+        SELECT player, team, event_type = 'Shot' AS is_shot, coalesce(shot.outcome.name = 'Goal', false) AS is_goal,
+               (least(floor(location[1] / 10), 11) * 8 + least(floor(location[2] / 10), 7))::INT AS zone,
+               lead(zone, 1, 96) OVER (PARTITION BY match_id, possession ORDER BY index, id) AS next_zone
+        FROM events
+        WHERE event_type IN ('Pass', 'Carry', 'Shot') AND index + possession IS NOT NULL AND team = possession_team
+              AND location[1] BETWEEN 0 AND 120 AND location[2] BETWEEN 0 AND 80""").to_pandas()
+    threats = np.zeros(97)
+    for _ in range(500):
+        worths = np.where(actions.is_shot, actions.is_goal, threats[actions.next_zone])
+        threats = np.bincount(actions.zone, worths, 97) / np.maximum(np.bincount(actions.zone, minlength=97), 1)
+    valued = actions.assign(n=1, before=threats[actions.zone], after=worths)
+    expected = valued.groupby(["player", "team"])[["n", "before", "after"]].sum().reset_index()
+    assert threats.max() > 0.01
+    assert_same_rows(play.player_threat(spark, sample), expected.itertuples(index=False))
+
+
 def test_themes_cover_every_article_and_repeat(spark, odd):
     found = tuples(press.news_themes(spark, odd))
     assert sum(row[2] for row in found) == inputs.articles(spark, odd).count()

@@ -13,6 +13,7 @@ from matchlake.queries.inputs_sql import EVENTS_ONCE, RESULTS
 from matchlake.sources.inline import inline_table
 from tests.support import (
     assert_same_rows,
+    data_folder,
     nearest_distances,
     run_sql,
     squared_distances,
@@ -49,7 +50,9 @@ def test_planted_pairs_are_found_numbered_and_scored(spark):
     assert [round(row.silhouette, 6) for row in profile.collect()] == [0.995] * 3
 
 
-def test_silhouette_agrees_with_mllib_and_the_textbook(spark):
+@pytest.mark.parametrize("groups_per_pass", [clustering.GROUPS_PER_PASS, 3])
+def test_silhouette_agrees_with_mllib_and_the_textbook(spark, monkeypatch, groups_per_pass):
+    monkeypatch.setattr(clustering, "GROUPS_PER_PASS", groups_per_pass)
     points = np.random.default_rng(1).normal(size=(60, 2))
     labels = np.array([0] + [1, 2] * 20 + [3] * 19)
     rows = inline_table(spark, zip(*points.T.tolist(), labels.tolist()), "x double, y double, prediction int")
@@ -127,6 +130,20 @@ def test_shares_and_the_analysis_stage_agree_with_the_profiles(spark, odd):
     ])
 
 
+def test_the_stored_report_describes_both_fits(spark, odd):
+    report = segments.segmentation_report(spark, odd).toPandas()
+    for kind, sql in ((TEAMS, layers_sql.TEAM_HOME_STATS), (PLAYERS, layers_sql.PLAYER_POINTS)):
+        own = report[report.entity == kind.entity].pivot(index="cluster", columns="feature")
+        stored = {name: own[name][list(kind.features)].to_numpy(float) for name in report.columns[3:]}
+        features = run_sql(odd, sql).to_pandas()[list(kind.features)].to_numpy(float)
+        points = (features - stored["overall_mean"][0]) / stored["overall_deviation"][0]
+        labels = squared_distances(points, stored["centre"]).argmin(axis=1)
+        assert points == pytest.approx(z_scores(features))
+        assert list(stored["n_members"][:, 0]) == list(np.bincount(labels))
+        assert stored["member_mean"] == pytest.approx(np.array([features[labels == nth].mean(0) for nth in range(3)]))
+        assert stored["silhouette"] == pytest.approx(textbook_silhouette(points, labels))
+
+
 def test_the_single_steps_describe_one_model(spark, odd):
     assigned = building_blocks.kmeans_assign(spark, odd).toPandas()
     features, labels = assigned[list(PLAYERS.features)].to_numpy(float), assigned.cluster.to_numpy()
@@ -226,3 +243,23 @@ def test_similar_players_are_the_nearest_mixes(spark, export):
     distances = [row[-1] for row in rows]
     assert distances == pytest.approx(nearest_distances(profiles.to_numpy(), 5).ravel())
     assert distances == pytest.approx([np.linalg.norm(profiles.loc[row[:2]] - profiles.loc[row[3:5]]) for row in rows])
+
+
+def test_similar_players_keep_their_bound_across_many_blocks(spark):
+    counts = style_profiles(data_folder("sf0.1"))
+    true = nearest_distances(counts.div(counts.sum(axis=1), axis=0).to_numpy(), 5).ravel()
+    found = np.array([row[-1] for row in tuples(segments.similar_players(spark, data_folder("sf0.1")))])
+    assert len(counts) > 2048
+    assert (found <= 1.1 * true + 0.001).mean() >= 0.9
+
+
+def test_any_number_of_event_types_can_be_profiled(spark):
+    player, style = F.col("id") % 6, F.col("id") % 3
+    events = spark.range(3000).select(
+        "id", player.cast("string").alias("player"), F.lit("A").alias("team"),
+        F.concat_ws("-", style, F.floor(F.col("id") / 6)).alias("event_type"),
+    )
+    clusters = [cluster for *_, cluster in tuples(analytics.player_style_clusters(events))]
+    assert clusters[:3] == clusters[3:] and len(set(clusters)) == 3
+    twins = [(str(nth), str((nth + 3) % 6), 0.0) for nth in range(6)]
+    assert_same_rows(analytics.similar_players(events, 1).select("player", "similar_player", "distance"), twins)

@@ -8,11 +8,15 @@ from tests.support import tuples
 
 QUERIES = [
     audits.event_field_census,
+    audits.quarantine_recovery,
     cross_source.all_player_mentions,
     cross_source.club_name_matching,
     cross_source.post_match_press,
     incremental.events_upsert,
+    incremental.match_result_history,
     incremental.matches_upsert,
+    incremental.press_topic_switch,
+    play.player_threat,
     play.pass_centrality,
     press.approx_top_keywords,
     press.news_themes,
@@ -21,6 +25,7 @@ QUERIES = [
     results.team_strength_ratings,
     segments.player_style_clusters,
     segments.position_silhouette,
+    segments.segmentation_report,
     segments.similar_players,
     segments.team_cluster_count_sweep,
     segments.team_season_scoring,
@@ -43,3 +48,8 @@ def test_no_rows_in_give_no_rows_out(spark, empty, query):
 
 def test_the_analysis_stage_stores_empty_tables(spark, empty):
     assert tuples(layers.analysis_build(spark, empty).drop("table_name")) == [(0, None)] * 3
+
+
+def test_the_columns_of_empty_tables_are_profiled(spark, empty):
+    profile = layers.silver_profile(spark, empty).drop("table_name", "column_name")
+    assert tuples(profile) == [(0, 0, 0, 0, None, None)] * 49

@@ -1,20 +1,25 @@
 """Merges give the result of a rebuild, although changes come in parts, out of order and again."""
 
+import json
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from matchlake import schemas
+from matchlake.analytics.history import result_history
 from matchlake.plans import gold, incremental, silver, tables
 from matchlake.queries import incremental_sql
 from matchlake.sources.export import read_table
-from matchlake.storage import merge
+from matchlake.storage.lake import Lake
+from matchlake.storage.merge import Merger
 from tests.support import Stop, assert_same_rows, data_files, run_sql, stop_at, table, tuples
 
 
 def merge_in_disorder(apply, changes, key):
     """Half of the changes with a stop between their rows and their receipts, then all, then the half again."""
     half = changes.where(F.xxhash64(key) < 0)
-    with stop_at(merge, "_overwrite", 2), pytest.raises(Stop):
+    with stop_at(Merger, "_put_in_place", 2), pytest.raises(Stop):
         apply(half)
     apply(changes)
     apply(half)
@@ -77,3 +82,37 @@ def test_a_league_season_that_loses_its_last_match_is_deleted(spark, lake):
     assert incremental.store_league_stats(lake, original, *lookups) == 1
     incremental.merge_league_stats(lake, original, updates, *lookups)
     assert lake.read(tables.LIVE_LEAGUE_STATS).isEmpty()
+
+
+def test_new_matches_rewrite_nothing_and_a_correction_one_folder(spark, sample, tmp_path):
+    lake, raw = Lake(spark, str(tmp_path), buckets=64), read_table(spark, sample, "match_events")
+    spread = raw.withColumn("match_id", F.pmod(F.xxhash64("id"), F.lit(10_000)))
+    n_stored = incremental.store_events(lake, spread)
+
+    def rows_by_file():
+        files = (file for file in data_files(lake.path(tables.LIVE_EVENTS)) if "_merge" not in file.parts)
+        return {file: pq.read_metadata(file).num_rows for file in files}
+
+    def written_and_replaced(events_by_match):
+        before = rows_by_file()
+        events = {match: [{"id": own, "type": {"name": "Pass"}} for own in ids] for match, ids in events_by_match}
+        files = [{"file_name": str(match), "match_id": match, "body": json.dumps(own)} for match, own in events.items()]
+        incremental.merge_events(lake, table(spark, files, schemas.EVENT_FILE))
+        after = rows_by_file()
+        return sum(after[file] for file in after.keys() - before), sum(before[file] for file in before.keys() - after)
+
+    dozen = [(match, [f"{match}-{nth}" for nth in range(50)]) for match in range(20_000, 20_012)]
+    assert written_and_replaced(dozen) == (600, 0)
+    known = lake.read(tables.LIVE_EVENTS).where("match_id < 10000").first()
+    written, replaced = written_and_replaced([(known.match_id, [known.id])])
+    assert 0 < written == replaced < n_stored / 20
+
+
+def test_a_result_with_very_many_updates_has_the_same_history_in_pieces(spark, odd):
+    original = read_table(spark, odd, "league_matches")
+    changes = [result(1, "2020-01-05", league=nth // 3 % 2, update_id=nth) for nth in range(60)]
+    history = result_history(original, table(spark, changes * 2, schemas.MATCH_UPDATE), piece_rows=4).where("id = 1")
+    assert_same_rows(
+        history.where("version > 2").select("version", "update_id", "is_current", "changed_columns"),
+        [(nth + 2, 3 * nth, nth == 19, ["league_id"]) for nth in range(1, 20)],
+    )

@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.analytics.play import event_transitions
+from matchlake.analytics.results import team_form
+from matchlake.operators.clustering import fit_kmeans
 from matchlake.operators.relational import join_groups
 from matchlake.plans import gold, tables
-from matchlake.queries import building_blocks, cross_source, dashboard, inputs, play, press, results
+from matchlake.queries import building_blocks, cross_source, dashboard, inputs, play, press
 from tests.support import session_settings
 
 
@@ -50,7 +54,7 @@ def test_a_filter_on_the_month_prunes_folders(spark, odd, final_plan):
         (press.monthly_top_keywords, "news_articles"),
         (play.event_sample_by_type, "match_events"),
         (play.match_team_summary, "match_events"),
-        (results.team_form, "league_matches"),
+        (play.possession_chains, "match_events"),
     ],
     ids=lambda value: getattr(value, "__name__", value),
 )
@@ -60,6 +64,34 @@ def test_one_scan_and_no_python(spark, sample, final_plan, query, name):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("source", "job", "n_passes"),
+    [
+        pytest.param(inputs.results, team_form, 2, id="team form: a count and the windows"),
+        pytest.param(inputs.events, lambda rows: event_transitions(rows, 100), 3, id="transitions: a sample as well"),
+        pytest.param(inputs.team_stats, lambda rows: fit_kmeans(rows, ["partidos_local"]), 2, id="k-means"),
+    ],
+)
+def test_passes_over_the_input_in_all_jobs(spark, sample, source, job, n_passes):
+    rows, n_read = source(spark, sample), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    result = job(rows.mapInArrow(counting, rows.schema))
+    if isinstance(result, DataFrame):
+        result.collect()
+    assert n_read.value == n_passes * rows.count()
+
+
+@pytest.mark.parametrize("query", [play.possession_chains, play.event_transitions], ids=lambda query: query.__name__)
+def test_the_events_themselves_are_shuffled_once_and_by_match(spark, sample, final_plan, query):
+    *later, first = re.findall(r"Exchange hashpartitioning\((.*)", final_plan(query(spark, sample)))
+    assert first.startswith("match_id") and not any(re.search(r"\b(id|index)#", keys) for keys in [first, *later])
+
+
 @pytest.mark.parametrize(
     "query",
     [building_blocks.substring_join, cross_source.all_player_mentions, cross_source.post_match_press],

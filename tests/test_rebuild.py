@@ -1,16 +1,20 @@
 """Whole rebuilds from raw sources, through the command line, and rebuilds that stop midway."""
 
+import logging
+from collections import Counter
 from dataclasses import asdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from matchlake import cli
-from matchlake.plans import gold, rebuild, tables
+from matchlake.plans import gold, rebuild, silver, tables, update
 from matchlake.plans.bronze import ExportedSources
-from matchlake.queries import dashboard_sql, incremental_sql, layers_sql, streams_sql
+from matchlake.queries import building_blocks, dashboard_sql, incremental_sql, layers, layers_sql, streams_sql
 from matchlake.queries.catalogue import named_queries
+from matchlake.queries.inputs_sql import json_records
 from matchlake.storage.lake import Lake
+from matchlake.storage.merge import Merger
 from tests import raw_sources
 from tests.odd_export import WATCHED
 from tests.support import Stop, assert_same_rows, data_files, run_sql, stop_at, tuples
@@ -65,6 +69,11 @@ def test_a_second_refresh_from_raw_sources_changes_nothing(lake, odd, tmp_path):
     assert_same_rows(lake.read(tables.TEAM_STATS), run_sql(odd, layers_sql.TEAM_HOME_STATS))
     assert_same_rows(lake.read(tables.KEYWORDS), run_sql(odd, streams_sql.DELIVERED_KEYWORDS))
 
+    cli.main(["merge", "--lake", lake.root, "events", f"{odd}/event_files.parquet"])
+    ids = Counter(number for number, in tuples(lake.read(tables.LIVE_EVENTS).select("id")))
+    assert None not in ids and set(ids.values()) == {1}
+    assert not lake.read(tables.EVENTS_WITHOUT_ID).isEmpty()
+
 
 def test_resuming_keeps_finished_layers_and_distrusts_those_of_an_earlier_rebuild(built, odd):
     sources, names = ExportedSources(odd), gold.watch_list(built.spark, WATCHED)
@@ -99,3 +108,70 @@ def test_queries_are_listed_and_run_by_name(spark, odd, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
     cli.main(["query", "team_ranking", "--export", odd, "--out", str(tmp_path / "out")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), run_sql(odd, dashboard_sql.TEAM_RANKING))
+
+
+def test_an_update_equals_a_rebuild_even_after_a_stop(lake, odd):
+    cli.main(["refresh", "--lake", lake.root, "--export", odd, "--updatable"])
+    with stop_at(Merger, "_put_in_place", 3), pytest.raises(Stop):
+        cli.main(["update", "--lake", lake.root, odd])
+    cli.main(["update", "--lake", lake.root, odd])
+
+    events = f"WITH events AS ({incremental_sql.UPDATED_EVENTS})"
+    assert lake.read(tables.SILVER_EVENTS).columns == list(silver.EVENT_COLUMNS)
+    for table, sql in {
+        tables.SILVER_RESULTS: incremental_sql.UPDATED_MATCHES,
+        tables.SILVER_EVENTS: f"{events} SELECT * EXCLUDE (match_id, file_name) FROM events",
+        tables.LEAGUE_STATS: incremental_sql.UPDATED_LEAGUE_STATS,
+        tables.PLAYER_STATS: f"{events} {layers_sql.PLAYERS_OF_EVENTS}",
+        tables.PLAYER_CLUSTERS: f"{events} {layers_sql.PLAYERS_OF_EVENTS} HAVING count(duration) > 0",
+        tables.KEYWORDS: f"SELECT * EXCLUDE (added) FROM ({incremental_sql.UPDATED_KEYWORD_COUNTS})",
+        tables.SILVER_MATCH_DETAILS: f"""SELECT match_id FROM match_details
+            UNION ALL SELECT (record ->> 'match_id')::BIGINT FROM ({json_records("match_files")})""",
+    }.items():
+        expected = run_sql(odd, sql)
+        assert_same_rows(lake.read(table).select(expected.column_names), expected)
+    quarantines = (tables.REJECTED_DELIVERIES, tables.REJECTED_MATCH_DELIVERIES, tables.UNREADABLE_UPDATES)
+    assert not any(lake.read(table).isEmpty() for table in quarantines)
+    totals = {(layer, name): rest for layer, name, *rest in tuples(update.lake_totals(lake))}
+    assert len(totals) == 14 and totals["silver", "noticias"] == totals["gold", "noticias"]
+    assert totals["silver", "partidos"][1] == totals["gold", "stats_liga"][1]
+    assert totals["silver", "events"][0] == totals["gold", "eventos_tipos"][1]
+
+
+def test_a_lake_with_repeated_events_takes_no_update(built, odd):
+    with pytest.raises(ValueError, match="as updatable"):
+        cli.main(["update", "--lake", built.root, odd])
+
+
+def test_the_silver_profile_equals_counting_by_hand(spark, odd):
+    expected = []
+    for name, (_, sql) in layers_sql.SILVER_TABLES.items():
+        for column, values in run_sql(odd, sql).to_pydict().items():
+            counts = Counter(tuple(own) if isinstance(own, list) else own for own in values if own is not None)
+            numbers = [value for value in counts if type(value) in (int, float)]
+            ends = min(numbers, default=None), max(numbers, default=None)
+            expected.append((name, column, len(values), values.count(None), len(counts), max(counts.values()), *ends))
+    assert_same_rows(layers.silver_profile(spark, odd), expected)
+
+
+def test_a_preview_is_any_five_stored_rows(spark, odd):
+    shown, stored = tuples(building_blocks.preview(spark, odd)), tuples(run_sql(odd, layers_sql.SILVER_EVENTS))
+    assert len(shown) == 5 and all(row in stored for row in shown)
+
+
+@pytest.mark.parametrize(
+    ("stage", "n_lines"),
+    [
+        (layers.silver_build, {f"{table} begins with": 5 for table in silver.BRONZE_OF}),
+        (layers.gold_build, {f"{table} begins with": 5 for table in STORED_AS if table.order_by}),
+        (layers.analysis_build, {
+            "gold/clusters_equipos has the clusters": 3, "gold/clusters_jugadores has the clusters": 3,
+            "gold/palabras_clave begins with": 20,
+        }),
+    ],
+    ids=["silver", "gold", "analysis"],
+)
+def test_each_stage_logs_its_previews_and_reports(spark, sample, caplog, stage, n_lines):
+    with caplog.at_level(logging.INFO, "matchlake"):
+        stage(spark, sample)
+    assert {message.split(":")[0]: message.count("\n") for message in caplog.messages if "\n" in message} == n_lines

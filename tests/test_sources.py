@@ -1,15 +1,17 @@
 """The raw readers and the bronze loads, as round trips. The broken files are made up for the tests."""
 
+import csv
+import io
 import json
 import sqlite3
 from contextlib import closing
 
 import pyarrow as pa
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 
 from matchlake import schemas
-from matchlake.plans import bronze, tables
+from matchlake.plans import bronze, recovery, tables
 from matchlake.sources.csv_files import csv_records, scan_csv
 from matchlake.sources.inline import inline_table
 from matchlake.sources.jdbc import scan_jdbc
@@ -97,13 +99,52 @@ def test_json_schemas_are_merged_across_files(spark, tmp_path):
         "c.json": '[{"only_in_a_bad_file": 1}',
     })
     assert_same_rows(
-        scan_json(spark, folder).select("file_name", "n", "tags", "team.*"),
+        scan_json(spark, folder, mode="skip").select("file_name", "n", "tags", "team.*"),
         [("a.json", 1.0, None, None, "Ávila"), ("b.json", 2.5, ["x"], 7, None)],
     )
-    assert scan_json(spark, folder).columns == ["file_name", "n", "tags", "team"]
+    assert scan_json(spark, folder, mode="skip").columns == ["file_name", "n", "tags", "team"]
     assert scan_json(spark, f"{folder}/a.json").count() == 1
 
 
+def test_a_document_may_be_one_object_and_lack_declared_fields(spark, tmp_path):
+    folder = write_files(tmp_path, {"lone.json": '\n{"id": "a",\n "new": 1}', "blank.json": " "})
+    scanned = scan_json(spark, folder, schemas.DELIVERED_EVENT, merge_schema=True)
+    assert_same_rows(scanned.select("id", "new", "duration", "related_events"), [("a", 1, None, None)])
+
+
+@pytest.mark.parametrize("body", ['[{"id": "cut', '{"id": "a"}, {"id": "b"}', '[{"id":"a"}],"more":[{"id":"b"}]'])
+def test_a_damaged_document_fails_the_scan(spark, tmp_path, body):
+    with pytest.raises(PySparkException, match="bad.json is no JSON document"):
+        scan_json(spark, write_files(tmp_path, {"bad.json": body}), schemas.DELIVERED_EVENT).count()
+
+
+def test_whole_records_are_recovered_from_the_quarantine(lake, tmp_path):
+    bodies = {
+        "1.json": '[{"id": "\\u00e9]}", "type": {"name": "Pass"}, "tracking": {"x": 1}} ,\n{"type": {"id": 1}, ',
+        "2.json": '{"id": 7, "type": "Pass", "index": 3}\n{"id": "d", "index": 1.5}\n',
+        "3.json": "<html>{}</html>",
+        "4.json": '[{"id": "e"} {"id": "f"}]',
+        "5.json": '{"id": "g"}{"id": NaN}',
+        "6.json": '[{"id": "good"}]',
+    }
+    bronze.land_event_files(lake, write_files(tmp_path / "events", bodies))
+    bronze.land_match_files(lake, write_files(tmp_path / "matches", {"m.json": '{"match_id": 9, "last_updated": "t"}'}))
+    for _ in range(2):
+        report = recovery.recover_quarantine(lake)
+    assert_same_rows(recovery.recovered_records(lake), [
+        ("events", "1.json", 1, 1, "é]}", "Pass", None), ("events", "2.json", 1, 2, None, None, None),
+        ("events", "2.json", 2, 2, "d", None, None), ("events", "4.json", 1, 4, "e", None, None),
+        ("events", "5.json", 1, 5, "g", None, None), ("matches", "m.json", 1, 9, None, None, "t"),
+    ])
+    assert_same_rows(report.drop("folder"), [
+        ("1.json", 1, "part"), ("2.json", 2, "whole"), ("3.json", 0, "nothing"), ("4.json", 1, "part"),
+        ("5.json", 1, "part"), ("m.json", 1, "whole"),
+    ])
+    further = lake.read(tables.RECOVERED_EVENTS).select("tracking.x", "index").dropna("all")
+    assert_same_rows(further, [(1, None), (None, 3)])
+    assert dict(tuples(lake.read(tables.BAD_EVENT_FILES).drop("status"))).items() < bodies.items()
+
+
 def test_bronze_keeps_undeclared_fields_and_quarantines_bad_files(lake, tmp_path):
     events = [{"id": "a", "tracking": {"speed": 3}}, {"id": "a", "ID": "other"}]
     folder = write_files(tmp_path / "events", {
@@ -133,6 +174,18 @@ def test_csv_files_and_bodies_are_read_alike(spark, lake, tmp_path):
     assert_same_rows(csv_records(bodies, schemas.DELIVERED_ARTICLE), PRESS_RECORDS)
 
 
+def test_csv_lands_as_pythons_reader_reads_it_whatever_the_header(lake, tmp_path):
+    bodies = {
+        "a.csv": f'{HEADER}\r\na,"one\r\ntwo\rthree\n"," ""x"" ",5" nail,"",t\r\n',
+        "b.csv": '"title",link,lang\n"Título\r\n😀",b,es',
+    }
+    bronze.land_news_files(lake, write_files(tmp_path / "news", bodies | {"c.csv": "\ufefflink\nc\n", "d.csv": "\n"}))
+    landed = lake.read(tables.BRONZE_NEWS)
+    records = [row for body in [*bodies.values(), "link\nc"] for row in csv.DictReader(io.StringIO(body, newline=""))]
+    assert set(landed.columns) == {*HEADER.split(","), "lang"}
+    assert_same_rows(landed, [[record.get(name) or None for name in landed.columns] for record in records])
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     scanned = scan_csv(spark, write_files(tmp_path, {"a.csv": 'goals,note\n3,"two\nlines"\n'}))
     assert (scanned.dtypes, tuples(scanned)) == ([("goals", "int"), ("note", "string")], [(3, "two\nlines")])

@@ -55,6 +55,8 @@ DEFINITIONS = {
     audits.lookup_key_audit: audits_sql.LOOKUP_KEY_AUDIT,
     audits.duplicate_result_audit: audits_sql.DUPLICATE_RESULT_AUDIT,
     audits.event_sequence_audit: audits_sql.EVENT_SEQUENCE_AUDIT,
+    incremental.press_topic_switch: incremental_sql.KEYWORDS_UNDER_WATCHED_NAMES,
+    incremental.match_result_history: incremental_sql.RESULT_VERSIONS,
     incremental.matches_upsert: incremental_sql.UPDATED_MATCHES,
     incremental.league_stats_incremental: incremental_sql.UPDATED_LEAGUE_STATS,
     incremental.events_upsert: incremental_sql.UPDATED_EVENTS,
@@ -116,7 +118,6 @@ DEFINITIONS = {
     building_blocks.sort_ascending: building_blocks_sql.RESULTS_BY_SEASON,
     building_blocks.sort_descending: building_blocks_sql.RESULTS_BY_GOALS,
     building_blocks.top_k: building_blocks_sql.HIGHEST_SCORING_RESULTS,
-    building_blocks.preview: building_blocks_sql.LEADING_EVENT_TYPES,
     building_blocks.parse_date: building_blocks_sql.RESULT_DAYS,
     building_blocks.date_year: building_blocks_sql.RESULT_YEARS,
     building_blocks.date_month: building_blocks_sql.RESULT_MONTH_NUMBERS,
@@ -127,7 +128,7 @@ DEFINITIONS = {
     building_blocks.trim_text: building_blocks_sql.TRIMMED_TITLES,
     building_blocks.collapse_whitespace: building_blocks_sql.COLLAPSED_CONTENT,
     building_blocks.strip_non_letters: building_blocks_sql.LETTERS_OF_CONTENT,
-    building_blocks.split_tokens: building_blocks_sql.TOKEN_SUMMARIES,
+    building_blocks.split_tokens: building_blocks_sql.CONTENT_TOKENS,
     building_blocks.explode_tokens: building_blocks_sql.TOKEN_COUNTS,
     building_blocks.assemble_features: building_blocks_sql.PLAYER_FEATURES,
     building_blocks.standardize: building_blocks_sql.STANDARDISED_PLAYERS,

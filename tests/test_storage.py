@@ -99,10 +99,10 @@ def test_a_merge_rewrites_only_the_folders_it_touches(spark, lake):
 @pytest.mark.parametrize(
     ("module", "step", "call", "takes_effect"),
     [
-        pytest.param(markers, "write", 1, False, id="before it is pending"),
-        pytest.param(merge, "_overwrite", 1, True, id="before its rows"),
-        pytest.param(merge, "_overwrite", 2, True, id="before its receipts"),
-        pytest.param(markers, "write", 2, True, id="before it is done"),
+        pytest.param(markers, "write", 2, False, id="before it is pending"),
+        pytest.param(Merger, "_put_in_place", 1, True, id="before its rows"),
+        pytest.param(Merger, "_put_in_place", 2, True, id="before its receipts"),
+        pytest.param(markers, "write", 3, True, id="before it is done"),
     ],
 )
 def test_a_stopped_merge_takes_effect_whole_or_not_at_all(spark, lake, module, step, call, takes_effect):
@@ -111,21 +111,37 @@ def test_a_stopped_merge_takes_effect_whole_or_not_at_all(spark, lake, module, s
         merge_changes(lake)
     merger = Merger(lake, BY_MONTH, ["id"])
     assert_same_rows(merger.stored(), MERGED if takes_effect else SCORES)
-    assert merger.receipts(scores(spark, []).select("id").schema).count() == (len(CHANGES) if takes_effect else 0)
+    assert merger.receipts(scores(spark, CHANGES).select("id")).count() == (len(CHANGES) if takes_effect else 0)
 
 
 def test_a_folder_lost_in_a_stopped_merge_is_restored(spark, lake):
     lake.replace(BY_MONTH, scores(spark, [*SCORES, (9, 0, 1)]))
-    with stop_at(merge, "_overwrite"), pytest.raises(Stop):
+    with stop_at(Merger, "_put_in_place"), pytest.raises(Stop):
         merge_changes(lake)
     scores(spark, []).drop("month").write.parquet(f"{lake.path(BY_MONTH)}/month=1", mode="overwrite")
     assert_same_rows(Merger(lake, BY_MONTH, ["id"]).stored(), [*MERGED, (9, 0, 1)])
 
 
-def test_receipts_are_compacted_without_loss(spark, lake, monkeypatch):
-    monkeypatch.setattr(merge, "MAX_RECEIPT_FOLDERS", 2)
+def test_a_merge_stopped_between_two_new_files_adds_each_once(spark, lake):
+    lake.replace(BY_MONTH, scores(spark, SCORES))
+    added = [(7, 0, 1), (8, 0, 2), (9, 0, 9)]
+    with stop_at(markers, "move_data_files", 2), pytest.raises(Stop):
+        Merger(lake, BY_MONTH, ["id"]).upsert(scores(spark, added))
+    assert_same_rows(Merger(lake, BY_MONTH, ["id"]).stored(), SCORES + added)
+
+
+def test_only_the_latest_receipt_of_each_id_is_kept(spark, lake):
+    lake.replace(BY_MONTH, scores(spark, []))
+    for rows in (SCORES, MERGED):
+        Merger(lake, BY_MONTH, ["id"]).upsert(scores(spark, rows), receipts=scores(spark, rows))
+    assert_same_rows(Merger(lake, BY_MONTH, ["id"]).receipts(scores(spark, SCORES + MERGED)), [*MERGED, SCORES[1]])
+
+
+def test_a_folder_of_many_small_files_is_compacted_without_loss(spark, lake, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_FILES_PER_FOLDER", 2)
+    rows = [(number, 0, 1) for number in range(3)]
     lake.replace(BY_MONTH, scores(spark, []))
-    for row in SCORES:
-        Merger(lake, BY_MONTH, ["id"]).upsert(scores(spark, [row]), receipts=scores(spark, [row]))
-    assert_same_rows(Merger(lake, BY_MONTH, ["id"]).receipts(scores(spark, []).schema), SCORES)
-    assert len(list(Path(lake.path(BY_MONTH)).rglob("merge=*"))) <= 2
+    for row in rows:
+        Merger(lake, BY_MONTH, ["id"]).upsert(scores(spark, [row]))
+    assert_same_rows(lake.read(BY_MONTH), rows)
+    assert len(data_files(f"{lake.path(BY_MONTH)}/month=1")) == 1

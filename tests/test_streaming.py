@@ -7,13 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchlake import cli
-from matchlake.plans import tables
-from matchlake.queries import audits_sql, streams_sql
+from matchlake.defaults import TOPICS
+from matchlake.plans import press_tables, tables
+from matchlake.queries import audits_sql, incremental_sql, streams_sql
 from matchlake.sources.export import TABLES, read_table, stream_parquet, table_path
 from matchlake.storage.merge import Merger
 from matchlake.streaming import jobs, sinks
+from tests.odd_export import WATCHED
 from tests.raw_sources import delivered_files, write_files
-from tests.support import assert_same_rows, run_sql, stop_at
+from tests.support import assert_same_rows, run_sql, stop_at, tuples
 
 
 def halves(items):
@@ -74,7 +76,7 @@ def test_event_files(lake, odd, tmp_path):
         lambda part: write_files(inbox, dict(part)),
         halves(delivered_files(odd, "event_files").items()),
         lambda: jobs.ingest_event_folder(lake, str(inbox), files_per_batch=10).awaitTermination(),
-        stop_at(sinks, "replace_batch", 2, after=True),
+        stop_at(sinks, "replace_batch", after=True),
     )
     expected = run_sql(odd, streams_sql.EVENTS_PER_FILE).drop("file_name")
     assert_same_rows(jobs.ingested_files(lake).drop("file_name"), expected)
@@ -93,3 +95,31 @@ def test_news_files(lake, odd, tmp_path):
         stop_at(Merger, "upsert", after=True),
     )
     assert_same_rows(lake.read(tables.STREAMED_KEYWORDS), run_sql(odd, streams_sql.DELIVERED_KEYWORDS))
+
+
+def test_an_empty_file_is_quarantined_while_the_stream_runs(lake, tmp_path):
+    inbox = write_files(tmp_path / "inbox", {"1.json": "[]"})
+    running = jobs.ingest_event_folder(lake, inbox, every="0 seconds")
+    try:
+        running.processAllAvailable()
+        write_files(tmp_path / "inbox", {"2.json": ""})
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(lake.read(tables.STREAMED_BAD_FILES).select("file_name", "status"), [("2.json", "blank")])
+
+
+def test_press_files_follow_the_lakes_topics_and_survive_a_switch(spark, lake, odd, tmp_path):
+    lake.replace(tables.BRONZE_NEWS, read_table(spark, odd, "news_articles"))
+    cli.main(["topics", "--lake", lake.root, *WATCHED])
+    run_with_a_stop(
+        lambda part: write_files(tmp_path / "inbox", dict(part)),
+        halves(delivered_files(odd, "news_files").items()),
+        lambda: cli.main(["stream", "--lake", lake.root, "press", str(tmp_path / "inbox")]),
+        stop_at(Merger, "upsert", after=True),
+    )
+    expected = run_sql(odd, incremental_sql.KEYWORDS_UNDER_WATCHED_NAMES).drop("previous")
+    assert_same_rows(lake.read(tables.KEYWORDS), expected)
+    assert_same_rows(lake.read(tables.GOLD_NEWS), tuples(lake.read(tables.SILVER_NEWS).drop("link")))
+    press_tables.switch_topics(lake, TOPICS)
+    assert_same_rows(lake.read(tables.KEYWORDS), run_sql(odd, incremental_sql.UPDATED_KEYWORD_COUNTS).drop("added"))
