@@ -6,6 +6,7 @@ then a token of that symbol in proportion to its count plus one. Frequent tokens
 Rarer ones share symbols by their ending, and each shared symbol also stands for the unseen words that end so.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -125,7 +126,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "doc_id",
             "n_tokens",
             (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-            (count_logs - F.col("n_tokens") * F.log10(F.lit(model.n_tokens + model.n_distinct + 1))).alias("base_score"),
+            (count_logs - F.col("n_tokens") * math.log10(model.n_tokens + model.n_distinct + 1)).alias("base_score"),
             score.alias("score"),
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         ))

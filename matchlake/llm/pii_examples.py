@@ -48,7 +48,7 @@ _FAMILIES = [
     ("phone", ["##########", "### ### ####", "0###/######", "0#########"], ["call ", "Tel. ", "phone: ", "mobile "]),
     ("ssn", ["###-##-####"], [*_ANYWHERE, "SSN "]),
     ("ssn", ["#########", "### ## ####"], ["SSN: ", "social security number ", "tax id "]),
-    (None, ["##########", "#########", "0#/##/20##", "20##-0#-1#", "0#.0#.19##", "####", "##", "# ### ###", "0.########"],
+    (None, ["#" * 10, "#" * 9, "0#/##/20##", "20##-0#-1#", "0#.0#.19##", "####", "##", "# ### ###", "0.########"],
      [*_ANYWHERE, *_HARMLESS]),
     (None, ["###-###-####", "###-##-####"], _HARMLESS),
     ("secret", ["AKIA" + "&" * 16, "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32], _ANYWHERE + _NAMING_SECRET),

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import hmm, language_id, line_frequency, minhash, mixing, packing, pii, sharding, templates, winnowing
+from matchlake.llm import (
+    hmm,
+    language_id,
+    line_frequency,
+    minhash,
+    mixing,
+    packing,
+    pii,
+    sharding,
+    templates,
+    winnowing,
+)
 from matchlake.llm.pii_examples import made_up_examples
 from matchlake.llm.stages import N_SHARDS, SOURCE_WEIGHTS, read_corpus_table
 from matchlake.storage.scratch import new_folder

@@ -8,7 +8,8 @@ BENCHMARK_OVERLAP = f"""
 WITH texts AS (SELECT doc_id, {_BARE_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_BARE_WORDS} AS words, least(len(words), 10) AS size FROM benchmark WHERE len(words) > 0),
 windows AS (
-    SELECT item_id, size, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
+    SELECT item_id, size,
+           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
     FROM items
 ),
 runs AS (

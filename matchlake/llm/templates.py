@@ -64,7 +64,8 @@ def deduce_templates(pages: DataFrame, thresholds: Thresholds = Thresholds()) ->
         kind, on_pages = F.col("token") % KINDS, F.col("pages")
         is_menu = kind.isin(LIST, CONTAINER) & (F.col("linked") > thresholds.menu_links * F.col("chars"))
         is_single = F.col("occurrences") <= (1 + thresholds.max_broken) * on_pages
-        is_main = kind.isin(CONTAINER, ARTICLE) & is_single & (F.col("prose") > thresholds.main_prose * F.col("page_prose"))
+        holds_most = F.col("prose") > thresholds.main_prose * F.col("page_prose")
+        is_main = kind.isin(CONTAINER, ARTICLE) & is_single & holds_most
         is_left_out = (on_pages >= thresholds.min_pages) & ((kind == TEXT) | is_menu & ~is_main)
         templates = slots.where(F.col("broken") <= thresholds.max_broken * on_pages).groupBy("host").agg(
             F.collect_list(F.when(is_main, F.col("token"))).alias("main"),
@@ -107,7 +108,8 @@ def _equivalence_classes(outlines: DataFrame, thresholds: Thresholds) -> DataFra
     )
     is_tag, support = F.col("token") % KINDS != TEXT, F.col("support")
     frequent = tokens.where(is_tag | (support >= thresholds.min_pages)).join(outlines.groupBy("host").count(), "host")
-    classes = frequent.where(support >= thresholds.min_support * F.col("count")).groupBy("host", "vector", "support").agg(
+    frequent = frequent.where(support >= thresholds.min_support * F.col("count"))
+    classes = frequent.groupBy("host", "vector", "support").agg(
         F.sort_array(F.collect_list(F.struct("places", "token")))["token"].alias("tokens"),
         F.bool_or(is_tag).alias("has_tag"),
     )

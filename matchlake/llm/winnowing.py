@@ -19,16 +19,14 @@ from pyspark.sql import functions as F
 
 from matchlake.llm import words
 from matchlake.llm.rows import KEY_FIELD, join_side, packed, row_key
+from matchlake.operators import bloom
 from matchlake.storage.scratch import Scratch, materialize
 
 WINDOW = 10
 MAX_WINDOW = 256
-MAX_FILTER_CELLS = 2**22
 
 _ANCHORS = """anchors array<struct<
     fingerprint: long, length: int, gram: array<binary>, before: array<binary>, after: array<binary>>>"""
-# A fingerprint's low bits choose a 64-bit cell of the filter, and six bits at each of these places a bit in it.
-_BIT_FIELDS = (34, 40, 46, 52, 58)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -79,7 +77,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, scratch: Scratch)
     contexts = scratch.save(items.select("context", "anchor").distinct())
 
     size = contexts.agg(F.count("*").alias("n"), F.collect_set("anchor.length").alias("lengths")).first()
-    cells = docs.sparkSession.sparkContext.broadcast(_bloom_filter(contexts, size.n))
+    cells = bloom.broadcast_filter(contexts.select("anchor.fingerprint"), size.n)
     probe = partial(_winnow_documents, sorted(size.lengths) or [window], cells)
     schema = f"{KEY_FIELD}, n_words long, places array<long>, {_ANCHORS}"
     probed = scratch.save(docs.select(row_key("text"), "text").mapInArrow(probe, schema))
@@ -110,20 +108,6 @@ def _merged_spans(hits: DataFrame) -> DataFrame:
     )
 
 
-def _bloom_filter(contexts: DataFrame, n_fingerprints: int) -> np.ndarray:
-    cells = np.zeros(min(1 << (4 * n_fingerprints).bit_length(), MAX_FILTER_CELLS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(anchor.fingerprint, {at}) & 63))" for at in _BIT_FIELDS)
-    cell = F.col("anchor.fingerprint").bitwiseAND(len(cells) - 1).alias("cell")
-    filled = contexts.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return cells
-
-
-def _may_hold(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    bits = np.bitwise_or.reduce([1 << (fingerprints >> at & 63) for at in _BIT_FIELDS])
-    return cells[fingerprints & len(cells) - 1] & bits == bits
-
-
 def _gram_words(length: np.ndarray | int) -> np.ndarray | int:
     """k for windows of ``length`` words. Six for ten, so that about a third of all k-grams are fingerprints."""
     return length // 2 + 1
@@ -183,5 +167,5 @@ def _winnow_documents(
         found = words.split_words(batch["text"], words.NO_PUNCTUATION)
         hashes = found.hashes()
         winnowed = (_winnow(found, hashes, length) for length in lengths)
-        places, anchors = _anchors(found, [rows[_may_hold(cells.value, rows[:, 1])] for rows in winnowed])
+        places, anchors = _anchors(found, [rows[bloom.may_hold(cells.value, rows[:, 1])] for rows in winnowed])
         yield pa.record_batch({"key": batch["key"], "n_words": found.counts(), "places": places, "anchors": anchors})

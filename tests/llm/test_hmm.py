@@ -25,7 +25,8 @@ def chain():
 def paths(chain, symbols):
     """Every state path with the probability of taking it and emitting the symbols."""
     for path in map(list, itertools.product(range(len(chain.start)), repeat=len(symbols))):
-        yield path, chain.start[path[0]] * chain.transitions[path[:-1], path[1:]].prod() * chain.emissions[symbols, path].prod()
+        taking = chain.start[path[0]] * chain.transitions[path[:-1], path[1:]].prod()
+        yield path, taking * chain.emissions[symbols, path].prod()
 
 
 def test_likelihoods_and_expected_counts_equal_sums_over_all_paths(chain):
@@ -73,15 +74,16 @@ def test_counts_are_exact_for_common_rare_and_unseen_words(spark, trained):
     rows = [*enumerate(texts), (None, "never seen ONE"), (1, texts[1])]
     total = counts.total() + len(counts) + 1
     assert_same_rows(hmm.score_documents(documents(spark, rows), model).drop("score", "perplexity"), [
-        (number, len(own), sum(token in counts for token in own), sum(math.log10((counts[token] + 1) / total) for token in own))
-        for number, own in ((number, tokens(text)) for number, text in rows)
+        (number, len(own), np.count_nonzero(own), sum(math.log10((count + 1) / total) for count in own))
+        for number, own in ((number, [counts[token] for token in tokens(text)]) for number, text in rows)
     ])
 
 
 def test_the_model_hears_word_order_and_never_underflows(spark, trained):
     _, (one, other), model = trained
     texts = [one + other, list(itertools.chain(*zip(one, other))), one * 1000]
-    apart, jumbled, long = sorted(hmm.score_documents(documents(spark, enumerate(map(" ".join, texts))), model).collect())
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    apart, jumbled, long = sorted(hmm.score_documents(docs, model).collect())
     assert apart.base_score == pytest.approx(jumbled.base_score)
     assert apart.score > jumbled.score + 20
     assert 30 < long.perplexity < 60

@@ -68,7 +68,7 @@ def test_frequent_lines_go_and_depleted_documents_with_them(site):
     [
         (Limits(tolerated_documents=4), [], []),
         (Limits(max_host_share=0.7), [], [20, 21, 22, 23, 23]),
-        (Limits(max_host_share=1, max_documents=3, max_removed_percent=30), [0, 2, 3], [0, 1, 2, 3, 20, 21, 22, 23, 23]),
+        (Limits(max_host_share=1, max_documents=3, max_removed_percent=30), [0, 2, 3], [*range(4), 20, 21, 22, 23, 23]),
     ],
 )
 def test_each_limit_takes_effect(site, limits, rejected, shortened):

@@ -77,4 +77,4 @@ def test_odd_qualities_repeated_rows_and_sources_without_a_weight(spark):
 
 def test_symbols_lower_the_default_quality(spark):
     docs = documents(spark, enumerate(["a" * 50, "a" * 49 + "#", "", None]))
-    assert tuples(docs.select("doc_id", mixing.prose_quality(F.col("text")))) == [(0, 1), (1, 0.5), (2, None), (3, None)]
+    assert tuples(docs.select("doc_id", mixing.prose_quality(F.col("text")))) == [*enumerate([1, 0.5, None, None])]

@@ -2,6 +2,7 @@
 
 import base64
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +32,7 @@ def encoder():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text() | st.text("as' é1.\n\t\xa0　\x1f"), min_size=1))
+@given(st.lists(st.text() | st.text("as' é1.\n\t\xa0\u3000\x1f"), min_size=1))
 def test_encoding_by_chunks_gives_the_ids_of_whole_texts(plain_encoder, encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts, pa.string()))
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(plain_encoder.encode_ordinary, texts))
@@ -54,7 +55,7 @@ def segments(sequences, layout):
     for row, ids, positions in zip(rows.to_pylist(), *layout.matrices(rows), strict=True):
         assert row["cu_seqlens"][0] == 0 and row["cu_seqlens"][-1] == row["n_tokens"]
         assert set(ids[row["n_tokens"] :]) <= {layout.end_id} and not positions[row["n_tokens"] :].any()
-        for number, offset, first, end in zip(row["doc_ids"], row["doc_offsets"], row["cu_seqlens"], row["cu_seqlens"][1:]):
+        for number, offset, (first, end) in zip(row["doc_ids"], row["doc_offsets"], pairwise(row["cu_seqlens"])):
             assert positions[first:end].tolist() == list(range(end - first))
             yield number, offset, ids[first:end].tolist()
 
@@ -62,7 +63,8 @@ def segments(sequences, layout):
 @pytest.fixture(scope="module")
 def rows():
     chance = random.Random(1)
-    texts = [*ODD_TEXTS[:-1], "<|endoftext|> </s>", prose(chance, 5000), *(prose(chance, size % 30) for size in range(200))]
+    texts = [*ODD_TEXTS[:-1], "<|endoftext|> </s>", prose(chance, 5000)]
+    texts += [prose(chance, size % 30) for size in range(200)]
     return [*enumerate(texts), (None, "no id"), (9, texts[9]), (9, "same id")]
 
 
@@ -71,7 +73,8 @@ def test_every_token_is_written_once_and_only_long_documents_are_split(spark, tm
     file, folder = str(RANKS.with_name(name)), str(tmp_path / "packed")
     packing.write_packed(*packing.pack_documents(documents(spark, rows), file, 100, pool_bytes=20_000), folder)
     sequences, layout = packing.read_packed(spark, folder)
-    encode = sentencepiece.SentencePieceProcessor(file).encode if name.endswith(".model") else plain_encoder.encode_ordinary
+    is_ranked = not name.endswith(".model")
+    encode = plain_encoder.encode_ordinary if is_ranked else sentencepiece.SentencePieceProcessor(file).encode
     whole = [(number, [*encode(text or ""), layout.end_id]) for number, text in rows]
     expected = [(number, first, ids[first : first + 100]) for number, ids in whole for first in range(0, len(ids), 100)]
     assert tuples(segments(sequences, layout)) == tuples(expected)

@@ -63,7 +63,8 @@ def test_calibration_recovers_the_true_odds():
 
 def test_proven_spans_equal_the_plain_patterns(spark, detector):
     chance = random.Random(3)
-    pieces = [*"0129 .-+(@_é😀\n", "a@b.c", "255.", "256", "007.1.1.1", "4111 1111 1111 1111", "+1 (202) 555-0143", "0" * 14]
+    pieces = [*"0129 .-+(@_é😀\n", "a@b.c", "255.", "256", "007.1.1.1", "0" * 14]
+    pieces += ["4111 1111 1111 1111", "+1 (202) 555-0143"]
     texts = [*ODD_TEXTS[:-1], *("".join(chance.choices(pieces, k=size % 40)) for size in range(400))]
     rows = [*enumerate(texts), (None, "a@b.c_d@e.f"), *[(1, "é 1.2.3.4, " * 3000)] * 2]
     hostile = [(-1, "1" * 300_000), (-2, "a" * 300_000 + "@"), (-3, "1-" * 150_000), (-4, "+1" + " " * 300_000)]

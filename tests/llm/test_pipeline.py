@@ -26,7 +26,10 @@ QUERIES = [
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP), (queries.near_duplicates, queries_sql.NEAR_DUPLICATE_GROUPS)],
+    [
+        (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+        (queries.near_duplicates, queries_sql.NEAR_DUPLICATE_GROUPS),
+    ],
     ids=["benchmark_overlap", "near_duplicates"],
 )
 def test_query_equals_its_sql(spark, sample, query, sql):

@@ -33,7 +33,8 @@ def unmarked_site(chance, n_pages):
         remarks = "".join(f"<div class=r><p>{prose(chance, 15)}</div>" for _ in range(chance.randint(0, 3)))
         offer = "<p class=z9>Try our app today" if nth % 2 else ""
         markup = f"""<div><ul>{links}</ul></div><div><div>{prose(chance, 12)}</div><h1>{title}</h1>
-            <div id=p{nth}>{"".join(f"<p>{text}" for text in paragraphs)}{offer}<p>All rights reserved.<ul>{links}</ul></div>
+            <div id=p{nth}>{"".join(f"<p>{text}" for text in paragraphs)}
+            {offer}<p>All rights reserved.<ul>{links}</ul></div>
             <div>{remarks}</div></div><div>{prose(chance, 8)}</div>"""
         yield f"https://Plain.example.org:80/{nth}", markup, "\n".join([title, *paragraphs])
 
@@ -57,10 +58,12 @@ def test_lone_broken_and_copied_pages(spark):
         <body class="has-sidebar"><header><h1>Site</h1></header><nav>Menu</nav><div class=cookieBanner>Cookies</div>
         <article class="post tag-social"><header><h1>Fish &amp; chips</h1></header><!-- <p>no</p> -->
         <div class=body><p title="a > b">One <b>bo</b>ld\n\t word&nbsp;&#x1F600; &lt;p&gt; 1 < 2<p>Two
-        <div class="ad-slot">Buy</div><p hidden>no<form><label>Name</label></form><ul><li>Three<li><a href=x>Four</a></ul>
+        <div class="ad-slot">Buy</div><p hidden>no<form><label>Name</label></form>
+        <ul><li>Three<li><a href=x>Four</a></ul>
         </div><section id=comments><p>{}</section></article><aside>More</aside><footer>Legal</footer>"""
     rows = [
-        ("http://lone.example.org/", lone.format("First! " * 200), "Fish & chips\nOne bold word 😀 <p> 1 < 2\nTwo\nThree\nFour"),
+        ("http://lone.example.org/", lone.format("First! " * 200),
+         "Fish & chips\nOne bold word 😀 <p> 1 < 2\nTwo\nThree\nFour"),
         ("http://form.example.org/", "<form><nav>Menu</nav><main><p>Inside</main></form>", "Inside"),
         *[("http://copies.example.org/", "<nav>Menu</nav><article><p>Same</p><p>Same</p></article>", "Same\nSame")] * 6,
         (None, None, ""), (None, "", ""), ("::", "just text", "just text"), (None, "<nav>Menu</nav>", ""),

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from matchlake.llm import winnowing
+from matchlake.operators import bloom
 from matchlake.sources.inline import inline_table
 from tests.llm.corpus import ODD_TEXTS, assert_columns_kept, documents, lowered, new_words, prose
 from tests.support import assert_same_rows, tuples
@@ -34,16 +35,16 @@ def case():
     chance = random.Random(3)
     passage = new_words(chance, 30)
     items = [(nth, " ".join(chance.choices("abc", k=chance.randint(7, 40)))) for nth in range(25)]
-    items += [(100, " ".join(passage)), (101, " ".join(passage[:12])), (101, "Ünï, CöDé\xa0Àb"), (None, "one"), (7, None)]
-    items += [(102, "..."), (103, "z " * 12), (103, "z " * 12)]
+    items += [(100, " ".join(passage)), (101, " ".join(passage[:12])), (101, "Ünï, CöDé\xa0Àb"), (None, "one")]
+    items += [(7, None), (102, "..."), (103, "z " * 12), (103, "z " * 12)]
     texts = [*ODD_TEXTS, "z " * 20_000, *(" ".join(chance.choices("abcA", k=size * 9)) for size in range(40))]
     texts += [f"{prose(chance, 5)} {'-'.join(passage[first:][:size])}" for first in range(21) for size in (9, 10)]
     return [*enumerate(texts), (None, " ".join(passage)), *[(3, "one " + " ".join(passage))] * 2], items
 
 
-@pytest.mark.parametrize(("window", "filter_cells"), [(10, winnowing.MAX_FILTER_CELLS), (13, 1)])
+@pytest.mark.parametrize(("window", "filter_cells"), [(10, bloom.MAX_CELLS), (13, 1)])
 def test_hits_equal_brute_force(spark, case, monkeypatch, window, filter_cells):
-    monkeypatch.setattr(winnowing, "MAX_FILTER_CELLS", filter_cells)
+    monkeypatch.setattr(bloom, "MAX_CELLS", filter_cells)
     rows, items = case
     benchmark = inline_table(spark, items, "item_id int, text string")
     found = winnowing.find_contamination(documents(spark, rows), benchmark, window).collect()
@@ -64,4 +65,5 @@ def test_only_contaminated_documents_are_dropped(spark, case):
 
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, enumerate(ODD_TEXTS))
-    assert winnowing.drop_contaminated(docs, inline_table(spark, [], "item_id long, text string")).count() == docs.count()
+    benchmark = inline_table(spark, [], "item_id long, text string")
+    assert winnowing.drop_contaminated(docs, benchmark).count() == docs.count()
