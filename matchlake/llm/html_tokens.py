@@ -89,7 +89,7 @@ class _Reader:
     def __init__(self):
         self._page, self._open, self._n_open = Page(), [_Element("", 0, 0)], Counter()
         self._runs, self._in_link, self._linked = [], False, 0
-        self._hiding_forms: list[_Element] = []
+        self._furniture: list[_Element] = []
         self._page.add(0, CONTAINER)
 
     def read_text(self, text: str) -> None:
@@ -124,8 +124,8 @@ class _Reader:
         self._end_block()
         element = self._open.pop()
         self._n_open[element.name] -= 1
-        if self._hiding_forms and self._hiding_forms[-1] is element:
-            self._hiding_forms.pop()
+        if self._furniture and self._furniture[-1] is element:
+            self._furniture.pop()
         self._page.add(element.role, CLOSE)
         return element.name
 
@@ -143,18 +143,18 @@ class _Reader:
         elif name == "header" and self._n_open["article"]:
             kind = BLOCK
         elif name in ("main", "article", "h1"):
-            self._release_forms()
+            self._release_wrappers(name)
         role = xxhash.xxh3_64_intdigest(f"<{name} {label}".encode(), parent.role)
         self._open.append(_Element(name, role, len(self._page.tokens)))
         self._n_open[name] += 1
         self._page.add(role, kind)
-        if name == "form":
-            self._hiding_forms.append(self._open[-1])
+        if kind == FURNITURE:
+            self._furniture.append(self._open[-1])
 
-    def _release_forms(self) -> None:
-        """Some frameworks wrap the whole page in a form."""
-        while self._hiding_forms:
-            self._page.tokens[self._hiding_forms.pop().place] += CONTAINER - FURNITURE
+    def _release_wrappers(self, name: str) -> None:
+        """Nothing around ``main`` is furniture, whatever it is called, and nor is a form around the article."""
+        while self._furniture and (name == "main" or self._furniture[-1].name == "form"):
+            self._page.tokens[self._furniture.pop().place] += CONTAINER - FURNITURE
 
 
 def _describe(attributes: str) -> tuple[str, bool]:

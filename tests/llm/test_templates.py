@@ -64,7 +64,8 @@ def test_lone_broken_and_copied_pages(spark):
     rows = [
         ("http://lone.example.org/", lone.format("First! " * 200),
          "Fish & chips\nOne bold word 😀 <p> 1 < 2\nTwo\nThree\nFour"),
-        ("http://form.example.org/", "<form><nav>Menu</nav><main><p>Inside</main></form>", "Inside"),
+        ("http://form.example.org/", "<form><nav>Menu</nav><article><p>Inside</article></form>", "Inside"),
+        ("http://wrap.example.org/", "<div class=content-sidebar-wrap><main>Inside</main><aside>No</aside>", "Inside"),
         *[("http://copies.example.org/", "<nav>Menu</nav><article><p>Same</p><p>Same</p></article>", "Same\nSame")] * 6,
         (None, None, ""), (None, "", ""), ("::", "just text", "just text"), (None, "<nav>Menu</nav>", ""),
         ("", "</div></p><p>Cut <a href='never closed", "Cut"),
