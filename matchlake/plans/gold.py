@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.defaults import MIN_KEYWORD_LENGTH, STOP_WORDS, WATCHED_NAMES
-from matchlake.functions.means import decimal_terms, integer_mean, mean_of_terms, rounded_ratio
+from matchlake.functions.means import decimal_terms, mean_of_terms, rounded_ratio
 from matchlake.functions.text import search_text, words_of
 from matchlake.operators.relational import Lookup, lookup_join, require_not_null, star_join
 from matchlake.operators.term_search import WatchList, substring_join
@@ -22,6 +22,7 @@ from matchlake.storage.lake import Lake
 from matchlake.storage.scratch import Scratch
 
 LEAGUE_SEASON = ("country_id", "league_id", "season")
+HOME_TEAM = ("home_team_api_id",)
 GOAL_SUMS = ("goles_local", "goles_visitante")
 NEWS_COLUMNS = ("title", "content", "author", "source", PUBLISH_TIME)
 _DURATION_TERMS = ("seconds", "microseconds", "vast_seconds", "n_durations")
@@ -75,26 +76,35 @@ def league_season_stats(results: DataFrame, leagues: DataFrame, countries: DataF
     return described.drop(*GOAL_SUMS)
 
 
-def team_home_stats(results: DataFrame, teams: DataFrame) -> DataFrame:
-    """Home matches and goals per team, with its name. A team listed twice in ``teams`` appears twice."""
-    scored, conceded = F.col("home_team_goal"), F.col("away_team_goal")
-    stats = results.groupBy("home_team_api_id").agg(
-        F.count("*").alias("partidos_local"),
-        integer_mean(scored).alias("media_goles_marcados"),
-        integer_mean(conceded).alias("media_goles_recibidos"),
-        F.sum(scored).alias("total_goles_marcados"),
-        F.sum(conceded).alias("total_goles_recibidos"),
+def describe_home_teams(totals: DataFrame, teams: DataFrame) -> DataFrame:
+    """Team statistics from ``goal_totals`` by home team. A team listed twice in ``teams`` appears twice."""
+    played, scored, conceded = F.col("partidos"), F.col("goles_local"), F.col("goles_visitante")
+    stats = totals.select(
+        *HOME_TEAM,
+        played.alias("partidos_local"),
+        rounded_ratio(scored, played).alias("media_goles_marcados"),
+        rounded_ratio(conceded, played).alias("media_goles_recibidos"),
+        scored.alias("total_goles_marcados"),
+        conceded.alias("total_goles_recibidos"),
     )
     return lookup_join(stats, team_lookup(teams))
 
 
+def team_home_stats(results: DataFrame, teams: DataFrame) -> DataFrame:
+    """Home matches and goals per team, with its name."""
+    return describe_home_teams(goal_totals(results, HOME_TEAM), teams)
+
+
 def _with_terms(events: DataFrame) -> DataFrame:
     return events.withColumns({"n_events": F.lit(1), **dict(zip(_DURATION_TERMS, decimal_terms(F.col("duration"))))})
 
 
-def activity_subtotals(events: DataFrame, *key: str) -> DataFrame:
-    """Exact counts and duration sums per key, from which any coarser ``Activity`` follows without the events."""
-    sums = (F.sum(name).alias(name) for name in ("n_events", *_DURATION_TERMS))
+def activity_subtotals(events: DataFrame, *key: str, weight: Column | int = 1) -> DataFrame:
+    """Exact counts and duration sums per key, from which any coarser ``Activity`` follows without the events.
+
+    A ``weight`` of -1 takes an event back.
+    """
+    sums = (F.sum(F.col(name) * weight).alias(name) for name in ("n_events", *_DURATION_TERMS))
     return _with_terms(events).groupBy(*key).agg(*sums)
 
 
@@ -155,8 +165,13 @@ def term_mentions(articles: DataFrame, names: DataFrame, form: Callable[[Column]
 
 def player_press_mentions(players: DataFrame, articles: DataFrame, names: DataFrame) -> DataFrame:
     """Each row of ``player_stats`` once per watched name found in it, exactly as spelt, with that name's mentions."""
+    return with_mentions(players, names, term_mentions(articles, names))
+
+
+def with_mentions(players: DataFrame, names: DataFrame, mentions: DataFrame) -> DataFrame:
+    """``player_press_mentions`` from ``term_mentions`` that have been counted already."""
     watched = substring_join(players, "player", names.select(F.col("name").alias("jugador")), "jugador")
-    return watched.join(term_mentions(articles, names), "jugador").drop("jugador")
+    return watched.join(mentions, "jugador").drop("jugador")
 
 
 def gold_news(articles: DataFrame) -> DataFrame:

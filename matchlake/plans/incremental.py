@@ -18,10 +18,9 @@ from matchlake.session import run_together
 from matchlake.sources.csv_files import csv_records
 from matchlake.sources.json_files import BAD_STATUSES, parse_json_files
 from matchlake.storage.lake import Lake, Table
-from matchlake.storage.merge import Merger
+from matchlake.storage.merge import SIGN, Merger
 from matchlake.storage.scratch import Scratch
 
-_HOME_TEAM = ("home_team_api_id",)
 _TEAM_SUMS = ("partidos_local", "total_goles_marcados", "total_goles_recibidos")
 _EVENT_VERSION = ("delivered_at", "file_name", "place_in_file")
 # The receipts of so many consecutive result ids share a folder.
@@ -63,12 +62,27 @@ def set_aside(lake: Lake, quarantine: Table, key: Sequence[str], rejected: DataF
         lake.replace(quarantine, rejected)
 
 
+def results_merger(lake: Lake) -> Merger:
+    """The silver results, whose tally is their ``gold.goal_totals`` by league season and home team."""
+    tally = partial(gold.goal_totals, key=gold.LEAGUE_SEASON + gold.HOME_TEAM, weight=F.col(SIGN))
+    return Merger(lake, tables.SILVER_RESULTS, ["id"], receipt_span=_RESULT_SPAN, tally=tally)
+
+
+def events_merger(lake: Lake, table: Table) -> Merger:
+    """A table of events, whose tally is their ``gold.activity_subtotals`` by player and type."""
+
+    def tally(events: DataFrame) -> DataFrame:
+        return gold.activity_subtotals(events, *gold.BY_PLAYER_AND_TYPE.key, weight=F.col(SIGN))
+
+    return Merger(lake, table, ["id"], tally=tally)
+
+
 def merge_results(lake: Lake, updates: DataFrame) -> None:
     """Apply a log of whole result rows to the silver results, rewriting only the months in which a row changes.
 
     An update can add, repair or move a match, or void it by taking away its score or date.
     """
-    merger = Merger(lake, tables.SILVER_RESULTS, ["id"], receipt_span=_RESULT_SPAN)
+    merger = results_merger(lake)
     updates, receipt = updates.select("update_id", *silver.RESULT_COLUMNS), ["id", "update_id"]
     with Scratch(lake.spark) as scratch:
         fresh = _unapplied(scratch, updates, merger.receipts(updates.select(receipt)), ["update_id"])
@@ -97,9 +111,9 @@ def _merge_goal_totals(
         fresh = _unapplied(scratch, updates, applied, ["update_id"])
         if fresh is None:
             return
-        added = silver.clean_results(fresh).withColumn("_sign", F.lit(1))
-        withdrawn = silver.clean_results(applied.join(fresh, "id", "left_semi")).withColumn("_sign", F.lit(-1))
-        change = scratch.save(gold.goal_totals(added.union(withdrawn), merger.key, F.col("_sign")))
+        added = silver.clean_results(fresh).withColumn(SIGN, F.lit(1))
+        withdrawn = silver.clean_results(applied.join(fresh, "id", "left_semi")).withColumn(SIGN, F.lit(-1))
+        change = scratch.save(gold.goal_totals(added.union(withdrawn), merger.key, F.col(SIGN)))
         stored = merger.stored(change).select(*merger.key, F.array(*stored_as).alias("_before"))
         after = join_groups(change, stored, merger.key, "left").withColumns({
             name: F.col(name) + F.coalesce(F.col("_before")[nth], F.lit(0))
@@ -124,18 +138,18 @@ def merge_league_stats(
 
 
 def _as_team_totals(totals: DataFrame) -> DataFrame:
-    return totals.toDF(*_HOME_TEAM, *_TEAM_SUMS)
+    return totals.toDF(*gold.HOME_TEAM, *_TEAM_SUMS)
 
 
 def store_team_totals(lake: Lake, original: DataFrame) -> int:
     """Start the live home totals of each team from raw results."""
-    totals = gold.goal_totals(silver.clean_results(original), _HOME_TEAM)
+    totals = gold.goal_totals(silver.clean_results(original), gold.HOME_TEAM)
     return lake.replace(tables.LIVE_TEAM_TOTALS, _as_team_totals(totals))
 
 
 def merge_team_totals(lake: Lake, original: DataFrame, updates: DataFrame) -> None:
     """Correct the totals of the teams that an updated match left or entered, and delete teams left without one."""
-    merger = Merger(lake, tables.LIVE_TEAM_TOTALS, _HOME_TEAM, receipt_span=_RESULT_SPAN)
+    merger = Merger(lake, tables.LIVE_TEAM_TOTALS, gold.HOME_TEAM, receipt_span=_RESULT_SPAN)
     _merge_goal_totals(merger, original, updates, _TEAM_SUMS, _as_team_totals)
 
 
@@ -163,7 +177,7 @@ def merge_events(lake: Lake, files: DataFrame, table: Table = tables.LIVE_EVENTS
 
 
 def _apply_events(lake: Lake, table: Table, delivered: DataFrame) -> None:
-    merger, receipt = Merger(lake, table, ["id"]), ["id", *_EVENT_VERSION]
+    merger, receipt = events_merger(lake, table), ["id", *_EVENT_VERSION]
     events = silver.flatten_events(delivered.select("match_id", *_EVENT_VERSION, "event.*"))
     versions = events.select(*silver.EVENT_COLUMNS, "match_id", *_EVENT_VERSION)
     with Scratch(lake.spark) as scratch:

@@ -44,6 +44,23 @@ def add_press_files(lake: Lake, files: DataFrame) -> None:
     _carry_through(lake, files)
 
 
+def current_mentions(lake: Lake, names: DataFrame) -> DataFrame:
+    """``gold.term_mentions`` of the silver articles. They are scanned only when a name has not been watched before."""
+    articles = _articles_merger(lake)
+    counted = articles.tally()
+    if counted is None or not names.select("name").subtract(counted.select("jugador")).isEmpty():
+        articles.start_tally(gold.term_mentions(articles.stored(), names))
+    return articles.tally().groupBy("jugador").agg(F.sum("menciones_prensa").alias("menciones_prensa"))
+
+
+def _articles_merger(lake: Lake) -> Merger:
+    def mentions(added: DataFrame) -> DataFrame:
+        return gold.term_mentions(added, merger.tally().select(F.col("jugador").alias("name")).distinct())
+
+    merger = Merger(lake, tables.SILVER_NEWS, receipt_key="file_name", tally=mentions)
+    return merger
+
+
 def _carry_through(lake: Lake, files: DataFrame) -> None:
     """Silver is written last, so its receipts say which files have gone all the way."""
     topics = lake_topics(lake)
@@ -62,7 +79,7 @@ def _carry_through(lake: Lake, files: DataFrame) -> None:
             counts.upsert(summed.select("palabra", total), receipts=uncounted.select("file_name"))
         lake.replace(tables.KEYWORDS, counts.stored())
 
-    articles = Merger(lake, tables.SILVER_NEWS, receipt_key="file_name")
+    articles = _articles_merger(lake)
     with Scratch(lake.spark) as scratch:
         if (new := unapplied_files(scratch, articles, files)) is not None:
             to_gold = partial(append_files, lake, tables.GOLD_NEWS, new, lambda own: gold.gold_news(articles_of(own)))

@@ -1,5 +1,6 @@
 """Carrying the deliveries of all three sources through a stored lake, from silver to the clusters."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -7,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.plans import incremental, silver, tables
+from matchlake.plans import gold, incremental, silver, tables
 from matchlake.plans.analysis import segment_steps
-from matchlake.plans.gold import build_gold
-from matchlake.plans.press_tables import add_press_files
-from matchlake.plans.steps import run_steps
+from matchlake.plans.press_tables import add_press_files, current_mentions
+from matchlake.plans.steps import replacing, run_steps
 from matchlake.session import run_together
 from matchlake.sources.json_files import bad_files, json_records, parse_json_files
 from matchlake.storage.lake import BUCKET, Lake
@@ -45,13 +45,16 @@ class Deliveries(NamedTuple):
 
 
 def update_lake(lake: Lake, deliveries: Deliveries, names: DataFrame | None = None) -> DataFrame:
-    """Merge the deliveries into silver, derive gold and both segmentations anew, and return ``lake_totals``.
+    """Merge the deliveries into silver, bring gold up to date, fit both segmentations, and return ``lake_totals``.
 
-    The lake must have been built as ``updatable``. Bronze is not read again, apart from its lookups. Every merge
-    remembers what it has applied, so the same call also finishes a run that stopped.
+    The lake must have been built as ``updatable``. Its first update tallies the silver tables. From then on each
+    merge corrects those tallies by the rows that it adds and replaces, and gold follows from them without another
+    scan. Every merge remembers what it has applied, so the same call also finishes a run that stopped.
     """
     if BUCKET not in lake.schema(tables.UPDATABLE_EVENTS).names:
         raise ValueError(f"{lake.root} can't take corrected events: build its silver layer as updatable")
+    mergers = incremental.results_merger(lake), incremental.events_merger(lake, tables.UPDATABLE_EVENTS)
+    run_together(lake.spark, (merger.start_tally for merger in mergers if merger.tally() is None))
     run_together(lake.spark, [
         partial(incremental.merge_results, lake, deliveries.match_updates),
         partial(_add_match_files, lake, deliveries.match_files),
@@ -59,7 +62,7 @@ def update_lake(lake: Lake, deliveries: Deliveries, names: DataFrame | None = No
         partial(add_press_files, lake, deliveries.news_files),
         partial(_quarantine_unreadable_dates, lake, deliveries.match_updates),
     ])
-    build_gold(lake, names)
+    _update_gold(lake, *(merger.tally() for merger in mergers), gold.watch_list(lake.spark) if names is None else names)
     run_steps(lake, segment_steps(lake))
     return lake_totals(lake)
 
@@ -77,6 +80,27 @@ def lake_totals(lake: Lake) -> DataFrame:
     ))
 
 
+def _summed(tally: DataFrame, key: Sequence[str], count: str, *others: str) -> DataFrame:
+    """A tally's sums per key, without the groups that all their rows have left."""
+    return tally.groupBy(*key).agg(*(F.sum(name).alias(name) for name in (count, *others))).where(F.col(count) > 0)
+
+
+def _update_gold(lake: Lake, goals: DataFrame, activity: DataFrame, names: DataFrame) -> None:
+    by_league = _summed(goals, gold.LEAGUE_SEASON, "partidos", *gold.GOAL_SUMS)
+    by_team = _summed(goals, gold.HOME_TEAM, "partidos", *gold.GOAL_SUMS)
+    leagues, countries, teams = map(lake.read, (tables.BRONZE_LEAGUES, tables.BRONZE_COUNTRIES, tables.BRONZE_TEAMS))
+    activity = _summed(activity, gold.BY_PLAYER_AND_TYPE.key, *activity.drop(*gold.BY_PLAYER_AND_TYPE.key).columns)
+    players = gold.BY_PLAYER.from_subtotals(activity)
+    run_steps(lake, replacing(lake, {
+        tables.LEAGUE_STATS: lambda: gold.describe_league_seasons(by_league, leagues, countries).drop(*gold.GOAL_SUMS),
+        tables.TEAM_STATS: lambda: gold.describe_home_teams(by_team, teams),
+        tables.EVENT_TYPE_STATS: lambda: gold.BY_EVENT_TYPE.from_subtotals(activity),
+        tables.PLAYER_STATS: lambda: players,
+        tables.PLAYER_EVENT_STATS: lambda: gold.BY_PLAYER_AND_TYPE.from_subtotals(activity),
+        tables.PLAYER_PRESS: lambda: gold.with_mentions(players, names, current_mentions(lake, names)),
+    }))
+
+
 def _quarantine_unreadable_dates(lake: Lake, updates: DataFrame) -> None:
     incremental.set_aside(lake, tables.UNREADABLE_UPDATES, ["update_id"], silver.unreadable_dates(updates).distinct())
 

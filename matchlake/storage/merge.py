@@ -25,6 +25,7 @@ from matchlake.storage.lake import BUCKET, Lake, Table
 from matchlake.storage.scratch import Scratch
 
 MAX_FILES_PER_FOLDER = 64
+SIGN = "_sign"
 _KEEP = "_keep"
 
 
@@ -37,21 +38,35 @@ class _Staged(NamedTuple):
     emptied: Sequence[str] = ()
 
 
+type _Plan = dict[str, _Staged]
+
+
 class Merger:
     """Merges rows into ``table`` by ``key``. Creating one finishes a merge that was interrupted.
 
-    A merge can leave receipts, which take effect together with its rows or not at all. There is one for each value
-    of ``receipt_key``, the latest, and they are laid out by it in runs of ``receipt_span``.
+    Two side tables take effect together with a merge's rows, or not at all:
+
+    - Receipts say what has been applied. There is one for each value of ``receipt_key``, the latest, and they are
+      laid out by it in runs of ``receipt_span``.
+    - The tally, once it is started, holds subtotals that add up to those of the table. Each merge adds the ``tally``
+      of the rows that it brings and of those that it takes away, which have a ``SIGN`` of 1 and -1.
     """
 
     def __init__(
-        self, lake: Lake, table: Table, key: Sequence[str] = (), receipt_key: str = "id", receipt_span: int = 1
+        self,
+        lake: Lake,
+        table: Table,
+        key: Sequence[str] = (),
+        receipt_key: str = "id",
+        receipt_span: int = 1,
+        tally: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self._lake, self._table, self.key = lake, table, list(key)
+        self._lake, self._table, self.key, self._tally_of = lake, table, list(key), tally
         self._spark = lake.spark
         self._journal = f"{lake.path(table)}/_merge"
         self._pending = f"{self._journal}/pending.json"
         self._receipts = Table(f"{table}/_merge", "receipts", bucket_by=(receipt_key,), span=receipt_span)
+        self._tally = Table(f"{table}/_merge", "tally")
         self._finish()
 
     def stored(self, near: DataFrame | None = None) -> DataFrame:
@@ -69,7 +84,16 @@ class Merger:
     def start_receipts(self, receipts: DataFrame) -> None:
         """Leave the first receipts, for the rows that the table was built from."""
         self._lake.create(self._receipts, receipts, expected_rows=receipts.count())
-        self._commit(lambda _: _Staged(), receipts)
+        self._commit(lambda _: {}, receipts)
+
+    def tally(self) -> DataFrame | None:
+        """The subtotals, several to a group; ``None`` if they haven't been started."""
+        return self._lake.read(self._tally) if self._lake.has(self._tally) else None
+
+    def start_tally(self, subtotals: DataFrame | None = None) -> None:
+        """Start the tally afresh from the whole table, or from ``subtotals`` of it."""
+        whole = self._tally_of(self.stored().withColumn(SIGN, F.lit(1))) if subtotals is None else subtotals
+        self._lake.replace(self._tally, whole)
 
     def upsert(self, changes: DataFrame, *, keep: Column | None = None, receipts: DataFrame | None = None) -> None:
         """Replace or insert one row per key of ``changes``; where ``keep`` is not true, delete the key."""
@@ -82,8 +106,8 @@ class Merger:
         stored = self._lake.read(self._table, keep_bucket=True).limit(0)
         rows = stored.unionByName(self._lake.with_bucket(self._table, rows), allowMissingColumns=True).to(stored.schema)
 
-        def stage(aside: Scratch) -> _Staged:
-            return _Staged(*self._set_aside(aside, self._table, rows, as_stored=True))
+        def stage(aside: Scratch) -> _Plan:
+            return self._stage_files(aside, self._table, rows) | self._stage_tally(aside, rows, rows.limit(0))
 
         self._commit(stage, receipts)
 
@@ -91,26 +115,35 @@ class Merger:
         wanted = self._lake.with_bucket(table, near).agg(F.collect_set(BUCKET)).first()[0]
         return self._lake.read(table, keep_bucket=True).where(F.col(BUCKET).isin(wanted)).drop(BUCKET)
 
-    def _commit(self, stage_rows: Callable[[Scratch], _Staged], receipts: DataFrame | None) -> None:
+    def _commit(self, stage_rows: Callable[[Scratch], _Plan], receipts: DataFrame | None) -> None:
         # Not a context manager: after a failure, the next merge needs what was set aside.
         aside, stages = Scratch(self._spark, parent=self._journal), [stage_rows]
         if receipts is not None:
             self._lake.create(self._receipts, receipts)
             stages.append(partial(self._stage_receipts, receipts))
-        staged = run_together(self._spark, (partial(stage, aside) for stage in stages))
-        markers.write(self._spark, self._pending, {"staged": staged})
+        plans = run_together(self._spark, (partial(stage, aside) for stage in stages))
+        markers.write(self._spark, self._pending, {name: staged for plan in plans for name, staged in plan.items()})
         self._finish()
         aside.discard()
 
-    def _stage_receipts(self, receipts: DataFrame, aside: Scratch) -> _Staged:
+    def _stage_receipts(self, receipts: DataFrame, aside: Scratch) -> _Plan:
         table = self._receipts
         if self.has_receipts():
             return self._stage(table, table.bucket_by, receipts, None, aside)
-        return _Staged(*self._set_aside(aside, table, self._lake.with_bucket(table, receipts), as_stored=True))
+        return self._stage_files(aside, table, self._lake.with_bucket(table, receipts))
+
+    def _stage_tally(self, aside: Scratch, added: DataFrame, removed: DataFrame) -> _Plan:
+        if not self._lake.has(self._tally):
+            return {}
+        signed = added.withColumn(SIGN, F.lit(1)).union(removed.withColumn(SIGN, F.lit(-1)))
+        return self._stage_files(aside, self._tally, self._tally_of(signed))
+
+    def _stage_files(self, aside: Scratch, table: Table, rows: DataFrame) -> _Plan:
+        return {str(table): _Staged(*self._set_aside(aside, table, rows, as_stored=True))}
 
     def _stage(
         self, table: Table, key: Sequence[str], changes: DataFrame, keep: Column | None, aside: Scratch
-    ) -> _Staged:
+    ) -> _Plan:
         stored, folder = self._lake.read(table, keep_bucket=True), _folder(table)
         keep = F.lit(True) if keep is None else keep.eqNullSafe(True)
         placed = self._lake.with_bucket(table, changes.withColumn(_KEEP, keep))
@@ -129,7 +162,8 @@ class Merger:
             unchanged = join_groups(stored, changes.select(*key), key, "left_anti")
             path, filled = self._set_aside(aside, table, unchanged.union(arriving).where(folder.isin(rewritten)))
             staged = staged._replace(new_content=path, emptied=sorted(set(rewritten) - set(filled)))
-        return staged
+        replaced = join_groups(stored.where(folder.isin(left)), changes.select(*key), key, "left_semi")
+        return {str(table): staged} | (self._stage_tally(aside, arriving, replaced) if table == self._table else {})
 
     def _is_crowded(self, table: Table, folder: str) -> bool:
         return len(markers.children(self._spark, f"{self._lake.path(table)}/{folder}")) >= MAX_FILES_PER_FOLDER
@@ -144,8 +178,9 @@ class Merger:
     def _finish(self) -> None:
         """Put in place what the pending merge, if there is one, has set aside. Safe to repeat."""
         if pending := markers.read(self._spark, self._pending):
-            for table, staged in zip((self._table, self._receipts), pending["staged"]):
-                self._put_in_place(table, _Staged(*staged))
+            for table in (self._table, self._receipts, self._tally):
+                if str(table) in pending:
+                    self._put_in_place(table, _Staged(*pending[str(table)]))
             markers.write(self._spark, self._pending, {})
 
     def _put_in_place(self, table: Table, staged: _Staged) -> None:

@@ -6,6 +6,7 @@ from dataclasses import asdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from matchlake import cli
 from matchlake.plans import gold, rebuild, silver, tables, update
@@ -13,6 +14,7 @@ from matchlake.plans.bronze import ExportedSources
 from matchlake.queries import building_blocks, dashboard_sql, incremental_sql, layers, layers_sql, streams_sql
 from matchlake.queries.catalogue import named_queries
 from matchlake.queries.inputs_sql import json_records
+from matchlake.sources.export import read_table
 from matchlake.storage.lake import Lake
 from matchlake.storage.merge import Merger
 from tests import raw_sources
@@ -112,9 +114,13 @@ def test_queries_are_listed_and_run_by_name(spark, odd, tmp_path, capsys):
 
 def test_an_update_equals_a_rebuild_even_after_a_stop(lake, odd):
     cli.main(["refresh", "--lake", lake.root, "--export", odd, "--updatable"])
+    delivered = (read_table(lake.spark, odd, name) for name in update.Deliveries._fields)
+    halves = (rows.where(F.xxhash64(rows.columns[0]) < 0) for rows in delivered)
+    update.update_lake(lake, update.Deliveries(*halves), gold.watch_list(lake.spark, WATCHED))
+    everything = ["update", "--lake", lake.root, odd, "--watch", *WATCHED]
     with stop_at(Merger, "_put_in_place", 3), pytest.raises(Stop):
-        cli.main(["update", "--lake", lake.root, odd])
-    cli.main(["update", "--lake", lake.root, odd])
+        cli.main(everything)
+    cli.main(everything)
 
     events = f"WITH events AS ({incremental_sql.UPDATED_EVENTS})"
     assert lake.read(tables.SILVER_EVENTS).columns == list(silver.EVENT_COLUMNS)
@@ -137,6 +143,10 @@ def test_an_update_equals_a_rebuild_even_after_a_stop(lake, odd):
     assert totals["silver", "partidos"][1] == totals["gold", "stats_liga"][1]
     assert totals["silver", "events"][0] == totals["gold", "eventos_tipos"][1]
 
+    updated = {table: tuples(lake.read(table)) for table in STORED_AS if table.layer == "gold"}
+    gold.build_gold(lake, gold.watch_list(lake.spark, WATCHED))
+    assert updated == {table: tuples(lake.read(table)) for table in updated}
+
 
 def test_a_lake_with_repeated_events_takes_no_update(built, odd):
     with pytest.raises(ValueError, match="as updatable"):
