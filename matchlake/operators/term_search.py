@@ -56,15 +56,16 @@ class Dictionary(_Search):
 
     def __init__(self, terms: DataFrame):
         self._terms = terms.toDF("term")
-        n_hashes = self._terms.agg(F.sum(F.octet_length("term") / _STRIDE + 1)).first()[0] or 0
+        size = F.octet_length("term")
+        n_hashes, self._longest = self._terms.agg(F.sum(size / _STRIDE + 1), F.max(size)).first()
         hashes = self._terms.select(F.explode(F.arrow_udf(_term_hashes, "array<bigint>")("term")))
-        self._filter = bloom.broadcast_filter(hashes, int(n_hashes))
+        self._filter = bloom.broadcast_filter(hashes, int(n_hashes or 0))
 
     def with_candidates(self, texts: DataFrame, text: Column, name: str) -> DataFrame:
-        cells = self._filter
+        cells, longest = self._filter, self._longest or 0
 
         def propose(batch: pa.Array) -> pa.Array:
-            return _propose(batch, cells.value)
+            return _propose(batch, cells.value, longest)
 
         proposed = F.arrow_udf(propose, "array<binary>")(text).cast("array<string>")
         return texts.withColumn(name, F.sort_array(F.array_distinct(proposed)))
@@ -131,7 +132,7 @@ def _term_hashes(terms: pa.Array) -> pa.Array:
     return _by_row(rows, list(map(pa.array, hashes)), len(terms))
 
 
-def _propose(texts: pa.Array, cells: np.ndarray) -> pa.Array:
+def _propose(texts: pa.Array, cells: np.ndarray, longest: int) -> pa.Array:
     def some_term_has(length: int) -> bool:
         return bloom.may_hold(cells, _length_hash(np.array([length])))[0]
 
@@ -143,7 +144,8 @@ def _propose(texts: pa.Array, cells: np.ndarray) -> pa.Array:
     found = [pa.repeat(b"", len(rows[0]))]
     for first in range(bounds[0], bounds[-1], _SLICE_BYTES):
         text_ends = np.repeat(bounds[1:], np.diff(bounds.clip(first, first + _SLICE_BYTES)))
-        for length, starts, ends, sums in _grow(data, first + np.arange(len(text_ends)), text_ends, begins_a_term):
+        places = first + np.arange(len(text_ends))
+        for length, starts, ends, sums in _grow(data, places, np.minimum(text_ends, places + longest), begins_a_term):
             if some_term_has(length):
                 hits = starts[(starts + length <= ends) & bloom.may_hold(cells, _finished(sums, _WHOLE))]
                 spelt = pa.py_buffer(data[hits[:, None] + np.arange(length)].tobytes())
