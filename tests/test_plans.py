@@ -67,8 +67,8 @@ def test_one_scan_and_no_python(spark, sample, final_plan, query, name):
 @pytest.mark.parametrize(
     ("source", "job", "n_passes"),
     [
-        pytest.param(inputs.results, team_form, 2, id="team form: a count and the windows"),
-        pytest.param(inputs.events, lambda rows: event_transitions(rows, 100), 3, id="transitions: a sample as well"),
+        pytest.param(inputs.results, team_form, 3, id="team form: a count, a sample for the cuts, and the windows"),
+        pytest.param(inputs.events, lambda rows: event_transitions(rows, 10**6), 2, id="transitions: nothing to cut"),
         pytest.param(inputs.team_stats, lambda rows: fit_kmeans(rows, ["partidos_local"]), 2, id="k-means"),
     ],
 )
