@@ -57,7 +57,7 @@ def pack_documents(
     in the padding after ``n_tokens``. Segment ``i`` lies between ``cu_seqlens[i]`` and ``cu_seqlens[i + 1]``, and is
     the part of document ``doc_ids[i]`` from token ``doc_offsets[i]`` on.
 
-    Only the driver opens the ``tokenizer`` file. A pool holds about ``pool_bytes`` of text, and the same rows are
+    Executors are sent the ``tokenizer`` file. A pool holds about ``pool_bytes`` of text, and the same rows are
     packed the same way however they are partitioned. A null or empty text is its end token alone, a repeated row
     is packed again, and bytes that aren't UTF-8 become U+FFFD.
     """

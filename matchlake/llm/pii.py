@@ -42,7 +42,7 @@ def fit_detector(
 ) -> Detector:
     """Fit on ``(text, spans)`` rows, whose spans are ``(kind, start, end)``. A candidate is true if it equals one.
 
-    A repeatable sample of at most ``max_candidates`` comes to the driver. Those of two texts in three grow the
+    A repeatable sample of at most ``max_candidates`` is collected. Those of two texts in three grow the
     trees. The others calibrate them, and set each kind's threshold to the lowest from one half up that reaches
     ``min_precision``. If none does, only proven spans of that kind are taken.
     """
