@@ -3,6 +3,7 @@
 import base64
 import functools
 import os
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
@@ -66,27 +67,36 @@ def _by_texts(encode_one: Callable[[str], list[int]]) -> Callable:
     return encode
 
 
-def _by_chunks(merger: tiktoken.Encoding) -> Callable:
-    """Merge each distinct word once instead of at every occurrence, with the same ids as a result.
+def _chunk_starts(data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """Places where ``SPLIT_PATTERN`` always splits and never looks across, besides the starts of the texts.
 
-    ``SPLIT_PATTERN`` always splits before a space that stands next to a visible ASCII character, and never looks
-    across that place. The chunks between such places can therefore be encoded on their own.
+    They lie before a space next to a visible ASCII character, after the last ASCII letter before other ASCII, and
+    after a lone line break between two visible characters.
     """
+    padded = np.frombuffer(b"\0\0" + data + b"\0\0", np.uint8)
+    two_back, back, here, ahead = slice(0, -3), slice(1, -2), slice(2, -1), slice(3, None)
+    visible = (padded > ord(" ")) & (padded < 127)
+    letter = (padded | 32) - np.uint8(ord("a")) < 26
+    is_start = (padded[here] == ord(" ")) & (visible[back] | visible[ahead])
+    is_start |= letter[back] & ~letter[here] & (padded[here] < 128)
+    is_start |= visible[two_back] & (padded[back] == ord("\n")) & visible[here]
+    is_start[bounds] = True
+    return np.flatnonzero(is_start[:-1])
+
+
+def _by_chunks(merger: tiktoken.Encoding) -> Callable:
+    """Merge each distinct word once instead of at every occurrence, with the same ids as a result."""
 
     def merge(chunk: bytes) -> bytes:
-        return np.array(merger.encode_ordinary(chunk.decode()), np.uint32).tobytes()
+        return array("I", merger.encode_ordinary(chunk.decode())).tobytes()
 
     remembered = functools.lru_cache(_REMEMBERED_CHUNKS)(merge)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = words.concatenated(texts)
-        padded = np.frombuffer(b"\0" + data + b"\0\0", np.uint8)
-        visible = (padded > ord(" ")) & (padded < 127)
-        is_start = (padded[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-        is_start[bounds] = True
-        starts = np.flatnonzero(is_start[:-1])
-        codes, chunks = words.dictionary_of(padded[1:-2], starts)
-        merged = [(merge if len(chunk) > _LONGEST_REMEMBERED else remembered)(chunk) for chunk in chunks.to_pylist()]
+        starts = _chunk_starts(data, bounds)
+        codes, chunks = words.dictionary_of(np.frombuffer(data, np.uint8), starts)
+        merged = [(merge if len(own) > _LONGEST_REMEMBERED else remembered)(own) for own in words.as_objects(chunks)]
         ids, id_bounds = words.concatenated(pa.array(merged, pa.large_binary()).take(codes))
         return np.frombuffer(ids, np.uint32), id_bounds[np.searchsorted(starts, bounds)] // 4
 
