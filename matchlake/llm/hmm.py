@@ -30,7 +30,7 @@ SEGMENT_TOKENS = 2048
 
 _END = 0
 _LEAST_OWN_COUNT = 3
-_TEXT_BYTES = 8 * 2**20
+_TEXT_BYTES = 4 * 2**20
 _SYMBOL_BYTES = 2**20
 
 
@@ -75,7 +75,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from every token of every ``text``. Without any, the model is uniform over its symbols.
 
-    In each iteration tasks compute expected counts, Spark sums them, and the driver normalises the sums. A text
+    In each iteration tasks compute expected counts, Spark sums them, and the sums are normalised. A text
     is trained on in segments of ``SEGMENT_TOKENS``, which bounds the memory of the backward pass.
     ``max_common_tokens`` counts are broadcast, and the others are joined when scoring.
     """
@@ -185,8 +185,10 @@ def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A token is a hash of its word, whose lowest bits come from the word's ending alone and name its shared symbol.
     """
     found = words.split_words(texts, words.LOWER_CASE)
-    spellings, low = found.vocabulary.to_pylist(), np.uint64(SHARED_SYMBOLS - 1)
-    distinct = words.hash_each(spellings) & ~low | words.hash_each([word[-3:] for word in spellings]) & low
+    spellings, bounds = words.concatenated(found.vocabulary)
+    last_bytes = np.frombuffer(spellings, np.uint8)[np.maximum(bounds[1:] - [[1], [2], [3]], bounds[:-1])]
+    endings, low = words.scramble([1 << 16, 1 << 8, 1] @ last_bytes), np.uint64(SHARED_SYMBOLS - 1)
+    distinct = words.hash_each(words.as_objects(found.vocabulary)) & ~low | endings & low
     codes = np.insert(found.codes, found.bounds[1:], len(distinct))
     return np.append(distinct.view(np.int64), _END), codes, found.bounds + np.arange(len(found.bounds))
 
