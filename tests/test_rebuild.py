@@ -101,7 +101,8 @@ def test_sources_must_be_given_one_way(lake, odd):
 
 def test_a_live_table_is_started_and_merged_from_the_command_line(built, odd):
     cli.main(["merge", "--lake", built.root, "--buckets", "3", "keywords", f"{odd}/news_files.parquet"])
-    assert len({file.parent for file in data_files(built.path(tables.LIVE_KEYWORDS)) if file.match("bucket=*/*")}) == 3
+    stored = data_files(built.path(tables.LIVE_KEYWORDS))
+    assert len({file.parent for file in stored if file.match("palabras_clave/bucket=*/*")}) == 3
     assert_same_rows(built.read(tables.LIVE_KEYWORDS), run_sql(odd, incremental_sql.UPDATED_KEYWORD_COUNTS))
 
 
