@@ -31,7 +31,7 @@ MIN_ARTICLES, MAX_ARTICLE_SHARE = 2, 0.6
 # The cosine, around the mean article, from which two clusters are one theme.
 SAME_THEME = 0.3
 # A theme's squared distance from the mean article is this many times that of as many articles drawn at random.
-BEYOND_CHANCE = 5
+BEYOND_CHANCE = 2
 # A theme explains an article that, in the words that the theme favours, lies this far from the mean towards it.
 EXPLAINED = 0.25
 _DIMENSIONS = 2**15

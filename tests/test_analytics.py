@@ -224,6 +224,12 @@ def test_threats_solve_their_own_definition(spark, sample):
     assert_same_rows(play.player_threat(spark, sample), expected.itertuples(index=False))
 
 
+def test_a_few_hundred_articles_are_enough_to_tell_themes_apart(spark, sample):
+    found = [set(row.top_words) for row in press.news_themes(spark, sample).collect()]
+    subjects = {"goal", "injury", "transfer", "referee"}
+    assert sorted(len(words & subjects) for words in found if words & subjects) == [1] * len(subjects)
+
+
 def test_themes_cover_every_article_and_repeat(spark, odd):
     found = tuples(press.news_themes(spark, odd))
     assert sum(row[2] for row in found) == inputs.articles(spark, odd).count()
