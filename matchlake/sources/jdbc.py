@@ -1,9 +1,13 @@
 """Reading a database table through JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+_RANGES_PER_PARTITION = 4
+_MIN_BINS = 8
+
 
 def scan_jdbc(
     spark: SparkSession,
@@ -16,14 +20,46 @@ def scan_jdbc(
 ) -> DataFrame:
     """A whole table with the database's own column types.
 
-    Given an integer ``split_column``, the database is asked for its range and ``partitions`` tasks each read a
-    part of it; rows where it is null are read too. Without one, a single task reads everything, which only
-    suits small tables. ``options`` are passed on to Spark, for credentials or the JDBC class.
+    Given an integer ``split_column``, up to ``partitions`` tasks each read a range of it. The ranges hold about
+    equally many rows however the values are spread, though the rows of one value stay together. Rows where it is
+    null are read too. Without such a column, a single task reads everything, which only suits small tables.
+    ``options`` are passed on to Spark, for credentials or the JDBC class.
     """
     properties = {"fetchsize": "10000", **(options or {})}
-    if split_column is None:
-        return spark.read.jdbc(url, table, properties=properties)
-    bounds = f"(SELECT MIN({split_column}) AS lowest, MAX({split_column}) AS highest FROM {table}) bounds"
-    lowest, highest = spark.read.jdbc(url, bounds, properties=properties).first()
+
+    def read(source: str, predicates: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(url, source, predicates=predicates, properties=properties)
+
     partitions = partitions or spark.sparkContext.defaultParallelism
-    return spark.read.jdbc(url, table, split_column, lowest or 0, highest or 0, partitions, properties=properties)
+    cuts = _even_cuts(read, table, split_column, partitions) if split_column else []
+    if not cuts:
+        return read(table)
+    return read(table, [
+        f"{split_column} < {cuts[0]} OR {split_column} IS NULL",
+        *(f"{split_column} >= {first} AND {split_column} < {end}" for first, end in pairwise(cuts)),
+        f"{split_column} >= {cuts[-1]}",
+    ])
+
+
+def _even_cuts(read: Callable[[str], DataFrame], table: str, column: str, partitions: int) -> list[int]:
+    """The first value of each part but the first. The database counts a histogram, and again inside its full bins."""
+    measures = f"MIN({column}) AS lowest, MAX({column}) AS highest, COUNT({column}) AS n_rows"
+    *extent, total = (int(value or 0) for value in read(f"(SELECT {measures} FROM {table}) extent").first())
+    most = max(total // (partitions * _RANGES_PER_PARTITION), 1)
+
+    def narrow_ranges(lowest: int, highest: int, n_rows: int) -> Iterator[tuple[int, int]]:
+        if n_rows <= most or lowest == highest:
+            yield lowest, n_rows
+            return
+        # Distances are taken from the middle, since those from an end could overflow the column's type.
+        middle, width = (lowest + highest + 1) // 2, (highest - lowest) // max(3 * n_rows // most, _MIN_BINS) + 1
+        binned = f"""SELECT {column}, FLOOR(({column} - ({middle})) / {width}) AS nth_bin FROM {table}
+            WHERE {column} BETWEEN {lowest} AND {highest}"""
+        for found in sorted(read(f"(SELECT {measures} FROM ({binned}) binned GROUP BY nth_bin) bins").collect()):
+            yield from narrow_ranges(*map(int, found))
+
+    firsts, before = {}, 0
+    for lowest, n_rows in narrow_ranges(*extent, total):
+        firsts.setdefault(before * partitions // max(total, 1), lowest)
+        before += n_rows
+    return list(firsts.values())[1:]

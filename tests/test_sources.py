@@ -84,6 +84,19 @@ def test_jdbc_splits_lose_no_row(spark, lake):
     assert bronze.database_steps(lake, url)[tables.BRONZE_TEAMS]() == len(rows)
 
 
+def test_jdbc_splits_stay_even_around_outlying_ids(spark):
+    url = "jdbc:derby:memory:outliers;create=true"
+    ids = [-(2**63), *range(-99, 200), *range(10**12, 10**12 + 99), 2**63 - 1]
+    results = inline_table(spark, ([number] for number in ids), "ID bigint").coalesce(1)
+    results.write.jdbc(url, "Results")
+    split = scan_jdbc(spark, url, "Results", split_column="id", partitions=4)
+    sizes = [row["count"] for row in split.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()]
+    assert sizes == pytest.approx([100] * 4, abs=25)
+    assert_same_rows(split, results)
+    results.limit(0).write.jdbc(url, "Unplayed")
+    assert scan_jdbc(spark, url, "Unplayed", split_column="id").count() == 0
+
+
 def test_only_one_whole_array_of_objects_is_a_good_file(spark):
     expected = dict.fromkeys(BROKEN_JSON, "malformed") | {
         "": "blank", " \n\t": "blank", "[]": "empty", "[ ]\n": "empty", ' [{},\n {"id": 1}] ': "ok",
