@@ -41,15 +41,15 @@ def shard_of(key: Column, shards: Shards) -> Column:
 def assign_shards(docs: DataFrame, shards: Shards, key: str = "doc_id") -> DataFrame:
     """The rows with their ``shard`` and their ``slot`` in it, which replace columns of those names.
 
-    Slots run from 0 without gaps, in the order of a hash of the key, so each shard is shuffled in a repeatable
-    way. Rows that share a key, null included, lie side by side, ordered by a hash of their text. Each shard is
-    numbered in pieces, so that no task holds a whole one. The key column is read twice.
+    Slots run from 0 without gaps, in the order of a hash of key and text, so each shard is shuffled in a repeatable
+    way. Each shard is numbered in pieces of that order, so no task holds a whole shard, nor all the texts of a key
+    that many rows share, such as null. Rows equal in key and text lie side by side. Both columns are read twice.
     """
     home = shard_of(F.col(key), shards)
     n_shards = shards if isinstance(shards, int) else len(shards)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces_per_shard = math.ceil(min(partitions * _PIECES_PER_PARTITION, MAX_PIECES) / n_shards)
-    turn = uniform_draw(F.col(key).cast("string"))
+    turn = uniform_draw(F.col(key).cast("string"), F.col("text"))
     rows = docs.select(
         F.struct("*").alias("row"),
         home.alias("shard"),
@@ -67,4 +67,9 @@ def assign_shards(docs: DataFrame, shards: Shards, key: str = "doc_id") -> DataF
 
 def write_shards(docs: DataFrame, path: str, shards: Shards, key: str = "doc_id") -> None:
     """Write ``assign_shards`` to a new folder, as Parquet under ``shard=N``. Each file is sorted by slot."""
-    assign_shards(docs, shards, key).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    write_assigned(assign_shards(docs, shards, key), path)
+
+
+def write_assigned(rows: DataFrame, path: str) -> None:
+    """``write_shards`` for rows that already have their ``shard`` and ``slot``."""
+    rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

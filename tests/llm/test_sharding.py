@@ -52,6 +52,14 @@ def test_slots_have_no_gaps_and_do_not_depend_on_partitioning(spark, docs):
         assert tuples(assign_shards(docs.coalesce(1), 5).select("shard", "slot", "doc_id", "text")) == placed
 
 
+def test_rows_without_a_key_are_numbered_by_many_tasks(spark):
+    docs = documents(spark, [(None, f"text {number}") for number in range(2000)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = tuples(assign_shards(docs, 2).select("slot", F.spark_partition_id()))
+    assert [slot for slot, _ in placed] == list(range(2000))
+    assert max(Counter(task for _, task in placed).values()) < 700
+
+
 def test_written_shards_are_sorted_by_slot(spark, docs, tmp_path):
     write_shards(docs, str(tmp_path / "shards"), 3)
     slots = {file: pq.read_table(file)["slot"].to_pylist() for file in data_files(tmp_path)}
