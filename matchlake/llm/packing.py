@@ -4,7 +4,9 @@ Only a document longer than a sequence is split, and no token is lost. The piece
 bounded size, and each pool is packed on its own: longest piece first, into the sequence that it fills best.
 """
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from pathlib import Path
@@ -18,18 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm import words
+from matchlake.llm.rows import join_side, row_key
 from matchlake.llm.tokenizing import default_tokenizer, load_encoder
 from matchlake.storage import markers
+from matchlake.storage.scratch import Scratch
 
 SEQUENCE_LENGTH = 2048
 POOL_BYTES = 4 * 2**20
 LAYOUT_FILE = "_layout.json"
 
-_PIECES = "doc_id long, digest long, offset long, ids binary"
+_PIECES = "doc_id long, digest long, offset long, salt long, ids binary"
 _SEQUENCES = """pool long, sequence int, n_tokens int, input_ids binary, position_ids binary,
     cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"""
 _TEXT_BYTES = 8 * 2**20
 _DOCUMENT_BYTES = 16
+_FEW_COPIES = 16
 
 
 class Layout(NamedTuple):
@@ -57,9 +62,11 @@ def pack_documents(
     in the padding after ``n_tokens``. Segment ``i`` lies between ``cu_seqlens[i]`` and ``cu_seqlens[i + 1]``, and is
     the part of document ``doc_ids[i]`` from token ``doc_offsets[i]`` on.
 
-    Executors are sent the ``tokenizer`` file. A pool holds about ``pool_bytes`` of text, and the same rows are
-    packed the same way however they are partitioned. A null or empty text is its end token alone, a repeated row
-    is packed again, and bytes that aren't UTF-8 become U+FFFD.
+    Executors are sent the ``tokenizer`` file. A null or empty text is its end token alone, a repeated row is packed
+    again, and bytes that aren't UTF-8 become U+FFFD.
+
+    A pool holds about ``pool_bytes`` of text. The copies of a row that repeats often enough to fill one are dealt
+    over all pools. Without such rows, the same rows are packed the same way however they are partitioned.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
@@ -69,11 +76,15 @@ def pack_documents(
     layout = Layout(sequence_length, _narrowest(encoder.n_ids), _narrowest(sequence_length), encoder.end_id)
 
     text = F.coalesce("text", F.lit(""))
-    total_bytes = docs.agg(F.sum(F.octet_length(text).cast("long") + _DOCUMENT_BYTES)).first()[0] or 1
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("digest"), F.make_valid_utf8(text))
-    pieces = texts.toDF("doc_id", "digest", "text").mapInArrow(partial(_cut_pieces, vocabulary, layout), _PIECES)
-    pool = F.pmod(F.xxhash64("doc_id", "digest", "offset"), F.lit(math.ceil(total_bytes / pool_bytes)))
-    pools = pieces.withColumn("pool", pool).groupBy("pool")
+    texts = docs.select(row_key(text), F.make_valid_utf8(text).alias("text"))
+    n_pools, crowds = _size_pools(texts, pool_bytes)
+    texts = texts.join(crowds, "key", "left").select(
+        F.col("key.id").alias("doc_id"), "key.digest", "text",
+        F.when(F.col("copies").isNotNull(), F.xxhash64("key", F.spark_partition_id())).alias("crowd"),
+    )
+    pieces = texts.mapInArrow(partial(_cut_pieces, vocabulary, layout), _PIECES)
+    pool = F.pmod(F.xxhash64("doc_id", "digest", "offset", "salt"), F.lit(n_pools))
+    pools = pieces.withColumn("pool", pool).drop("salt").groupBy("pool")
     return pools.applyInArrow(lambda own: _pack_pool(layout, own), _SEQUENCES), layout
 
 
@@ -138,9 +149,21 @@ def _narrowest(n_values: int) -> str:
     return "<u2" if n_values <= 2**16 else "<u4"
 
 
+def _size_pools(texts: DataFrame, pool_bytes: int) -> tuple[int, DataFrame]:
+    """The number of pools, and ``(key, copies)`` of the rows whose copies would overfill the pool that they hash to."""
+    n_bytes = F.sum(F.octet_length("text").cast("long") + _DOCUMENT_BYTES).alias("n_bytes")
+    with Scratch(texts.sparkSession) as scratch:
+        sizes = texts.groupBy("key").agg(F.count("*").alias("copies"), n_bytes)
+        sizes, seen = scratch.save_measured(sizes, total=F.sum("n_bytes"))
+        crowds = sizes.where((F.col("copies") > _FEW_COPIES) & (F.col("n_bytes") > pool_bytes))
+        return math.ceil((seen["total"] or 1) / pool_bytes), join_side(crowds.select("key", "copies"))
+
+
 def _cut_pieces(vocabulary: Broadcast, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = load_encoder(*vocabulary.value)
+    """A crowd's copies are salted by counting them off. They are equal, so a retry agrees in any order of rows."""
+    encoder, met = load_encoder(*vocabulary.value), defaultdict(itertools.count)
     for batch in words.slices(batches, "text", _TEXT_BYTES):
+        salts = [None if crowd is None else crowd ^ next(met[crowd]) for crowd in batch["crowd"].to_pylist()]
         ids, bounds = encoder.encode(batch["text"])
         ids, bounds = np.insert(ids.astype(layout.id_type), bounds[1:], layout.end_id), bounds + np.arange(len(bounds))
         piece_bounds, owners = words.cut_runs(bounds, layout.sequence_length)
@@ -148,6 +171,7 @@ def _cut_pieces(vocabulary: Broadcast, layout: Layout, batches: Iterator[pa.Reco
             "doc_id": batch["doc_id"].take(owners),
             "digest": batch["digest"].take(owners),
             "offset": piece_bounds[:-1] - bounds[owners],
+            "salt": pa.array(salts, pa.int64()).take(owners),
             "ids": words.binary_column(ids, piece_bounds),
         })
 

@@ -2,6 +2,7 @@
 
 import base64
 import random
+from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 
@@ -92,3 +93,11 @@ def test_a_folder_without_its_layout_is_not_read(spark, tmp_path):
 
 def test_hardly_any_room_is_left(spark, sample):
     assert queries.packed_sequences(spark, sample).groupBy().avg("n_tokens").first()[0] > 0.99 * packing.SEQUENCE_LENGTH
+
+
+def test_the_copies_of_one_row_are_dealt_over_all_pools(spark):
+    rows = [*[(None, "the same page again")] * 3000, *((number, f"page {number} of many") for number in range(300))]
+    sequences = packing.pack_documents(documents(spark, rows), sequence_length=64, pool_bytes=12_000)[0].collect()
+    assert Counter(number for row in sequences for number in row.doc_ids) == Counter(number for number, _ in rows)
+    pools = Counter(row.pool for row in sequences for _ in row.doc_ids)
+    assert len(pools) == 10 and max(pools.values()) < 420
