@@ -1,8 +1,14 @@
 """From raw documents to training shards: clean, deduplicate, decontaminate, mix and shard."""
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.llm import stages
+from matchlake.llm.build import build_shards
+from matchlake.session import get_session
+from matchlake.storage.scratch import discard_run_folder
 
 STAGES = [
     ("quality_rules", stages.quality_rules),
@@ -16,3 +22,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of the training mix made from the folder's ``documents``, each with its ``shard`` and ``slot``."""
     return stages.run_stages(spark, STAGES, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the shards, or finish a build that stopped, and print the rows that each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="folder for the shards and the result of each stage")
+    options, spark = parser.parse_args(arguments), get_session("corpus_pipeline")
+    try:
+        build_shards(spark, STAGES, options.data, options.out).show(truncate=False)
+    finally:
+        discard_run_folder(spark)
+
+
+if __name__ == "__main__":
+    main()
