@@ -64,8 +64,9 @@ def set_aside(lake: Lake, quarantine: Table, key: Sequence[str], rejected: DataF
 
 def results_merger(lake: Lake) -> Merger:
     """The silver results, whose tally is their ``gold.goal_totals`` by league season and home team."""
-    tally = partial(gold.goal_totals, key=gold.LEAGUE_SEASON + gold.HOME_TEAM, weight=F.col(SIGN))
-    return Merger(lake, tables.SILVER_RESULTS, ["id"], receipt_span=_RESULT_SPAN, tally=tally)
+    key = gold.LEAGUE_SEASON + gold.HOME_TEAM
+    tally = partial(gold.goal_totals, key=key, weight=F.col(SIGN))
+    return Merger(lake, tables.SILVER_RESULTS, ["id"], receipt_span=_RESULT_SPAN, tally=tally, tally_key=key)
 
 
 def events_merger(lake: Lake, table: Table) -> Merger:
@@ -74,7 +75,7 @@ def events_merger(lake: Lake, table: Table) -> Merger:
     def tally(events: DataFrame) -> DataFrame:
         return gold.activity_subtotals(events, *gold.BY_PLAYER_AND_TYPE.key, weight=F.col(SIGN))
 
-    return Merger(lake, table, ["id"], tally=tally)
+    return Merger(lake, table, ["id"], tally=tally, tally_key=gold.BY_PLAYER_AND_TYPE.key)
 
 
 def merge_results(lake: Lake, updates: DataFrame) -> None:

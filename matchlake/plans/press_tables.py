@@ -57,7 +57,7 @@ def _articles_merger(lake: Lake) -> Merger:
     def mentions(added: DataFrame) -> DataFrame:
         return gold.term_mentions(added, merger.tally().select(F.col("jugador").alias("name")).distinct())
 
-    merger = Merger(lake, tables.SILVER_NEWS, receipt_key="file_name", tally=mentions)
+    merger = Merger(lake, tables.SILVER_NEWS, receipt_key="file_name", tally=mentions, tally_key=["jugador"])
     return merger
 
 

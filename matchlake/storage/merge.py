@@ -49,7 +49,8 @@ class Merger:
     - Receipts say what has been applied. There is one for each value of ``receipt_key``, the latest, and they are
       laid out by it in runs of ``receipt_span``.
     - The tally, once it is started, holds subtotals that add up to those of the table. Each merge adds the ``tally``
-      of the rows that it brings and of those that it takes away, which have a ``SIGN`` of 1 and -1.
+      of the rows that it brings and of those that it takes away, which have a ``SIGN`` of 1 and -1. When these
+      have collected too many files, they are summed to one row for each value of ``tally_key``.
     """
 
     def __init__(
@@ -60,13 +61,14 @@ class Merger:
         receipt_key: str = "id",
         receipt_span: int = 1,
         tally: Callable[[DataFrame], DataFrame] | None = None,
+        tally_key: Sequence[str] = (),
     ):
         self._lake, self._table, self.key, self._tally_of = lake, table, list(key), tally
         self._spark = lake.spark
         self._journal = f"{lake.path(table)}/_merge"
         self._pending = f"{self._journal}/pending.json"
         self._receipts = Table(f"{table}/_merge", "receipts", bucket_by=(receipt_key,), span=receipt_span)
-        self._tally = Table(f"{table}/_merge", "tally")
+        self._tally, self._tally_key = Table(f"{table}/_merge", "tally"), tally_key
         self._finish()
 
     def stored(self, near: DataFrame | None = None) -> DataFrame:
@@ -125,6 +127,16 @@ class Merger:
         markers.write(self._spark, self._pending, {name: staged for plan in plans for name, staged in plan.items()})
         self._finish()
         aside.discard()
+        if self._is_crowded(self._tally) and self._lake.has(self._tally):
+            self._compact_tally()
+
+    def _compact_tally(self) -> None:
+        """A stop in the middle leaves the tally unstarted, so it is taken from the table again and is never wrong."""
+        subtotals = self.tally()
+        sums = (F.sum(name).cast(kind).alias(name) for name, kind in subtotals.drop(*self._tally_key).dtypes)
+        summed = subtotals.groupBy(*self._tally_key).agg(*sums)
+        with Scratch(self._spark) as scratch:
+            self.start_tally(scratch.save(summed.select(subtotals.columns)))
 
     def _stage_receipts(self, receipts: DataFrame, aside: Scratch) -> _Plan:
         table = self._receipts
@@ -165,7 +177,7 @@ class Merger:
         replaced = join_groups(stored.where(folder.isin(left)), changes.select(*key), key, "left_semi")
         return {str(table): staged} | (self._stage_tally(aside, arriving, replaced) if table == self._table else {})
 
-    def _is_crowded(self, table: Table, folder: str) -> bool:
+    def _is_crowded(self, table: Table, folder: str = "") -> bool:
         return len(markers.children(self._spark, f"{self._lake.path(table)}/{folder}")) >= MAX_FILES_PER_FOLDER
 
     def _set_aside(self, aside: Scratch, table: Table, rows: DataFrame, *, as_stored: bool = False) -> tuple[str, list]:

@@ -113,11 +113,13 @@ def test_queries_are_listed_and_run_by_name(spark, odd, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), run_sql(odd, dashboard_sql.TEAM_RANKING))
 
 
-def test_an_update_equals_a_rebuild_even_after_a_stop(lake, odd):
+def test_an_update_equals_a_rebuild_even_after_a_stop(lake, odd, monkeypatch):
     cli.main(["refresh", "--lake", lake.root, "--export", odd, "--updatable"])
     delivered = (read_table(lake.spark, odd, name) for name in update.Deliveries._fields)
     halves = (rows.where(F.xxhash64(rows.columns[0]) < 0) for rows in delivered)
-    update.update_lake(lake, update.Deliveries(*halves), gold.watch_list(lake.spark, WATCHED))
+    with monkeypatch.context() as compacting:
+        compacting.setattr(Merger, "_is_crowded", lambda _, table, folder="": table.name == "tally")
+        update.update_lake(lake, update.Deliveries(*halves), gold.watch_list(lake.spark, WATCHED))
     everything = ["update", "--lake", lake.root, odd, "--watch", *WATCHED]
     with stop_at(Merger, "_put_in_place", 3), pytest.raises(Stop):
         cli.main(everything)

@@ -145,3 +145,19 @@ def test_a_folder_of_many_small_files_is_compacted_without_loss(spark, lake, mon
         Merger(lake, BY_MONTH, ["id"]).upsert(scores(spark, [row]))
     assert_same_rows(lake.read(BY_MONTH), rows)
     assert len(data_files(f"{lake.path(BY_MONTH)}/month=1")) == 1
+
+
+def test_a_crowded_tally_is_summed_to_one_row_a_group(spark, lake, monkeypatch):
+    def goals(rows):
+        return rows.groupBy("month").agg(F.sum(F.col("goals") * F.col(merge.SIGN)).cast("int").alias("goals"))
+
+    lake.replace(BY_MONTH, scores(spark, SCORES))
+    merger = Merger(lake, BY_MONTH, ["id"], tally=goals, tally_key=["month"])
+    merger.start_tally()
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "MAX_FILES_PER_FOLDER", 1)
+        merger.upsert(scores(spark, CHANGES), keep=F.col("goals") > 0)
+    summed = [(1, 7), (2, 0), (3, 0), (4, 14)]
+    assert_same_rows(merger.tally(), summed)
+    merger.upsert(scores(spark, [(5, 2, 4)]))
+    assert_same_rows(merger.tally(), [*summed, (4, -5)])
