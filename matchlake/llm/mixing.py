@@ -3,6 +3,9 @@
 A source first gives as many complete epochs as fit into its target. For the rest, every document draws an
 exponential waiting time at the rate of its quality, and documents are taken in order of arrival until their
 words fill the budget. Better documents tend to arrive sooner.
+
+The prefix sums leave one cut-off time for each source. A document's own arrival then says whether it is taken, so
+only sizes and arrivals are shuffled, and texts meet nothing but a table with a row per source.
 """
 
 from collections.abc import Sequence
@@ -11,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.llm.rows import join_side, packed, piece_offsets, row_key, uniform_draw
+from matchlake.llm.rows import join_side, piece_offsets, uniform_draw
 from matchlake.operators.ordering import number_rows
 from matchlake.operators.relational import join_groups
 from matchlake.storage.scratch import Scratch, materialize
@@ -19,6 +22,8 @@ from matchlake.storage.scratch import Scratch, materialize
 MIN_QUALITY = 1e-6
 MAX_QUALITY = 1e6
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -31,7 +36,7 @@ class Budget:
 
 def word_count(text: Column) -> Column:
     """The number of runs between ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
 def prose_quality(text: Column) -> Column:
@@ -56,48 +61,74 @@ def plan_mix(docs: DataFrame, weights: DataFrame, quality: Column, budget: Budge
 
     A null source is a source of its own. A source without a weight and a document without words aren't taken.
     ``quality`` is held between ``MIN_QUALITY``, which null and NaN count as, and ``MAX_QUALITY``. Repeated rows are
-    taken or left together.
+    taken or left together, as one document of their total size.
     """
     with Scratch(docs.sparkSession) as scratch:
-        return materialize(_plan(docs, weights, quality, budget, scratch).drop("key"))
+        sized = scratch.save(_sized(docs, quality, budget))
+        rows = join_groups(sized, _cutoffs(sized, weights, budget, scratch), ["source"])
+        size = F.col("size")
+        copies = _copies(size > 0)
+        return materialize(rows.select(
+            "doc_id", "size", "source_size", "target", (copies * size).alias("taken"), "source", copies.alias("copies")
+        ))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, quality: Column, budget: Budget = Budget()) -> DataFrame:
     """The mix itself: each row as many times as ``plan_mix`` takes it."""
     with Scratch(docs.sparkSession) as scratch:
-        plan = _plan(docs, weights, quality, budget, scratch)
-        taken = join_side(plan.where("copies > 0").select("key", "copies").distinct())
-    rows = packed(docs, row_key("text", "source", quality)).join(taken, "key")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        cutoffs = _cutoffs(scratch.save(_sized(docs, quality, budget)), weights, budget, scratch)
+    rows = docs.select(F.struct("*").alias("row"), "source", _arrival(quality, budget))
+    copies = _copies(F.col("row.text").rlike(_WORD))
+    repeats = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
+    return join_groups(rows, cutoffs, ["source"]).select("row", repeats).select("row.*")
 
 
-def _plan(docs: DataFrame, weights: DataFrame, quality: Column, budget: Budget, scratch: Scratch) -> DataFrame:
+def _arrival(quality: Column, budget: Budget) -> Column:
     rate = F.least(F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(MIN_QUALITY)), F.lit(MAX_QUALITY))
     draw = uniform_draw(F.col("doc_id").cast("long"), F.col("text"), F.lit(budget.seed))
-    sized = scratch.save(docs.select(
-        row_key("text", "source", quality),
-        "source",
-        word_count(F.col("text")).alias("size"),
-        (-F.log(draw) / rate).alias("arrival"),
-    ))
-    targets = _targets(sized, weights, budget, scratch)
-    rows = join_groups(sized, join_side(targets, F.coalesce(F.octet_length("source"), F.lit(0)), scratch), ["source"])
+    return (-F.log(draw) / rate).alias("arrival")
+
+
+def _sized(docs: DataFrame, quality: Column, budget: Budget) -> DataFrame:
+    size = word_count(F.col("text")).alias("size")
+    return docs.select(F.col("doc_id").cast("long"), "source", size, _arrival(quality, budget))
+
+
+def _copies(has_words: Column) -> Column:
+    arrival, cutoff = F.col("arrival"), F.col("cutoff")
+    in_time = (arrival < cutoff) | ((arrival == cutoff) & F.col("takes_cutoff"))
+    return F.when(has_words, F.col("epochs") + in_time.eqNullSafe(True).cast("long")).otherwise(0)
+
+
+def _cutoffs(sized: DataFrame, weights: DataFrame, budget: Budget, scratch: Scratch) -> DataFrame:
+    """Each source's target, its complete ``epochs``, and the ``cutoff``: the arrival at which the rest runs out.
+
+    ``takes_cutoff`` says whether more than half of what arrives then still fits.
+    """
+    name_bytes, source_size = F.coalesce(F.octet_length("source"), F.lit(0)), F.col("source_size")
+    sources = _targets(sized, weights, budget, scratch)
+    sources = sources.withColumn("epochs", F.floor(F.try_divide("target", source_size)))
+    rest = (F.col("target") - F.col("epochs") * source_size).alias("rest")
+    rests = join_side(sources.select("source", "n_documents", rest), name_bytes, scratch)
 
     # The logarithm of an arrival has a density below 1/e whatever the qualities are. A source of n documents
-    # therefore falls into on the order of √n pieces of at most about 3√n rows, and no task sorts more than that.
-    rows = rows.withColumn("piece", F.floor(F.log("arrival") * F.sqrt("n_documents") / 8))
-    offsets = piece_offsets(rows, "source", "piece", F.col("size"))
-    in_piece = F.sum("size").over(Window.partitionBy("source", "piece").orderBy("arrival", "key"))
-    rows = join_groups(rows.withColumn("in_piece", in_piece), offsets, ["source", "piece"])
-
-    size, source_size = F.col("size"), F.col("source_size")
-    epochs = F.floor(F.try_divide("target", source_size))
-    in_time = F.col("before") + F.col("in_piece") - size / 2 < F.col("target") - epochs * source_size
-    copies = F.when(size > 0, epochs + in_time.cast("long")).otherwise(0)
-    return rows.select(
-        "key", F.col("key.id").alias("doc_id"), "size", "source_size", "target",
-        (copies * size).alias("taken"), "source", copies.alias("copies"),
+    # therefore falls into on the order of √n pieces of at most about 3√n arrivals, and no task sorts more than that.
+    rows = join_groups(sized.where("size > 0"), rests, ["source"]).select(
+        "source", F.floor(F.log("arrival") * F.sqrt("n_documents") / 8).alias("piece"), "arrival", "size"
+    )
+    offsets = join_groups(piece_offsets(rows, "source", "piece", F.col("size")), rests, ["source"])
+    last_pieces = offsets.where("before <= rest").groupBy("source").agg(
+        F.max("piece").alias("piece"), F.min(F.col("rest") - F.col("before")).alias("room")
+    )
+    arrivals = join_groups(rows, join_side(last_pieces, name_bytes, scratch), ["source", "piece"])
+    arrivals = arrivals.groupBy("source", "room", "arrival").agg(F.sum("size").alias("size"))
+
+    size, room, before = F.col("size"), F.col("room"), F.col("before")
+    queued = arrivals.withColumn("before", F.sum(size).over(Window.partitionBy("source").orderBy("arrival")) - size)
+    cutoffs = queued.where((before <= room) & (room < before + size)).select(
+        "source", F.col("arrival").alias("cutoff"), (before + size / 2 < room).alias("takes_cutoff")
     )
+    return join_side(join_groups(sources, cutoffs, ["source"], "left"), name_bytes)
 
 
 def _targets(sized: DataFrame, weights: DataFrame, budget: Budget, scratch: Scratch) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from matchlake.llm import mixing
 from matchlake.llm.rows import uniform_draw
 from matchlake.sources.inline import inline_table
+from matchlake.storage.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, assert_columns_kept, documents, spaced_words
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, session_settings, tuples
 
 # In code point order, null last. The small heavy ones run out, one of them only after the first resharing.
 SIZES = {"B": 900, "a": 2, "b": 60, "é": 40, "ﬁ": 30, "😀": 0, None: 100}
@@ -75,6 +76,26 @@ def test_odd_qualities_repeated_rows_and_sources_without_a_weight(spark):
     assert_same_rows(mixed.select("doc_id", "text"), [row[:2] for row in rows] * 2)
 
 
+def test_a_row_that_is_half_of_its_source_counts_as_one_document(spark):
+    rows = [(0, "a b", "x", 1.0)] * 300 + [(number, "c d", "x", 1.0) for number in range(1, 301)]
+    docs, weights = documents(spark, rows, *COLUMNS), inline_table(spark, [("x", 1)], "source string, weight int")
+    draws = dict(tuples(docs.select("doc_id", uniform_draw(F.col("doc_id"), F.col("text"), F.lit(0))).distinct()))
+    earlier = [number for number in draws if draws[number] > draws[0]]
+    for room, expected in ((250, earlier), (350, [0] * 300 + earlier)):
+        mixed = mixing.mix_sources(docs, weights, F.col("quality"), mixing.Budget((2 * len(earlier) + room) / 1200))
+        assert sorted(row.doc_id for row in mixed.collect()) == expected
+
+
+def test_texts_are_not_shuffled_however_many_documents_there_are(docs, monkeypatch, capsys):
+    monkeypatch.setattr("matchlake.llm.rows.MAX_BROADCAST_BYTES", 1000)
+    stored = materialize(docs)
+    mixed = mixing.mix_sources(stored, mixing.rotating_weights(stored, (1, 2, 3)), F.col("quality"))
+    with session_settings(docs.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed.explain()
+    explained = capsys.readouterr().out
+    assert explained.count("Exchange") == explained.count("BroadcastExchange") == 1
+
+
 def test_symbols_lower_the_default_quality(spark):
     docs = documents(spark, enumerate(["a" * 50, "a" * 49 + "#", "", None]))
     assert tuples(docs.select("doc_id", mixing.prose_quality(F.col("text")))) == [*enumerate([1, 0.5, None, None])]
