@@ -40,6 +40,11 @@ def decimal_terms(value: Column) -> tuple[Column, Column, Column, Column]:
 
 def mean_of_terms(units: Column, millionths: Column, vast: Column, count: Column, scale: int = 2) -> Column:
     """Aggregate: the rounded mean from ``decimal_terms``, or from subtotals of them."""
-    total = F.sum(units).cast(_WIDE) * _MILLION + F.sum(millionths)
-    with_vast = F.round(F.try_divide(F.sum(vast) + total.cast("double") / _MILLION, F.sum(count)), scale)
-    return F.coalesce(with_vast, rounded_ratio(total, F.sum(count).cast(_WIDE) * _MILLION, scale))
+    return mean_of_sums(*map(F.sum, (units, millionths, vast, count)), scale)
+
+
+def mean_of_sums(units: Column, millionths: Column, vast: Column, count: Column, scale: int = 2) -> Column:
+    """The rounded mean from ``decimal_terms`` that have been added up already."""
+    total = units.cast(_WIDE) * _MILLION + millionths
+    with_vast = F.round(F.try_divide(vast + total.cast("double") / _MILLION, count), scale)
+    return F.coalesce(with_vast, rounded_ratio(total, count.cast(_WIDE) * _MILLION, scale))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.defaults import MIN_KEYWORD_LENGTH, STOP_WORDS, WATCHED_NAMES
-from matchlake.functions.means import decimal_terms, mean_of_terms, rounded_ratio
+from matchlake.functions.means import decimal_terms, mean_of_sums, mean_of_terms, rounded_ratio
 from matchlake.functions.text import search_text, words_of
 from matchlake.operators.relational import Lookup, lookup_join, require_not_null, star_join
 from matchlake.operators.term_search import WatchList, substring_join
@@ -19,7 +19,6 @@ from matchlake.plans.steps import Stored, log_previews, replacing, run_steps, sh
 from matchlake.schemas import PUBLISH_TIME, WATCH_NAME
 from matchlake.sources.inline import inline_table
 from matchlake.storage.lake import Lake
-from matchlake.storage.scratch import Scratch
 
 LEAGUE_SEASON = ("country_id", "league_id", "season")
 HOME_TEAM = ("home_team_api_id",)
@@ -120,9 +119,16 @@ class Activity(NamedTuple):
 
     def from_subtotals(self, subtotals: DataFrame) -> DataFrame:
         """The table from ``activity_subtotals`` of the same key or a finer one."""
-        known = require_not_null(subtotals, "player") if "player" in self.key else subtotals
         mean = mean_of_terms(*map(F.col, _DURATION_TERMS))
-        return known.groupBy(*self.key).agg(F.sum("n_events").alias(self.count), mean.alias(self.mean))
+        return self._known(subtotals).groupBy(*self.key).agg(F.sum("n_events").alias(self.count), mean.alias(self.mean))
+
+    def from_totals(self, totals: DataFrame) -> DataFrame:
+        """The table, without a shuffle, from ``activity_subtotals`` that have one row for each value of its key."""
+        mean = mean_of_sums(*map(F.col, _DURATION_TERMS))
+        return self._known(totals).select(*self.key, F.col("n_events").alias(self.count), mean.alias(self.mean))
+
+    def _known(self, rows: DataFrame) -> DataFrame:
+        return require_not_null(rows, "player") if "player" in self.key else rows
 
 
 BY_EVENT_TYPE = Activity(("event_type", "team"), "total_eventos", "duracion_media")
@@ -200,15 +206,23 @@ def keyword_frequencies(
     return words.groupBy("palabra").agg(F.sum("count").alias("frecuencia"))
 
 
-def build_gold(lake: Lake, names: DataFrame | None = None, *, resume: bool = False, preview: int = 0) -> list[Stored]:
+def build_gold(
+    lake: Lake,
+    names: DataFrame | None = None,
+    *,
+    tally_events: Callable[[], DataFrame] | None = None,
+    resume: bool = False,
+    preview: int = 0,
+) -> list[Stored]:
     """Replace the eight gold tables from stored silver and the bronze lookups, and log the top of the sorted ones.
 
-    The events, by far the largest input, are scanned once for all three of their tables.
+    The events, by far the largest input, are scanned once for all three of their tables. A caller that keeps their
+    ``activity_subtotals`` by player and type makes that scan itself, in ``tally_events``.
     """
     names = watch_list(lake.spark) if names is None else names
     results, events, news = map(lake.read, (tables.SILVER_RESULTS, tables.SILVER_EVENTS, tables.SILVER_NEWS))
-    with Scratch(lake.spark) as scratch:
-        subtotals = shared(lambda: scratch.save(activity_subtotals(events, *BY_PLAYER_AND_TYPE.key)))
+    with lake.scratch() as scratch:
+        subtotals = shared(tally_events or (lambda: scratch.save(activity_subtotals(events, *BY_PLAYER_AND_TYPE.key))))
         from_silver = replacing(lake, {
             tables.LEAGUE_STATS: lambda: league_season_stats(
                 results, lake.read(tables.BRONZE_LEAGUES), lake.read(tables.BRONZE_COUNTRIES)
@@ -216,7 +230,7 @@ def build_gold(lake: Lake, names: DataFrame | None = None, *, resume: bool = Fal
             tables.TEAM_STATS: lambda: team_home_stats(results, lake.read(tables.BRONZE_TEAMS)),
             tables.EVENT_TYPE_STATS: lambda: BY_EVENT_TYPE.from_subtotals(subtotals()),
             tables.PLAYER_STATS: lambda: BY_PLAYER.from_subtotals(subtotals()),
-            tables.PLAYER_EVENT_STATS: lambda: BY_PLAYER_AND_TYPE.from_subtotals(subtotals()),
+            tables.PLAYER_EVENT_STATS: lambda: BY_PLAYER_AND_TYPE.from_totals(subtotals()),
             tables.GOLD_NEWS: lambda: gold_news(news),
             tables.KEYWORDS: lambda: keyword_frequencies(news),
         })

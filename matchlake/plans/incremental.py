@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake import schemas
 from matchlake.operators.relational import join_groups, latest, require_not_null
+from matchlake.operators.sieve import sieved_latest
 from matchlake.plans import gold, silver, tables
 from matchlake.plans.topics import lake_topics
 from matchlake.session import run_together
@@ -27,11 +28,11 @@ _EVENT_VERSION = ("delivered_at", "file_name", "place_in_file")
 _RESULT_SPAN = 1024
 
 
-def _unapplied(scratch: Scratch, changes: DataFrame, applied: DataFrame, version: Sequence[str]) -> DataFrame | None:
-    """Each id's newest change, unless that version or a newer one has been applied; ``None`` if nothing is left."""
+def _unapplied(scratch: Scratch, newest: DataFrame, applied: DataFrame, version: Sequence[str]) -> DataFrame | None:
+    """Each id's ``newest`` change, unless that version or a newer one has been applied; ``None`` if nothing is left."""
     seen = applied.select(F.col("id").alias("_id"), F.struct(*version).alias("_version"))
     is_applied = (F.col("id") == F.col("_id")) & (F.col("_version") >= F.struct(*version))
-    pending = latest(changes, ["id"], version).join(seen, is_applied, "left_anti")
+    pending = newest.join(seen, is_applied, "left_anti")
     return _stored_unless_empty(scratch, require_not_null(pending, "id"))
 
 
@@ -49,7 +50,7 @@ def _stored_unless_empty(scratch: Scratch, rows: DataFrame) -> DataFrame | None:
 def append_files(lake: Lake, table: Table, files: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> None:
     """Add to a table the ``rows_of`` those files that it has not had yet."""
     merger = Merger(lake, table, receipt_key="file_name")
-    with Scratch(lake.spark) as scratch:
+    with lake.scratch() as scratch:
         if (new := unapplied_files(scratch, merger, files)) is not None:
             merger.append(rows_of(new), new.select("file_name"))
 
@@ -78,6 +79,13 @@ def events_merger(lake: Lake, table: Table) -> Merger:
     return Merger(lake, table, ["id"], tally=tally, tally_key=gold.BY_PLAYER_AND_TYPE.key)
 
 
+def start_events_tally(lake: Lake) -> DataFrame:
+    """Tally the silver events of an updatable lake afresh, and return that tally, with one row to a group."""
+    merger = events_merger(lake, tables.UPDATABLE_EVENTS)
+    merger.start_tally()
+    return merger.tally()
+
+
 def merge_results(lake: Lake, updates: DataFrame) -> None:
     """Apply a log of whole result rows to the silver results, rewriting only the months in which a row changes.
 
@@ -85,8 +93,9 @@ def merge_results(lake: Lake, updates: DataFrame) -> None:
     """
     merger = results_merger(lake)
     updates, receipt = updates.select("update_id", *silver.RESULT_COLUMNS), ["id", "update_id"]
-    with Scratch(lake.spark) as scratch:
-        fresh = _unapplied(scratch, updates, merger.receipts(updates.select(receipt)), ["update_id"])
+    with lake.scratch() as scratch:
+        newest = latest(updates, ["id"], ["update_id"])
+        fresh = _unapplied(scratch, newest, merger.receipts(updates.select(receipt)), ["update_id"])
         if fresh is not None:
             merger.upsert(silver.shape_results(fresh), keep=silver.is_valid_result(), receipts=fresh.select(receipt))
 
@@ -109,7 +118,7 @@ def _merge_goal_totals(
         merger.start_receipts(original.withColumn("update_id", F.lit(None)).to(updates.schema.toNullable()))
     applied = merger.receipts(updates)
     with Scratch(original.sparkSession) as scratch:
-        fresh = _unapplied(scratch, updates, applied, ["update_id"])
+        fresh = _unapplied(scratch, latest(updates, ["id"], ["update_id"]), applied, ["update_id"])
         if fresh is None:
             return
         added = silver.clean_results(fresh).withColumn(SIGN, F.lit(1))
@@ -171,7 +180,7 @@ def merge_events(lake: Lake, files: DataFrame, table: Table = tables.LIVE_EVENTS
         "file_name", "match_id", "delivered_at", "status", bad_body,
         F.posexplode_outer("records").alias("place_in_file", "event"),
     )
-    with Scratch(lake.spark) as scratch:
+    with lake.scratch() as scratch:
         delivered = scratch.save(rows)
         steps = partial(_apply_events, lake, table, delivered), partial(_quarantine_deliveries, lake, delivered)
         run_together(lake.spark, steps)
@@ -181,8 +190,9 @@ def _apply_events(lake: Lake, table: Table, delivered: DataFrame) -> None:
     merger, receipt = events_merger(lake, table), ["id", *_EVENT_VERSION]
     events = silver.flatten_events(delivered.select("match_id", *_EVENT_VERSION, "event.*"))
     versions = events.select(*silver.EVENT_COLUMNS, "match_id", *_EVENT_VERSION)
-    with Scratch(lake.spark) as scratch:
-        fresh = _unapplied(scratch, versions, merger.receipts(versions.select(receipt)), _EVENT_VERSION)
+    with lake.scratch() as scratch:
+        newest = sieved_latest(scratch, versions, ["id"], _EVENT_VERSION)
+        fresh = _unapplied(scratch, newest, merger.receipts(versions.select(receipt)), _EVENT_VERSION)
         if fresh is not None:
             merger.upsert(fresh, keep=F.col("event_type").isNotNull(), receipts=fresh.select(receipt))
 
@@ -207,7 +217,7 @@ def store_keyword_counts(lake: Lake, archive: DataFrame) -> int:
 def merge_keyword_counts(lake: Lake, files: DataFrame) -> None:
     """Add the keywords of the CSV files in ``(file_name, body)`` whose names have not been counted yet."""
     merger = Merger(lake, tables.LIVE_KEYWORDS, ["palabra"], "file_name")
-    with Scratch(lake.spark) as scratch:
+    with lake.scratch() as scratch:
         if (new_files := unapplied_files(scratch, merger, files.select("file_name", "body"))) is None:
             return
         articles = silver.on_topic(csv_records(new_files, schemas.DELIVERED_ARTICLE), lake_topics(lake))

@@ -14,7 +14,6 @@ from matchlake.session import run_together
 from matchlake.sources.csv_files import csv_records
 from matchlake.storage.lake import Lake
 from matchlake.storage.merge import Merger
-from matchlake.storage.scratch import Scratch
 
 
 def store_press(lake: Lake) -> None:
@@ -80,7 +79,7 @@ def _carry_through(lake: Lake, files: DataFrame) -> None:
         lake.replace(tables.KEYWORDS, counts.stored())
 
     articles = _articles_merger(lake)
-    with Scratch(lake.spark) as scratch:
+    with lake.scratch() as scratch:
         if (new := unapplied_files(scratch, articles, files)) is not None:
             to_gold = partial(append_files, lake, tables.GOLD_NEWS, new, lambda own: gold.gold_news(articles_of(own)))
             run_together(lake.spark, [partial(count_keywords, new), to_gold])

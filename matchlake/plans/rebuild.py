@@ -1,12 +1,14 @@
 """Rebuilding the whole lake, and finishing a rebuild that stopped."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from matchlake.plans.analysis import segment_steps
 from matchlake.plans.bronze import Sources, load_bronze
 from matchlake.plans.gold import build_gold
+from matchlake.plans.incremental import start_events_tally
 from matchlake.plans.silver import build_silver
 from matchlake.plans.steps import Stored, run_steps, stored_report
 from matchlake.storage.lake import Lake
@@ -61,6 +63,7 @@ def _build_layers(
 
     stored += load_bronze(lake, sources, resume=may_skip())
     stored += build_silver(lake, topics=topics, updatable=updatable, resume=may_skip())
-    stored += build_gold(lake, names, resume=may_skip())
+    tally_events = partial(start_events_tally, lake) if updatable else None
+    stored += build_gold(lake, names, tally_events=tally_events, resume=may_skip())
     stored += run_steps(lake, segment_steps(lake), resume=may_skip())
     return stored_report(lake.spark, stored)

@@ -14,7 +14,8 @@ from matchlake.functions.dates import parse_date
 from matchlake.functions.scores import outcome_label
 from matchlake.functions.text import collapse_whitespace, has_any_phrase
 from matchlake.operators.profiling import column_profile
-from matchlake.operators.relational import computed_once, flatten_structs, latest, require_not_null
+from matchlake.operators.relational import computed_once, flatten_structs, require_not_null
+from matchlake.operators.sieve import sieved_latest
 from matchlake.plans import tables
 from matchlake.plans.steps import Stored, log_previews, replacing, run_steps
 from matchlake.plans.topics import lake_topics, set_topics
@@ -137,9 +138,11 @@ def store_events_once(lake: Lake, table: Table, raw: DataFrame, *carried: str) -
     lake.replace(tables.EVENTS_WITHOUT_ID, raw.where(F.col("id").isNull()))
     named = raw if "file_name" in raw.columns else raw.withColumn("file_name", F.lit(None).cast("string"))
     versions = require_not_null(flatten_events(named), "id").select(*EVENT_COLUMNS, "match_id", "file_name")
-    newest = latest(versions.withColumn("tie", F.xxhash64(*versions.columns)), ["id"], ["file_name", "tie"])
-    events = require_not_null(newest, "event_type").select(*EVENT_COLUMNS, "match_id", *carried)
-    return lake.replace(table, events, raw.count())
+    versions = versions.withColumn("tie", F.xxhash64(*versions.columns))
+    with lake.scratch() as scratch:
+        newest = sieved_latest(scratch, versions, ["id"], ["file_name", "tie"])
+        events = require_not_null(newest, "event_type").select(*EVENT_COLUMNS, "match_id", *carried)
+        return lake.replace(table, events, raw.count())
 
 
 def build_silver(

@@ -11,7 +11,7 @@ from matchlake import schemas
 from matchlake.plans import gold, incremental, silver, tables
 from matchlake.plans.analysis import segment_steps
 from matchlake.plans.press_tables import add_press_files, current_mentions
-from matchlake.plans.steps import replacing, run_steps
+from matchlake.plans.steps import replacing, run_steps, shared
 from matchlake.session import run_together
 from matchlake.sources.json_files import bad_files, json_records, parse_json_files
 from matchlake.storage.lake import BUCKET, Lake
@@ -47,9 +47,9 @@ class Deliveries(NamedTuple):
 def update_lake(lake: Lake, deliveries: Deliveries, names: DataFrame | None = None) -> DataFrame:
     """Merge the deliveries into silver, bring gold up to date, fit both segmentations, and return ``lake_totals``.
 
-    The lake must have been built as ``updatable``. Its first update tallies the silver tables. From then on each
-    merge corrects those tallies by the rows that it adds and replaces, and gold follows from them without another
-    scan. Every merge remembers what it has applied, so the same call also finishes a run that stopped.
+    The lake must have been built as ``updatable``. The silver tables that have no tally yet are tallied first. From
+    then on each merge corrects those tallies by the rows that it adds and replaces, and gold follows from them without
+    another scan. Every merge remembers what it has applied, so the same call also finishes a run that stopped.
     """
     if BUCKET not in lake.schema(tables.UPDATABLE_EVENTS).names:
         raise ValueError(f"{lake.root} can't take corrected events: build its silver layer as updatable")
@@ -90,15 +90,19 @@ def _update_gold(lake: Lake, goals: DataFrame, activity: DataFrame, names: DataF
     by_team = _summed(goals, gold.HOME_TEAM, "partidos", *gold.GOAL_SUMS)
     leagues, countries, teams = map(lake.read, (tables.BRONZE_LEAGUES, tables.BRONZE_COUNTRIES, tables.BRONZE_TEAMS))
     activity = _summed(activity, gold.BY_PLAYER_AND_TYPE.key, *activity.drop(*gold.BY_PLAYER_AND_TYPE.key).columns)
-    players = gold.BY_PLAYER.from_subtotals(activity)
-    run_steps(lake, replacing(lake, {
-        tables.LEAGUE_STATS: lambda: gold.describe_league_seasons(by_league, leagues, countries).drop(*gold.GOAL_SUMS),
-        tables.TEAM_STATS: lambda: gold.describe_home_teams(by_team, teams),
-        tables.EVENT_TYPE_STATS: lambda: gold.BY_EVENT_TYPE.from_subtotals(activity),
-        tables.PLAYER_STATS: lambda: players,
-        tables.PLAYER_EVENT_STATS: lambda: gold.BY_PLAYER_AND_TYPE.from_subtotals(activity),
-        tables.PLAYER_PRESS: lambda: gold.with_mentions(players, names, current_mentions(lake, names)),
-    }))
+    with lake.scratch() as scratch:
+        subtotals = shared(lambda: scratch.save(activity))
+        run_steps(lake, replacing(lake, {
+            tables.LEAGUE_STATS: lambda: (
+                gold.describe_league_seasons(by_league, leagues, countries).drop(*gold.GOAL_SUMS)
+            ),
+            tables.TEAM_STATS: lambda: gold.describe_home_teams(by_team, teams),
+            tables.EVENT_TYPE_STATS: lambda: gold.BY_EVENT_TYPE.from_subtotals(subtotals()),
+            tables.PLAYER_STATS: lambda: gold.BY_PLAYER.from_subtotals(subtotals()),
+            tables.PLAYER_EVENT_STATS: lambda: gold.BY_PLAYER_AND_TYPE.from_totals(subtotals()),
+        }))
+    players = lake.read(tables.PLAYER_STATS)
+    lake.replace(tables.PLAYER_PRESS, gold.with_mentions(players, names, current_mentions(lake, names)))
 
 
 def _quarantine_unreadable_dates(lake: Lake, updates: DataFrame) -> None:

@@ -1,9 +1,11 @@
 """Starting a session, and sharing one between independent jobs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
@@ -25,6 +27,16 @@ def get_session(name: str = "matchlake") -> SparkSession:
     return SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which jobs that run at the same time therefore don't see."""
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        # Spark refuses the settings of the whole application, which both sessions share anyway.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
+    return own
+
+
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs at once, so that one job's last tasks don't leave the cluster idle.
 

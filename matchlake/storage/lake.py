@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.storage import markers
-from matchlake.storage.scratch import new_folder
+from matchlake.storage.scratch import Scratch, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +66,7 @@ class Lake:
 
     ``mounts`` lets existing Parquet data stand for a table, read-only and without a copy. ``buckets`` is the
     least number of folders that new bucketed tables get; more of them make small corrections cheaper.
+    Files are compressed with Zstandard, unless the session names a Parquet codec.
     """
 
     def __init__(
@@ -73,6 +74,7 @@ class Lake:
     ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.codec = spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
         self._mounts = dict(mounts or {})
         self._buckets = buckets or spark.sparkContext.defaultParallelism
 
@@ -85,6 +87,10 @@ class Lake:
         """The table's folder."""
         return f"{self.root}/{table}"
 
+    def scratch(self, parent: str | None = None) -> Scratch:
+        """Room for intermediate tables that are compressed as the lake's own are."""
+        return Scratch(self.spark, parent, self.codec)
+
     def read(self, table: Table, *, keep_bucket: bool = False) -> DataFrame:
         """The table's rows. Tables from other Spark jobs are accepted if they carry Spark's success marker."""
         if table in self._mounts:
@@ -129,7 +135,7 @@ class Lake:
         # Observed last: below a sort or shuffle, sampling and retried tasks would count rows again.
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=list(table.folders))
+        writer.parquet(self.path(table), mode="overwrite", partitionBy=list(table.folders), compression=self.codec)
         self._mark_complete(table, rows.schema, buckets)
         log.info("%s: %d rows", table, written.get["rows"])
         return written.get["rows"]

@@ -1,7 +1,8 @@
 """Upserts into a lake table that cost about what they change, and that survive a stop.
 
 Rows with new keys are written once, as new files beside the old ones. Only a folder in which a stored row is
-replaced or deleted, or which has collected too many files, is rewritten.
+replaced or deleted, or which has collected too many files, is rewritten. Its unchanged rows go from file to file
+without a shuffle or a sort, unless they have to be gathered from too many files.
 
 None of that is atomic, and a folder lost halfway takes its unchanged rows with it. So a merge first writes
 everything aside, then marks itself as pending, and only then moves the new files in and overwrites the other
@@ -19,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchlake.operators.relational import join_groups
-from matchlake.session import run_together
+from matchlake.operators.sieve import Sieve
+from matchlake.session import run_together, session_with
 from matchlake.storage import markers
 from matchlake.storage.lake import BUCKET, Lake, Table
 from matchlake.storage.scratch import Scratch
@@ -27,6 +29,8 @@ from matchlake.storage.scratch import Scratch
 MAX_FILES_PER_FOLDER = 64
 SIGN = "_sign"
 _KEEP = "_keep"
+# A task that may keep a file open in each of its few folders needn't sort its rows by folder.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 class _Staged(NamedTuple):
@@ -119,7 +123,7 @@ class Merger:
 
     def _commit(self, stage_rows: Callable[[Scratch], _Plan], receipts: DataFrame | None) -> None:
         # Not a context manager: after a failure, the next merge needs what was set aside.
-        aside, stages = Scratch(self._spark, parent=self._journal), [stage_rows]
+        aside, stages = self._lake.scratch(self._journal), [stage_rows]
         if receipts is not None:
             self._lake.create(self._receipts, receipts)
             stages.append(partial(self._stage_receipts, receipts))
@@ -160,21 +164,29 @@ class Merger:
         keep = F.lit(True) if keep is None else keep.eqNullSafe(True)
         placed = self._lake.with_bucket(table, changes.withColumn(_KEEP, keep))
         changes, seen = aside.save_measured(
-            placed, named=F.collect_set(folder), entered=F.collect_set(F.when(F.col(_KEEP), folder))
+            placed, n=F.count("*"), named=F.collect_set(folder), entered=F.collect_set(F.when(F.col(_KEEP), folder))
         )
+        keys, hashed = changes.select(*key), F.xxhash64(*key)
+        # Equal numbers of different types have different hashes.
+        as_stored = (F.col(name).try_cast(stored.schema[name].dataType) for name in key)
+        sieve = Sieve(keys.select(F.xxhash64(*as_stored)), seen["n"])
         key_fixes_folder = set(table.bucket_by or table.partition_by) <= set(key)
         searched = stored.where(folder.isin(seen["named"])) if key_fixes_folder else stored
-        left = join_groups(searched, changes.select(*key), key, "left_semi").agg(F.collect_set(folder)).first()[0]
-        rewritten = [*left, *(name for name in set(seen["entered"]) - set(left) if self._is_crowded(table, name))]
+        candidates, _ = sieve.split(searched, hashed)
+        left = join_groups(candidates, keys, key, "left_semi").agg(F.collect_set(folder)).first()[0]
+        crowded = [name for name in {*left, *seen["entered"]} if self._is_crowded(table, name)]
+        rewritten = sorted({*left, *crowded})
 
         arriving, staged = changes.where(_KEEP).select(stored.columns), _Staged()
         if not set(seen["entered"]) <= set(rewritten):
             staged = _Staged(*self._set_aside(aside, table, arriving.where(~folder.isin(rewritten)), as_stored=True))
         if rewritten:
-            unchanged = join_groups(stored, changes.select(*key), key, "left_anti")
-            path, filled = self._set_aside(aside, table, unchanged.union(arriving).where(folder.isin(rewritten)))
+            doubtful, unchanged = sieve.split(stored.where(folder.isin(rewritten)), hashed)
+            scattered = join_groups(doubtful, keys, key, "left_anti").union(arriving.where(folder.isin(rewritten)))
+            gathered = scattered.union(unchanged.where(folder.isin(crowded))).hint("rebalance", *table.folders)
+            path, filled = self._set_aside(aside, table, unchanged.where(~folder.isin(crowded)).union(gathered))
             staged = staged._replace(new_content=path, emptied=sorted(set(rewritten) - set(filled)))
-        replaced = join_groups(stored.where(folder.isin(left)), changes.select(*key), key, "left_semi")
+        replaced = join_groups(candidates.where(folder.isin(left)), keys, key, "left_semi")
         return {str(table): staged} | (self._stage_tally(aside, arriving, replaced) if table == self._table else {})
 
     def _is_crowded(self, table: Table, folder: str = "") -> bool:
@@ -198,9 +210,10 @@ class Merger:
     def _put_in_place(self, table: Table, staged: _Staged) -> None:
         target = self._lake.path(table)
         if staged.new_content:
-            rows = self._spark.read.schema(self._lake.schema(table)).parquet(self._journal + staged.new_content)
-            writer = rows.hint("rebalance", *table.folders).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(target, mode="overwrite", partitionBy=list(table.folders))
+            reader = session_with(self._spark, _UNSORTED_WRITES).read.schema(self._lake.schema(table))
+            rows = reader.parquet(self._journal + staged.new_content)
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(target, mode="overwrite", partitionBy=list(table.folders), compression=self._lake.codec)
             # A dynamic overwrite skips folders for which it has no row, so those get an empty file.
             for folder in staged.emptied:
                 rows.drop(*table.folders).limit(0).write.parquet(f"{target}/{folder}", mode="overwrite")

@@ -74,15 +74,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 class Scratch:
     """A new folder of intermediate tables. As a context manager it removes them again on the way out."""
 
-    def __init__(self, spark: SparkSession, parent: str | None = None):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, parent: str | None = None, codec: str | None = None):
+        self._spark, self._codec = spark, codec
         self._folder = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(spark, "scratch")
         self._numbers = itertools.count(1)
 
     def write(self, df: DataFrame, folders: Sequence[str] = ()) -> str:
         """Store ``df``, in folders by the given columns, and return its path."""
         path = f"{self._folder}/{next(self._numbers)}"
-        df.write.parquet(path, partitionBy=list(folders))
+        df.write.parquet(path, partitionBy=list(folders), compression=self._codec)
         return path
 
     def save(self, df: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 import itertools
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
@@ -12,12 +12,15 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchlake.sources.export import TABLES, table_path
 
+NOISE_BYTES = 1024
+
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -28,6 +31,28 @@ def data_files(folder: str) -> list[Path]:
     return sorted(Path(folder).rglob("*.parquet"))
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``job`` leaves on disk."""
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            # Spark removes the files of earlier jobs at any time.
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    job()
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
+def noise(seed: str) -> Column:
+    """Text of ``NOISE_BYTES`` that differs with the column ``seed`` and that a shuffle can't compress."""
+    return F.concat(*(F.sha2(F.concat_ws("/", seed, F.lit(nth)), 512) for nth in range(NOISE_BYTES // 128)))
+
+
 class Stop(Exception):
     """Stands for the loss of the process that runs a job."""
 

@@ -7,12 +7,23 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from matchlake.operators import bloom, sieve
+from matchlake.session import session_with
 from matchlake.sources.inline import inline_table
 from matchlake.storage import markers, merge
 from matchlake.storage.lake import IncompleteTable, Lake, Table
 from matchlake.storage.merge import Merger
 from matchlake.storage.scratch import SHARED_FOLDER_SETTING, Scratch
-from tests.support import Stop, assert_same_rows, data_files, stop_at
+from tests.support import (
+    NOISE_BYTES,
+    Stop,
+    assert_same_rows,
+    data_files,
+    noise,
+    session_settings,
+    shuffled_bytes,
+    stop_at,
+)
 
 BY_MONTH = Table("silver", "scores", partition_by=("month",))
 SCORES = [(1, 0, 1), (2, 0, 1), (3, 0, 2), (4, 0, 3)]
@@ -161,3 +172,33 @@ def test_a_crowded_tally_is_summed_to_one_row_a_group(spark, lake, monkeypatch):
     assert_same_rows(merger.tally(), summed)
     merger.upsert(scores(spark, [(5, 2, 4)]))
     assert_same_rows(merger.tally(), [*summed, (4, -5)])
+
+
+@pytest.mark.parametrize("max_broadcast", [sieve.MAX_BROADCAST_HASHES, 0], ids=["few changes", "many changes"])
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, lake, monkeypatch, max_broadcast):
+    monkeypatch.setattr(sieve, "MAX_BROADCAST_HASHES", max_broadcast)
+    rows = spark.range(2000).withColumns({"text": noise("id"), "month": (F.col("id") % 3).cast("int")})
+    changes = rows.where("id < 10").withColumn("text", F.lit("corrected"))
+    lake.replace(BY_MONTH, rows)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_bytes(spark, lambda: Merger(lake, BY_MONTH, ["id"]).upsert(changes))
+    assert shuffled < 100 * NOISE_BYTES
+    assert_same_rows(lake.read(BY_MONTH), rows.where("id >= 10").union(changes))
+
+
+@pytest.mark.parametrize("filter_cells", [bloom.MAX_CELLS, 1])
+def test_a_merge_finds_null_repeated_and_narrower_keys_however_full_its_filter(spark, lake, monkeypatch, filter_cells):
+    monkeypatch.setattr(sieve, "MAX_BROADCAST_HASHES", 0)
+    monkeypatch.setattr(bloom, "MAX_CELLS", filter_cells)
+    stored = [(number, 0, number % 20) for number in range(200)] * 2 + [(None, 0, 1)]
+    changes = [(number, 1, 1) for number in (None, *range(100))]
+    lake.replace(BY_MONTH, scores(spark, stored).withColumn("id", F.col("id").cast("bigint")))
+    Merger(lake, BY_MONTH, ["id"]).upsert(scores(spark, changes))
+    assert_same_rows(lake.read(BY_MONTH), changes + stored[100:200] * 2)
+
+
+def test_a_session_with_its_own_settings_has_the_others_too_and_leaks_none(spark):
+    writers, rows = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.files.maxRecordsPerFile"
+    with session_settings(spark, {rows: "7"}):
+        own = session_with(spark, {writers: "3"})
+    assert (own.conf.get(rows), own.conf.get(writers), spark.conf.get(writers)) == ("7", "3", "0")
