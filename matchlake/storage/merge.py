@@ -168,8 +168,8 @@ class Merger:
         )
         keys, hashed = changes.select(*key), F.xxhash64(*key)
         # Equal numbers of different types have different hashes.
-        as_stored = (F.col(name).try_cast(stored.schema[name].dataType) for name in key)
-        sieve = Sieve(keys.select(F.xxhash64(*as_stored)), seen["n"])
+        typed_key = (F.col(name).try_cast(stored.schema[name].dataType) for name in key)
+        sieve = Sieve(keys.select(F.xxhash64(*typed_key)), seen["n"])
         key_fixes_folder = set(table.bucket_by or table.partition_by) <= set(key)
         searched = stored.where(folder.isin(seen["named"])) if key_fixes_folder else stored
         candidates, _ = sieve.split(searched, hashed)

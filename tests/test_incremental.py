@@ -8,12 +8,24 @@ from pyspark.sql import functions as F
 
 from matchlake import schemas
 from matchlake.analytics.history import result_history
+from matchlake.operators import bloom, sieve
 from matchlake.plans import gold, incremental, silver, tables
 from matchlake.queries import incremental_sql
 from matchlake.sources.export import read_table
 from matchlake.storage.lake import Lake
 from matchlake.storage.merge import Merger
-from tests.support import Stop, assert_same_rows, data_files, run_sql, stop_at, table, tuples
+from tests.support import (
+    NOISE_BYTES,
+    Stop,
+    assert_same_rows,
+    data_files,
+    noise,
+    run_sql,
+    shuffled_bytes,
+    stop_at,
+    table,
+    tuples,
+)
 
 
 def merge_in_disorder(apply, changes, key):
@@ -57,6 +69,28 @@ def test_events(spark, lake, odd):
     assert len(rejected) == len(set(rejected))
 
 
+def test_events_are_shuffled_once_to_be_stored_and_not_again_to_be_corrected(spark, lake):
+    like = table(spark, [{"match_id": 1, "type": {"name": "Pass"}}], schemas.EVENT).drop("id")
+    raw = spark.range(2000).select(F.col("id").cast("string")).crossJoin(like)
+    raw = raw.withColumn("player", F.struct(noise("id").alias("name")))
+    body = json.dumps([{"id": "7", "type": {"name": "Shot"}}])
+    files = table(spark, [{"file_name": "late", "match_id": 1, "body": body}], schemas.EVENT_FILE)
+    with_copies = raw.union(raw.where(F.length("id") == 1))
+    assert 1900 < shuffled_bytes(spark, lambda: incremental.store_events(lake, with_copies)) / NOISE_BYTES < 3000
+    assert shuffled_bytes(spark, lambda: incremental.merge_events(lake, files)) / NOISE_BYTES < 100
+    assert_same_rows(lake.read(tables.LIVE_EVENTS).groupBy("event_type").count(), [("Pass", 1999), ("Shot", 1)])
+
+
+@pytest.mark.parametrize("filter_cells", [bloom.MAX_CELLS, 1])
+def test_events_whose_repeated_and_corrected_ids_are_too_many_to_broadcast(spark, lake, odd, monkeypatch, filter_cells):
+    monkeypatch.setattr(sieve, "MAX_BROADCAST_HASHES", 0)
+    monkeypatch.setattr(bloom, "MAX_CELLS", filter_cells)
+    incremental.store_events(lake, read_table(spark, odd, "match_events"))
+    incremental.merge_events(lake, read_table(spark, odd, "event_files"))
+    expected = run_sql(odd, incremental_sql.UPDATED_EVENTS)
+    assert_same_rows(lake.read(tables.LIVE_EVENTS).select(expected.column_names), expected)
+
+
 def test_keyword_counts(spark, lake, odd):
     incremental.store_keyword_counts(lake, read_table(spark, odd, "news_articles"))
     files = read_table(spark, odd, "news_files")
