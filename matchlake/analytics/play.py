@@ -22,6 +22,7 @@ PASS, CARRY, SHOT = "Pass", "Carry", "Shot"
 PITCH_LENGTH, PITCH_WIDTH, ZONE_SIZE = 120, 80, 10
 # Quantiles are off by at most this fraction of the rows.
 QUANTILE_ERROR = 0.0005
+EVENTS_PER_TASK = 200_000
 _STRETCH_INDEXES = 64
 
 
@@ -92,13 +93,16 @@ def possession_chains(events: DataFrame) -> DataFrame:
     """One row per spell of possession: who had the ball, how it began and ended, and how long it took.
 
     The events are shuffled once, in short stretches of a spell. Copies meet there and the stretch is summed up, so
-    that only summaries move again, and a spell of any length is shared among tasks.
+    that only summaries move again, and a spell of any length is shared among tasks. The events are counted first, to
+    give a task about ``EVENTS_PER_TASK`` of them at most, however few shuffle partitions the session has.
     """
     clock = (F.col("minute") * 60 + F.col("second")).alias("clock")
     stretch = F.floor(F.col("index") / _STRETCH_INDEXES).alias("stretch")
-    steps = require_not_null(events, "possession", "index").select(
+    placed = require_not_null(events, "possession", "index")
+    n_tasks = max(events.sparkSession.sparkContext.defaultParallelism, placed.count() // EVENTS_PER_TASK + 1)
+    steps = placed.select(
         "id", "match_id", "possession", "index", "event_type", "possession_team", "play_pattern", clock, stretch
-    ).repartition("match_id", "possession", "stretch").distinct()
+    ).repartition(n_tasks, "match_id", "possession", "stretch").distinct()
     spells = steps.groupBy("match_id", "possession").agg(
         F.min(F.struct("index", "id", "possession_team", "play_pattern")).alias("first"),
         F.max(F.struct("index", "id", "event_type"))["event_type"].alias("last_type"),

@@ -11,8 +11,8 @@ from matchlake.analytics.results import team_form
 from matchlake.operators.clustering import fit_kmeans
 from matchlake.operators.relational import join_groups
 from matchlake.plans import gold, tables
-from matchlake.queries import building_blocks, cross_source, dashboard, inputs, play, press
-from tests.support import session_settings
+from matchlake.queries import building_blocks, cross_source, dashboard, inputs, play, play_sql, press
+from tests.support import assert_same_rows, run_sql, session_settings
 
 
 @pytest.fixture
@@ -92,6 +92,15 @@ def test_the_events_themselves_are_shuffled_once_and_by_match(spark, sample, fin
     assert first.startswith("match_id") and not any(re.search(r"\b(id|index)#", keys) for keys in [first, *later])
 
 
+def test_more_events_make_more_tasks_for_their_spells_not_larger_ones(spark, sample, final_plan, monkeypatch):
+    expected = run_sql(sample, play_sql.POSSESSION_CHAINS)
+    monkeypatch.setattr("matchlake.analytics.play.EVENTS_PER_TASK", sum(expected["n_events"].to_pylist()) // 50)
+    chains = play.possession_chains(spark, sample)
+    [n_tasks] = re.findall(r"Exchange hashpartitioning\(.*stretch#\w+, (\d+)\)", final_plan(chains))
+    assert int(n_tasks) >= 50
+    assert_same_rows(chains, expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [building_blocks.substring_join, cross_source.all_player_mentions, cross_source.post_match_press],
